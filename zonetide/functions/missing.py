@@ -7,9 +7,8 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, Stri
 from zonetide.functions.quoting import identifier, literal, literals
 
 # Every character with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 # What publishers put in place of an unknown value.

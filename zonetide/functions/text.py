@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonetide.functions.quoting import identifier, literal
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BOM}"
 
 # Well-formed UTF-16, seen byte by byte: ordinary code units and complete surrogate pairs.
 _UTF16_PATTERNS = {

@@ -54,6 +54,12 @@ class _Summary(NamedTuple):
     border_points: np.ndarray
 
 
+def require_finite(*arrays: np.ndarray) -> None:
+    """Refuse infinity and NaN, from which no distance can be taken."""
+    if not all(np.isfinite(array).all() for array in arrays):
+        raise ValueError("K-means needs finite features")
+
+
 def moved_centres(centres: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The means given by `cluster_totals`. A centre without points stays where it is."""
     weights = totals[:, :1]
@@ -98,6 +104,7 @@ def _summarize(
         own = sorted((cell for cell in cells if cell.k == k), key=lambda cell: cell.cell)
         totals = np.reshape([cell.amount for cell in own], (len(start), -1))
         border_points = np.reshape(own[0].border, (-1, len(features)))
+        require_finite(totals, border_points)
         summaries[k] = _Summary(totals, own[0].margin, border_points)
     return summaries
 
@@ -140,8 +147,6 @@ def run_lloyd(
     A tie goes to the centre with the lower number. A run ends when no centre moves by more than
     `tolerance` times the smallest gap between centres; by default, when no point changes cluster.
     """
-    if not all(np.isfinite(start).all() for start in starts.values()):
-        raise ValueError("K-means needs finite features")
     fits = {k: Fit(start, start, finished=not len(start)) for k, start in starts.items()}
     vectors = points.table.select(*points.features)
     quota = max_border_points // max(vectors.rdd.getNumPartitions(), 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonetide.functions.quoting import identifier
 from zonetide.models.kernels import as_matrix, cluster_totals, squared_distances
-from zonetide.models.lloyd import MAX_ITERATIONS, moved_centres
+from zonetide.models.lloyd import MAX_ITERATIONS, moved_centres, require_finite
 from zonetide.models.scaling import Points
 
 CORESET_SIZE = 2048
@@ -82,8 +82,7 @@ def best_starts(
     Where there are no more than k distinct points, each is a centre.
     """
     sample, weights = coreset(points, seed, max([coreset_size, *ks]))
-    if not np.isfinite(sample).all():
-        raise ValueError("K-means needs finite features")
+    require_finite(sample)
 
     def best(k: int) -> np.ndarray:
         random = np.random.default_rng([seed, k])

@@ -24,7 +24,13 @@ MANIFEST = "_tables.json"
 # Text may hold line breaks, so files can't be split when read; this bounds a task instead.
 MAX_ROWS_PER_FILE = 1_000_000
 
-_CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_CSV = {
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
 _KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
 
@@ -63,8 +69,10 @@ class Saved:
 
 
 def _write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
+    # An empty field that is alone on its line needs quotes, or readers skip it as a blank line.
+    lone_field = len(rows.columns) - len(partition_by) == 1
     writer = rows.write.options(**_CSV, **_KEEP_TEXT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    writer.partitionBy(*partition_by).mode("overwrite").csv(path)
+    writer.partitionBy(*partition_by).csv(path, mode="overwrite", quoteAll=lone_field)
 
 
 class Layer:

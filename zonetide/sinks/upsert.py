@@ -47,7 +47,9 @@ class UpsertTable:
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match `wanted` in its key columns, as they were `before` a batch."""
-        return self._newest(self._versions(before).join(wanted, wanted.columns, "left_semi"))
+        versions = self._versions(before)
+        matching = versions.join(wanted, wanted.columns, "left_semi")
+        return self._newest(matching.select(*versions.columns))
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/{_BATCH}={batch_id}"
