@@ -107,8 +107,9 @@ def test_fits_from_a_small_coreset_are_nearly_as_good_as_the_best(spark, cloud):
     points = as_points(spark, cloud)
     starts = seeding.best_starts(points, [2, 4, 7], seed=55, coreset_size=150)
     fits = lloyd.run_lloyd(points, starts, kmeans.TOLERANCE)
-    for k, cluster in kmeans.numbered_clusters(points, fits).items():
-        labels = in_id_order(points.table, cluster)
+    for k, clusters in kmeans.numbered_clusters(points, fits).items():
+        labels = in_id_order(points.table, clusters.label)
+        assert clusters.sizes == np.bincount(labels).tolist()
         assert list(dict.fromkeys(labels)) == list(range(k))
         assert brute_force.share_nearest_own_mean(cloud, labels) >= 0.99
         error = brute_force.within_cluster_error(cloud, labels)
@@ -122,7 +123,7 @@ def test_the_best_fit_does_not_depend_on_partitioning(spark, cloud):
 
 def test_with_few_distinct_points_each_is_its_own_cluster(spark):
     points = as_points(spark, [[5], [1], [5], [1]])
-    cluster = kmeans.numbered_clusters(points, kmeans.fit_best(points, [4], seed=55))[4]
+    cluster = kmeans.numbered_clusters(points, kmeans.fit_best(points, [4], seed=55))[4].label
     assert in_id_order(points.table, cluster).tolist() == [0, 1, 0, 1]
 
 

@@ -1,11 +1,14 @@
-"""Column profiles, against plain Python over the stored values."""
+"""Quality reports, against plain Python over the stored values."""
+
+import json
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows
-from zonetide.jobs import quality
+from tests.odd_files import odd_files
+from tests.support import assert_same_rows, write_data_folder
+from zonetide.jobs import maps, quality
 
 TYPE_NAMES = {"int32": "int", "int64": "bigint", "double": "double", "string": "string"}
 
@@ -30,7 +33,7 @@ def is_missing(value):
 
 def test_profile_counts_missing_values_before_and_after_cleaning(spark, data_dir):
     expected = []
-    for *column, values in columns(data_dir, quality.LARGE_TABLES + quality.OTHER_TABLES):
+    for *column, values in columns(data_dir, quality.ALL_TABLES):
         n_rows, n_missing = len(values), int(sum(map(is_missing, values)))
         expected.append((*column, n_rows, values.count(None), n_missing, n_rows - n_missing))
     assert_same_rows(quality.profile_sources(spark, data_dir), expected)
@@ -51,3 +54,20 @@ def test_sketches_are_close_to_the_exact_figures(spark, data_dir):
                 assert np.mean(np.less(values, estimate)) <= fraction + 0.01
                 assert np.mean(np.less_equal(values, estimate)) >= fraction - 0.01
     assert not summary
+
+
+def test_shape_coverage_gives_every_zone_and_code_a_verdict(spark, tmp_path):
+    more = json.dumps({"features": [{"properties": {"BARRI": code}} for code in ("02", "07")]})
+    data_dir = write_data_folder(
+        tmp_path,
+        ficheros=[*odd_files(), (100, "formas", "more", "utf-8", more.encode())],
+        superficie=[(1, " Nord", 1.0), (2, "Sud", 1.0), (3, None, 1.0), (99, "Cap", 1.0)],
+    )
+    expected = [
+        (1, "Nord", 2, "several_shapes"),
+        (2, "Sud", 1, "ok"),
+        (3, None, 0, "no_shape"),
+        (7, None, 1, "not_listed"),
+        (None, None, 2, "no_code"),
+    ]
+    assert_same_rows(maps.shape_coverage(spark, data_dir), expected)

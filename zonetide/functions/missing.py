@@ -29,14 +29,13 @@ def cleaned(name: str, data_type: DataType) -> Column:
     value = identifier(name)
     if isinstance(data_type, StringType):
         value = f"btrim({value}, {literal(WHITE_SPACE)})"
-        known = f"{value} NOT IN ({literals(TEXT_PLACEHOLDERS)})"
+        for placeholder in TEXT_PLACEHOLDERS:
+            value = f"nullif({value}, {literal(placeholder)})"
     elif is_floating(data_type):
-        known = f"{value} != {NUMBER_PLACEHOLDER} AND NOT isnan({value})"
+        value = f"nullif(nanvl({value}, NULL), {NUMBER_PLACEHOLDER})"
     elif isinstance(data_type, NumericType):
-        known = f"{value} != {NUMBER_PLACEHOLDER}"
-    else:
-        return F.expr(value)
-    return F.expr(f"CASE WHEN {known} THEN {value} END")
+        value = f"nullif({value}, {NUMBER_PLACEHOLDER})"
+    return F.expr(value)
 
 
 def nan_as_null(name: str) -> Column:

@@ -1,5 +1,6 @@
-"""Safe quoting of names and text inside SQL expressions."""
+"""Safe quoting of names and values inside SQL expressions."""
 
+import json
 from collections.abc import Iterable
 
 
@@ -16,3 +17,8 @@ def literal(text: str) -> str:
 def literals(texts: Iterable[str]) -> str:
     """Comma-separated string constants, for `IN (...)` or `array(...)`."""
     return ", ".join(map(literal, texts))
+
+
+def constant(value: object, sql_type: str) -> str:
+    """Nested lists and dicts as one constant, which adds nothing to the size of generated code."""
+    return f"from_json({literal(json.dumps(value))}, {literal(sql_type)})"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetide.jobs.shared import change_points, place_rows, workspace_with_panel
-from zonetide.plans import clusters, maps
+from zonetide.jobs.shared import change_points, place_rows, second_layer, workspace_with_panel
+from zonetide.plans import clusters, maps, panel
 from zonetide.sources.geojson import read_feature_collections
 from zonetide.sources.inputs import Inputs
 from zonetide.study import DEFAULT_STUDY, Study
@@ -51,3 +51,12 @@ def place_points_geojson(
     published = read_feature_collections(spark, workspace.map_path("lugares"), properties)
     position = F.from_json("geometry", "coordinates array<double>").coordinates
     return published.withColumns({"lon": position[0], "lat": position[1]}).drop("geometry")
+
+
+def shape_coverage(
+    spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Which zones the maps leave out or draw twice, and which shapes belong to no zone."""
+    inputs = Inputs(spark, data_dir)
+    zones = panel.listed_zones(second_layer(inputs, study), study)
+    return maps.shape_coverage(inputs.shapes.features, zones)

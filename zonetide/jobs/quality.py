@@ -1,5 +1,7 @@
 """Cleaning, and reports on the quality of the loaded sources."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetide.operators.cleaning import clean
@@ -17,7 +19,11 @@ LARGE_TABLES = (
     PLACE_REGISTERS,
     "censo_negocios",
 )
-OTHER_TABLES = ("superficie", "tasas", "ocupacion_media_piso", "antiguedad_vehiculos")
+ALL_TABLES = (*LARGE_TABLES, "superficie", "tasas", "ocupacion_media_piso", "antiguedad_vehiculos")
+
+
+def _tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in names}
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +33,12 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, types and missing values before and after cleaning, for every source column."""
-    tables = {name: read_table(spark, data_dir, name) for name in LARGE_TABLES + OTHER_TABLES}
-    return for_each_table(tables, missing_values)
+    return for_each_table(_tables(spark, data_dir, ALL_TABLES), missing_values)
 
 
 def summarize_sources_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts and quartiles for every column of the large sources."""
-    tables = {name: read_table(spark, data_dir, name) for name in LARGE_TABLES}
-    return for_each_table(tables, sketch_columns)
+    return for_each_table(_tables(spark, data_dir, LARGE_TABLES), sketch_columns)
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +50,17 @@ def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that no category list covers, with the rows and zones that each affects."""
     inputs = Inputs(spark, data_dir)
     return quality.unmapped_labels(inputs.source, inputs.label_lists)
+
+
+def unlisted_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone ids that sources use but the zone list lacks; the panel drops their rows."""
+    tables = _tables(spark, data_dir, ALL_TABLES)
+    zones = tables.pop("superficie")
+    return quality.unlisted_zones(tables, zones)
+
+
+def zone_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where sources spell a zone's name otherwise than the zone list; the radar splits on these."""
+    tables = _tables(spark, data_dir, ALL_TABLES)
+    zones = tables.pop("superficie")
+    return quality.name_variants(tables, zones)

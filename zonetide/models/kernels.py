@@ -1,7 +1,7 @@
 """NumPy routines that tasks apply to their own share of the points."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A square of this many distances on a side fits in a core's cache.
 _CACHE_TILE = 256
 
+# A dot product loses the digits of squared distances this small relative to the points' norms.
+_CANCELLATION = 1e-8
+
 
 def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
     """The columns as a matrix with one row per point."""
@@ -69,12 +72,17 @@ def memberships(labels: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
     return np.hstack([np.eye(size)[column] for column, size in zip(labels.T, sizes)])
 
 
-def distance_sums(points: np.ndarray, others: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Each point's summed distance to the `others` in each column of their `memberships`."""
-    sums = np.zeros((len(points), members.shape[1]))
+def distance_tiles(
+    points: np.ndarray, others: np.ndarray
+) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """The distances from `points` to `others`, in small squares with their rows and columns."""
+    # Padded so that a single product gives |a|^2 + |b|^2 - 2ab.
+    left = np.column_stack([np.square(points).sum(axis=1), np.ones(len(points)), points])
+    right = np.column_stack([np.ones(len(others)), np.square(others).sum(axis=1), -2 * others])
     for top in range(0, len(points), _CACHE_TILE):
-        for left in range(0, len(others), _CACHE_TILE):
-            rows, columns = slice(top, top + _CACHE_TILE), slice(left, left + _CACHE_TILE)
-            distances = np.sqrt(squared_distances(points[rows], others[columns]))
-            sums[rows] += distances @ members[columns]
-    return sums
+        for start in range(0, len(others), _CACHE_TILE):
+            rows, columns = slice(top, top + _CACHE_TILE), slice(start, start + _CACHE_TILE)
+            squares = left[rows] @ right[columns].T
+            if (squares.min(axis=1) <= _CANCELLATION * left[rows, 0]).any():
+                squares = squared_distances(points[rows], others[columns])
+            yield rows, columns, np.sqrt(squares, out=squares)

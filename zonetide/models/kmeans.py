@@ -3,12 +3,13 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetide.functions.quoting import identifier, literal
+from zonetide.functions.quoting import constant, identifier
 from zonetide.models.lloyd import Fit, run_lloyd
 from zonetide.models.scaling import Points, Scaler
 from zonetide.models.seeding import best_starts, lowest_key_starts
@@ -30,11 +31,6 @@ def fit_from_lowest_keys(points: Points, ks: Sequence[int]) -> dict[int, Fit]:
     return run_lloyd(points, lowest_key_starts(points, ks))
 
 
-def _constant(value: object, sql_type: str) -> str:
-    """One constant for all centres keeps the generated code small and the same for every fit."""
-    return f"from_json({literal(json.dumps(value))}, '{sql_type}')"
-
-
 def _squared_distance(features: Sequence[str], centre: str) -> str:
     gaps = (f"({identifier(name)} - {centre}[{axis}])" for axis, name in enumerate(features))
     return " + ".join(f"{gap} * {gap}" for gap in gaps)
@@ -47,12 +43,12 @@ def _nearest(features: Sequence[str], centres: str) -> str:
 
 def cluster_of(features: Sequence[str], fit: Fit) -> Column:
     """The cluster of the point in `features`; null if the fit has no centres."""
-    return F.expr(_nearest(features, _constant(fit.assigning.tolist(), "array<array<double>>")))
+    return F.expr(_nearest(features, constant(fit.assigning.tolist(), "array<array<double>>")))
 
 
 def assign(table: DataFrame, features: Sequence[str], fits: Fits) -> DataFrame:
     """One row per point and fit, with `k`, `cluster` and the `distance` to the cluster's centre."""
-    described = _constant(
+    described = constant(
         [
             {"k": k, "_assigning": fit.assigning.tolist(), "_centres": fit.centres.tolist()}
             for k, fit in fits.items()
@@ -67,31 +63,38 @@ def assign(table: DataFrame, features: Sequence[str], fits: Fits) -> DataFrame:
     )
 
 
-def numbered_clusters(points: Points, fits: Fits) -> dict[int, Column]:
-    """For each fit, `cluster_of` with the clusters numbered in order of their lowest key.
+class Clusters(NamedTuple):
+    """A fit's clusters that have points: each point's `label`, and the `sizes` in label order."""
+
+    label: Column
+    sizes: list[int]
+
+
+def numbered_clusters(points: Points, fits: Fits) -> dict[int, Clusters]:
+    """Each fit's clusters, numbered from 0 in order of their lowest key.
 
     The numbers then depend on the partition alone, not on the order in which centres were drawn.
     """
-    clusters = (
+    found = (
         assign(points.table, points.features, fits)
         .groupBy("k", "cluster")
-        .agg(F.min(points.keys[0]).alias("lowest"))
+        .agg(F.min(points.keys[0]).alias("lowest"), F.count("*").alias("size"))
         .collect()
     )
-    clusters.sort(key=lambda row: (row.lowest, row.cluster))
-    numbers = {}
+    found.sort(key=lambda row: (row.lowest, row.cluster))
+    numbered = {}
     for k, fit in fits.items():
-        order = _constant([row.cluster for row in clusters if row.k == k], "array<int>")
-        place = F.array_position(F.expr(order), cluster_of(points.features, fit))
-        numbers[k] = (place - 1).cast("int")
-    return numbers
+        own = [row for row in found if row.k == k]
+        order = F.expr(constant([row.cluster for row in own], "array<int>"))
+        place = F.array_position(order, cluster_of(points.features, fit))
+        numbered[k] = Clusters((place - 1).cast("int"), [row.size for row in own])
+    return numbered
 
 
 def errors(points: Points, fits: Fits) -> DataFrame:
-    """Per fit: the number of points, their summed squared distance to the nearest centre, and
-    the centres."""
+    """Per fit: its points' summed squared distance to their nearest centre, and the centres."""
     final = {k: Fit(fit.centres, fit.centres) for k, fit in fits.items()}
-    centres = _constant(
+    centres = constant(
         {k: fit.centres.tolist() for k, fit in fits.items()}, "map<string, array<array<double>>>"
     )
     return (

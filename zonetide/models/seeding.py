@@ -12,6 +12,8 @@ from zonetide.models.scaling import Points
 
 CORESET_SIZE = 2048
 TRIALS = 20
+# A trial ends when an iteration lowers its error by less than this fraction.
+TRIAL_TOLERANCE = 1e-4
 
 
 def lowest_key_starts(points: Points, ks: Sequence[int]) -> dict[int, np.ndarray]:
@@ -64,14 +66,16 @@ def _spread_out(
 def _settle(
     sample: np.ndarray, weights: np.ndarray, centres: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """The error and the centres at which k-means comes to rest on the weighted sample."""
+    """The error and the centres at which k-means on the weighted sample stops improving."""
+    error = np.inf
     for _ in range(MAX_ITERATIONS):
         distances = squared_distances(centres, sample)
-        totals = cluster_totals(sample, distances.argmin(axis=0), len(centres), weights)
-        previous, centres = centres, moved_centres(centres, totals)
-        if np.array_equal(previous, centres):
+        previous, error = error, distances.min(axis=0) @ weights
+        if previous - error <= TRIAL_TOLERANCE * error:
             break
-    return distances.min(axis=0) @ weights, centres
+        totals = cluster_totals(sample, distances.argmin(axis=0), len(centres), weights)
+        centres = moved_centres(centres, totals)
+    return error, centres
 
 
 def best_starts(

@@ -8,7 +8,7 @@ at once, and no pair of points ever becomes a row.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from zonetide.models.kernels import as_matrix, distance_sums, memberships
+from zonetide.models.kernels import as_matrix, distance_tiles, memberships
 from zonetide.models.kmeans import Fits, numbered_clusters
 from zonetide.models.scaling import Points
 from zonetide.operators.joins import use_all_cores
@@ -24,7 +24,7 @@ from zonetide.runtime.scratch import materialize
 from zonetide.runtime.session import small_table
 
 # Points per block. A task holds two blocks, and larger ones mean fewer copies to shuffle.
-MIN_BLOCK_POINTS = 512
+MIN_BLOCK_POINTS = 900
 MAX_BLOCK_POINTS = 50_000
 MAX_TASKS_PER_CORE = 16
 
@@ -44,11 +44,9 @@ class _Labelled:
 
     @classmethod
     def of(cls, points: Points, fits: Fits) -> "_Labelled":
-        labels = {f"_in_{k}": label for k, label in numbered_clusters(points, fits).items()}
-        table = materialize(points.table.withColumns(labels))
-        counts = table.unpivot([], list(labels), "fit", "cluster").groupBy("fit", "cluster").count()
-        found = sorted(counts.collect())
-        sizes = {k: [n for fit, _, n in found if fit == name] for k, name in zip(fits, labels)}
+        clusters = numbered_clusters(points, fits)
+        table = points.table.withColumns({f"_in_{k}": each.label for k, each in clusters.items()})
+        sizes = {k: each.sizes for k, each in clusters.items()}
         return cls(table, points.keys, points.features, sizes)
 
     @property
@@ -92,30 +90,29 @@ def _sums_between_blocks(labelled: _Labelled, n_blocks: int) -> DataFrame:
     features, labels, n_clusters = labelled.features, labelled.labels, labelled.n_clusters
     carried = [*labelled.keys, *labels]
 
-    def sum_tile(tile: pa.Table) -> pa.Table:
-        own, others = (tile.filter(tile.column(role)) for role in ("_is_own", "_is_other"))
-        members = memberships(as_matrix(others, labels), n_clusters)
-        sums = distance_sums(as_matrix(own, features), as_matrix(others, features), members)
-        column = pa.array(list(sums), pa.list_(pa.float64()))
-        return own.select(carried).append_column("_sums", column)
-
-    # Tile number i * n_blocks + j measures from the points of block i to those of block j.
-    blocks = f"sequence(0L, {n_blocks - 1})"
-    tiles = (
-        f"array_union(transform({blocks}, _j -> _block * {n_blocks} + _j), "
-        f"transform({blocks}, _i -> _i * {n_blocks} + _block))"
-    )
+    def sum_blocks(blocks: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
+        first, second = (
+            np.flatnonzero(rows["_block"].to_numpy() == block.as_py()) for block in blocks
+        )
+        points, members = as_matrix(rows, features), memberships(as_matrix(rows, labels), n_clusters)
+        sums = np.zeros_like(members)
+        for across, down, distances in distance_tiles(points[first], points[second]):
+            sums[first[across]] += distances @ members[second[down]]
+            if blocks[0] != blocks[1]:
+                sums[second[down]] += distances.T @ members[first[across]]
+        return rows.select(carried).append_column("_sums", pa.array(list(sums)))
+
     cores = labelled.table.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_blocks**2, MAX_TASKS_PER_CORE * cores)
+    n_tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS_PER_CORE * cores)
     return (
-        labelled.table.withColumn("_block", F.pmod(F.xxhash64(*labelled.keys), n_blocks))
-        .withColumn("_tile", F.explode(F.expr(tiles)))
-        # An explicit number: judged by their bytes, tiles look too small to be worth a task each.
-        .repartition(n_tasks, "_tile")
-        .withColumn("_is_own", F.expr(f"_tile DIV {n_blocks} = _block"))
-        .withColumn("_is_other", F.expr(f"_tile % {n_blocks} = _block"))
-        .groupBy("_tile")
-        .applyInArrow(sum_tile, labelled.partial_schema)
+        labelled.table.select(*carried, *features)
+        .withColumn("_block", F.pmod(F.xxhash64(*labelled.keys), n_blocks))
+        .withColumn("_other", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
+        .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
+        # An explicit number: judged by their bytes, the groups look too small for a task each.
+        .repartition(n_tasks, "_low", "_high")
+        .groupBy("_low", "_high")
+        .applyInArrow(sum_blocks, labelled.partial_schema)
     )
 
 
@@ -129,10 +126,12 @@ def _sums_for_sample(labelled: _Labelled, size: int, seed: int) -> DataFrame:
         sums = np.zeros((len(own), sum(n_clusters)))
         for others in batches:
             members = memberships(as_matrix(others, labels), n_clusters)
-            sums += distance_sums(own, as_matrix(others, features), members)
+            for across, down, distances in distance_tiles(own, as_matrix(others, features)):
+                sums[across] += distances @ members[down]
         yield from carried.append_column("_sums", pa.array(list(sums))).to_batches()
 
-    return use_all_cores(labelled.table).mapInArrow(sum_partition, labelled.partial_schema)
+    everyone = labelled.table.select(*features, *labels)
+    return everyone.mapInArrow(sum_partition, labelled.partial_schema)
 
 
 def exact_silhouettes(
@@ -148,7 +147,7 @@ def exact_silhouettes(
             "0 AS k", *points.keys, "0 AS cluster", "0D AS silhouette", "0D AS score"
         )
     cores = points.table.sparkSession.sparkContext.defaultParallelism
-    to_fill_cores = min(math.isqrt(2 * cores), points.n_rows // MIN_BLOCK_POINTS)
+    to_fill_cores = min(math.isqrt(8 * cores), points.n_rows // MIN_BLOCK_POINTS)
     n_blocks = max(math.ceil(points.n_rows / max_block_points), to_fill_cores, 1)
     labelled = _Labelled.of(points, fits)
     values = materialize(labelled.silhouettes(_sums_between_blocks(labelled, n_blocks)))
@@ -171,7 +170,8 @@ def estimated_scores(
     """
     spark, scores = points.table.sparkSession, []
     if fits:
-        labelled, size = _Labelled.of(points, fits), first_sample_points
+        labelled = _Labelled.of(replace(points, table=use_all_cores(points.table)), fits)
+        size = first_sample_points
         while True:
             scores = (
                 labelled.silhouettes(_sums_for_sample(labelled, size, seed))

@@ -1,6 +1,7 @@
 """Comparing years with each other. Each comparison is one aggregate, never a self-join."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,20 @@ Period = tuple[int, int]
 
 
 def pair_years(
-    table: DataFrame, keys: Sequence[str], measures: Sequence[str], periods: Sequence[Period]
+    table: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    periods: Sequence[Period],
+    combine: Literal["max", "sum"] = "max",
 ) -> DataFrame:
     """Set each measure's value in a period's base year beside that in its target year.
 
     Returns the keys, the target year, `measure`, `base` and `target`, for every period in which
-    the key has a row for both years. If it has several for one year, the largest value counts.
+    the key has a row for both years. `combine` merges several rows of one year.
     """
     years = sorted({year for period in periods for year in period})
     aggregates = [f"bool_or({YEAR} = {year}) AS has_{year}" for year in years] + [
-        f"max({identifier(measure)}) FILTER (WHERE {YEAR} = {year}) AS value_{number}_{year}"
+        f"{combine}({identifier(measure)}) FILTER (WHERE {YEAR} = {year}) AS value_{number}_{year}"
         for year in years
         for number, measure in enumerate(measures)
     ]

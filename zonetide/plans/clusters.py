@@ -40,8 +40,8 @@ def published_labels(points: Points, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each zone's cluster in the best fits found, with one column per published k."""
     fits = kmeans.fit_best(points, PUBLISHED_KS, study.seed)
     labels = [
-        F.get(F.lit(list(MAP_NUMBERS[k])), cluster).alias(f"cluster_k{k}")
-        for k, cluster in kmeans.numbered_clusters(points, fits).items()
+        F.get(F.lit(list(MAP_NUMBERS[k])), clusters.label).alias(f"cluster_k{k}")
+        for k, clusters in kmeans.numbered_clusters(points, fits).items()
     ]
     return points.table.select(*NAMED_ZONE, *labels)
 
@@ -128,5 +128,5 @@ def business_types(businesses: DataFrame, study: Study = DEFAULT_STUDY) -> DataF
     )
     points, _ = standardize(shares, [ZONE], BUSINESS_CATEGORIES)
     fits = kmeans.fit_best(points, [DETAILED_K], study.seed)
-    cluster = kmeans.numbered_clusters(points, fits)[DETAILED_K]
+    cluster = kmeans.numbered_clusters(points, fits)[DETAILED_K].label
     return points.table.select(ZONE, "n_businesses", cluster.alias("cluster"))

@@ -4,8 +4,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from zonetide.columns import YEAR, ZONE, ZONE_YEAR
+from zonetide.functions.missing import cleaned
 from zonetide.operators.cleaning import clean
 from zonetide.operators.grouping import group_by_known, total
 from zonetide.operators.labels import categorize, label_list
@@ -41,6 +43,15 @@ def _of_categories(
     return labelled.where(F.col("category").isin(*categories))
 
 
+def counted_reports(
+    reports: DataFrame, label_lists: DataFrame, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The raw reports whose type is counted once its name is cleaned."""
+    labels = label_list(label_lists, "incidentes")
+    counted = labels.where(F.col("categoria").isin(*study.incident_categories))
+    return reports.join(counted, cleaned(TYPE_NAME, StringType()) == F.col("etiqueta"), "left_semi")
+
+
 def total_by_zone(
     sums: DataFrame, label_lists: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -62,17 +73,14 @@ def compare_lists(
     )
 
 
-def _total_by_name(sums: DataFrame) -> DataFrame:
-    return group_by_known(sums, [*ZONE_YEAR, TYPE_NAME]).agg(total(CASES).alias(CASES))
-
-
 def type_shares(sums: DataFrame) -> DataFrame:
     """Each type's share of a zone's cases in a year, beside its share of the city's."""
-    return shares_beside_city(_total_by_name(sums), ZONE, TYPE_NAME, CASES, period=YEAR)
+    totals = group_by_known(sums, [*ZONE_YEAR, TYPE_NAME]).agg(total(CASES).alias(CASES))
+    return shares_beside_city(totals, ZONE, TYPE_NAME, CASES, period=YEAR)
 
 
 def type_evolution(sums: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For each type, the zones ranked by its percentage change over the study."""
-    totals = _total_by_name(sums.where(F.col(ZONE) != study.unassigned_zone))
-    pairs = pair_years(totals, [TYPE_NAME, ZONE], [CASES], [study.period])
+    known = sums.where(F.col(TYPE_NAME).isNotNull() & (F.col(ZONE) != study.unassigned_zone))
+    pairs = pair_years(known.fillna({CASES: 0}), [TYPE_NAME, ZONE], [CASES], [study.period], "sum")
     return rank_by_change(pairs.drop(YEAR, "measure"), [TYPE_NAME], [ZONE])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetide.columns import CATEGORY, YEAR, ZONE
+from zonetide.columns import CATEGORY, NAMED_ZONE, YEAR, ZONE
 from zonetide.sinks.geojson import point_geometry
 
 
@@ -24,3 +24,21 @@ def place_points(places: DataFrame) -> DataFrame:
     """Categorized places as points, with the properties that a map with a time slider shows."""
     geometry = point_geometry("lon", "lat").alias("geometry")
     return places.select("fila", YEAR, "anyo_date", ZONE, "nombre", CATEGORY, geometry)
+
+
+def shape_coverage(features: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone code in the shapes or in the zone list: its number of features, and a verdict.
+
+    The features whose code is no number share one row with a null zone.
+    """
+    drawn = with_zone_code(features).groupBy(F.col("barri").alias(ZONE)).count()
+    status = (
+        F.when(F.col(ZONE).isNull(), "no_code")
+        .when(F.col("listed").isNull(), "not_listed")
+        .when(F.col("count").isNull(), "no_shape")
+        .when(F.col("count") > 1, "several_shapes")
+        .otherwise("ok")
+    )
+    return drawn.join(zones.withColumn("listed", F.lit(True)), ZONE, "full").select(
+        *NAMED_ZONE, F.coalesce("count", F.lit(0)).alias("n_features"), status.alias("status")
+    )

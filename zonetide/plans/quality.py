@@ -1,12 +1,15 @@
 """Checks on the loaded sources, for faults that would change the results without a trace."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetide.columns import YEAR, ZONE, ZONE_YEAR
+from zonetide.columns import NAMED_ZONE, YEAR, ZONE, ZONE_NAME, ZONE_YEAR
 from zonetide.operators.cleaning import clean
+from zonetide.operators.grouping import group_by_known
 from zonetide.operators.joins import stack
-from zonetide.operators.profiling import audit_keys
+from zonetide.operators.profiling import audit_keys, for_each_table
 from zonetide.sources.tables import PLACE_REGISTERS, Tables
 
 # What should make a row unique within its zone and year.
@@ -50,3 +53,26 @@ def unmapped_labels(sources: Tables, label_lists: DataFrame) -> DataFrame:
         .groupBy("lista", "label")
         .agg(F.count("*").alias("n_rows"), F.count_distinct(ZONE).alias("n_zones"))
     )
+
+
+def _rows_per_zone(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """Rows per table and cleaned value of `columns`. Counting first leaves few values to clean."""
+    raw = for_each_table(tables, lambda table: table.groupBy(*columns).count())
+    return group_by_known(clean(raw), ["table_name", *columns]).agg(F.sum("count").alias("n_rows"))
+
+
+def unlisted_zones(tables: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
+    """Per table, the zone ids that the official list lacks, and how many rows carry each."""
+    counts = _rows_per_zone(tables, ZONE)
+    return counts.join(zones, ZONE, "left_anti").select(*counts.columns)
+
+
+def name_variants(tables: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
+    """Per table, the cleaned names of listed zones that aren't the zone's official name."""
+    official = clean(zones.select(ZONE, F.col(ZONE_NAME).alias("official_name")))
+    return (
+        _rows_per_zone(tables, *NAMED_ZONE)
+        .join(official, ZONE)
+        .where(~F.col(ZONE_NAME).eqNullSafe(F.col("official_name")))
+        .select("table_name", *NAMED_ZONE, "official_name", "n_rows")
+    )

@@ -6,7 +6,6 @@ and that happens inside the scan. One plan without shuffles or Python therefore
 of files, sources and layouts, in a batch or on a stream.
 """
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from zonetide.functions.missing import tokens_as_null
 from zonetide.functions.numbers import parse_number
 from zonetide.functions.predicates import all_listed
-from zonetide.functions.quoting import identifier
+from zonetide.functions.quoting import constant, identifier
 from zonetide.functions.text import csv_fields, csv_records, decoded
 from zonetide.operators.joins import use_all_cores
 from zonetide.sources.catalog import CsvSource
@@ -25,7 +24,7 @@ ORIGIN = ("id_fichero", "fuente", "ruta", "binding", "record_no")
 
 REJECTED = "rejected"
 
-_LAYOUT_SCHEMA = "array<struct<pattern: string, required: boolean, position: int>>"
+_LAYOUTS_TYPE = "map<string, array<struct<pattern: string, required: boolean, position: int>>>"
 
 
 def column_types(sources: Sequence[CsvSource]) -> dict[str, str]:
@@ -89,13 +88,14 @@ def bind_files(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
     `positions` holds the field number for each of `column_types(sources)`.
     """
     columns = list(column_types(sources))
-    layouts = json.dumps({source.name: _layout(source, columns) for source in sources})
-    layout = F.from_json(F.lit(layouts), f"map<string, {_LAYOUT_SCHEMA}>")[F.col("fuente")]
+    layouts = {source.name: _layout(source, columns) for source in sources}
+    layout = F.expr(f"{constant(layouts, _LAYOUTS_TYPE)}[fuente]")
     found = F.expr("""
         transform(layout, wanted -> CASE WHEN wanted IS NOT NULL THEN
             int(array_position(transform(header, text -> text RLIKE wanted.pattern), true)) - 1
         END)""")
-    n_missing = F.expr("size(filter(layout, (wanted, at) -> wanted.required AND found[at] < 0))")
+    n_missing = F.expr("""
+        size(filter(arrays_zip(layout, found), pair -> pair.layout.required AND pair.found < 0))""")
     binding = F.expr(f"""
         CASE WHEN n_missing = 0 THEN 'name'
              WHEN array_max(layout.position) < size(header) THEN 'position'
@@ -132,20 +132,26 @@ def raw_rows(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
         "records", F.expr(f"CASE WHEN binding != '{REJECTED}' THEN records END")
     )
     values = [
-        f"CASE WHEN record_no > 0 THEN get(fields, positions[{number}]) END {identifier(name)}"
+        f"get(fields, positions[{number}]) AS {identifier(name)}"
         for number, name in enumerate(column_types(sources))
     ]
-    return explode_records(loadable, sources).selectExpr(*ORIGIN, *values)
+    return (
+        explode_records(loadable, sources)
+        .withColumn("fields", F.expr("CASE WHEN record_no > 0 THEN fields END"))
+        .selectExpr(*ORIGIN, *values)
+    )
 
 
 def typed_rows(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
     """`raw_rows` with each column in its declared type. A value that doesn't fit is null."""
-    return raw_rows(files, sources).withColumns(
-        {
-            name: tokens_as_null(name) if sql_type == "string" else parse_number(name, sql_type)
-            for name, sql_type in column_types(sources).items()
-        }
-    )
+    typed = {
+        name: tokens_as_null(name) if sql_type == "string" else parse_number(name, sql_type)
+        for name, sql_type in column_types(sources).items()
+    }
+    # Spark would fuse all these casts into one method, too long for the JVM to compile. A lambda
+    # in the projection makes it generate them one by one, which halves the time of a load.
+    record_no = F.expr("transform(array(record_no), same -> same)[0]")
+    return raw_rows(files, sources).withColumns({"record_no": record_no, **typed})
 
 
 def read_records(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetide.functions.quoting import literals
+from zonetide.operators.joins import broadcast_if_small
 from zonetide.operators.ranking import rank_within
 from zonetide.runtime import files as storage
 from zonetide.runtime.scratch import stage
@@ -36,7 +37,7 @@ def read_landing_folder(
     )
     numbers = rank_within(found.select("fuente", "path"), ["fuente"], ["path"])
     prefix = storage.qualified(spark, folder)
-    return found.join(numbers, ["fuente", "path"]).selectExpr(
+    return found.join(broadcast_if_small(numbers), ["fuente", "path"]).selectExpr(
         f"position * {len(encodings)} + source_no AS id_fichero",
         "fuente",
         f"substring(path, {len(prefix) + 2}) AS ruta",

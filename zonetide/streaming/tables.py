@@ -55,7 +55,7 @@ def incidents_by_zone(
     A total can't just be added to, because a type whose sum is exactly -1 counts as unknown until
     its next report. So the sums per type are kept too, and the totals they feed are redone.
     """
-    sums = incidents.sum_by_type(reports)
+    sums = incidents.sum_by_type(incidents.counted_reports(reports, label_lists, study))
     by_type = _table_for(sums, f"{folder}/incidents_by_type", incidents.TYPE_KEY)
     schema = "anyo int, id_barrio bigint, num_incidentes bigint"
     by_zone = UpsertTable(reports.sparkSession, f"{folder}/incidents_by_zone", schema, ZONE_YEAR)

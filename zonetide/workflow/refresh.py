@@ -24,7 +24,8 @@ def refresh_year(
     before = workspace.results.load(PANEL, unfinished_ok=[year]).where(in_year)
     # The old keys must be read now, while their files still exist.
     old_keys = materialize(before.select(*ZONE_YEAR, F.lit(True).alias("existed")).distinct())
-    rebuilt = build_panel(both_layers(sources, label_lists, study, [year]), study)
+    # Computed in full first, so that bad input can't cost the year that is already saved.
+    rebuilt = materialize(build_panel(both_layers(sources, label_lists, study, [year]), study))
     workspace.results.replace_part(PANEL, year, rebuilt)
     after = workspace.load_panel()
     action = F.when(~in_year, "kept").when(F.col("existed"), "replaced").otherwise("added")
