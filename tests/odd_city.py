@@ -52,7 +52,8 @@ def odd_city() -> dict[str, list[tuple]]:
     lats = [41.25, 41.5, 41.5, 41.75, 41.75, 41.0, 2.25, -1.0, NAN, None]
     lons = [2.125, 2.25, 2.25, 2.375, 2.375, 2.5, NAN, None]
     registers = ["hoteles", "restaurantes", "roba_amiga", "hospitales", "unheard_of"]
-    places = ["Museus", "Restaurants", "Hotels 1 estr.\xa0", "Altres", "ocio", "OCIO", "a.`b`", None]
+    unlisted = ["Altres", "ocio", "OCIO", "a.`b`", None]
+    places = ["Museus", "Restaurants", "Hotels 1 estr.\xa0", *unlisted]
     activities = ["Vestir", " Vestir", "Restaurants", "Esports", "deporte", "vestir", "", None]
     types = ["BARALLES", "BARALLES  ", "VANDALISME", "AGRESSIONS", "baralles", " ", None]
     ids = [f"{number:03}" for number in range(60)] + [None] * 10
@@ -72,7 +73,9 @@ def odd_city() -> dict[str, list[tuple]]:
             600, years, [1, 2], zones, _NAMES, [RENT_PER_HOME, RENT_PER_M2, "x", None], amounts
         ),
         "precio_compra_venta": rows(300, years, zones, _NAMES, [SALE_PRICE_PER_M2, "x"], amounts),
-        "incidentes": rows(2500, years, [1, 7, None], [5, 6, -1, None], types, zones, _NAMES, counts),
+        "incidentes": rows(
+            2500, years, [1, 7, None], [5, 6, -1, None], types, zones, _NAMES, counts
+        ),
         "tasas": [
             (source, year, zone, pick(_NAMES), pick([*amounts, 1.015, 0.125]))
             for source in ("natalidad", "inmigracion")

@@ -123,7 +123,7 @@ def test_new_zones_are_scaled_like_the_known_ones(spark, sample_dir, points, tmp
     distances = brute_force.distances(scaled, brute_force.lloyd(points, points[:4])[1])
     assert_same_rows(
         clusters.assign_new_zones(spark, sample_dir, output_dir=str(tmp_path)),
-        [(*zone, int(row.argmin()), float(row.min())) for zone, row in zip(deltas.index, distances)],
+        [(*key, int(row.argmin()), float(row.min())) for key, row in zip(deltas.index, distances)],
     )
     assert (tmp_path / "models" / "change_clusters.json").exists()
 

@@ -133,14 +133,15 @@ def test_inferred_types(spark, data_dir):
         header, *records = brute_force.file_records(file) or [[]]
         for at, name in enumerate(header):
             values = [row[at] for row in records if at < len(row) and row[at] not in NULL_TOKENS]
-            expected.append((file["id_fichero"], file["fuente"], at, name, kind(values), len(values)))
+            column = file["id_fichero"], file["fuente"], at, name
+            expected.append((*column, kind(values), len(values)))
     assert_same_rows(ingestion.infer_source_types(spark, data_dir), expected)
 
 
 def test_the_panel_from_files_is_that_of_the_same_rows_as_tables(spark, sample_dir, tmp_path):
     tables = {name: loaded(sample_dir, name) for name in SOURCES}
     listings = [(name, *record) for name in catalog.REGISTERS for record in tables.pop(name)]
-    rates = [(name, *record) for name in ("natalidad", "inmigracion") for record in tables.pop(name)]
+    rates = [(name, *row) for name in ("natalidad", "inmigracion") for row in tables.pop(name)]
     labels = pq.read_table(f"{sample_dir}/categorias.parquet").to_pylist()
     typed_dir = write_data_folder(
         tmp_path,
@@ -155,9 +156,8 @@ def test_the_panel_from_files_is_that_of_the_same_rows_as_tables(spark, sample_d
 
 
 def test_keys_repeated_in_files_give_one_panel_row_per_combination(spark, odd_dir):
-    rows = panel.sources_to_panel(spark, odd_dir).select(
-        "nom_barrio", "anyo", "num_incidentes", "tasa_natalidad_mil_habitantes", "num_ubic_gastronomia"
-    )
+    values = ["num_incidentes", "tasa_natalidad_mil_habitantes", "num_ubic_gastronomia"]
+    rows = panel.sources_to_panel(spark, odd_dir).select("nom_barrio", "anyo", *values)
     south = [(name, 2015, 3, rate, None) for name in ("Sud", "Sud bis") for rate in (1.01, 2.0)]
     assert_same_rows(rows, [("Nord", 2015, 12, None, 3), ("Nord", 2018, 0, None, 3), *south])
 
@@ -213,7 +213,7 @@ def test_sources_with_different_separators_are_read_together(spark):
 
 
 def test_a_folder_of_files_becomes_a_landing_table(spark, tmp_path):
-    paths = ["1/hoteles/a (1).csv", "1/hoteles/b.csv", "2/hoteles/à.csv", "renta/x.csv", "misc/y.csv"]
+    paths = ["1/hoteles/a (1).csv", "1/hoteles/b.csv", "2/hoteles/à.csv", "renta/x.csv", "no/y"]
     for path in paths:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(path.encode())

@@ -47,7 +47,8 @@ def test_any_values_survive_saving_and_loading(spark, tmp_path_factory, rows):
 
 def test_a_table_of_one_column_keeps_its_null_and_blank_rows(spark, layer):
     rows = [("a",), (None,), (" ",)]
-    layer.save({"text": spark.createDataFrame(rows, "x string"), "n": spark.sql("SELECT int(NULL) n")})
+    text, number = spark.createDataFrame(rows, "x string"), spark.sql("SELECT int(NULL) n")
+    layer.save({"text": text, "n": number})
     assert_same_rows(layer.load("text"), rows)
     assert_same_rows(layer.load("n"), [(None,)])
 

@@ -104,7 +104,10 @@ def test_the_first_layer_is_cleaned_only_after_averaging(spark, odd_dir):
 @pytest.mark.parametrize(
     ("table", "query"),
     [
-        ("lugares", f"SELECT * EXCLUDE (fila, registro) FROM ({sql.statement('categorized_places')})"),
+        (
+            "lugares",
+            f"SELECT * EXCLUDE (fila, registro) FROM ({sql.statement('categorized_places')})",
+        ),
         ("censo_negocios", sql.statement("categorized_businesses")),
         ("incidentes", sql.statement("incidents_by_zone")),
     ],

@@ -7,9 +7,15 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonetide.functions.quoting import identifier
 from zonetide.study import BoundingBox
 
 
+def all_known(names: Collection[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"{identifier(name)} IS NOT NULL" for name in names))
+
+
 def all_listed(allowed: Mapping[str, Collection]) -> Column:
     """Whether each named column holds one of its allowed values. A null never does."""
     return reduce(and_, (F.col(name).isin(*values) for name, values in allowed.items()))

@@ -35,7 +35,7 @@ def coreset(points: Points, seed: int, size: int = CORESET_SIZE) -> tuple[np.nda
         points.table.groupBy(*points.features)
         .agg(F.count("*").alias("_copies"), F.min(F.xxhash64(*points.keys)).alias("_key"))
         .withColumn("_importance", F.expr(f"_copies * (1 + ({squares}) / {len(points.features)})"))
-        .withColumn("_uniform", F.expr(f"(pmod(xxhash64(_key, {seed}), 1L << 52) + 1) / (1L << 52)"))
+        .withColumn("_uniform", (F.pmod(F.xxhash64("_key", F.lit(seed)), 2**52) + 1) / 2**52)
         .withColumn("_priority", F.expr("_importance / _uniform"))
         .orderBy(F.desc("_priority"))
         .limit(size + 1)

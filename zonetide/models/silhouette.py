@@ -94,7 +94,8 @@ def _sums_between_blocks(labelled: _Labelled, n_blocks: int) -> DataFrame:
         first, second = (
             np.flatnonzero(rows["_block"].to_numpy() == block.as_py()) for block in blocks
         )
-        points, members = as_matrix(rows, features), memberships(as_matrix(rows, labels), n_clusters)
+        points = as_matrix(rows, features)
+        members = memberships(as_matrix(rows, labels), n_clusters)
         sums = np.zeros_like(members)
         for across, down, distances in distance_tiles(points[first], points[second]):
             sums[first[across]] += distances @ members[second[down]]

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from zonetide.functions.predicates import all_known
+
 
 def group_by_known(table: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group the rows in which every key has a value; a null key forms no group."""
-    return table.dropna(subset=list(keys)).groupBy(*keys)
+    return table.where(all_known(keys)).groupBy(*keys)
 
 
 def total(value: Column | str) -> Column:

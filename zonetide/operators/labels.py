@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 def label_list(lists: DataFrame, name: str) -> DataFrame:
     """One list out of the table of all label lists."""
-    return lists.where(F.col("lista") == name).select("etiqueta", "categoria")
+    return lists.where(F.col("lista") == name).select("etiqueta", "categoria").dropna()
 
 
 def categorize(table: DataFrame, label: str, labels: DataFrame, into: str) -> DataFrame:
     """Add the column `into` with each label's category, or null where it isn't listed."""
     lookup = labels.withColumnsRenamed({"etiqueta": "_label", "categoria": into})
-    return table.join(lookup, F.col(label) == F.col("_label"), "left").drop("_label")
+    # Lists hold no nulls, so this equals `==`. From that, however, Spark would derive a null check
+    # and push it below any aggregate, cleaning every raw row's label just to test it.
+    return table.join(lookup, F.col(label).eqNullSafe(F.col("_label")), "left").drop("_label")
 
 
 def categorize_or_keep(table: DataFrame, label: str, labels: DataFrame, into: str) -> DataFrame:

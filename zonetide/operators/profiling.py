@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from zonetide.functions.missing import cleaned
+from zonetide.functions.predicates import all_known
 from zonetide.functions.quoting import identifier, literal
 from zonetide.operators.cleaning import without_nan
 from zonetide.operators.grouping import total
@@ -34,7 +35,7 @@ def _per_column(
     table: DataFrame, fields: Sequence[StructField], statistics: Callable[[StructField], str]
 ) -> DataFrame:
     """One row per field, holding the SQL aggregates that `statistics` gives for it."""
-    rows = (f"struct({literal(field.name)} AS column_name, {statistics(field)})" for field in fields)
+    rows = (f"struct({literal(field.name)} column_name, {statistics(field)})" for field in fields)
     return table.selectExpr(f"array({', '.join(rows)}) AS report").selectExpr("inline(report)")
 
 
@@ -112,8 +113,7 @@ def audit_keys(table: DataFrame, key: Sequence[str], by: str) -> DataFrame:
     keys = versions.groupBy(*key).agg(
         F.sum("_rows").alias("_rows"), F.count("*").alias("_versions")
     )
-    known = F.expr(" AND ".join(f"{identifier(name)} IS NOT NULL" for name in key))
-    rows = F.col("_rows")
+    known, rows = all_known(key), F.col("_rows")
     return keys.groupBy(by).agg(
         total(rows).alias("n_rows"),
         total(F.when(~known, rows)).alias("n_null_key"),

@@ -37,9 +37,9 @@ def cleaned_sums(reports: DataFrame) -> DataFrame:
 
 
 def _of_categories(
-    sums: DataFrame, label_lists: DataFrame, categories: Collection[str]
+    rows: DataFrame, label_lists: DataFrame, categories: Collection[str], name: str = TYPE_NAME
 ) -> DataFrame:
-    labelled = categorize(sums, TYPE_NAME, label_list(label_lists, "incidentes"), "category")
+    labelled = categorize(rows, name, label_list(label_lists, "incidentes"), "category")
     return labelled.where(F.col("category").isin(*categories))
 
 
@@ -47,9 +47,9 @@ def counted_reports(
     reports: DataFrame, label_lists: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The raw reports whose type is counted once its name is cleaned."""
-    labels = label_list(label_lists, "incidentes")
-    counted = labels.where(F.col("categoria").isin(*study.incident_categories))
-    return reports.join(counted, cleaned(TYPE_NAME, StringType()) == F.col("etiqueta"), "left_semi")
+    named = reports.withColumn("clean_name", cleaned(TYPE_NAME, StringType()))
+    counted = _of_categories(named, label_lists, study.incident_categories, "clean_name")
+    return counted.select(*reports.columns)
 
 
 def total_by_zone(
@@ -73,14 +73,24 @@ def compare_lists(
     )
 
 
+def _named_cases(sums: DataFrame) -> DataFrame:
+    """Cases as 0 where they are unknown, and as null where the type has no name.
+
+    Callers drop the null totals afterwards. A filter on the name would be pushed down to the raw
+    reports, and clean every one of them.
+    """
+    cases = F.when(F.col(TYPE_NAME).isNotNull(), F.coalesce(CASES, F.lit(0)))
+    return sums.dropna(subset=list(ZONE_YEAR)).withColumn(CASES, cases)
+
+
 def type_shares(sums: DataFrame) -> DataFrame:
     """Each type's share of a zone's cases in a year, beside its share of the city's."""
-    totals = group_by_known(sums, [*ZONE_YEAR, TYPE_NAME]).agg(total(CASES).alias(CASES))
-    return shares_beside_city(totals, ZONE, TYPE_NAME, CASES, period=YEAR)
+    totals = _named_cases(sums).groupBy(*ZONE_YEAR, TYPE_NAME).agg(F.sum(CASES).alias(CASES))
+    return shares_beside_city(totals.dropna(subset=CASES), ZONE, TYPE_NAME, CASES, period=YEAR)
 
 
 def type_evolution(sums: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For each type, the zones ranked by its percentage change over the study."""
-    known = sums.where(F.col(TYPE_NAME).isNotNull() & (F.col(ZONE) != study.unassigned_zone))
-    pairs = pair_years(known.fillna({CASES: 0}), [TYPE_NAME, ZONE], [CASES], [study.period], "sum")
-    return rank_by_change(pairs.drop(YEAR, "measure"), [TYPE_NAME], [ZONE])
+    cases = _named_cases(sums).where(F.col(ZONE) != study.unassigned_zone)
+    pairs = pair_years(cases, [TYPE_NAME, ZONE], [CASES], [study.period], combine="sum")
+    return rank_by_change(pairs.dropna(subset="base").drop(YEAR, "measure"), [TYPE_NAME], [ZONE])

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetide.columns import YEAR
+from zonetide.columns import YEAR, ZONE_YEAR
 from zonetide.operators.cleaning import clean
 from zonetide.plans import businesses, incidents, indicators, places
 from zonetide.sources.tables import PLACE_REGISTERS, Tables
@@ -55,19 +55,26 @@ def only_years(sources: Tables, years: Iterable[int]) -> Tables:
     return table
 
 
-def first_layer(sources: Tables, study: Study = DEFAULT_STUDY) -> Tables:
+def first_layer(sources: Tables, study: Study = DEFAULT_STUDY, clean_keys: bool = True) -> Tables:
     """Each source at yearly grain, and only then cleaned: a -1 still enters sums and means.
 
     Car ages pass as they are. Their means need the label lists, and so follow in the second layer.
+
+    Without `clean_keys`, the tables of means keep a year or zone of -1. That matches no panel row
+    either, and keys that stay as they were grouped need no second shuffle to be joined.
     """
+
+    def means(average: Step) -> Step:
+        return lambda rows: clean(average(rows), keep=() if clean_keys else ZONE_YEAR)
+
     steps: dict[str, Step] = {
         PLACE_REGISTERS: lambda rows: places.cleaned_places(rows, study),
         CENSUS: businesses.cleaned_census,
         VEHICLES: lambda rows: rows,
         "incidentes": incidents.cleaned_sums,
-        "precio_alquiler": lambda rows: clean(indicators.rent_by_zone(rows)),
-        "precio_compra_venta": lambda rows: clean(indicators.sale_price_by_zone(rows)),
-        "renta": lambda rows: clean(indicators.income_by_zone(rows)),
+        "precio_alquiler": means(indicators.rent_by_zone),
+        "precio_compra_venta": means(indicators.sale_price_by_zone),
+        "renta": means(indicators.income_by_zone),
     }
     return lambda name: steps.get(name, clean)(sources(name))
 
@@ -105,6 +112,6 @@ def both_layers(
     study: Study = DEFAULT_STUDY,
     years: Iterable[int] | None = None,
 ) -> Tables:
-    """The second layer straight from the sources, for `years` or else all the study's years."""
-    first = first_layer(only_years(sources, years or study.years), study)
+    """The panel's input straight from the sources, for `years` or else all the study's years."""
+    first = first_layer(only_years(sources, years or study.years), study, clean_keys=False)
     return second_layer(first, label_lists, study)

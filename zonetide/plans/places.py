@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from zonetide.columns import CATEGORY, COUNT_PREFIX, PLACE_CATEGORIES, YEAR, ZONE, ZONE_YEAR
+from zonetide.functions.missing import cleaned
 from zonetide.functions.predicates import inside, not_listed
 from zonetide.functions.years import first_of_january, written_year, years_between
 from zonetide.operators.cleaning import clean
-from zonetide.operators.grouping import group_by_known, keep_first
+from zonetide.operators.grouping import group_by_known
 from zonetide.operators.labels import categorize_or_keep, label_list
 from zonetide.operators.periods import pair_years, rank_by_change
 from zonetide.operators.reshape import count_wide
@@ -39,28 +41,42 @@ def explode_years(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFram
     )
 
 
-def first_listings(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per `PLACE_KEY`, the earliest listing in source order that covers the year."""
-    wanted = listings.where(passes_filters(REGISTER_SOURCES, REGISTER))
-    return keep_first(explode_years(wanted, study), PLACE_KEY, SOURCE_ORDER)
+def listing_years(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """`explode_years` for the listings that their register's own filter keeps."""
+    return explode_years(listings.where(passes_filters(REGISTER_SOURCES, REGISTER)), study)
 
 
 def active_places(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """One row per place and active year, although a place is listed once for each label."""
-    return first_listings(listings, study).drop("id")
+    """One row per `PLACE_KEY`, from the earliest listing in source order that covers the year.
+
+    A place is listed once for each of its labels. Null ids equal each other, as do null years.
+    The winners are picked on the keys alone, so names and coordinates are shuffled once per
+    listing instead of once per year.
+    """
+    winners = (
+        listing_years(listings, study)
+        .groupBy(*PLACE_KEY)
+        .agg(F.min(SOURCE_ORDER).alias(SOURCE_ORDER))
+    )
+    details = listings.drop("id", "created", "modified")
+    return details.join(winners.drop("id"), [SOURCE_ORDER, REGISTER])
 
 
 def cleaned_places(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """`active_places`, cleaned: the input of `categorized_places` and `rejected_places`."""
-    return clean(active_places(listings, study), keep=[SOURCE_ORDER])
+    """`active_places`, cleaned: the input of `categorized_places` and `rejected_places`.
+
+    The register is left as it is for now, so that a filter on it still reaches the scan.
+    """
+    return clean(active_places(listings, study), keep=[SOURCE_ORDER, REGISTER])
 
 
 def _candidates(places: DataFrame, label_lists: DataFrame, study: Study) -> DataFrame:
-    counted = places.where(not_listed(REGISTER, study.skipped_registers))
-    labels = label_list(label_lists, "lugares")
-    return categorize_or_keep(
-        counted.withColumnsRenamed(_COORDINATES), "tipo_lugar", labels, CATEGORY
+    counted = (
+        places.where(not_listed(REGISTER, study.skipped_registers))
+        .withColumn(REGISTER, cleaned(REGISTER, StringType()))
+        .withColumnsRenamed(_COORDINATES)
     )
+    return categorize_or_keep(counted, "tipo_lugar", label_list(label_lists, "lugares"), CATEGORY)
 
 
 def _rules(study: Study) -> Rules:

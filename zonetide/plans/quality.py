@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetide.columns import NAMED_ZONE, YEAR, ZONE, ZONE_NAME, ZONE_YEAR
+from zonetide.functions.predicates import all_known
 from zonetide.operators.cleaning import clean
-from zonetide.operators.grouping import group_by_known
 from zonetide.operators.joins import stack
 from zonetide.operators.profiling import audit_keys, for_each_table
 from zonetide.sources.tables import PLACE_REGISTERS, Tables
@@ -48,17 +48,19 @@ def unmapped_labels(sources: Tables, label_lists: DataFrame) -> DataFrame:
     listed = label_lists.withColumnRenamed("etiqueta", "label")
     return (
         clean(labels, keep=["lista"])
-        .dropna(subset="label")
         .join(listed, ["lista", "label"], "left_anti")
         .groupBy("lista", "label")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(ZONE).alias("n_zones"))
+        .agg(F.count("label").alias("n_rows"), F.count_distinct(ZONE).alias("n_zones"))
+        .where("n_rows > 0")
     )
 
 
 def _rows_per_zone(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     """Rows per table and cleaned value of `columns`. Counting first leaves few values to clean."""
     raw = for_each_table(tables, lambda table: table.groupBy(*columns).count())
-    return group_by_known(clean(raw), ["table_name", *columns]).agg(F.sum("count").alias("n_rows"))
+    # Unknown values are dropped by their null total; a filter would be pushed down to raw rows.
+    n_rows = F.sum(F.when(all_known(columns), F.col("count"))).alias("n_rows")
+    return clean(raw, keep=["count"]).groupBy("table_name", *columns).agg(n_rows).dropna()
 
 
 def unlisted_zones(tables: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:

@@ -31,9 +31,9 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for `settings`, so that the caller's own stay untouched."""
     sibling = spark.newSession()
-    inherited = sibling.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+        # Spark's other settings belong to the whole application; storage settings don't.
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
             sibling.conf.set(key, value)
     return sibling
 

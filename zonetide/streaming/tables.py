@@ -1,7 +1,7 @@
 """Keyed tables that are upserted as rows arrive.
 
-Each runs the plan of its batch counterpart as a streaming aggregate, so rows are combined within
-each task before they reach the state, and only the keys that a batch touched are written.
+Each applies the rules of its batch counterpart in a streaming aggregate, so rows are combined
+in each task before they reach the state, and only the keys that a batch touched are written.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from zonetide.columns import CATEGORY, ZONE, ZONE_YEAR
 from zonetide.operators.cleaning import clean
-from zonetide.operators.grouping import group_by_known
+from zonetide.operators.grouping import group_by_known, keep_first
 from zonetide.plans import businesses, incidents, indicators, places
 from zonetide.runtime.scratch import cached
 from zonetide.sinks.upsert import UpsertTable
@@ -42,7 +42,7 @@ def active_places(
     listings: DataFrame, folder: str, study: Study = DEFAULT_STUDY
 ) -> Maintained[DataFrame]:
     """Active places per year. The first listing in source order wins, not the first to arrive."""
-    first = places.first_listings(listings, study)
+    first = keep_first(places.listing_years(listings, study), places.PLACE_KEY, places.SOURCE_ORDER)
     table = _table_for(first, f"{folder}/active_places", places.PLACE_KEY)
     return Maintained(_on_update(first, folder, table.upsert), lambda: table.read().drop("id"))
 
@@ -90,6 +90,7 @@ def business_counts(
         new = businesses.categorized_businesses(clean(seen.where("is_new")), label_lists)
         with cached(group_by_known(new, keys).agg(F.count("*").alias("n_businesses"))) as added:
             both = added.unionByName(table.lookup(added.select(*keys), before=batch_id))
-            table.upsert(both.groupBy(*keys).agg(F.expr("sum(n_businesses) n_businesses")), batch_id)
+            counts = both.groupBy(*keys).agg(F.sum("n_businesses").alias("n_businesses"))
+            table.upsert(counts, batch_id)
 
     return Maintained(_on_update(sightings, folder, save), table.read)
