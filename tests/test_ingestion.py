@@ -8,11 +8,11 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
-from tests import brute_force
+from tests import brute_force, expected_layers
 from tests.odd_files import FEATURES
 from tests.support import assert_matches_sql, assert_same_rows, read_csv_files, write_data_folder
 from zonetide.functions.missing import NULL_TOKENS
-from zonetide.jobs import ingestion, panel, sql
+from zonetide.jobs import ingestion, panel, sql, workflow
 from zonetide.sources import catalog
 from zonetide.sources.delimited import column_types, read_records
 from zonetide.sources.landing import read_landing_folder
@@ -138,21 +138,29 @@ def test_inferred_types(spark, data_dir):
     assert_same_rows(ingestion.infer_source_types(spark, data_dir), expected)
 
 
-def test_the_panel_from_files_is_that_of_the_same_rows_as_tables(spark, sample_dir, tmp_path):
-    tables = {name: loaded(sample_dir, name) for name in SOURCES}
+def as_typed_tables(data_dir, folder):
+    """A data folder whose typed tables hold the records of the delivered files."""
+    tables = {name: loaded(data_dir, name) for name in SOURCES}
     listings = [(name, *record) for name in catalog.REGISTERS for record in tables.pop(name)]
     rates = [(name, *row) for name in ("natalidad", "inmigracion") for row in tables.pop(name)]
-    labels = pq.read_table(f"{sample_dir}/categorias.parquet").to_pylist()
-    typed_dir = write_data_folder(
-        tmp_path,
+    labels = pq.read_table(f"{data_dir}/categorias.parquet").to_pylist()
+    return write_data_folder(
+        folder,
         registros_lugares=[(line, *listing) for line, listing in enumerate(listings)],
         tasas=rates,
         categorias=[tuple(label.values()) for label in labels],
         **tables,
     )
-    from_files = panel.sources_to_panel(spark, sample_dir)
-    assert not from_files.isEmpty()
-    assert_matches_sql(from_files, typed_dir, sql.statement("zone_year_panel"))
+
+
+def test_the_panel_from_files_is_that_of_the_same_rows_as_tables(spark, data_dir, tmp_path):
+    typed_dir, query = as_typed_tables(data_dir, tmp_path), sql.statement("zone_year_panel")
+    assert_matches_sql(panel.sources_to_panel(spark, data_dir), typed_dir, query)
+
+
+def test_control_totals_of_the_first_layer(spark, data_dir, tmp_path):
+    expected = expected_layers.first_layer(as_typed_tables(data_dir, tmp_path))
+    assert_same_rows(workflow.build_l1_layer(spark, data_dir), expected_layers.totals(expected))
 
 
 def test_keys_repeated_in_files_give_one_panel_row_per_combination(spark, odd_dir):

@@ -49,7 +49,14 @@ def test_files_are_parsed_in_one_scan_inside_the_jvm(plan_of):
     plan = plan_of(ingestion.scan_csv_encoded)
     assert plan.count("FileScan") == 1
     assert re.search(r"PushedFilters: \[In\(fuente", plan)
-    assert not re.search("Python|InArrow|hashpartitioning", plan)
+    assert not re.search("Python|InArrow", plan)
+
+
+def test_only_a_landing_table_with_few_splits_is_shuffled(spark, plan_of):
+    shuffles = re.findall(r"Exchange ([^#\n]*)", plan_of(ingestion.scan_csv_encoded))
+    assert shuffles == ["hashpartitioning(id_fichero"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert "Exchange" not in plan_of(ingestion.scan_csv_encoded)
 
 
 def test_rents_need_one_shuffle_and_four_columns(plan_of):

@@ -7,6 +7,7 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
+from tests import expected_layers
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -101,24 +102,13 @@ def test_the_first_layer_is_cleaned_only_after_averaging(spark, odd_dir):
     assert totals["hospitales", "anyo"] == (0, 0, 0.0)
 
 
-@pytest.mark.parametrize(
-    ("table", "query"),
-    [
-        (
-            "lugares",
-            f"SELECT * EXCLUDE (fila, registro) FROM ({sql.statement('categorized_places')})",
-        ),
-        ("censo_negocios", sql.statement("categorized_businesses")),
-        ("incidentes", sql.statement("incidents_by_zone")),
-    ],
-    ids=["places", "businesses", "incidents"],
-)
-def test_the_second_layer_holds_the_conformed_tables(saved_layers, odd_dir, table, query):
+def test_the_second_layer_holds_the_conformed_tables(saved_layers, odd_dir):
     workspace, totals = saved_layers
-    assert_matches_sql(workspace.second_layer.load(table), odd_dir, query)
-    summary = "count(*), count(*) - count(id_barrio), sum(id_barrio)::DOUBLE"
-    _, expected = run_sql(odd_dir, f"SELECT {summary} FROM ({query})")
-    assert_same_rows([row[2:] for row in totals if row[:2] == (table, "id_barrio")], expected)
+    expected = expected_layers.second_layer(odd_dir)
+    for name, (columns, rows) in expected.items():
+        assert workspace.second_layer.load(name).columns == columns
+        assert_same_rows(workspace.second_layer.load(name), rows)
+    assert_same_rows(totals, expected_layers.totals(expected))
 
 
 def test_a_stopped_run_resumes_from_the_saved_layers(spark, saved_layers, odd_dir):

@@ -22,8 +22,8 @@ def zone_year_panel(
 
     The second-layer tables that it is built from are saved first.
     """
-    workspace = Workspace(spark, output_dir, study)
-    table = second_layer(Inputs(spark, data_dir), study)
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir, study)
+    table = layers.second_layer(layers.first_layer(inputs.source, study), inputs.label_lists, study)
     names = [name for name in (layers.PLACES, *layers.table_names(study)) if name != layers.CENSUS]
     workspace.second_layer.save({name: table(name) for name in names})
     return steps.save_panel(workspace).table

@@ -8,7 +8,7 @@ at once, and no pair of points ever becomes a row.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from zonetide.models.kernels import as_matrix, distance_tiles, memberships
 from zonetide.models.kmeans import Fits, numbered_clusters
 from zonetide.models.scaling import Points
-from zonetide.operators.joins import use_all_cores
+from zonetide.operators.partitioning import use_all_cores
 from zonetide.runtime.scratch import materialize
 from zonetide.runtime.session import small_table
 
@@ -131,7 +131,7 @@ def _sums_for_sample(labelled: _Labelled, size: int, seed: int) -> DataFrame:
                 sums[across] += distances @ members[down]
         yield from carried.append_column("_sums", pa.array(list(sums))).to_batches()
 
-    everyone = labelled.table.select(*features, *labels)
+    everyone = use_all_cores(labelled.table, labelled.keys).select(*features, *labels)
     return everyone.mapInArrow(sum_partition, labelled.partial_schema)
 
 
@@ -171,8 +171,7 @@ def estimated_scores(
     """
     spark, scores = points.table.sparkSession, []
     if fits:
-        labelled = _Labelled.of(replace(points, table=use_all_cores(points.table)), fits)
-        size = first_sample_points
+        labelled, size = _Labelled.of(points, fits), first_sample_points
         while True:
             scores = (
                 labelled.silhouettes(_sums_for_sample(labelled, size, seed))

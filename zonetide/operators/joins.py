@@ -1,4 +1,4 @@
-"""Combining tables, and spreading them over the cluster."""
+"""Combining tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -28,12 +28,3 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     if head.num_rows > max_rows:
         return table
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
-
-
-def use_all_cores(table: DataFrame) -> DataFrame:
-    """Give a scanned table at least one partition per core, ahead of costly work on each row.
-
-    A table that is large enough to have them already is not shuffled.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonetide.runtime import files
@@ -24,6 +24,18 @@ def point_geometry(lon: str, lat: str) -> Column:
     return F.to_json(F.struct(F.lit("Point").alias("type"), F.array(lon, lat).alias("coordinates")))
 
 
+def _finish_files(spark: SparkSession, folder: str) -> None:
+    """Give the part files the extension that map tools expect, and leave none without JSON."""
+    names = files.list_names(spark, folder)
+    parts = [f"{folder}/{name}" for name in names if name.startswith("part-")]
+    # Spark's first task writes a file even if it has no rows.
+    if parts and files.size_in_bytes(spark, parts[0]) == 0:
+        files.write_text(spark, parts[0], _OPENING + _CLOSING)
+    run_concurrently(
+        spark, lambda part: files.rename(spark, part, part.removesuffix("txt") + "geojson"), parts
+    )
+
+
 def write_feature_collections(
     table: DataFrame, folder: str, max_chars: int = MAX_COLLECTION_CHARS
 ) -> int:
@@ -63,16 +75,7 @@ def write_feature_collections(
     counted = table.select(feature).observe(counts, F.expr("count(*) AS n_features"))
     collections = counted.mapInArrow(bundle, "value string")
     collections.write.option("maxRecordsPerFile", 1).mode("overwrite").text(folder)
-
-    def finish(name: str) -> None:
-        """Give a part file the extension that map tools expect, and fill it if it is empty."""
-        target = f"{folder}/{name.removesuffix('.txt')}.geojson"
-        files.rename(spark, f"{folder}/{name}", target)
-        if files.size_in_bytes(spark, target) == 0:
-            files.write_text(spark, target, _OPENING + _CLOSING)
-
-    parts = [name for name in files.list_names(spark, folder) if name.startswith("part-")]
-    run_concurrently(spark, finish, parts)
+    _finish_files(spark, folder)
     n_features = counts.get["n_features"]
     logger.info("Saved %d features to %s", n_features, folder)
     return n_features

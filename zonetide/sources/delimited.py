@@ -2,7 +2,7 @@
 
 The input is a landing table with one row per file: `id_fichero`, `fuente` (its source), `ruta`,
 `codificacion` and `contenido` (its bytes). Each file's own header decides where its columns are,
-and that happens inside the scan. One plan without shuffles or Python therefore serves any number
+and that happens inside the scan. One plan that stays inside the JVM therefore serves any number
 of files, sources and layouts, in a batch or on a stream.
 """
 
@@ -16,7 +16,7 @@ from zonetide.functions.numbers import parse_number
 from zonetide.functions.predicates import all_listed
 from zonetide.functions.quoting import constant, identifier
 from zonetide.functions.text import csv_fields, csv_records, decoded
-from zonetide.operators.joins import use_all_cores
+from zonetide.operators.partitioning import use_all_cores
 from zonetide.sources.catalog import CsvSource
 
 # Where a record came from. `record_no` counts from 1; 0 marks the row for the file itself.
@@ -69,7 +69,7 @@ def split_files(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
     """
     files = files.where(F.col("fuente").isin([source.name for source in sources]))
     if not files.isStreaming:
-        files = use_all_cores(files)
+        files = use_all_cores(files, ["id_fichero"])
     text = decoded("contenido", "codificacion")
     records = _per_separator(sources, lambda separator: csv_records(text, separator))
     header = _per_separator(sources, lambda separator: csv_fields("header", separator))

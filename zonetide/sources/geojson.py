@@ -53,7 +53,8 @@ def _unpack_features(features: DataFrame, properties: str, carried: Sequence[str
 def read_shapes(files: DataFrame) -> Shapes:
     """The zone shapes in a landing table: one row per feature, numbered from 1 in its file."""
     origin = ["id_fichero", "fuente", "ruta"]
-    documents = files.where(F.col("fuente") == SHAPES)
+    # Shapes are a small part of the landing table, and may all lie in a few of its splits.
+    documents = files.where(F.col("fuente") == SHAPES).hint("rebalance", "id_fichero")
     rows = materialize(_split_documents(documents, decoded("contenido", "codificacion"), origin))
     features = _unpack_features(
         rows,

@@ -15,9 +15,10 @@ from zonetide.sources.catalog import REGISTER_SOURCES, REGISTERS, SHAPES, SOURCE
 from zonetide.sources.delimited import REJECTED, passes_filters, typed_rows
 from zonetide.sources.tables import PLACE_REGISTERS
 
-# Loaded rows are stored with one partition per source, and one more that lists the files.
+# Loaded rows are stored with one partition per source, and two more that list the files.
 PARTITION = "tabla"
-FILE_LOG = "ficheros"
+LOADED_FILES = "loaded_files"
+REJECTED_FILES = "rejected_files"
 
 
 def read_landing_folder(
@@ -49,11 +50,13 @@ def read_landing_folder(
 def partitioned_rows(files: DataFrame, sources: Sequence[CsvSource] = SOURCES) -> DataFrame:
     """The records that the sources keep and one row per file, each with its `PARTITION`."""
     is_file = F.col("record_no") == 0
-    return (
-        typed_rows(files, sources)
-        .where(is_file | passes_filters(sources, "fuente"))
-        .withColumn(PARTITION, F.when(is_file, FILE_LOG).otherwise(F.col("fuente")))
+    partition = (
+        F.when(F.col("binding") == REJECTED, REJECTED_FILES)
+        .when(is_file, LOADED_FILES)
+        .otherwise(F.col("fuente"))
     )
+    kept = typed_rows(files, sources).where(is_file | passes_filters(sources, "fuente"))
+    return kept.withColumn(PARTITION, partition)
 
 
 @dataclass(frozen=True)
@@ -77,13 +80,9 @@ class LoadedSources:
         source = {source.name: source for source in self.sources}[name]
         return self._partitions(name).select(*source.types)
 
-    def files(self) -> DataFrame:
-        """Every file that was seen, with its path and binding."""
-        return self._partitions(FILE_LOG).select("id_fichero", "fuente", "ruta", "binding")
-
     def rejected_files(self) -> DataFrame:
         """The files that gave no records because their columns couldn't be found."""
-        return self.files().where(F.col("binding") == REJECTED).drop("binding")
+        return self._partitions(REJECTED_FILES).select("id_fichero", "fuente", "ruta")
 
     def summary(self) -> DataFrame:
         """Files, rejected files and records per source that has a file."""

@@ -14,9 +14,9 @@ def source_tables(
 ) -> Maintained[LoadedSources]:
     """Append each arriving file's typed records to its source's table, exactly once.
 
-    Every source has a folder of its own, and one more lists all files with their paths and says
-    which were rejected. They are partitions of a single file sink, so a batch commits to all of
-    them or to none, and each file is parsed once.
+    Every source has a folder of its own, and rejected files are set aside in another, with their
+    paths. All are partitions of a single file sink, so a batch commits to all of them or to none,
+    and each file is parsed once.
     """
     rows = partitioned_rows(files, sources)
     path = f"{folder}/sources"
