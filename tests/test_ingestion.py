@@ -14,9 +14,9 @@ from tests.support import assert_matches_sql, assert_same_rows, read_csv_files,
 from zonetide.functions.missing import NULL_TOKENS
 from zonetide.jobs import ingestion, panel, sql, workflow
 from zonetide.sources import catalog
-from zonetide.sources.delimited import column_types, read_records
+from zonetide.sources.delimited import RECORDS_PER_RUN, CsvFiles
 from zonetide.sources.landing import read_landing_folder
-from zonetide.sources.tables import SCHEMAS
+from zonetide.sources.tables import SCHEMAS, read_table
 
 SOURCES = {source.name: source for source in catalog.SOURCES}
 
@@ -204,9 +204,21 @@ def test_inconsistent_descriptions_are_refused(mistake):
         replace(catalog.OCCUPANCY, **mistake)
 
 
-def test_sources_must_agree_on_the_type_of_a_shared_column():
+def test_sources_must_agree_on_the_type_of_a_shared_column(spark, empty_dir):
+    other = catalog.CsvSource("other", ("Any",), "anyo string")
     with pytest.raises(ValueError, match="anyo"):
-        column_types([catalog.INCOME, catalog.CsvSource("other", ("Any",), "anyo string")])
+        CsvFiles(read_table(spark, empty_dir, "ficheros"), [catalog.INCOME, other])
+
+
+@pytest.mark.parametrize("n_records", [8 * RECORDS_PER_RUN - 1, 8 * RECORDS_PER_RUN])
+def test_a_long_file_is_shared_between_tasks_and_keeps_its_numbering(spark, n_records):
+    numbers = range(1, n_records + 1)
+    content = "\n\n".join(["N,Text", *(f'{n},"a\nb"' for n in numbers)]).encode()
+    landing = spark.createDataFrame([(1, "long", "", "utf-8", content)], SCHEMAS["ficheros"])
+    records = CsvFiles(landing, [catalog.CsvSource("long", ("N",), "n bigint")]).records()
+    rows = records.selectExpr("record_no", "n", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == [(n, n) for n in numbers]
+    assert len({row.task for row in rows}) >= min(2, spark.sparkContext.defaultParallelism)
 
 
 def test_sources_with_different_separators_are_read_together(spark):
@@ -216,7 +228,8 @@ def test_sources_with_different_separators_are_read_together(spark):
         (1, "comma", "", "utf-8", b"A (x),B\np;q,1"),
         (2, "semicolon", "", "iso-8859-1", b"B;A (x)\n2;\xe0,q"),
     ]
-    records = read_records(spark.createDataFrame(files, SCHEMAS["ficheros"]), [comma, semicolon])
+    landing = spark.createDataFrame(files, SCHEMAS["ficheros"])
+    records = CsvFiles(landing, [comma, semicolon]).records()
     assert_same_rows(records.select("a", "b"), [("p;q", 1), ("à,q", 2)])
 
 

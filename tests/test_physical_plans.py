@@ -54,7 +54,8 @@ def test_files_are_parsed_in_one_scan_inside_the_jvm(plan_of):
 
 def test_only_a_landing_table_with_few_splits_is_shuffled(spark, plan_of):
     shuffles = re.findall(r"Exchange ([^#\n]*)", plan_of(ingestion.scan_csv_encoded))
-    assert shuffles == ["hashpartitioning(id_fichero"]
+    # One deals out the files, and one the runs of records that they are cut into.
+    assert shuffles == ["hashpartitioning(id_fichero"] * 2
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         assert "Exchange" not in plan_of(ingestion.scan_csv_encoded)
 

@@ -19,8 +19,8 @@ _UTF16_PATTERNS = {
     "UTF-16BE": r"(?s)^(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+\z",
 }
 
-# All quantifiers are possessive: matching takes linear time and constant stack on any input.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+# Every repeated group is possessive: matching takes linear time and constant stack on any input.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?+(.*)'
 
 
@@ -55,14 +55,14 @@ def csv_records(text: Column, separator: str = ",") -> Column:
     padding = " \t".replace(separator, "")
     blank_lines = rf"(?:[{padding}]*+(?:[\r\n]++|\z))*+"
     quoted = rf'(?<![^{comma}\r\n])"{_INSIDE_QUOTES}"?+'
-    record = rf'\G{blank_lines}((?:[^"\r\n]++|{quoted}|")++)'
+    record = rf'\G{blank_lines}((?:[^"\r\n]+|{quoted}|")++)'
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(record), 1)
 
 
 def csv_fields(name: str, separator: str = ",") -> Column:
     """The fields of one CSV record, unquoted and otherwise untouched."""
     record, comma, quoted = identifier(name), re.escape(separator), literal(_QUOTED_FIELD)
-    next_field = literal(rf'{comma}((?:"{_INSIDE_QUOTES}"?+)?+[^{comma}]*+)')
+    next_field = literal(rf'{comma}((?:"{_INSIDE_QUOTES}"?+)?+[^{comma}]*)')
     return F.expr(f"""
         CASE WHEN contains({record}, '"') THEN transform(
             regexp_extract_all({literal(separator)} || {record}, {next_field}, 1),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetide.operators.profiling import control_totals, for_each_table
 from zonetide.plans import file_checks
 from zonetide.sources import catalog, landing
-from zonetide.sources.delimited import read_records
+from zonetide.sources.delimited import CsvFiles
 from zonetide.sources.geojson import read_shapes
 from zonetide.sources.tables import read_table
 from zonetide.workflow import Workspace
@@ -16,7 +16,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(files: DataFrame, source: catalog.CsvSource, *origin: str) -> DataFrame:
-    return read_records(files, [source]).select("id_fichero", *origin, *source.types)
+    return CsvFiles(files, [source]).records().select("id_fichero", *origin, *source.types)
 
 
 def load_sources(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -38,9 +38,8 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the UTF-16 place registers, numbered in the order of their files."""
     sources = catalog.REGISTER_SOURCES
-    return read_records(_files(spark, data_dir), sources).selectExpr(
-        "id_fichero", "record_no", "fuente AS registro", *sources[0].types
-    )
+    records = CsvFiles(_files(spark, data_dir), sources).records()
+    return records.selectExpr("id_fichero", "record_no", "fuente AS registro", *sources[0].types)
 
 
 def scan_csv_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +66,14 @@ def scan_geojson(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 def source_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each CSV file: whether it loads by header name, by position or not at all."""
-    return file_checks.header_audit(_files(spark, data_dir))
+    return file_checks.header_audit(CsvFiles(_files(spark, data_dir)))
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that don't fit their numeric column and would silently become null."""
-    return file_checks.cast_failures(_files(spark, data_dir))
+    return file_checks.cast_failures(CsvFiles(_files(spark, data_dir)))
 
 
 def infer_source_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column in every CSV file, to show where types drift between files."""
-    return file_checks.inferred_types(_files(spark, data_dir))
+    return file_checks.inferred_types(CsvFiles(_files(spark, data_dir)))

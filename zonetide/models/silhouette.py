@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from zonetide.models.kernels import as_matrix, distance_tiles, memberships
 from zonetide.models.kmeans import Fits, numbered_clusters
 from zonetide.models.scaling import Points
-from zonetide.operators.partitioning import use_all_cores
+from zonetide.operators.partitioning import spreader
 from zonetide.runtime.scratch import materialize
 from zonetide.runtime.session import small_table
 
@@ -131,7 +131,8 @@ def _sums_for_sample(labelled: _Labelled, size: int, seed: int) -> DataFrame:
                 sums[across] += distances @ members[down]
         yield from carried.append_column("_sums", pa.array(list(sums))).to_batches()
 
-    everyone = use_all_cores(labelled.table, labelled.keys).select(*features, *labels)
+    spread = spreader(labelled.table)
+    everyone = spread(labelled.table, labelled.keys).select(*features, *labels)
     return everyone.mapInArrow(sum_partition, labelled.partial_schema)
 
 
@@ -148,6 +149,7 @@ def exact_silhouettes(
             "0 AS k", *points.keys, "0 AS cluster", "0D AS silhouette", "0D AS score"
         )
     cores = points.table.sparkSession.sparkContext.defaultParallelism
+    # About four pairs of blocks per core, unless that makes the blocks too small to pay.
     to_fill_cores = min(math.isqrt(8 * cores), points.n_rows // MIN_BLOCK_POINTS)
     n_blocks = max(math.ceil(points.n_rows / max_block_points), to_fill_cores, 1)
     labelled = _Labelled.of(points, fits)

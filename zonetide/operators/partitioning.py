@@ -1,6 +1,6 @@
 """Spreading work over the cluster."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 AMPLE_PARTITIONS_PER_CORE = 4
 
 
-def use_all_cores(table: DataFrame, unique_key: Sequence[str]) -> DataFrame:
-    """Deal a scanned table's rows evenly to all cores, ahead of costly work on each row.
+def spreader(scanned: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
+    """A function that deals rows evenly to all cores by a unique key, ahead of costly work.
 
-    A table that is large enough to keep all cores busy anyway is not shuffled.
+    It is meant for `scanned` and the tables derived from it. It shuffles nothing if `scanned` is
+    large enough to keep all cores busy anyway, or is a stream.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    partitions = table.rdd.getNumPartitions()
-    if partitions >= AMPLE_PARTITIONS_PER_CORE * cores:
-        return table
-    return table.repartition(max(cores, partitions), *unique_key)
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    partitions = None if scanned.isStreaming else scanned.rdd.getNumPartitions()
+    if partitions is None or partitions >= AMPLE_PARTITIONS_PER_CORE * cores:
+        return lambda table, key: table
+    return lambda table, key: table.repartition(max(cores, partitions), *key)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetide.functions.quoting import identifier, literal
+from zonetide.functions.quoting import constant, identifier, literal
 from zonetide.operators.grouping import group_by_known
 from zonetide.runtime.scratch import materialize
 
@@ -70,5 +70,5 @@ def cells(
 ) -> DataFrame:
     """One row per key and count column of `wide`, with the columns called by their `headers`."""
     counts = F.array(*wide.drop(*keys).columns).cast("array<bigint>")
-    names = F.lit(list(headers)).cast("array<string>")
+    names = F.expr(constant(headers, "array<string>"))
     return wide.select(*keys, F.inline(F.arrays_zip(names, counts)).alias(header, value))

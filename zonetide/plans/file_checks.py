@@ -1,29 +1,20 @@
 """Checks on delivered CSV files, to run before their records are trusted."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetide.functions.missing import tokens_as_null
 from zonetide.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_number
 from zonetide.functions.quoting import identifier, literal
-from zonetide.sources.catalog import SOURCES, CsvSource
-from zonetide.sources.delimited import (
-    bind_files,
-    column_types,
-    explode_records,
-    raw_rows,
-    split_files,
-)
+from zonetide.sources.delimited import CsvFiles
 
 # From narrowest to widest. A column takes the widest type among its values.
 INFERRED_TYPES = ("empty", "integer", "float", "text")
 
 
-def header_audit(files: DataFrame, sources: Sequence[CsvSource] = SOURCES) -> DataFrame:
+def header_audit(files: CsvFiles) -> DataFrame:
     """Per file: how its columns are bound, and how many headers and records it has."""
-    return bind_files(files, sources).selectExpr(
+    return files.bound().selectExpr(
         "id_fichero",
         "fuente",
         "ruta",
@@ -34,11 +25,11 @@ def header_audit(files: DataFrame, sources: Sequence[CsvSource] = SOURCES) -> Da
     )
 
 
-def cast_failures(files: DataFrame, sources: Sequence[CsvSource] = SOURCES) -> DataFrame:
+def cast_failures(files: CsvFiles) -> DataFrame:
     """The texts in numeric columns that loading turns into null although they hold something."""
-    numeric = {name: kind for name, kind in column_types(sources).items() if kind != "string"}
+    numeric = {name: kind for name, kind in files.types.items() if kind != "string"}
     columns = [f"{literal(name)}, '{kind}', {identifier(name)}" for name, kind in numeric.items()]
-    fields = raw_rows(files, sources).selectExpr(
+    fields = files.raw_rows().selectExpr(
         "id_fichero",
         "fuente",
         f"stack({len(columns)}, {', '.join(columns)}) AS (column_name, sql_type, raw_value)",
@@ -56,10 +47,10 @@ def cast_failures(files: DataFrame, sources: Sequence[CsvSource] = SOURCES) -> D
     )
 
 
-def inferred_types(files: DataFrame, sources: Sequence[CsvSource] = SOURCES) -> DataFrame:
+def inferred_types(files: CsvFiles) -> DataFrame:
     """Per file and header field, wanted or not: the narrowest type that fits all its values."""
     fields = (
-        explode_records(split_files(files, sources), sources)
+        files.explode(files.split(), ["id_fichero", "fuente", "header"])
         .selectExpr("*", "posexplode(slice(fields, 1, size(header))) AS (column_no, value)")
         .withColumn("value", F.when(F.col("record_no") > 0, tokens_as_null("value")))
     )

@@ -132,9 +132,11 @@ class Layer:
         if rows.dtypes != [(field.name, field.dataType.simpleString()) for field in schema]:
             raise ValueError(f"The new rows don't have the columns of {self.path(name)}")
         rows = rows.where(F.col(entry["by"]) == value).drop(entry["folder_column"])
+        folder = f"{self.path(name)}/{entry['folder_column']}={value}"
+        check_replaceable(self.spark, folder)
         listed = self._read_manifest()
         self._write_manifest(listed | {name: entry | {"unfinished": [value]}})
-        _write_csv(without_nan(rows), f"{self.path(name)}/{entry['folder_column']}={value}")
+        _write_csv(without_nan(rows), folder)
         self._write_manifest(listed | {name: entry | {"unfinished": []}})
 
     def load(self, name: str, unfinished_ok: Collection[str | int] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ of files, sources and layouts, in a batch or on a stream.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +17,21 @@ from zonetide.functions.numbers import parse_number
 from zonetide.functions.predicates import all_listed
 from zonetide.functions.quoting import constant, identifier
 from zonetide.functions.text import csv_fields, csv_records, decoded
-from zonetide.operators.partitioning import use_all_cores
-from zonetide.sources.catalog import CsvSource
+from zonetide.operators.partitioning import spreader
+from zonetide.sources.catalog import SOURCES, CsvSource
 
 # Where a record came from. `record_no` counts from 1; 0 marks the row for the file itself.
 ORIGIN = ("id_fichero", "fuente", "ruta", "binding", "record_no")
 
 REJECTED = "rejected"
 
+# A longer file is cut into runs of this many records, which different tasks can then parse.
+RECORDS_PER_RUN = 4096
+
 _LAYOUTS_TYPE = "map<string, array<struct<pattern: string, required: boolean, position: int>>>"
 
 
-def column_types(sources: Sequence[CsvSource]) -> dict[str, str]:
-    """The columns of all the sources together. Sources that share a name must share its type."""
+def _column_types(sources: Sequence[CsvSource]) -> dict[str, str]:
     types: dict[str, str] = {}
     for source in sources:
         for name, sql_type in source.types.items():
@@ -37,16 +40,6 @@ def column_types(sources: Sequence[CsvSource]) -> dict[str, str]:
     return types
 
 
-def _per_separator(sources: Sequence[CsvSource], split: Callable[[str], Column]) -> Column:
-    usual = sources[0].separator
-    result = split(usual)
-    for source in sources:
-        if source.separator != usual:
-            own = F.when(F.col("fuente") == source.name, split(source.separator))
-            result = own.otherwise(result)
-    return result
-
-
 def _layout(source: CsvSource, columns: Sequence[str]) -> list[dict | None]:
     """How the source finds each of `columns`; nothing for the columns of other sources."""
     flags = "(?iu)" if source.ignore_case else ""
@@ -62,101 +55,120 @@ def _layout(source: CsvSource, columns: Sequence[str]) -> list[dict | None]:
     return [own.get(column) for column in columns]
 
 
-def split_files(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
-    """The sources' files with their `records`, header first, and the fields of that `header`.
+class CsvFiles:
+    """The files of some sources in a landing table, at each stage from bytes to typed records.
 
-    Both are empty for a file that is empty or can't be decoded.
+    Attributes:
+        types: The columns of all the sources together. Sources that share a column's name must
+            share its type.
     """
-    files = files.where(F.col("fuente").isin([source.name for source in sources]))
-    if not files.isStreaming:
-        files = use_all_cores(files, ["id_fichero"])
-    text = decoded("contenido", "codificacion")
-    records = _per_separator(sources, lambda separator: csv_records(text, separator))
-    header = _per_separator(sources, lambda separator: csv_fields("header", separator))
-    return (
-        files.select("id_fichero", "fuente", "ruta", records.alias("records"))
-        .withColumn("header", F.expr("get(records, 0)"))
-        .withColumn("header", F.coalesce(header, F.array()))
-    )
-
-
-def bind_files(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
-    """`split_files`, plus how each file's fields are bound to columns.
-
-    `n_missing` counts the required headers that the file lacks. `binding` is `name` if there are
-    none, else `position` if the header reaches the source's fallback positions, else `rejected`.
-    `positions` holds the field number for each of `column_types(sources)`.
-    """
-    columns = list(column_types(sources))
-    layouts = {source.name: _layout(source, columns) for source in sources}
-    layout = F.expr(f"{constant(layouts, _LAYOUTS_TYPE)}[fuente]")
-    found = F.expr("""
-        transform(layout, wanted -> CASE WHEN wanted IS NOT NULL THEN
-            int(array_position(transform(header, text -> text RLIKE wanted.pattern), true)) - 1
-        END)""")
-    n_missing = F.expr("""
-        size(filter(arrays_zip(layout, found), pair -> pair.layout.required AND pair.found < 0))""")
-    binding = F.expr(f"""
-        CASE WHEN n_missing = 0 THEN 'name'
-             WHEN array_max(layout.position) < size(header) THEN 'position'
-             ELSE '{REJECTED}' END""")
-    positions = F.expr("if(n_missing = 0, found, layout.position)")
-    return (
-        split_files(files, sources)
-        .withColumn("layout", layout)
-        .withColumn("found", found)
-        .withColumn("n_missing", n_missing)
-        .withColumns({"binding": binding, "positions": positions})
-        .drop("layout", "found")
-    )
-
-
-def explode_records(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
-    """One row per record of split files, with its `record_no` and its `fields`.
-
-    Every file gets a row with number 0, which holds its header if it has one.
-    """
-    carried = files.drop("records").columns
-    fields = _per_separator(sources, lambda separator: csv_fields("record", separator))
-    return files.select(
-        *carried, F.posexplode_outer("records").alias("record_no", "record")
-    ).select(*carried, F.expr("bigint(coalesce(record_no, 0)) record_no"), fields.alias("fields"))
-
 
-def raw_rows(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
-    """`ORIGIN` and the untouched text of each column, per record of the files that load.
-
-    Every file, rejected or not, also has a row with `record_no` 0 and no values.
-    """
-    loadable = bind_files(files, sources).withColumn(
-        "records", F.expr(f"CASE WHEN binding != '{REJECTED}' THEN records END")
-    )
-    values = [
-        f"get(fields, positions[{number}]) AS {identifier(name)}"
-        for number, name in enumerate(column_types(sources))
-    ]
-    return (
-        explode_records(loadable, sources)
-        .withColumn("fields", F.expr("CASE WHEN record_no > 0 THEN fields END"))
-        .selectExpr(*ORIGIN, *values)
-    )
-
-
-def typed_rows(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
-    """`raw_rows` with each column in its declared type. A value that doesn't fit is null."""
-    typed = {
-        name: tokens_as_null(name) if sql_type == "string" else parse_number(name, sql_type)
-        for name, sql_type in column_types(sources).items()
-    }
-    # Spark would fuse all these casts into one method, too long for the JVM to compile. A lambda
-    # in the projection makes it generate them one by one, which halves the time of a load.
-    record_no = F.expr("transform(array(record_no), same -> same)[0]")
-    return raw_rows(files, sources).withColumns({"record_no": record_no, **typed})
-
-
-def read_records(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
-    """The typed records of the sources with their `ORIGIN`, before the sources' own filters."""
-    return typed_rows(files, sources).where("record_no > 0")
+    def __init__(self, landing: DataFrame, sources: Sequence[CsvSource] = SOURCES):
+        self.sources = sources
+        self.types = _column_types(sources)
+        self._files = landing.where(F.col("fuente").isin([source.name for source in sources]))
+        self._spread = spreader(self._files)
+
+    def split(self) -> DataFrame:
+        """Each file with its `records`, header first, and the fields of that `header`.
+
+        Both are empty for a file that is empty or can't be decoded.
+        """
+        records = self._per_separator(partial(csv_records, decoded("contenido", "codificacion")))
+        header = self._per_separator(partial(csv_fields, "header"))
+        return (
+            self._spread(self._files, ["id_fichero"])
+            .select("id_fichero", "fuente", "ruta", records.alias("records"))
+            .withColumn("header", F.expr("get(records, 0)"))
+            .withColumn("header", F.coalesce(header, F.array()))
+        )
+
+    def bound(self) -> DataFrame:
+        """`split`, plus how each file's fields are bound to columns.
+
+        `n_missing` counts the required headers that the file lacks. `binding` is `name` if there
+        are none, else `position` if the header reaches the source's fallback positions, else
+        `rejected`. `positions` holds the field number for each of `types`.
+        """
+        layouts = {source.name: _layout(source, list(self.types)) for source in self.sources}
+        found = """
+            transform(layout, wanted -> CASE WHEN wanted IS NOT NULL THEN
+                int(array_position(transform(header, text -> text RLIKE wanted.pattern), true)) - 1
+            END)"""
+        missing = "filter(arrays_zip(layout, found), it -> it.layout.required AND it.found < 0)"
+        binding = f"""
+            CASE WHEN n_missing = 0 THEN 'name'
+                 WHEN array_max(layout.position) < size(header) THEN 'position'
+                 ELSE '{REJECTED}' END"""
+        return (
+            self.split()
+            .withColumn("layout", F.expr(f"{constant(layouts, _LAYOUTS_TYPE)}[fuente]"))
+            .withColumn("found", F.expr(found))
+            .withColumn("n_missing", F.size(F.expr(missing)))
+            .withColumn("binding", F.expr(binding))
+            .withColumn("positions", F.expr("if(n_missing = 0, found, layout.position)"))
+            .drop("layout", "found")
+        )
+
+    def explode(self, files: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """One row per record of `split` files: the `carried` columns, `record_no` and `fields`.
+
+        Every file gets a row with number 0, which holds its header if it has one.
+        """
+        starts = f"sequence(0, greatest(array_size(records) - 1, 0), {RECORDS_PER_RUN})"
+        cut = f"transform({starts}, start -> slice(records, start + 1, {RECORDS_PER_RUN}))"
+        runs = files.selectExpr(*carried, f"posexplode_outer({cut}) AS (run_no, run)")
+        return (
+            self._spread(runs, ["id_fichero", "run_no"])
+            .selectExpr(*carried, "run_no", "posexplode_outer(run) AS (place, record)")
+            .select(
+                *carried,
+                F.expr(f"run_no * {RECORDS_PER_RUN}L + coalesce(place, 0) AS record_no"),
+                self._per_separator(partial(csv_fields, "record")).alias("fields"),
+            )
+        )
+
+    def raw_rows(self) -> DataFrame:
+        """`ORIGIN` and the untouched text of each column, per record of the files that load.
+
+        Every file, rejected or not, also has a row with `record_no` 0 and no values.
+        """
+        loadable = self.bound().withColumn(
+            "records", F.expr(f"CASE WHEN binding != '{REJECTED}' THEN records END")
+        )
+        values = [
+            f"get(fields, positions[{number}]) AS {identifier(name)}"
+            for number, name in enumerate(self.types)
+        ]
+        return (
+            self.explode(loadable, ["id_fichero", "fuente", "ruta", "binding", "positions"])
+            .withColumn("fields", F.expr("CASE WHEN record_no > 0 THEN fields END"))
+            .selectExpr(*ORIGIN, *values)
+        )
+
+    def typed_rows(self) -> DataFrame:
+        """`raw_rows` with each column in its declared type. A value that doesn't fit is null."""
+        typed = {
+            name: tokens_as_null(name) if sql_type == "string" else parse_number(name, sql_type)
+            for name, sql_type in self.types.items()
+        }
+        # Spark would fuse all these casts into one method, too long for the JVM to compile. With a
+        # lambda in the projection it generates them one by one, which halves the time of a load.
+        record_no = F.expr("transform(array(record_no), same -> same)[0]")
+        return self.raw_rows().withColumns({"record_no": record_no, **typed})
+
+    def records(self) -> DataFrame:
+        """The typed records with their `ORIGIN`, before the sources' own filters."""
+        return self.typed_rows().where("record_no > 0")
+
+    def _per_separator(self, split: Callable[[str], Column]) -> Column:
+        usual = self.sources[0].separator
+        result = split(usual)
+        for source in self.sources:
+            if source.separator != usual:
+                own = F.when(F.col("fuente") == source.name, split(source.separator))
+                result = own.otherwise(result)
+        return result
 
 
 def passes_filters(sources: Sequence[CsvSource], source_column: str) -> Column:

@@ -53,9 +53,10 @@ def _unpack_features(features: DataFrame, properties: str, carried: Sequence[str
 def read_shapes(files: DataFrame) -> Shapes:
     """The zone shapes in a landing table: one row per feature, numbered from 1 in its file."""
     origin = ["id_fichero", "fuente", "ruta"]
-    # Shapes are a small part of the landing table, and may all lie in a few of its splits.
+    # All shapes may lie in a few splits of the landing table, or even in one file.
     documents = files.where(F.col("fuente") == SHAPES).hint("rebalance", "id_fichero")
-    rows = materialize(_split_documents(documents, decoded("contenido", "codificacion"), origin))
+    split = _split_documents(documents, decoded("contenido", "codificacion"), origin)
+    rows = materialize(split.hint("rebalance", "id_fichero", "feature_no"))
     features = _unpack_features(
         rows,
         "BARRI string, NOM string, DISTRICTE string",

@@ -12,7 +12,7 @@ from zonetide.operators.ranking import rank_within
 from zonetide.runtime import files as storage
 from zonetide.runtime.scratch import stage
 from zonetide.sources.catalog import REGISTER_SOURCES, REGISTERS, SHAPES, SOURCES, CsvSource
-from zonetide.sources.delimited import REJECTED, passes_filters, typed_rows
+from zonetide.sources.delimited import REJECTED, CsvFiles, passes_filters
 from zonetide.sources.tables import PLACE_REGISTERS
 
 # Loaded rows are stored with one partition per source, and two more that list the files.
@@ -55,7 +55,7 @@ def partitioned_rows(files: DataFrame, sources: Sequence[CsvSource] = SOURCES) -
         .when(is_file, LOADED_FILES)
         .otherwise(F.col("fuente"))
     )
-    kept = typed_rows(files, sources).where(is_file | passes_filters(sources, "fuente"))
+    kept = CsvFiles(files, sources).typed_rows().where(is_file | passes_filters(sources, "fuente"))
     return kept.withColumn(PARTITION, partition)
 
 
