@@ -73,7 +73,9 @@ def test_a_sum_is_unknown_only_while_it_is_minus_one(deliver, label_lists):
 
     assert deliver(maintain, "incidentes").collect() == []
     assert total_after((5, -1), (6, 10)) == 10
-    assert total_after((5, 4)) == 13
+    assert total_after((6, 1)) == 11
+    assert total_after((5, 4)) == 14
+    assert total_after((6, -12)) == 3
 
 
 def test_businesses_delivered_again_are_not_counted_again(

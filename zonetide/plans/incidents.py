@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from zonetide.columns import YEAR, ZONE, ZONE_YEAR
-from zonetide.functions.missing import cleaned
+from zonetide.functions.missing import NUMBER_PLACEHOLDER, cleaned
+from zonetide.functions.predicates import all_known
 from zonetide.operators.cleaning import clean
 from zonetide.operators.grouping import group_by_known, total
 from zonetide.operators.labels import categorize, label_list
@@ -46,8 +47,11 @@ def _of_categories(
 def counted_reports(
     reports: DataFrame, label_lists: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """The raw reports whose type is counted once its name is cleaned."""
-    named = reports.withColumn("clean_name", cleaned(TYPE_NAME, StringType()))
+    """The raw reports behind `total_by_zone`: with a known year and zone, and a counted type."""
+    placed = (F.col(YEAR) != NUMBER_PLACEHOLDER) & (F.col(ZONE) != NUMBER_PLACEHOLDER)
+    named = reports.where(all_known(TYPE_KEY) & placed).withColumn(
+        "clean_name", cleaned(TYPE_NAME, StringType())
+    )
     counted = _of_categories(named, label_lists, study.incident_categories, "clean_name")
     return counted.select(*reports.columns)
 

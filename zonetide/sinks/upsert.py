@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetide.operators.grouping import keep_first
+from zonetide.operators.joins import broadcast_if_small
 from zonetide.runtime import files
 from zonetide.runtime.session import small_table
 
@@ -48,7 +49,7 @@ class UpsertTable:
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match `wanted` in its key columns, as they were `before` a batch."""
         versions = self._versions(before)
-        matching = versions.join(wanted, wanted.columns, "left_semi")
+        matching = versions.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
         return self._newest(matching.select(*versions.columns))
 
     def _path(self, batch_id: int) -> str:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from zonetide.columns import CATEGORY, ZONE, ZONE_YEAR
+from zonetide.functions.missing import NUMBER_PLACEHOLDER
 from zonetide.operators.cleaning import clean
-from zonetide.operators.grouping import group_by_known, keep_first
+from zonetide.operators.grouping import group_by_known, keep_first, total
 from zonetide.plans import businesses, incidents, indicators, places
 from zonetide.runtime.scratch import cached
 from zonetide.sinks.upsert import UpsertTable
@@ -52,19 +53,31 @@ def incidents_by_zone(
 ) -> Maintained[DataFrame]:
     """Yearly totals of the counted incident types per zone.
 
-    A total can't just be added to, because a type whose sum is exactly -1 counts as unknown until
-    its next report. So the sums per type are kept too, and the totals they feed are redone.
+    A type whose sum is exactly -1 is unknown and adds nothing, until its next report changes that.
+    So the stream sums per zone-year and per type, and each total is corrected for its unknown
+    types. Only types with a negative report can be among them, and only those few are saved.
     """
-    sums = incidents.sum_by_type(incidents.counted_reports(reports, label_lists, study))
-    by_type = _table_for(sums, f"{folder}/incidents_by_type", incidents.TYPE_KEY)
-    schema = "anyo int, id_barrio bigint, num_incidentes bigint"
-    by_zone = UpsertTable(reports.sparkSession, f"{folder}/incidents_by_zone", schema, ZONE_YEAR)
+    cases, type_key = F.col(incidents.CASES), incidents.TYPE_KEY
+    counted = incidents.counted_reports(reports, label_lists, study)
+    is_total = F.col(incidents.TYPE_NAME).isNull()
+    sums = (
+        counted.groupingSets([type_key, ZONE_YEAR], *type_key)
+        .agg(total(cases).alias(incidents.CASES), F.bool_or(cases < 0).alias("has_negative"))
+        .where(is_total | F.col("has_negative"))
+        .drop("has_negative")
+    )
+    columns = [*ZONE_YEAR, incidents.CASES]
+    doubtful = _table_for(sums, f"{folder}/types_with_negative_reports", type_key)
+    by_zone = _table_for(sums.select(*columns), f"{folder}/incidents_by_zone", ZONE_YEAR)
 
     def save(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
-            by_type.upsert(changed, batch_id)
-            affected = clean(by_type.lookup(changed.select(*ZONE_YEAR).distinct()))
-            by_zone.upsert(incidents.total_by_zone(affected, label_lists, study), batch_id)
+            doubtful.upsert(changed.where(~is_total), batch_id)
+            totals = changed.where(is_total)
+            unknown = doubtful.lookup(totals.select(*ZONE_YEAR)).where(cases == NUMBER_PLACEHOLDER)
+            terms = totals.unionByName(unknown.withColumn(incidents.CASES, -cases))
+            corrected = terms.groupBy(*ZONE_YEAR).agg(F.sum(cases).alias(incidents.CASES))
+            by_zone.upsert(corrected, batch_id)
 
     return Maintained(_on_update(sums, folder, save), by_zone.read)
 
