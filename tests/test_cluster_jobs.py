@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, read_csv_files, run_sql
+from tests.odd_city import LABELS
+from tests.odd_files import odd_files
+from tests.support import assert_same_rows, read_csv_files, run_sql, write_data_folder
 from zonetide.columns import CHANGE_KPIS, CLUSTER_FEATURES
 from zonetide.jobs import clusters, panel, sql, trends
 
@@ -174,3 +176,38 @@ def test_zones_clustered_by_business_mix(spark, sample_dir):
 )
 def test_a_city_without_zones_has_no_clusters(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def city_with_changes(folder, changes):
+    """A data folder whose zones differ only in how many more incidents they have in 2018."""
+    return write_data_folder(
+        folder,
+        categorias=LABELS,
+        ficheros=odd_files(),
+        superficie=[(zone, "Nord", 1.0) for zone in range(len(changes))],
+        incidentes=[(2018, 1, 5, "BARALLES", zone, "", n) for zone, n in enumerate(changes)],
+    )
+
+
+def test_equal_zones_form_one_cluster(spark, tmp_path):
+    data_dir = city_with_changes(tmp_path, [7, 7])
+    assert_same_rows(clusters.cluster_zones(spark, data_dir), [(n, "Nord", 0, 2) for n in (0, 1)])
+    assert clusters.elbow_curve(spark, data_dir).collect() == []
+    assert_same_rows(trends.pca_variance(spark, data_dir), [(n, None, None) for n in range(1, 7)])
+
+
+def test_k_is_limited_by_the_number_of_distinct_zones(spark, tmp_path):
+    data_dir = city_with_changes(tmp_path, [9, 1, 9, 2])
+    labels = clusters.cluster_zones(spark, data_dir).drop("nom_barrio")
+    assert_same_rows(labels, [(0, 0, 2), (1, 1, 3), (2, 0, 2), (3, 2, 0)])
+    assert {row.k for row in clusters.elbow_curve(spark, data_dir).collect()} == {2, 3}
+    assert_same_rows(
+        clusters.silhouette_curve(spark, data_dir).drop("score"),
+        [(2, 0, 0, 1.0), (2, 1, 1, 7 / 8), (2, 2, 0, 1.0), (2, 3, 1, 6 / 7)],
+    )
+
+
+def test_a_model_without_zones_places_no_new_zone(spark, tmp_path):
+    placed = clusters.assign_new_zones(spark, city_with_changes(tmp_path, []))
+    delivered = [(1, "Nord"), (2, "Sud"), (2, "Sud bis")]
+    assert_same_rows(placed, [(*zone, None, None) for zone in delivered])

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force, expected_layers
-from tests.odd_files import FEATURES
+from tests.odd_city import LABELS
+from tests.odd_files import FEATURES, odd_files
 from tests.support import assert_matches_sql, assert_same_rows, read_csv_files, write_data_folder
+from zonetide import Study
 from zonetide.functions.missing import NULL_TOKENS
 from zonetide.jobs import ingestion, panel, sql, workflow
 from zonetide.sources import catalog
@@ -170,6 +172,15 @@ def test_keys_repeated_in_files_give_one_panel_row_per_combination(spark, odd_di
     assert_same_rows(rows, [("Nord", 2015, 12, None, 3), ("Nord", 2018, 0, None, 3), *south])
 
 
+def test_car_ages_can_be_delivered_as_files(spark, tmp_path):
+    content = ",".join(catalog.VEHICLE_AGES.headers) + "\n2015,1,n,1 any,30\n2015,1,n,6 anys,10"
+    ages = (100, catalog.VEHICLE_AGES.name, "ages.csv", "utf-8", content.encode())
+    data_dir = write_data_folder(tmp_path, ficheros=[*odd_files(), ages], categorias=LABELS)
+    rows = panel.sources_to_panel(spark, data_dir, study=Study(vehicle_ages=True))
+    shares = [row[-4:] for row in rows.where("id_barrio = 1").orderBy("anyo").collect()]
+    assert shares == [(0.75, 0.25, None, None), (None, None, None, None)]
+
+
 def test_only_valid_shape_files_give_features(spark, odd_dir, tmp_path):
     features = ingestion.scan_geojson(spark, odd_dir, output_dir=str(tmp_path))
     assert_same_rows(

@@ -76,6 +76,15 @@ def test_a_run_without_any_files_saves_empty_outputs(spark, empty_dir, tmp_path)
     assert not any(n_rows or saved_rows(tmp_path, step, name) for step, name, n_rows in outputs)
 
 
+def test_a_run_copes_with_broken_files_and_repeated_zones(spark, odd_dir):
+    n_rows = {row[:2]: row.n_rows for row in workflow.run_all_steps(spark, odd_dir).collect()}
+    assert n_rows["l3", "dataset"] == 6
+    assert n_rows["geo", "dataset"] == 6
+    assert n_rows["clustering", "kmeans_clusters"] == 3
+    assert n_rows["clustering", "kmeans_dataset"] == 4
+    assert (n_rows["kpi_evo", "renta"], n_rows["kpi_evo", "num_incidentes"]) == (1, 0)
+
+
 def test_the_command_line_runs_on_plain_files(spark, tiny_dir, full_run, tmp_path, capsys):
     data, output = tmp_path / "data", tmp_path / "output"
     for file in pq.read_table(f"{tiny_dir}/ficheros.parquet").to_pylist():
@@ -85,6 +94,11 @@ def test_the_command_line_runs_on_plain_files(spark, tiny_dir, full_run, tmp_pat
     cli.main(f"--origin files --input {data} --output {output} --steps l1 l2".split())
     cli.main(f"--output {output} --steps diagnostics l3".split())
     assert "diagnostics\tcorrelations\t49" in capsys.readouterr().out
+    clustering = "--steps clustering --cluster-features renta --cluster-counts 1 2"
+    cli.main(f"--origin files --input {data} --output {output} {clustering}".split())
+    header, labels = read_csv_files(output / "results" / "kmeans_clusters")
+    assert header[2:] == ["cluster_k1", "cluster_k2"]
+    assert {tuple(label[2:]) for label in labels} == {("0", "0"), ("0", "1")}
     from_files, from_landing = (Workspace(spark, str(path)) for path in (output, full_run[0]))
     assert_same_rows(from_files.load_panel(), from_landing.load_panel())
     with pytest.raises(SystemExit, match="saved for the years 2015-2018"):
@@ -142,8 +156,21 @@ def test_mistakes_are_reported_before_anything_runs(spark, tmp_path):
         run_steps(workspace, ["l3", "geo"])
     with pytest.raises(TableNotReadyError, match="missing"):
         run_steps(workspace, ["l3"])
-    with pytest.raises(ValueError, match="after"):
-        Study(min_year=2020)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        ("--steps l3 --min-year 2020", "is after max_year"),
+        ("--steps l3 --cluster-features poblacion", "cluster_features must"),
+        ("--steps l3 --cluster-counts 0", "cluster_counts must"),
+        ("--steps l1", "need the input folder"),
+    ],
+)
+def test_the_command_line_explains_bad_settings(arguments, message, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["--output", str(tmp_path), *arguments.split()])
+    assert message in capsys.readouterr().err
 
 
 def test_a_rerun_with_other_years_leaves_nothing_stale(spark, odd_dir, tmp_path):

@@ -9,6 +9,7 @@ from zonetide.sinks.layer import TableNotReadyError
 from zonetide.sources.inputs import DeliveredInputs, FolderInputs, Inputs
 from zonetide.study import DEFAULT_STUDY, Study
 from zonetide.workflow import DEFAULT_STEPS, STEPS, Workspace, run_steps
+from zonetide.workflow.steps import choose_steps
 
 ORIGINS = {"landing": DeliveredInputs, "files": FolderInputs, "tables": Inputs}
 
@@ -31,29 +32,36 @@ def _parser() -> argparse.ArgumentParser:
         help="how the data folder holds the sources: landing table, plain files or typed tables",
     )
     add("--steps", nargs="+", choices=STEPS, default=DEFAULT_STEPS, help="the steps to run")
-    add("--min-year", type=int, default=DEFAULT_STUDY.min_year, help="the study's first year")
-    add("--max-year", type=int, default=DEFAULT_STUDY.max_year, help="the study's last year")
-    add(
-        "--incident-categories",
-        nargs="+",
-        default=DEFAULT_STUDY.incident_categories,
-        help="the categories of incident types to count",
-    )
-    add("--vehicle-ages", action="store_true", help="add the car-age shares to the panel")
+
+    def setting(name: str, description: str, **options: object) -> None:
+        default = getattr(DEFAULT_STUDY, name)
+        add(f"--{name.replace('_', '-')}", default=default, help=description, **options)
+
+    setting("min_year", "the study's first year", type=int)
+    setting("max_year", "the study's last year", type=int)
+    setting("incident_categories", "the categories of incident types to count", nargs="+")
+    setting("vehicle_ages", "add the car-age shares to the panel", action="store_true")
+    setting("cluster_features", "the KPIs to cluster by", nargs="+", metavar="KPI")
+    setting("cluster_counts", "the numbers of clusters", nargs="+", type=int, metavar="K")
     return parser
 
 
+def _study(options: argparse.Namespace) -> Study:
+    chosen = {name: value for name, value in vars(options).items() if hasattr(Study, name)}
+    return Study(**{name: tuple(it) if isinstance(it, list) else it for name, it in chosen.items()})
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen steps, and print one line for each output."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        study = _study(options)
+        choose_steps(options.steps, has_inputs=bool(options.input))
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonetide").setLevel(logging.INFO)
-    study = Study(
-        min_year=options.min_year,
-        max_year=options.max_year,
-        incident_categories=tuple(options.incident_categories),
-        vehicle_ages=options.vehicle_ages,
-    )
     spark = get_session()
     inputs = ORIGINS[options.origin](spark, options.input) if options.input else None
     try:

@@ -27,7 +27,7 @@ KPIS = (
 # Residents and homes enter the analysis of change only through their ratio.
 CHANGE_KPIS = tuple(kpi for kpi in KPIS if kpi not in ("poblacion", "num_domicilios"))
 
-# Immigration is left out of clustering as redundant; the correlation matrix checks that choice.
+# By default, clustering leaves out immigration as redundant. The correlation matrix checks that.
 CLUSTER_FEATURES = tuple(kpi for kpi in CHANGE_KPIS if kpi != "inmigracion_mil_hab")
 
 # The categories of each label list that get a column of their own, in alphabetical order.

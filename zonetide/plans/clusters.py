@@ -9,7 +9,6 @@ from zonetide.columns import (
     BUSINESS_CATEGORIES,
     CATEGORY,
     CHANGE_KPIS,
-    CLUSTER_FEATURES,
     NAMED_ZONE,
     YEAR,
     ZONE,
@@ -23,30 +22,31 @@ from zonetide.operators.shares import shares_beside_city
 from zonetide.plans.trends import kpi_deltas
 from zonetide.study import DEFAULT_STUDY, Study
 
-PUBLISHED_KS = (3, 4)
 CANDIDATE_KS = range(2, 10)
+
+# The number of clusters wherever just one is needed.
 DETAILED_K = 4
 
-# For each published k, the number under which each cluster appears on the map.
-MAP_NUMBERS = {3: (0, 1, 2), 4: (2, 3, 0, 1)}
+# The number under which each cluster is published, for any k where that isn't its own.
+MAP_NUMBERS = {4: (2, 3, 0, 1)}
 
 
 def change_points(panel: DataFrame, study: Study = DEFAULT_STUDY) -> Points:
     """One point per zone: its standardized change in each of the clustering features."""
-    return standardize(kpi_deltas(panel, study), NAMED_ZONE, CLUSTER_FEATURES)[0]
+    return standardize(kpi_deltas(panel, study), NAMED_ZONE, study.cluster_features)[0]
 
 
 def published_labels(points: Points, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each zone's cluster in the best fits found, with one column per published k."""
-    fits = kmeans.fit_best(points, PUBLISHED_KS, study.seed)
+    fits = kmeans.fit_best(points, study.cluster_counts, study.seed)
     labels = [
-        F.get(F.lit(list(MAP_NUMBERS[k])), clusters.label).alias(f"cluster_k{k}")
+        F.get(F.lit(list(MAP_NUMBERS.get(k, range(k)))), clusters.label).alias(f"cluster_k{k}")
         for k, clusters in kmeans.numbered_clusters(points, fits).items()
     ]
     return points.table.select(*NAMED_ZONE, *labels)
 
 
-def reproducible_labels(points: Points, ks: Sequence[int] = PUBLISHED_KS) -> DataFrame:
+def reproducible_labels(points: Points, ks: Sequence[int]) -> DataFrame:
     """Per k and zone: its cluster from a fixed start, and its distance to the cluster's centre."""
     fits = kmeans.fit_from_lowest_keys(points, ks)
     labels = kmeans.assign(points.table, points.features, fits)
@@ -55,7 +55,7 @@ def reproducible_labels(points: Points, ks: Sequence[int] = PUBLISHED_KS) -> Dat
 
 def reproducible_model(panel: DataFrame, study: Study = DEFAULT_STUDY) -> kmeans.ClusterModel:
     """The scaling and centres behind the detailed `reproducible_labels`."""
-    points, scaler = standardize(kpi_deltas(panel, study), NAMED_ZONE, CLUSTER_FEATURES)
+    points, scaler = standardize(kpi_deltas(panel, study), NAMED_ZONE, study.cluster_features)
     fit = kmeans.fit_from_lowest_keys(points, [DETAILED_K])[DETAILED_K]
     return kmeans.ClusterModel(scaler, fit.centres)
 

@@ -27,7 +27,8 @@ def read_landing_folder(
     """The landing table of a folder of CSV and GeoJSON files.
 
     A file belongs to the source that its own folder is named after, at any depth, as in
-    `2021/renta/2018.csv`. Each source's files are numbered in the order of their paths.
+    `2021/renta/2018.csv`. Each source's files are numbered in the order of their paths. Spark
+    passes over files of no bytes, so those aren't reported as rejected.
     """
     encodings = {SHAPES: "utf-8", **{source.name: source.encoding for source in sources}}
     found = (

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from zonetide.columns import CHANGE_KPIS, CLUSTER_FEATURES
+
 
 @dataclass(frozen=True)
 class BoundingBox:
@@ -28,6 +30,8 @@ class Study:
         min_base_incidents: A zone's incidents are ranked only if their base exceeds this,
             because small counts swing by large percentages.
         vehicle_ages: Whether the optional car-age source is added to the panel.
+        cluster_features: The KPIs whose change the zones are clustered by.
+        cluster_counts: The numbers of clusters for which labels and profiles are published.
         seed: Fixes the random choices of clustering.
     """
 
@@ -40,11 +44,17 @@ class Study:
     dropped_place_labels: tuple[str, ...] = ("Arxius municipals", "Altres", "Interiors d'illa")
     min_base_incidents: int = 1000
     vehicle_ages: bool = False
+    cluster_features: tuple[str, ...] = CLUSTER_FEATURES
+    cluster_counts: tuple[int, ...] = (3, 4)
     seed: int = 55
 
     def __post_init__(self) -> None:
         if self.min_year > self.max_year:
             raise ValueError(f"min_year {self.min_year} is after max_year {self.max_year}")
+        if not self.cluster_features or set(self.cluster_features) - set(CHANGE_KPIS):
+            raise ValueError(f"cluster_features must be some of {CHANGE_KPIS}")
+        if min(self.cluster_counts, default=0) < 1:
+            raise ValueError("cluster_counts must be one or more positive numbers")
 
     @property
     def years(self) -> range:

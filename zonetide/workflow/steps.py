@@ -88,7 +88,7 @@ def save_clusters(workspace: Workspace) -> Outcome:
     points = clusters.change_points(rows, workspace.study)
     labels = clusters.published_labels(points, workspace.study)
     tables = {LABELS: labels}
-    for k in clusters.PUBLISHED_KS:
+    for k in workspace.study.cluster_counts:
         profile = clusters.profiles(rows, labels, [f"cluster_k{k}"])
         tables[f"{PROFILE_PREFIX}{k}"] = profile.select(YEAR, f"cluster_k{k}", *CHANGE_KPIS)
     return Outcome(_row_counts(workspace.results.save(tables)), labels)
@@ -143,6 +143,16 @@ STEPS = {
 DEFAULT_STEPS = tuple(name for name in STEPS if name != "diagnostics")
 
 
+def choose_steps(names: Collection[str], has_inputs: bool) -> dict[str, Step]:
+    """The named steps in running order. Raises if one is unknown or lacks its inputs."""
+    if unknown := set(names) - set(STEPS):
+        raise ValueError(f"Unknown steps {sorted(unknown)}; choose from {list(STEPS)}")
+    chosen = {name: step for name, step in STEPS.items() if name in names}
+    if not has_inputs and (needy := [name for name in chosen if chosen[name].needs_inputs]):
+        raise ValueError(f"The steps {needy} need the input folder")
+    return chosen
+
+
 def run_steps(
     workspace: Workspace, steps: Collection[str] = DEFAULT_STEPS, inputs: Inputs | None = None
 ) -> dict[str, Outcome]:
@@ -151,13 +161,8 @@ def run_steps(
     Each replaces its earlier outputs. One whose saved input is missing, unfinished or from other
     years raises `TableNotReadyError`.
     """
-    if unknown := set(steps) - set(STEPS):
-        raise ValueError(f"Unknown steps {sorted(unknown)}; choose from {list(STEPS)}")
-    chosen = {name: step for name, step in STEPS.items() if name in steps}
-    if inputs is None and (needy := [name for name in chosen if chosen[name].needs_inputs]):
-        raise ValueError(f"The steps {needy} need the input folder")
     outcomes = {}
-    for name, step in chosen.items():
+    for name, step in choose_steps(steps, has_inputs=inputs is not None).items():
         logger.info("Running step %s", name)
         outcomes[name] = step.run(workspace, inputs) if step.needs_inputs else step.run(workspace)
     return outcomes
