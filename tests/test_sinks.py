@@ -4,14 +4,20 @@ import datetime
 import json
 import math
 
+import hypothesis
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.odd_files import SQUARE
-from tests.support import assert_same_rows, file_stamps, read_csv_files, read_geojson_files
+from tests.support import (
+    assert_same_rows,
+    file_stamps,
+    read_csv_files,
+    read_geojson_files,
+    settings,
+)
 from zonetide.sinks.geojson import write_feature_collections
 from zonetide.sinks.layer import MANIFEST, Layer, Split, TableNotReadyError
 from zonetide.sinks.upsert import UpsertTable
@@ -30,8 +36,8 @@ def failing_copy(table):
     return table.where(F.assert_true(F.col(table.columns[0]).isNull(), "stopped").isNull())
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(rows=st.lists(ROW, min_size=40, max_size=60))
+@hypothesis.settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@hypothesis.given(rows=st.lists(ROW, min_size=40, max_size=60))
 def test_any_values_survive_saving_and_loading(spark, tmp_path_factory, rows):
     def stored(value):
         return None if value == "" or isinstance(value, float) and math.isnan(value) else value
@@ -71,7 +77,7 @@ def test_no_table_of_a_failed_save_can_be_loaded(spark, layer):
     assert layer.load("c").count() == 3
 
 
-def test_missing_stale_and_unlisted_tables_are_refused(spark, layer, tmp_path):
+def test_missing_and_stale_tables_are_refused(spark, layer):
     layer.save({"a": spark.range(1)})
     with pytest.raises(TableNotReadyError, match="missing"):
         layer.load("b")
@@ -81,6 +87,7 @@ def test_missing_stale_and_unlisted_tables_are_refused(spark, layer, tmp_path):
 
 def test_a_cut_off_manifest_lists_nothing(spark, layer, tmp_path):
     (tmp_path / "a").mkdir()
+    # Made up to look like a write that was cut off.
     (tmp_path / MANIFEST).write_text('{"a": {"sche')
     with pytest.raises(TableNotReadyError, match="unfinished"):
         layer.load("a")
@@ -112,6 +119,14 @@ def test_a_split_has_a_table_for_every_value(spark, layer, tmp_path):
     assert_same_rows(layer.load_parts("group")["a"], [(1,), (2,)])
 
 
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_saving_a_split_again_leaves_no_earlier_part(spark, layer, mode):
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
+        for year in (2015, 2016):
+            layer.save({"t": Split(spark.sql(f"SELECT 1 n, {year} year"), "year", [year])})
+    assert_same_rows(layer.load("t"), [(1, 2016)])
+
+
 def test_replacing_a_part_touches_no_other_and_can_be_retried(spark, layer, tmp_path):
     day = datetime.date(2015, 1, 1)
     old = spark.createDataFrame([(1, day), (2, day)], "year int, day date")

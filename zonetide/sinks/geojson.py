@@ -74,7 +74,8 @@ def write_feature_collections(
     counts = Observation()
     counted = table.select(feature).observe(counts, F.expr("count(*) AS n_features"))
     collections = counted.mapInArrow(bundle, "value string")
-    collections.write.option("maxRecordsPerFile", 1).mode("overwrite").text(folder)
+    writer = collections.write.options(maxRecordsPerFile=1, compression="none")
+    writer.mode("overwrite").text(folder)
     _finish_files(spark, folder)
     n_features = counts.get["n_features"]
     logger.info("Saved %d features to %s", n_features, folder)

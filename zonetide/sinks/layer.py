@@ -72,6 +72,8 @@ def _write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     # An empty field that is alone on its line needs quotes, or readers skip it as a blank line.
     lone_field = len(rows.columns) - len(partition_by) == 1
     writer = rows.write.options(**_CSV, **_KEEP_TEXT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    # Whatever the session says: a dynamic overwrite would keep folders that get no new rows.
+    writer = writer.option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).csv(path, mode="overwrite", quoteAll=lone_field)
 
 
