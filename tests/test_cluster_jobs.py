@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.odd_city import LABELS
 from tests.odd_files import odd_files
-from tests.support import assert_same_rows, read_csv_files, run_sql, write_data_folder
+from tests.support import assert_same_rows, read_csv_files, run_sql, settings, write_data_folder
 from zonetide.columns import CHANGE_KPIS, CLUSTER_FEATURES
 from zonetide.jobs import clusters, panel, sql, trends
 
@@ -207,6 +207,11 @@ def test_k_is_limited_by_the_number_of_distinct_zones(spark, tmp_path):
     )
 
 
+def test_labels_join_back_to_their_panel_without_adaptive_execution(spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert clusters.cluster_zones(spark, city_with_changes(tmp_path, [1, 2])).count() == 2
+
+
 def test_a_model_without_zones_places_no_new_zone(spark, tmp_path):
     placed = clusters.assign_new_zones(spark, city_with_changes(tmp_path, []))
     delivered = [(1, "Nord"), (2, "Sud"), (2, "Sud bis")]

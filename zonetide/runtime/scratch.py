@@ -36,7 +36,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(table: DataFrame) -> DataFrame:
     """Compute `table` once and cut its lineage, for results that are read more than once."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    # Renaming gives the columns identities of their own. Otherwise Spark can fail to tell them
+    # from the originals when the result is joined to the table that it came from.
+    return table.toDF(*table.columns).checkpoint()
 
 
 def stage(
