@@ -17,6 +17,7 @@ from zonetide.functions.missing import NULL_TOKENS
 from zonetide.jobs import ingestion, panel, sql, workflow
 from zonetide.sources import catalog
 from zonetide.sources.delimited import RECORDS_PER_RUN, CsvFiles
+from zonetide.sources.geojson import read_shapes
 from zonetide.sources.landing import read_landing_folder
 from zonetide.sources.tables import SCHEMAS, read_table
 
@@ -198,6 +199,28 @@ def test_only_valid_shape_files_give_features(spark, odd_dir, tmp_path):
     assert sorted(int(record[0]) for record in unreadable) == list(range(2, 9))
 
 
+def test_a_damaged_shape_file_is_readable_exactly_if_it_is_still_json(spark):
+    whole = json.dumps({"name": "x", "features": FEATURES[:2], "bbox": [1, 2.5]})
+    # Made up to be corrupt: the document cut off, or with a character lost or added, at each place.
+    texts = [
+        whole[:at] + rest
+        for at in range(len(whole))
+        for rest in ["", whole[at + 1 :], *(extra + whole[at:] for extra in ',"]}0x\n')]
+    ]
+
+    def count_features(text):
+        try:
+            return len(json.loads(text)["features"])
+        except (json.JSONDecodeError, KeyError):
+            return None
+
+    files = [(number, "formas", "", "utf-8", text.encode()) for number, text in enumerate(texts)]
+    shapes = read_shapes(spark.createDataFrame(files, SCHEMAS["ficheros"]))
+    counts = dict(shapes.features.groupBy("id_fichero").count().collect())
+    assert [text for n, text in enumerate(texts) if counts.get(n) != count_features(text)] == []
+    assert shapes.unreadable_files.count() == len(texts) - len(counts)
+
+
 @pytest.mark.parametrize(
     "mistake",
     [

@@ -56,6 +56,7 @@ def test_attach_multiplies_repeated_keys_and_never_matches_nulls(spark):
 def test_only_a_table_within_the_bound_is_broadcast(spark):
     table = spark.range(10)
     assert broadcast_if_small(table, max_rows=9) is table
+    assert broadcast_if_small(table, max_bytes=79) is table
     assert broadcast_if_small(table, max_rows=10) is not table
     assert_same_rows(broadcast_if_small(table, max_rows=10), table)
 

@@ -1,4 +1,4 @@
-"""What the jobs return under the default study, stated as plain DuckDB SQL.
+"""What the jobs return under the default study, stated in DuckDB SQL.
 
 The statements are written for clarity, not scale, and share no code with the jobs. They document
 the rules, and the tests compare each job with its statement. A file may read other files' results

@@ -75,6 +75,7 @@ def numbered_clusters(points: Points, fits: Fits) -> dict[int, Clusters]:
 
     The numbers then depend on the partition alone, not on the order in which centres were drawn.
     """
+    # One row per cluster, however many points there are.
     found = (
         assign(points.table, points.features, fits)
         .groupBy("k", "cluster")

@@ -89,6 +89,7 @@ def _summarize(
         )
 
     schema = "k bigint, totals array<double>, margin double, border array<double>"
+    # One row per number in the totals, however many points and tasks there are.
     cells = (
         vectors.mapInArrow(tally, schema)
         .selectExpr("k", "margin", "border", "posexplode(totals) AS (cell, amount)")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -19,12 +20,14 @@ def attach(spine: DataFrame, tables: Iterable[DataFrame], keys: Sequence[str]) -
     return reduce(lambda joined, table: joined.join(table, list(keys), "left"), tables, spine)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it proves to have at most `max_rows` rows.
+def broadcast_if_small(
+    table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark a table for broadcast if it proves to lie within both bounds.
 
     A larger table is returned as it is, to be joined by shuffle.
     """
     head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > max_bytes:
         return table
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))

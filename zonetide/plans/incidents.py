@@ -30,7 +30,7 @@ def sum_by_type(reports: DataFrame) -> DataFrame:
 
 
 def cleaned_sums(reports: DataFrame) -> DataFrame:
-    """`sum_by_type`, cleaned: the input of everything below.
+    """`sum_by_type`, cleaned: the `sums` that the functions below take.
 
     Cleaning follows summing, so a reported -1 lowers its sum and only a sum of -1 is unknown.
     """
