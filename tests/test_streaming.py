@@ -8,6 +8,7 @@ from tests.odd_city import odd_city
 from tests.odd_files import odd_files
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_table
 from zonetide.jobs import sql
+from zonetide.plans.indicators import RENT_PER_HOME, RENT_PER_M2
 from zonetide.sources.landing import load_sources
 from zonetide.sources.tables import read_label_lists, read_table
 from zonetide.streaming import ingestion, tables
@@ -108,3 +109,25 @@ def test_each_arriving_file_is_loaded_exactly_once(spark, deliver_with_a_crash,
 def test_no_files_give_no_sources(deliver):
     assert deliver(ingestion.source_tables, "ficheros").summary().collect() == []
     assert deliver(ingestion.source_tables, "ficheros", []).summary().collect() == []
+
+
+def test_a_running_stream_can_be_read_between_arrivals(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arrivals = read_arrivals(spark, str(inbox), "precio_alquiler")
+    rents = tables.rent_by_zone(arrivals, str(tmp_path / "out"))
+    query = rents.start(interval="0 seconds")
+
+    def read_after(name, measure, price):
+        write_table(tmp_path / name, "precio_alquiler", [(2015, 1, 1, "Nord", measure, price)])
+        (tmp_path / name).rename(inbox / name)
+        # Twice, because a look at the inbox may have begun just before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return rents.read()
+
+    try:
+        assert_same_rows(read_after("first.parquet", RENT_PER_HOME, 800.0), [])
+        assert_same_rows(read_after("second.parquet", RENT_PER_M2, 12.5), [(2015, 1, 800.0, 12.5)])
+    finally:
+        query.stop()
