@@ -45,16 +45,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, creating its folder if needed."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder if needed."""
     storage, location = _locate(spark, path)
     stream = storage.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, creating its folder if needed."""
+    write_bytes(spark, path, text.encode())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder another name on the same storage."""
     storage, location = _locate(spark, source)
