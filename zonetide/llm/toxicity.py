@@ -1,17 +1,17 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are learned, one for toxic text and one for ordinary text. Every window
-of a few words is compressed with both, and its *gain* is the number of bytes that the toxic
+of two words is compressed with both, and its *gain* is the number of bytes that the toxic
 dictionary saves over the other. A text is toxic if more of its windows reach a calibrated gain
 than its length explains, so a single passage can give a long text away.
 
 Toxic texts consist mostly of ordinary words. The stock dictionary trainer keeps what is frequent
 and so gives two dictionaries that differ mainly by chance. Here each dictionary holds the words
-that set its class apart, followed by the words that both classes use.
+and stems that set its class apart, followed by the words that both classes use.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -27,22 +27,29 @@ from zonetide.llm.texts import WORD_CHARACTER, folded, segments, slices
 from zonetide.runtime.scratch import stage
 from zonetide.runtime.shipping import ship_package
 
-WINDOW_WORDS = 4
+WINDOW_WORDS = 2
 MAX_GAIN = 8
 
 COMMON_WORDS = 16_384
-TYPICAL_WORDS = 2048
+TYPICAL_FRAGMENTS = 4096
 _MAX_WORD_CHARS = 40
+_STEM_CHARS = range(4, 11)
 
-# A word is typical of a class if it is this many times as frequent there, and the log-likelihood
-# ratio against equal frequencies reaches this much.
+# A fragment is typical of a class if it is this many times as frequent there, and if the
+# log-likelihood ratio against equal frequencies reaches this much. Stems are many more, and so
+# need more evidence.
 _MIN_LIFT = 16
-_MIN_EVIDENCE = 8.0
+_MIN_WORD_EVIDENCE = 8.0
+_MIN_STEM_EVIDENCE = 10.0
 
 _WORD = regex.compile(f"{WORD_CHARACTER}+")
 
-# Zstandard stores a short input as it is unless it saves several bytes. This ending always does.
-_ENDING = " " * 16
+# Marks around every word, so that its beginning or all of it matches better than its middle.
+_OPEN, _CLOSE = "<<", ">>"
+
+# Zstandard seeks no matches in an input's last 16 bytes, and stores a short input as it is unless
+# it saves several bytes. This ending takes care of both.
+_ENDING = " " * 32
 
 
 @dataclass(frozen=True)
@@ -69,11 +76,6 @@ class Calibration:
         return F.when(windows[0] > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0)
 
 
-def _spelled(words: Iterable[str]) -> bytes:
-    """Words with marks at both ends, so that a whole word matches better than its middle."""
-    return f"<<{'>><<'.join(words)}>>{_ENDING}".encode()
-
-
 def _usages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word of each text once, with the words around one of its uses."""
     for batch in batches:
@@ -95,7 +97,7 @@ def train_dictionaries(examples: DataFrame) -> Dictionaries:
     """Learn both dictionaries from rows of `text` and boolean `toxic`.
 
     A word counts once per distinct context, so that copies of one text don't make all its words
-    look typical. At most `COMMON_WORDS` and twice `TYPICAL_WORDS` words leave the cluster.
+    look typical. At most `COMMON_WORDS` and twice `TYPICAL_FRAGMENTS` rows leave the cluster.
     """
     ship_package(examples.sparkSession)
     usages = examples.mapInArrow(_usages, "toxic boolean, word string, use string")
@@ -110,17 +112,29 @@ def train_dictionaries(examples: DataFrame) -> Dictionaries:
     uses = F.col("toxic") + F.col("ordinary")
     lifts = {name: F.col(name) / uses * (sum(totals.values()) / totals[name]) for name in totals}
     evidence = sum(F.coalesce(F.col(name) * F.log(lifts[name]), F.lit(0)) for name in totals)
-    ordinary = (lifts["ordinary"] > _MIN_LIFT * lifts["toxic"]) & (evidence >= _MIN_EVIDENCE)
-    toxic = (lifts["toxic"] > _MIN_LIFT * lifts["ordinary"]) & (evidence >= _MIN_EVIDENCE)
+    word = F.col("word")
+    whole = F.concat(F.lit(_OPEN), word, F.lit(_CLOSE))
+    stems = (F.when(F.length(word) >= n, F.left(whole, F.lit(len(_OPEN) + n))) for n in _STEM_CHARS)
+    needed = F.when(F.col("text").endswith(_CLOSE), _MIN_WORD_EVIDENCE).otherwise(_MIN_STEM_EVIDENCE)
+    uneven = stage(
+        counts.withColumn("text", F.explode(F.array_compact(F.array(whole, *stems))))
+        .groupBy("text")
+        .agg(*(F.sum(name).alias(name) for name in totals))
+        .where(evidence >= needed)
+    )
 
-    def most_used(condition: Column, limit: int) -> list[str]:
+    def most_used(fragments: DataFrame, limit: int) -> tuple[str, ...]:
         # The end of a dictionary is the cheapest part to refer to.
-        rows = counts.where(condition).orderBy(uses.desc(), "word").limit(limit).collect()
-        return [row.word for row in reversed(rows)]
+        rows = fragments.orderBy(uses.desc(), "text").limit(limit).collect()
+        return tuple(row.text for row in reversed(rows))
 
-    common = most_used(~ordinary & ~toxic, COMMON_WORDS)
-    typical = (most_used(condition, TYPICAL_WORDS) for condition in (ordinary, toxic))
-    return Dictionaries(*(_spelled(words + common) for words in typical))
+    ordinary, toxic = (
+        most_used(uneven.where(lifts[own] > _MIN_LIFT * lifts[other]), TYPICAL_FRAGMENTS)
+        for own, other in (("ordinary", "toxic"), ("toxic", "ordinary"))
+    )
+    frequent, typical = most_used(counts.withColumn("text", whole), COMMON_WORDS), ordinary + toxic
+    common = [text for text in frequent if not text.startswith(typical)]
+    return Dictionaries(*("".join([*own, *common, _ENDING]).encode() for own in (ordinary, toxic)))
 
 
 @lru_cache(2)
@@ -128,10 +142,10 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2,
         window_log=22,
-        hash_log=17,
-        chain_log=17,
-        search_log=6,
-        min_match=4,
+        hash_log=19,
+        chain_log=19,
+        search_log=5,
+        min_match=6,
         target_length=32,
         write_content_size=False,
     )
@@ -140,6 +154,12 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
+def _windows(text: str) -> list[bytes]:
+    words, between = _WORD.findall(folded(text)), _CLOSE + _OPEN
+    runs = (words[start : start + WINDOW_WORDS] for start in range(0, len(words), WINDOW_WORDS))
+    return [f"{_OPEN}{between.join(run)}{_CLOSE}{_ENDING}".encode() for run in runs]
+
+
 def _compressed_sizes(windows: Sequence[bytes], dictionary: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(_compressor(dictionary).compress, windows)), np.int64)
 
@@ -155,10 +175,8 @@ def measure_windows(
         for owners, group in segments(texts):
             windows, sizes = [], []
             for segment in group:
-                words = _WORD.findall(folded(segment))
-                starts = range(0, len(words), WINDOW_WORDS)
-                windows += [_spelled(words[start : start + WINDOW_WORDS]) for start in starts]
-                sizes.append(len(starts))
+                windows += (own := _windows(segment))
+                sizes.append(len(own))
             gains = _compressed_sizes(windows, shared.value.ordinary)
             gains -= _compressed_sizes(windows, shared.value.toxic)
             np.add.at(counts, (np.repeat(owners, sizes), gains.clip(0, MAX_GAIN)), 1)
