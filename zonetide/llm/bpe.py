@@ -7,32 +7,28 @@ add up to those of the text. Most chunks recur, so their results are remembered.
 
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import islice, permutations
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
+from zonetide.functions import missing
 from zonetide.runtime import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = frozenset(
-    chr(point)
-    for point in (
-        *range(0x09, 0x0E),
-        *(0x20, 0x85, 0xA0, 0x1680),
-        *range(0x2000, 0x200B),
-        *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
-    )
-)
+WHITE_SPACE = frozenset(missing.WHITE_SPACE)
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 48 << 20
 _ENTRY_OVERHEAD = 150
+_CHUNKS_PER_CALL = 128
 
 _WHITE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:], "big") for space in WHITE_SPACE]
 
@@ -98,28 +94,62 @@ class ChunkMapper:
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]):
         self._compute = compute
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._chunks = pa.array([], pa.large_string())
+        self._results = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """For each text, the results of its chunks one after the other."""
         chunks, bounds = split_chunks(texts)
         coded = chunks.dictionary_encode()
-        results = pa.array(self._results(coded.dictionary.to_pylist()), pa.large_binary())
-        offsets, data = _buffers(results.take(coded.indices))
+        places = self._remember(coded.dictionary)[coded.indices.to_numpy()]
+        offsets, data = _buffers(self._results.take(places))
         return _between(offsets[bounds], data, pa.large_binary())
 
-    def _results(self, chunks: list[str]) -> list[bytes]:
-        if self._size > CACHE_BYTES:
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Each chunk's place in the cache, after computing those that it lacks."""
+        if self._chunks.nbytes + self._results.nbytes > CACHE_BYTES:
             # Frequent chunks show up early, so the oldest entries are those worth keeping.
-            oldest = islice(self._known.items(), len(self._known) // 2)
-            self._known, self._size = {}, 0
-            self._remember(dict(oldest))
-        missing = [chunk for chunk in chunks if chunk not in self._known]
-        self._remember(dict(zip(missing, self._compute(missing))))
-        return list(map(self._known.get, chunks))
-
-    def _remember(self, entries: dict[str, bytes]) -> None:
-        self._known.update(entries)
-        content = sum(map(len, entries)) + sum(map(len, entries.values()))
-        self._size += content + _ENTRY_OVERHEAD * len(entries)
+            half = len(self._chunks) // 2
+            self._chunks, self._results = self._chunks[:half], self._results[:half]
+        wanted = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        places, hits = np.full(len(distinct), -1), np.flatnonzero(wanted >= 0)
+        places[wanted[hits]] = hits
+        unknown = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(unknown))
+        results = pa.array(self._compute(unknown.to_numpy(False).tolist()), pa.large_binary())
+        self._chunks = pa.concat_arrays([self._chunks, unknown])
+        self._results = pa.concat_arrays([self._results, results])
+        return places
+
+
+def _joined(chunks: Iterable[str]) -> Iterator[str]:
+    """The chunks run together, wherever the result would be cut at the same places again."""
+    run = []
+    for chunk in chunks:
+        if run and (len(run) == _CHUNKS_PER_CALL or chunk[0] not in " \n" or run[-1][-1].isspace()):
+            yield "".join(run)
+            run = []
+        run.append(chunk)
+    yield "".join(run)
+
+
+@lru_cache(1)
+def encoder(definition: str) -> ChunkMapper:
+    """Gives each text's token ids as little-endian 32-bit numbers. A worker keeps it for reuse."""
+    tokenizer = Tokenizer.from_str(definition)
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        # A call costs more than a word does, so many share one and their tokens are parted by size.
+        ids = []
+        for text in _joined(chunks):
+            ids += tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(ids, "<u4")
+        starts, _ = _buffers(pa.array(chunks, pa.large_string()))
+        bounds = np.searchsorted(np.cumsum(token_bytes[ids]), starts, "right")
+        return _between(ids.itemsize * bounds, pa.py_buffer(ids), pa.large_binary()).to_pylist()
+
+    return ChunkMapper(encode)

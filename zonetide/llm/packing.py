@@ -9,7 +9,6 @@ tightly among those with room in all three.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from struct import pack
 from typing import Literal
 
@@ -18,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from zonetide.llm.bpe import ChunkMapper, broadcast_tokenizer
+from zonetide.llm.bpe import broadcast_tokenizer, encoder
 from zonetide.llm.frames import column, spare_name, text_of
 from zonetide.llm.skew import look_up
 from zonetide.llm.texts import slices
@@ -88,18 +86,6 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
-@lru_cache(1)
-def _encoder(definition: str) -> ChunkMapper:
-    tokenizer = Tokenizer.from_str(definition)
-
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        for chunk in chunks:
-            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
-            yield pack(f"<{len(ids)}I", *ids)
-
-    return ChunkMapper(encode)
-
-
 def cut_pieces(
     docs: DataFrame,
     max_tokens: int = 1024,
@@ -131,7 +117,7 @@ def cut_pieces(
         return pa.record_batch([ids.take(rows), numbers.cast(pa.int32()), *rest], names)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition.value)
+        encode = encoder(definition.value)
         for batch in batches:
             ids = batch["doc_id"]
             for part in slices(batch["text"]):

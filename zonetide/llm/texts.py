@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 SEGMENT_CHARS = 1 << 17
 MAX_SEGMENTS = 1 << 10
 
