@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonetide.llm.bpe import broadcast_tokenizer, encoder
-from zonetide.llm.frames import column, spare_name, text_of
+from zonetide.llm.frames import column, text_of
 from zonetide.llm.skew import look_up
 from zonetide.llm.texts import slices
 from zonetide.runtime.scratch import stage
@@ -139,29 +139,29 @@ def pack_pieces(
     the table. An empty table stays empty, and columns named like the results are replaced.
     """
     ship_package(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    row, repeated, pool = (spare_name(stem, pieces) for stem in ("row", "repeated", "pool"))
-    stored = stage(pieces.withColumn(row, F.monotonically_increasing_id()))
+    content = F.struct("*").alias("content")
+    stored = pieces.drop("sequence_id", "offset").select("doc_id", "piece", "length", content)
+    stored = stage(stored.withColumn("row", F.monotonically_increasing_id()))
     uses = stored.where("piece = 0").groupBy(F.col("doc_id").alias("key"))
     uses = uses.agg(F.count("*").alias("weight"), F.lit(True).alias("value"))
-    marked = look_up(stored, F.col("doc_id"), stage(uses.where("weight > 1")), repeated)
-    draw = F.xxhash64("doc_id", "piece", F.when(F.col(repeated) | F.isnull("doc_id"), F.col(row)))
+    marked = look_up(stored, F.col("doc_id"), stage(uses.where("weight > 1")), "repeated")
+    draw = F.expr("xxhash64(doc_id, piece, CASE WHEN repeated OR doc_id IS NULL THEN row END)")
     pools = max(math.ceil(stored.count() / pool_size), 1)
-    order = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", row))]
+    ties = [(name, "ascending") for name in ("doc_id", "piece", "row")]
 
     def pack_pool(table: pa.Table) -> pa.Table:
-        table = table.sort_by(order)
+        table = table.sort_by([("length", "descending"), *ties])
         lengths = table["length"].to_numpy().astype(np.int64)
         if lengths[0] > capacity.tokens:
             raise ValueError(f"A piece of {lengths[0]} tokens fits in no sequence")
         sequences, offsets = best_fit(lengths, capacity)
-        sequences += table[pool][0].as_py() << 32
-        table = table.drop_columns([row, pool]).append_column("sequence_id", pa.array(sequences))
-        return table.append_column("offset", pa.array(offsets))
+        sequences += table["pool"][0].as_py() << 32
+        return pa.table({"content": table["content"], "sequence_id": sequences, "offset": offsets})
 
     added = StructType.fromDDL("sequence_id long, offset long")
-    pooled = marked.withColumn(pool, F.pmod(draw, F.lit(pools))).drop(repeated).groupBy(pool)
-    return pooled.applyInArrow(pack_pool, StructType([*stored.drop(row).schema, *added]))
+    pooled = marked.withColumn("pool", F.pmod(draw, F.lit(pools))).groupBy("pool")
+    packed = pooled.applyInArrow(pack_pool, StructType([stored.schema["content"], *added]))
+    return packed.select("content.*", *added.names)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
