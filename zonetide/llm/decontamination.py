@@ -13,6 +13,7 @@ the item tells where the item-sized passage to verify begins.
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -82,15 +83,26 @@ class _ItemIndex:
                 for windows, entries in index.search(votes.fingerprints(size)[:step]):
                     starts = windows + first
                     texts = np.searchsorted(bounds, starts, "right") - 1
-                    rows = np.c_[texts, items[entries], starts - places[entries]]
+                    rows = np.c_[texts, items[entries], starts - places[entries] - bounds[texts]]
                     found.update(map(tuple, rows[starts + size < bounds[texts + 1]].tolist()))
             yield from sorted(found)
 
+    def _shingles(self, words: np.ndarray) -> list[int]:
+        return shingle_hashes(words, self._shingle_words).tolist()
+
+    def _aligned(self, item: int, text: np.ndarray, start: int) -> tuple[int, int]:
+        """The item-sized span near `start` in which most shingles stand as they do in the item."""
+        size, first = len(self._words[item]), max(start, 0)
+        in_item = {it: place for place, it in enumerate(self._shingles(self._words[item]))}
+        nearby = self._shingles(text[first : start + size])
+        in_text = {it: place for place, it in enumerate(nearby, first) if it in in_item}
+        start = mode([place - in_item[it] for it, place in in_text.items()] or [start])
+        return max(start, 0), min(start + size, len(text))
+
     def _similarity(self, item: int, passage: np.ndarray) -> float:
-        shingles = shingle_hashes(self._words[item], self._shingle_words).tolist()
+        shingles = self._shingles(self._words[item])
         weights = dict(zip(shingles, self._weights[item].tolist()))
-        wanted = Counter(shingles)
-        present = Counter(shingle_hashes(passage, self._shingle_words).tolist())
+        wanted, present = Counter(shingles), Counter(self._shingles(passage))
         shared, either = (
             sum(weights.get(shingle, self._unseen_weight) * count for shingle, count in bag.items())
             for bag in (wanted & present, wanted | present)
@@ -105,11 +117,11 @@ class _ItemIndex:
             record = best[text].get(item, (None, 0.0))[1]
             if record == 1:
                 continue
-            first, last = bounds[text : text + 2].tolist()
-            start, end = max(start, first), min(start + len(self._words[item]), last)
-            similarity = self._similarity(item, words[start:end])
+            own = words[bounds[text] : bounds[text + 1]]
+            start, end = self._aligned(item, own, start)
+            similarity = self._similarity(item, own[start:end])
             if similarity >= min_similarity and similarity > record:
-                best[text][item] = self._ids[item], similarity, start - first, end - first
+                best[text][item] = self._ids[item], similarity, start, end
         return [list(found.values()) for found in best]
 
 
