@@ -245,8 +245,9 @@ def link_recall(
     def matches(labels: pa.Array, vectors: pa.Array) -> pa.Array:
         counts = np.zeros(len(vectors), np.int64)
         for places, units in _by_length(vectors):
+            own_labels = labels.to_numpy()[places]
             for query, label in zip(*shared.value.get(units.shape[1], ())):
-                counts[places] += (units @ query >= threshold) & (labels.to_numpy()[places] == label)
+                counts[places] += (units @ query >= threshold) & (own_labels == label)
         return pa.array(counts)
 
     true_links = (rows.agg(F.sum(matches("label", "vector"))).first()[0] or 0) - len(queries)

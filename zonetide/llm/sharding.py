@@ -121,7 +121,8 @@ def assign_shards(
         rows = _locate(rows, address, F.broadcast(directory), entry)
     else:
         known = addresses.groupBy(F.col("address").alias("key")).agg(F.count("*").alias("weight"))
-        rows = look_up(rows, F.col(address), stage(_locate(known, "key", directory, "value")), entry)
+        located = stage(_locate(known, "key", directory, "value"))
+        rows = look_up(rows, F.col(address), located, entry)
 
     def named(part: DataFrame, *suffixes: Column) -> DataFrame:
         prefix = F.concat(F.lit("s"), F.substring(F.bin(F.col(entry)["bucket"]), 2, HASH_BITS))

@@ -115,7 +115,8 @@ def train_dictionaries(examples: DataFrame) -> Dictionaries:
     word = F.col("word")
     whole = F.concat(F.lit(_OPEN), word, F.lit(_CLOSE))
     stems = (F.when(F.length(word) >= n, F.left(whole, F.lit(len(_OPEN) + n))) for n in _STEM_CHARS)
-    needed = F.when(F.col("text").endswith(_CLOSE), _MIN_WORD_EVIDENCE).otherwise(_MIN_STEM_EVIDENCE)
+    is_whole = F.col("text").endswith(_CLOSE)
+    needed = F.when(is_whole, _MIN_WORD_EVIDENCE).otherwise(_MIN_STEM_EVIDENCE)
     uneven = stage(
         counts.withColumn("text", F.explode(F.array_compact(F.array(whole, *stems))))
         .groupBy("text")
