@@ -9,7 +9,7 @@ import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import islice, permutations
+from itertools import permutations
 from pathlib import Path
 
 import numpy as np

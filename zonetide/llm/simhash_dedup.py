@@ -118,6 +118,7 @@ def link_fingerprints(
                 moved = values != values[roots]
                 yield pa.record_batch({"left": values[moved], "right": values[roots[moved]]})
 
+    ship_package(nodes.sparkSession)
     tree_nodes = nodes.count() * math.comb(max_distance + 2, 2)
     # Shards are half full on average, so that chance alone doesn't split them.
     shards = _shards(F.col("node"), max_distance, 2 * tree_nodes // tree_size + 1)
