@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -66,16 +67,11 @@ def test_explained_variance_of_flat_and_of_equal_points(spark):
     assert_same_rows(covariance.explained_variance(equal), [(1, None, None), (2, None, None)])
 
 
-@pytest.mark.parametrize(
-    ("partitions", "max_border_points", "max_iterations"),
-    [(1, 10_000, 300), (5, 300, 300), (3, 0, 4), (2, 10_000, 3)],
-)
-def test_lloyd_is_exact_however_the_work_is_divided(
-    spark, cloud, partitions, max_border_points, max_iterations
-):
+@pytest.mark.parametrize(("partitions", "max_iterations"), [(1, 300), (5, 300), (3, 4), (2, 3)])
+def test_lloyd_is_exact_however_the_work_is_divided(spark, cloud, partitions, max_iterations):
     points = as_points(spark, cloud, partitions)
     starts = seeding.lowest_key_starts(points, [2, 6])
-    fits = lloyd.run_lloyd(points, starts, 0.0, max_iterations, max_border_points)
+    fits = lloyd.run_lloyd(points, starts, 0.0, max_iterations)
     assigned = kmeans.assign(points.table, points.features, fits)
     for k, fit in fits.items():
         labels, centres = brute_force.lloyd(cloud, cloud[:k], max_iterations)
@@ -95,18 +91,34 @@ def test_ties_go_to_the_lower_centre_and_empty_centres_stay(spark):
     assert labels.tolist() == [0, 0, 3, 3, 2]
 
 
-def test_a_small_coreset_keeps_the_outlier_and_the_total_weight(spark, cloud):
-    scaled = (cloud - cloud.mean(axis=0)) / cloud.std(axis=0)
-    sample, weights = seeding.coreset(as_points(spark, scaled), seed=1, size=150)
-    assert len(np.unique(sample, axis=0)) == 150
-    assert sample[:, 0].max() == scaled[-1, 0]
-    assert weights.sum() == pytest.approx(len(cloud), rel=0.15)
+def test_only_centres_and_sums_leave_the_executors(spark, cloud, monkeypatch):
+    def rows_fetched(points):
+        fetched, to_arrow = [], DataFrame.toArrow
 
+        def recorded(table):
+            fetched.append(to_arrow(table))
+            return fetched[-1]
 
-def test_fits_from_a_small_coreset_are_nearly_as_good_as_the_best(spark, cloud):
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrame, "toArrow", recorded)
+            for other_way in ("collect", "toPandas", "toLocalIterator"):
+                patch.setattr(DataFrame, other_way, None)
+            kmeans.fit_best(points, [2], seed=55)
+        assert {tuple(table.column_names) for table in fetched} == {
+            ("draw", "error", "point"),
+            ("cell", "sum(amount)"),
+        }
+        return max(map(len, fetched))
+
+    few, many = (rows_fetched(as_points(spark, rows)) for rows in (cloud[:200], cloud))
+    assert few == many == seeding.RESTARTS * 2 * (cloud.shape[1] + 2)
+
+
+def test_fits_of_many_points_are_nearly_as_good_as_the_best(spark, cloud):
+    jitter = np.random.default_rng(4).normal(scale=0.3, size=(10_000, 3))
+    cloud = np.vstack([cloud, np.tile(cloud[:1000], (10, 1)) + jitter])
     points = as_points(spark, cloud)
-    starts = seeding.best_starts(points, [2, 4, 7], seed=55, coreset_size=150)
-    fits = lloyd.run_lloyd(points, starts, kmeans.TOLERANCE)
+    fits = kmeans.fit_best(points, [2, 4, 7], seed=55)
     for k, clusters in kmeans.numbered_clusters(points, fits).items():
         labels = in_id_order(points.table, clusters.label)
         assert clusters.sizes == np.bincount(labels).tolist()

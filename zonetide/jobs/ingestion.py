@@ -1,11 +1,15 @@
 """Reading and checking the delivered files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonetide.operators.profiling import control_totals, for_each_table
 from zonetide.plans import file_checks
 from zonetide.sources import catalog, landing
-from zonetide.sources.delimited import CsvFiles
+from zonetide.sources.delimited import REJECTED, CsvFiles
+from zonetide.sources.folder import load_folder
 from zonetide.sources.geojson import read_shapes
 from zonetide.sources.tables import read_table
 from zonetide.workflow import Workspace
@@ -19,15 +23,34 @@ def _scan(files: DataFrame, source: catalog.CsvSource, *origin: str) -> DataFram
     return CsvFiles(files, [source]).records().select("id_fichero", *origin, *source.types)
 
 
+def _control_totals(loaded: landing.LoadedSources, output_dir: str | None) -> DataFrame:
+    workspace = Workspace(loaded.rows.sparkSession, output_dir)
+    workspace.set_aside("rejected_files", loaded.rejected_files())
+    tables = {source.name: loaded.table(source.name) for source in loaded.sources}
+    return for_each_table(tables, lambda table: control_totals(table, measure_text=True), "fuente")
+
+
 def load_sources(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load all CSV sources and return control totals for each of their columns.
 
     The total of a text column is its summed length. Rejected files are saved as a report.
     """
-    loaded = landing.load_sources(_files(spark, data_dir))
-    Workspace(spark, output_dir).set_aside("rejected_files", loaded.rejected_files())
-    tables = {source.name: loaded.table(source.name) for source in loaded.sources}
-    return for_each_table(tables, lambda table: control_totals(table, measure_text=True), "fuente")
+    return _control_totals(landing.load_sources(_files(spark, data_dir)), output_dir)
+
+
+def scan_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    *,
+    encodings: Mapping[str, str] | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """`load_sources` for plain files in a folder per source, with each source's number of files."""
+    loaded = load_folder(spark, folder, encodings=encodings)
+    n_rejected = F.count_if(F.col("binding") == REJECTED).alias("n_rejected")
+    counts = loaded.files().groupBy("fuente").agg(F.count("*").alias("n_files"), n_rejected)
+    totals = _control_totals(loaded, output_dir).join(counts, "fuente", "left")
+    return totals.fillna(0, ["n_files", "n_rejected"])
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,40 +31,21 @@ def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return result
 
 
-def cluster_totals(
-    points: np.ndarray, labels: np.ndarray, k: int, weights: np.ndarray | None = None
-) -> np.ndarray:
-    """One row per cluster: its weight, followed by the weighted sum of each coordinate."""
-    weights = np.ones(len(points)) if weights is None else weights
-    amounts = [weights, *(points.T * weights)]
-    return np.array([np.bincount(labels, amount, minlength=k) for amount in amounts], float).T
-
-
-class ClusterTally:
-    """Sums points by their nearest centre, but sets aside the `quota` closest to a border.
-
-    A point's margin is how much farther its second-nearest centre is than its nearest.
-    `least_margin` is the smallest margin among the points that were summed.
-    """
-
-    def __init__(self, centres: np.ndarray, quota: int):
-        self.centres = centres
-        self.quota = quota
-        self.totals = np.zeros((len(centres), centres.shape[1] + 1))
-        self.least_margin = np.inf
-        self.border_points = centres[:0]
-
-    def add(self, points: np.ndarray) -> None:
-        """Take in more points. Those set aside earlier compete with them for the quota."""
-        points = np.concatenate([self.border_points, points])
-        distances = squared_distances(self.centres, points)
-        labels, nearest = distances.argmin(axis=0), distances.min(axis=0)
-        distances[labels, np.arange(len(points))] = np.inf
-        margins = np.sqrt(distances.min(axis=0)) - np.sqrt(nearest)
-        aside, summed = np.split(np.argsort(margins), [self.quota])
-        self.totals += cluster_totals(points[summed], labels[summed], len(self.centres))
-        self.least_margin = margins[summed].min(initial=self.least_margin)
-        self.border_points = points[aside]
+def cluster_totals(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, for the points nearest to it: their count, squared distance and coordinates."""
+    distances = squared_distances(centres, points)
+    labels = distances.argmin(axis=0)
+    amounts = [np.ones(len(points)), distances.min(axis=0), *points.T]
+    return np.array([np.bincount(labels, amount, len(centres)) for amount in amounts]).T
+
+
+def waiting_times(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """For each salt and hashed key, an exponential draw that depends on nothing else."""
+    mixed = keys.view(np.uint64) ^ salts[:, None]
+    # The multipliers of the SplitMix64 generator.
+    for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ (mixed >> 30)) * np.uint64(multiplier)
+    return -np.log(((mixed >> 12) + 0.5) / 2**52)
 
 
 def memberships(labels: np.ndarray, sizes: Sequence[int]) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonetide.functions.quoting import constant, identifier
 from zonetide.models.lloyd import Fit, run_lloyd
 from zonetide.models.scaling import Points, Scaler
-from zonetide.models.seeding import best_starts, lowest_key_starts
+from zonetide.models.seeding import lowest_key_starts, spread_out_starts
 from zonetide.runtime import files
 
 Fits = Mapping[int, Fit]
@@ -22,8 +22,8 @@ TOLERANCE = 1e-3
 
 
 def fit_best(points: Points, ks: Sequence[int], seed: int) -> dict[int, Fit]:
-    """Fits with a low error. The same points and seed give the same clusters."""
-    return run_lloyd(points, best_starts(points, ks, seed), TOLERANCE)
+    """The best of several runs on all points. The same points and seed give the same clusters."""
+    return run_lloyd(points, spread_out_starts(points, ks, seed), TOLERANCE)
 
 
 def fit_from_lowest_keys(points: Points, ks: Sequence[int]) -> dict[int, Fit]:

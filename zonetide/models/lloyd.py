@@ -1,31 +1,27 @@
-"""Lloyd's k-means iterations from given centres, exact and in few passes over the points.
+"""Lloyd's k-means iterations, for many runs at once.
 
 MLlib's KMeans can't be given its starting centres, its result depends on how the rows are
-partitioned, and it scans the points once for every iteration of every k.
-
-Here one pass serves all the fits. Tasks sum their points by nearest centre, and hand back a fixed
-number of points that lie closest to a border between clusters. None of the summed points can
-change cluster until some centre has moved by half of their smallest margin. Up to then, further
-iterations need only the sums and the border points, and give just what another pass would.
+partitioned, and it scans the points once for every iteration of every k and restart. Here one pass
+is one iteration of all runs, and only a count and a few sums per cluster leave the executors.
 """
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from zonetide.models.kernels import ClusterTally, as_matrix, cluster_totals, squared_distances
+from zonetide.models.kernels import as_matrix, cluster_totals, squared_distances
 from zonetide.models.scaling import Points
 from zonetide.runtime.scratch import cached
 
 MAX_ITERATIONS = 300
 
-# Border points per fit and pass, over all tasks together.
-MAX_BORDER_POINTS = 8192
+# A run is given up if this many more iterations like its last wouldn't bring it level with the
+# best run of the same k.
+PATIENCE = 10
 
 # Summing the same points in another order can move a centre by about this much.
 _ROUNDING_NOISE = 1e-13
@@ -39,80 +35,45 @@ class Fit:
         centres: One row per cluster: the mean of its points.
         assigning: The centres of one iteration earlier, which decided each point's cluster.
             They equal `centres` once no point changes cluster any more.
-        iterations: How many iterations have run.
-        finished: Whether the run has converged or used up its iterations.
+        error: All points' summed squared distance to `assigning`.
+        progress: By how much the last iteration lowered the error.
+        finished: Whether the run has converged.
     """
 
     centres: np.ndarray
     assigning: np.ndarray
-    iterations: int = 0
+    error: float = math.inf
+    progress: float = math.inf
     finished: bool = False
 
 
-class _Summary(NamedTuple):
-    totals: np.ndarray
-    least_margin: float
-    border_points: np.ndarray
-
-
 def require_finite(*arrays: np.ndarray) -> None:
     """Refuse infinity and NaN, from which no distance can be taken."""
     if not all(np.isfinite(array).all() for array in arrays):
         raise ValueError("K-means needs finite features")
 
 
-def moved_centres(centres: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The means given by `cluster_totals`. A centre without points stays where it is."""
-    weights = totals[:, :1]
-    return np.divide(totals[:, 1:], weights, out=centres.copy(), where=weights > 0)
+def first_lowest(errors: Sequence[float]) -> int:
+    """The first error that is the lowest but for the order in which it was summed."""
+    return int(np.argmax(np.asarray(errors) <= min(errors) * (1 + 1e-9)))
 
 
-def _summarize(
-    vectors: DataFrame, centres: Mapping[int, np.ndarray], quota: int
-) -> dict[int, _Summary]:
-    """One pass over all points, for all fits, with `quota` border points from each task."""
-    features = vectors.columns
+def _sum_clusters(vectors: DataFrame, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """One pass over all points: the `cluster_totals` for each set of centres."""
+    features, sizes = vectors.columns, [len(centres) for centres in runs]
+    shape = sum(sizes), len(features) + 2
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = {k: ClusterTally(start, quota) for k, start in centres.items()}
+        totals = np.zeros(shape)
         for batch in batches:
             points = as_matrix(batch, features)
-            for each in tallies.values():
-                each.add(points)
-        yield pa.record_batch(
-            {
-                "k": list(tallies),
-                "totals": [each.totals.ravel() for each in tallies.values()],
-                "margin": [each.least_margin for each in tallies.values()],
-                "border": [each.border_points.ravel() for each in tallies.values()],
-            }
-        )
-
-    schema = "k bigint, totals array<double>, margin double, border array<double>"
-    # One row per number in the totals, however many points and tasks there are.
-    cells = (
-        vectors.mapInArrow(tally, schema)
-        .selectExpr("k", "margin", "border", "posexplode(totals) AS (cell, amount)")
-        .groupBy("k", "cell")
-        .agg(
-            F.expr("sum(amount) AS amount"),
-            F.expr("min(margin) AS margin"),
-            F.expr("flatten(collect_list(border) FILTER (WHERE cell = 0)) AS border"),
-        )
-        .collect()
-    )
-    summaries = {}
-    for k, start in centres.items():
-        own = sorted((cell for cell in cells if cell.k == k), key=lambda cell: cell.cell)
-        totals = np.reshape([cell.amount for cell in own], (len(start), -1))
-        border_points = np.reshape(own[0].border, (-1, len(features)))
-        require_finite(totals, border_points)
-        summaries[k] = _Summary(totals, own[0].margin, border_points)
-    return summaries
-
-
-def _farthest_move(before: np.ndarray, after: np.ndarray) -> float:
-    return np.linalg.norm(after - before, axis=1).max()
+            totals += np.concatenate([cluster_totals(points, centres) for centres in runs])
+        yield pa.record_batch({"cell": np.arange(totals.size), "amount": totals.ravel()})
+
+    cells = vectors.mapInArrow(tally, "cell long, amount double").groupBy("cell").sum("amount")
+    totals = cells.toArrow().sort_by("cell")[1].to_numpy().reshape(shape)
+    require_finite(totals)
+    return np.split(totals, np.cumsum(sizes)[:-1])
 
 
 def _smallest_gap(centres: np.ndarray) -> float:
@@ -120,40 +81,38 @@ def _smallest_gap(centres: np.ndarray) -> float:
     return np.sqrt(gaps.min()) if gaps.size else 0.0
 
 
-def _advance(fit: Fit, summary: _Summary, tolerance: float, max_iterations: int) -> Fit:
-    """Iterate for as long as the summary, taken at the fit's centres, is certain to hold."""
-    summarized_at = fit.centres
-    border = summary.border_points
-    while True:
-        labels = squared_distances(fit.centres, border).argmin(axis=0)
-        totals = summary.totals + cluster_totals(border, labels, len(fit.centres))
-        centres = moved_centres(fit.centres, totals)
-        at_rest = _farthest_move(fit.centres, centres) <= max(
-            tolerance * _smallest_gap(centres), _ROUNDING_NOISE
-        )
-        iterations = fit.iterations + 1
-        fit = Fit(centres, fit.centres, iterations, at_rest or iterations >= max_iterations)
-        if fit.finished or 2 * _farthest_move(summarized_at, centres) >= summary.least_margin:
-            return fit
+def _advance(fit: Fit, totals: np.ndarray, tolerance: float) -> Fit:
+    """Move each centre to the mean of its points. One without points stays where it is."""
+    counts, error = totals[:, :1], totals[:, 1].sum()
+    centres = np.divide(totals[:, 2:], counts, out=fit.centres.copy(), where=counts > 0)
+    farthest_move = np.linalg.norm(centres - fit.centres, axis=1).max()
+    at_rest = farthest_move <= max(tolerance * _smallest_gap(centres), _ROUNDING_NOISE)
+    return Fit(centres, fit.centres, error, max(fit.error - error, 0.0), at_rest)
+
+
+def _contenders(runs: Sequence[Fit]) -> list[Fit]:
+    best = runs[first_lowest([fit.error for fit in runs])]
+    return [fit for fit in runs if fit is best or fit.error - PATIENCE * fit.progress < best.error]
 
 
 def run_lloyd(
     points: Points,
-    starts: Mapping[int, np.ndarray],
+    starts: Mapping[int, Sequence[np.ndarray]],
     tolerance: float = 0.0,
     max_iterations: int = MAX_ITERATIONS,
-    max_border_points: int = MAX_BORDER_POINTS,
 ) -> dict[int, Fit]:
-    """Run k-means on all points from each set of starting centres.
+    """For each k, run k-means on all points from each of its starts, and keep the best run.
 
     A tie goes to the centre with the lower number. A run ends when no centre moves by more than
     `tolerance` times the smallest gap between centres; by default, when no point changes cluster.
     """
-    fits = {k: Fit(start, start, finished=not len(start)) for k, start in starts.items()}
-    vectors = points.table.select(*points.features)
-    quota = max_border_points // max(vectors.rdd.getNumPartitions(), 1)
-    with cached(vectors):
-        while running := {k: fit.centres for k, fit in fits.items() if not fit.finished}:
-            for k, summary in _summarize(vectors, running, quota).items():
-                fits[k] = _advance(fits[k], summary, tolerance, max_iterations)
-    return fits
+    fits = {k: [Fit(at, at, finished=not len(at)) for at in own] for k, own in starts.items()}
+    with cached(points.table.select(*points.features)) as vectors:
+        for _ in range(max_iterations):
+            running = [fit for runs in fits.values() for fit in runs if not fit.finished]
+            if not running:
+                break
+            totals = _sum_clusters(vectors, [fit.centres for fit in running])
+            moved = {fit: _advance(fit, own, tolerance) for fit, own in zip(running, totals)}
+            fits = {k: _contenders([moved.get(fit, fit) for fit in fits[k]]) for k in fits}
+    return {k: runs[first_lowest([fit.error for fit in runs])] for k, runs in fits.items()}

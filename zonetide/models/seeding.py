@@ -1,97 +1,82 @@
-"""Where k-means starts. Only the start comes from a few points; the fit then uses them all."""
+"""Where k-means starts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetide.functions.quoting import identifier
-from zonetide.models.kernels import as_matrix, cluster_totals, squared_distances
-from zonetide.models.lloyd import MAX_ITERATIONS, moved_centres, require_finite
+from zonetide.models.kernels import as_matrix, squared_distances, waiting_times
+from zonetide.models.lloyd import first_lowest, require_finite
 from zonetide.models.scaling import Points
+from zonetide.runtime.scratch import cached
 
-CORESET_SIZE = 2048
-TRIALS = 20
-# A trial ends when an iteration lowers its error by less than this fraction.
-TRIAL_TOLERANCE = 1e-4
+RESTARTS = 10
+CANDIDATES = 3
 
 
-def lowest_key_starts(points: Points, ks: Sequence[int]) -> dict[int, np.ndarray]:
-    """For each k, the k points with the lowest keys; fewer if there aren't that many."""
+def lowest_key_starts(points: Points, ks: Sequence[int]) -> dict[int, list[np.ndarray]]:
+    """For each k one start: the k points with the lowest keys, or all if there aren't that many."""
     lowest = points.table.orderBy(*points.keys).limit(max(ks, default=0)).toArrow()
-    return {k: as_matrix(lowest, points.features)[:k] for k in ks}
+    return {k: [as_matrix(lowest, points.features)[:k]] for k in ks}
 
 
-def coreset(points: Points, seed: int, size: int = CORESET_SIZE) -> tuple[np.ndarray, np.ndarray]:
-    """At most `size` distinct points, with weights that make them stand for all points.
+def _score_and_draw(
+    vectors: DataFrame, options: Sequence[np.ndarray], salts: np.ndarray
+) -> list[tuple[float, np.ndarray]]:
+    """One pass over all points: for each set of centres, its error and candidates for the next.
 
-    Points far from the origin are drawn more often and weigh less, so the few extreme zones that
-    dominate the error aren't missed (Bachem, Lucic and Krause, "Scalable k-Means Clustering via
-    Lightweight Coresets", 2018). The draw is by priority (Duffield, Lund and Thorup, 2007) from
-    hashed keys, and so doesn't depend on partitioning.
+    Candidates are drawn in proportion to their squared distance from the centres, by a race: each
+    point divides that by a waiting time hashed from its key, and the highest wins.
     """
-    squares = " + ".join(f"pow({identifier(name)}, 2)" for name in points.features)
-    drawn = (
-        points.table.groupBy(*points.features)
-        .agg(F.count("*").alias("_copies"), F.min(F.xxhash64(*points.keys)).alias("_key"))
-        .withColumn("_importance", F.expr(f"_copies * (1 + ({squares}) / {len(points.features)})"))
-        .withColumn("_uniform", (F.pmod(F.xxhash64("_key", F.lit(seed)), 2**52) + 1) / 2**52)
-        .withColumn("_priority", F.expr("_importance / _uniform"))
-        .orderBy(F.desc("_priority"))
-        .limit(size + 1)
+    features = vectors.drop("_key").columns
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, keys, rows = as_matrix(batch, features), batch["_key"].to_numpy(), []
+            for centres, own in zip(options, salts):
+                odds = squared_distances(centres, points).min(axis=0) if len(centres) else 1.0
+                for speeds in odds / waiting_times(keys, own):
+                    rows.append((np.sum(odds), speeds.max(), points[speeds.argmax()]))
+            columns = [np.arange(len(rows)), *map(pa.array, zip(*rows))]
+            yield pa.record_batch(columns, ["draw", "error", "speed", "point"])
+
+    winners = (
+        vectors.mapInArrow(race, "draw long, error double, speed double, point array<double>")
+        .groupBy("draw")
+        .agg(F.sum("error").alias("error"), F.max_by("point", "speed").alias("point"))
         .toArrow()
+        .sort_by("draw")
     )
-    copies, importance, priority = as_matrix(drawn, ["_copies", "_importance", "_priority"]).T
-    threshold = priority[size] if len(priority) > size else 0.0
-    weights = copies * np.maximum(1.0, threshold / importance)
-    return as_matrix(drawn, points.features)[:size], weights[:size]
+    errors = winners["error"].to_numpy()[::CANDIDATES]
+    candidates = np.reshape(winners["point"].to_pylist(), (len(options), CANDIDATES, -1))
+    require_finite(errors, candidates)
+    return list(zip(errors, candidates))
 
 
-def _spread_out(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++: each next centre is the best of a few drawn by squared distance."""
-    chosen = [random.choice(len(sample), p=weights / weights.sum())]
-    nearest = squared_distances(sample[chosen], sample)[0]
-    while len(chosen) < k:
-        odds = weights * nearest
-        candidates = random.choice(len(sample), 2 + int(np.log(k)), p=odds / odds.sum())
-        outcomes = np.minimum(nearest, squared_distances(sample[candidates], sample))
-        best = (outcomes @ weights).argmin()
-        chosen.append(candidates[best])
-        nearest = outcomes[best]
-    return sample[chosen]
+def spread_out_starts(points: Points, ks: Sequence[int], seed: int) -> dict[int, list[np.ndarray]]:
+    """For each k, `RESTARTS` starts by greedy k-means++ over all points.
 
-
-def _settle(
-    sample: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The error and the centres at which k-means on the weighted sample stops improving."""
-    error = np.inf
-    for _ in range(MAX_ITERATIONS):
-        distances = squared_distances(centres, sample)
-        previous, error = error, distances.min(axis=0) @ weights
-        if previous - error <= TRIAL_TOLERANCE * error:
-            break
-        totals = cluster_totals(sample, distances.argmin(axis=0), len(centres), weights)
-        centres = moved_centres(centres, totals)
-    return error, centres
-
-
-def best_starts(
-    points: Points, ks: Sequence[int], seed: int, coreset_size: int = CORESET_SIZE
-) -> dict[int, np.ndarray]:
-    """For each k, the best of several k-means++ trials on a coreset.
-
-    Where there are no more than k distinct points, each is a centre.
+    Each next centre is the best of a few candidates. A pass scores the candidates of all restarts
+    and already draws the successors of each, and a smaller k takes the first centres of the
+    largest. So there are only as many passes as that k, plus one. With no more than k distinct
+    points, each is a centre.
     """
-    sample, weights = coreset(points, seed, max([coreset_size, *ks]))
-    require_finite(sample)
-
-    def best(k: int) -> np.ndarray:
-        random = np.random.default_rng([seed, k])
-        starts = (_spread_out(sample, weights, k, random) for _ in range(TRIALS))
-        trials = (_settle(sample, weights, start) for start in starts)
-        return min(trials, key=lambda trial: trial[0])[1]
-
-    return {k: best(k) if k < len(sample) else sample for k in ks}
+    random = np.random.default_rng(seed)
+    chosen = [np.empty((0, len(points.features)))] * RESTARTS
+    options = {restart: [centres] for restart, centres in enumerate(chosen) if points.n_rows}
+    keyed = points.table.select(*points.features, F.xxhash64(*points.keys).alias("_key"))
+    with cached(keyed):
+        while options:
+            tried = [centres for own in options.values() for centres in own]
+            salts = random.integers(2**64, size=(len(tried), CANDIDATES), dtype=np.uint64)
+            outcomes = iter(_score_and_draw(keyed, tried, salts))
+            for restart, own in list(options.items()):
+                errors, successors = zip(*(next(outcomes) for _ in own))
+                best = first_lowest(errors)
+                chosen[restart] = own[best]
+                options[restart] = [np.vstack([own[best], point]) for point in successors[best]]
+                if errors[best] == 0 or len(own[best]) >= max(ks, default=0):
+                    del options[restart]
+    return {k: [centres[:k] for centres in chosen] for k in ks}

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from zonetide.models.kernels import as_matrix, distance_tiles, memberships
 from zonetide.models.kmeans import Fits, numbered_clusters
 from zonetide.models.scaling import Points
-from zonetide.operators.partitioning import spreader
+from zonetide.operators.partitioning import task_count
 from zonetide.runtime.scratch import materialize
 from zonetide.runtime.session import small_table
 
@@ -121,9 +121,12 @@ def _sums_for_sample(labelled: _Labelled, size: int, seed: int) -> DataFrame:
     """Partial sums for a hash sample of `size` points, each measured against all points."""
     features, labels, n_clusters = labelled.features, labelled.labels, labelled.n_clusters
     sample = labelled.table.orderBy(F.xxhash64(*labelled.keys, F.lit(seed))).limit(size).toArrow()
-    own, carried = as_matrix(sample, features), sample.select([*labelled.keys, *labels])
+    shared = labelled.table.sparkSession.sparkContext.broadcast(
+        (as_matrix(sample, features), sample.select([*labelled.keys, *labels]))
+    )
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, carried = shared.value
         sums = np.zeros((len(own), sum(n_clusters)))
         for others in batches:
             members = memberships(as_matrix(others, labels), n_clusters)
@@ -131,8 +134,8 @@ def _sums_for_sample(labelled: _Labelled, size: int, seed: int) -> DataFrame:
                 sums[across] += distances @ members[down]
         yield from carried.append_column("_sums", pa.array(list(sums))).to_batches()
 
-    spread = spreader(labelled.table)
-    everyone = spread(labelled.table, labelled.keys).select(*features, *labels)
+    spread = labelled.table.repartition(task_count(labelled.table), *labelled.keys)
+    everyone = spread.select(*features, *labels)
     return everyone.mapInArrow(sum_partition, labelled.partial_schema)
 
 

@@ -1,21 +1,9 @@
 """Spreading work over the cluster."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 
-# With this many partitions per core, uneven or filtered-out partitions even out by themselves.
-AMPLE_PARTITIONS_PER_CORE = 4
-
-
-def spreader(scanned: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
-    """A function that deals rows evenly to all cores by a unique key, ahead of costly work.
 
-    It is meant for `scanned` and the tables derived from it. It shuffles nothing if `scanned` is
-    large enough to keep all cores busy anyway, or is a stream.
-    """
+def task_count(scanned: DataFrame) -> int:
+    """How many tasks should share costly work on a table: one per split, and at least per core."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    partitions = None if scanned.isStreaming else scanned.rdd.getNumPartitions()
-    if partitions is None or partitions >= AMPLE_PARTITIONS_PER_CORE * cores:
-        return lambda table, key: table
-    return lambda table, key: table.repartition(max(cores, partitions), *key)
+    return cores if scanned.isStreaming else max(cores, scanned.rdd.getNumPartitions())

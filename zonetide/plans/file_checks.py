@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from zonetide.functions.missing import tokens_as_null
 from zonetide.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_number
-from zonetide.functions.quoting import identifier, literal
-from zonetide.sources.delimited import CsvFiles
+from zonetide.functions.quoting import constant
+from zonetide.sources.catalog import COLUMN_TYPES
+from zonetide.sources.delimited import CsvFiles, value_columns
 
 # From narrowest to widest. A column takes the widest type among its values.
 INFERRED_TYPES = ("empty", "integer", "float", "text")
@@ -27,17 +28,23 @@ def header_audit(files: CsvFiles) -> DataFrame:
 
 def cast_failures(files: CsvFiles) -> DataFrame:
     """The texts in numeric columns that loading turns into null although they hold something."""
-    numeric = {name: kind for name, kind in files.types.items() if kind != "string"}
-    columns = [f"{literal(name)}, '{kind}', {identifier(name)}" for name, kind in numeric.items()]
-    fields = files.raw_rows().selectExpr(
-        "id_fichero",
-        "fuente",
-        f"stack({len(columns)}, {', '.join(columns)}) AS (column_name, sql_type, raw_value)",
+    columns = {
+        source.name: [{"name": name, "type": kind} for name, kind in source.types.items()]
+        for source in files.sources
+    }
+    own = f"{constant(columns, 'map<string, array<struct<name: string, type: string>>>')}[fuente]"
+    values = F.slice(F.array(*value_columns(files.sources)), 1, F.array_size("own"))
+    fields = (
+        files.raw_rows()
+        .withColumn("own", F.expr(own))
+        .select("id_fichero", "fuente", "own", F.posexplode(values).alias("place", "raw_value"))
+        .selectExpr("*", "own[place].name AS column_name", "own[place].type AS sql_type")
     )
     fails = F.coalesce(
         *(
             F.when(F.col("sql_type") == kind, parse_number("raw_value", kind).isNull())
-            for kind in sorted(set(numeric.values()))
+            for kind in COLUMN_TYPES
+            if kind != "string"
         )
     )
     return (

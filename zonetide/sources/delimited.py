@@ -15,100 +15,122 @@ from pyspark.sql import functions as F
 from zonetide.functions.missing import tokens_as_null
 from zonetide.functions.numbers import parse_number
 from zonetide.functions.predicates import all_listed
-from zonetide.functions.quoting import constant, identifier
+from zonetide.functions.quoting import constant
 from zonetide.functions.text import csv_fields, csv_records, decoded
-from zonetide.operators.partitioning import spreader
+from zonetide.operators.partitioning import task_count
 from zonetide.sources.catalog import SOURCES, CsvSource
 
+FILE = ("id_fichero", "fuente", "ruta", "binding")
+
 # Where a record came from. `record_no` counts from 1; 0 marks the row for the file itself.
-ORIGIN = ("id_fichero", "fuente", "ruta", "binding", "record_no")
+ORIGIN = (*FILE, "record_no")
 
 REJECTED = "rejected"
 
-# A longer file is cut into runs of this many records, which different tasks can then parse.
+# Files are cut into runs of this many records, which are dealt out evenly to the tasks.
 RECORDS_PER_RUN = 4096
 
 _LAYOUTS_TYPE = "map<string, array<struct<pattern: string, required: boolean, position: int>>>"
 
 
-def _column_types(sources: Sequence[CsvSource]) -> dict[str, str]:
-    types: dict[str, str] = {}
-    for source in sources:
-        for name, sql_type in source.types.items():
-            if types.setdefault(name, sql_type) != sql_type:
-                raise ValueError(f"{name} is {sql_type} in {source.name}, else {types[name]}")
-    return types
-
-
-def _layout(source: CsvSource, columns: Sequence[str]) -> list[dict | None]:
-    """How the source finds each of `columns`; nothing for the columns of other sources."""
+def _layout(source: CsvSource) -> list[dict]:
+    """How the source finds each of its columns."""
     flags = "(?iu)" if source.ignore_case else ""
     positions = source.positions or [None] * len(source.headers)
-    own = {
-        column: {
+    return [
+        {
             "pattern": flags + r"\A\Q" + header.replace(r"\E", r"\E\\E\Q") + r"\E\z",
             "required": header not in source.optional,
             "position": position,
         }
-        for column, header, position in zip(source.types, source.headers, positions)
-    }
-    return [own.get(column) for column in columns]
+        for header, position in zip(source.headers, positions)
+    ]
 
 
-class CsvFiles:
-    """The files of some sources in a landing table, at each stage from bytes to typed records.
+def _per_separator(sources: Sequence[CsvSource], split: Callable[[str], Column]) -> Column:
+    usual = sources[0].separator
+    result = split(usual)
+    for source in sources:
+        if source.separator != usual:
+            own = F.when(F.col("fuente") == source.name, split(source.separator))
+            result = own.otherwise(result)
+    return result
 
-    Attributes:
-        types: The columns of all the sources together. Sources that share a column's name must
-            share its type.
+
+def fields_of(record: str, sources: Sequence[CsvSource]) -> Column:
+    """The fields of a record, cut at the separator of its row's source; none if it is null."""
+    return F.coalesce(_per_separator(sources, partial(csv_fields, record)), F.array())
+
+
+def bind(files: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
+    """Add to files with `fuente` and the fields of their `header` how these bind to columns.
+
+    `n_missing` counts the required headers that the file lacks. `binding` is `name` if there are
+    none, else `position` if the header reaches the source's fallback positions, else `rejected`.
+    `positions` holds the field number for each of the source's columns.
     """
+    layouts = {source.name: _layout(source) for source in sources}
+    found = """
+        transform(layout, wanted ->
+            int(array_position(transform(header, text -> text RLIKE wanted.pattern), true)) - 1)"""
+    missing = "filter(arrays_zip(layout, found), it -> it.layout.required AND it.found < 0)"
+    binding = f"""
+        CASE WHEN n_missing = 0 THEN 'name'
+             WHEN array_max(layout.position) < size(header) THEN 'position'
+             ELSE '{REJECTED}' END"""
+    return (
+        files.withColumn("layout", F.expr(f"{constant(layouts, _LAYOUTS_TYPE)}[fuente]"))
+        .withColumn("found", F.expr(found))
+        .withColumn("n_missing", F.size(F.expr(missing)))
+        .withColumn("binding", F.expr(binding))
+        .withColumn("positions", F.expr("if(n_missing = 0, found, layout.position)"))
+        .drop("layout", "found")
+    )
+
+
+def value_columns(sources: Sequence[CsvSource]) -> list[str]:
+    """The columns of raw rows that hold the first, second, ... value of the row's own source."""
+    return [f"value_{number}" for number in range(max(len(source.types) for source in sources))]
+
+
+def pick_values(records: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
+    """Raw rows, from records with their `fields` and the `positions` of their file."""
+    numbered = enumerate(value_columns(sources))
+    values = (f"get(fields, get(positions, {number})) AS {name}" for number, name in numbered)
+    return records.selectExpr(*ORIGIN, *values)
+
+
+def typed_columns(source: CsvSource) -> list[Column]:
+    """A source's columns in their types, from its raw rows. A value that doesn't fit is null."""
+    return [
+        (tokens_as_null(raw) if sql_type == "string" else parse_number(raw, sql_type)).alias(name)
+        for raw, (name, sql_type) in zip(value_columns([source]), source.types.items())
+    ]
+
+
+class CsvFiles:
+    """The files of some sources in a landing table, at each stage from bytes to typed records."""
 
     def __init__(self, landing: DataFrame, sources: Sequence[CsvSource] = SOURCES):
         self.sources = sources
-        self.types = _column_types(sources)
         self._files = landing.where(F.col("fuente").isin([source.name for source in sources]))
-        self._spread = spreader(self._files)
 
     def split(self) -> DataFrame:
         """Each file with its `records`, header first, and the fields of that `header`.
 
         Both are empty for a file that is empty or can't be decoded.
         """
-        records = self._per_separator(partial(csv_records, decoded("contenido", "codificacion")))
-        header = self._per_separator(partial(csv_fields, "header"))
+        text = decoded("contenido", "codificacion")
+        records = _per_separator(self.sources, partial(csv_records, text))
         return (
-            self._spread(self._files, ["id_fichero"])
-            .select("id_fichero", "fuente", "ruta", records.alias("records"))
+            self._files.select("id_fichero", "fuente", "ruta", records.alias("records"))
             .withColumn("header", F.expr("get(records, 0)"))
-            .withColumn("header", F.coalesce(header, F.array()))
+            .withColumn("header", fields_of("header", self.sources))
         )
 
     def bound(self) -> DataFrame:
-        """`split`, plus how each file's fields are bound to columns.
-
-        `n_missing` counts the required headers that the file lacks. `binding` is `name` if there
-        are none, else `position` if the header reaches the source's fallback positions, else
-        `rejected`. `positions` holds the field number for each of `types`.
-        """
-        layouts = {source.name: _layout(source, list(self.types)) for source in self.sources}
-        found = """
-            transform(layout, wanted -> CASE WHEN wanted IS NOT NULL THEN
-                int(array_position(transform(header, text -> text RLIKE wanted.pattern), true)) - 1
-            END)"""
-        missing = "filter(arrays_zip(layout, found), it -> it.layout.required AND it.found < 0)"
-        binding = f"""
-            CASE WHEN n_missing = 0 THEN 'name'
-                 WHEN array_max(layout.position) < size(header) THEN 'position'
-                 ELSE '{REJECTED}' END"""
-        return (
-            self.split()
-            .withColumn("layout", F.expr(f"{constant(layouts, _LAYOUTS_TYPE)}[fuente]"))
-            .withColumn("found", F.expr(found))
-            .withColumn("n_missing", F.size(F.expr(missing)))
-            .withColumn("binding", F.expr(binding))
-            .withColumn("positions", F.expr("if(n_missing = 0, found, layout.position)"))
-            .drop("layout", "found")
-        )
+        """`split`, plus what `bind` adds."""
+        return bind(self.split(), self.sources)
 
     def explode(self, files: DataFrame, carried: Sequence[str]) -> DataFrame:
         """One row per record of `split` files: the `carried` columns, `record_no` and `fields`.
@@ -117,58 +139,35 @@ class CsvFiles:
         """
         starts = f"sequence(0, greatest(array_size(records) - 1, 0), {RECORDS_PER_RUN})"
         cut = f"transform({starts}, start -> slice(records, start + 1, {RECORDS_PER_RUN}))"
-        runs = files.selectExpr(*carried, f"posexplode_outer({cut}) AS (run_no, run)")
         return (
-            self._spread(runs, ["id_fichero", "run_no"])
+            files.selectExpr(*carried, f"posexplode_outer({cut}) AS (run_no, run)")
+            .repartition(task_count(self._files), "id_fichero", "run_no")
             .selectExpr(*carried, "run_no", "posexplode_outer(run) AS (place, record)")
             .select(
                 *carried,
                 F.expr(f"run_no * {RECORDS_PER_RUN}L + coalesce(place, 0) AS record_no"),
-                self._per_separator(partial(csv_fields, "record")).alias("fields"),
+                fields_of("record", self.sources).alias("fields"),
             )
         )
 
     def raw_rows(self) -> DataFrame:
-        """`ORIGIN` and the untouched text of each column, per record of the files that load.
+        """`ORIGIN` and the untouched text of its `value_columns`, per record of files that load.
 
         Every file, rejected or not, also has a row with `record_no` 0 and no values.
         """
         loadable = self.bound().withColumn(
             "records", F.expr(f"CASE WHEN binding != '{REJECTED}' THEN records END")
         )
-        values = [
-            f"get(fields, positions[{number}]) AS {identifier(name)}"
-            for number, name in enumerate(self.types)
-        ]
-        return (
-            self.explode(loadable, ["id_fichero", "fuente", "ruta", "binding", "positions"])
-            .withColumn("fields", F.expr("CASE WHEN record_no > 0 THEN fields END"))
-            .selectExpr(*ORIGIN, *values)
-        )
-
-    def typed_rows(self) -> DataFrame:
-        """`raw_rows` with each column in its declared type. A value that doesn't fit is null."""
-        typed = {
-            name: tokens_as_null(name) if sql_type == "string" else parse_number(name, sql_type)
-            for name, sql_type in self.types.items()
-        }
-        # Spark would fuse all these casts into one method, too long for the JVM to compile. With a
-        # lambda in the projection it generates them one by one, which halves the time of a load.
-        record_no = F.expr("transform(array(record_no), same -> same)[0]")
-        return self.raw_rows().withColumns({"record_no": record_no, **typed})
+        records = self.explode(loadable, [*FILE, "positions"])
+        without_headers = F.expr("CASE WHEN record_no > 0 THEN fields END")
+        return pick_values(records.withColumn("fields", without_headers), self.sources)
 
     def records(self) -> DataFrame:
         """The typed records with their `ORIGIN`, before the sources' own filters."""
-        return self.typed_rows().where("record_no > 0")
-
-    def _per_separator(self, split: Callable[[str], Column]) -> Column:
-        usual = self.sources[0].separator
-        result = split(usual)
-        for source in self.sources:
-            if source.separator != usual:
-                own = F.when(F.col("fuente") == source.name, split(source.separator))
-                result = own.otherwise(result)
-        return result
+        if len({source.schema for source in self.sources}) > 1:
+            raise ValueError("Only sources with the same columns form one table of records")
+        typed = typed_columns(self.sources[0])
+        return self.raw_rows().where("record_no > 0").select(*ORIGIN, *typed)
 
 
 def passes_filters(sources: Sequence[CsvSource], source_column: str) -> Column:

@@ -1,19 +1,28 @@
 """The places a study's sources can come from. Each gives the same tables under the same names."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetide.sources.catalog import BIRTHS, IMMIGRATION, SOURCES, VEHICLE_AGES, CsvSource
+from zonetide.sources.folder import load_folder
 from zonetide.sources.geojson import Shapes, read_shapes
 from zonetide.sources.landing import LoadedSources, load_sources, read_landing_folder
-from zonetide.sources.tables import SCHEMAS, read_label_lists, read_table
+from zonetide.sources.tables import SCHEMAS, Tables, read_label_lists, read_table
 
 _RATE_SOURCES = {source.name: source for source in (BIRTHS, IMMIGRATION)}
 
 
+def typed_source(tables: Tables, name: str) -> DataFrame:
+    """A source's rows among the typed tables, in which births and immigration share one."""
+    if name in _RATE_SOURCES:
+        rates = tables("tasas").where(F.col("fuente") == name)
+        return rates.drop("fuente").toDF(*_RATE_SOURCES[name].types)
+    return tables(name)
+
+
 class Inputs:
     """Sources that are already typed tables in a data folder."""
 
@@ -23,10 +32,7 @@ class Inputs:
 
     def source(self, name: str) -> DataFrame:
         """A source's rows, typed but not cleaned. The place registers come as one table."""
-        if name in _RATE_SOURCES:
-            rates = read_table(self.spark, self.data_dir, "tasas").where(F.col("fuente") == name)
-            return rates.drop("fuente").toDF(*_RATE_SOURCES[name].types)
-        return read_table(self.spark, self.data_dir, name)
+        return typed_source(partial(read_table, self.spark, self.data_dir), name)
 
     def rejected_files(self) -> DataFrame | None:
         """The source files that couldn't be loaded, if the sources come from files."""
@@ -74,9 +80,14 @@ class DeliveredInputs(Inputs):
 class FolderInputs(DeliveredInputs):
     """Sources that are plain files, in one folder per source, beside a `categorias.csv`."""
 
+    @cached_property
+    def _loaded(self) -> LoadedSources:
+        return load_folder(self.spark, self.data_dir, self.sources)
+
     @cached_property
     def landing(self) -> DataFrame:
-        return read_landing_folder(self.spark, self.data_dir, self.sources)
+        """Only the shape files, each of which is one JSON document."""
+        return read_landing_folder(self.spark, self.data_dir, sources=())
 
     @cached_property
     def label_lists(self) -> DataFrame:

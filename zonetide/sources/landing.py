@@ -6,19 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetide.functions.predicates import all_listed
 from zonetide.functions.quoting import literals
 from zonetide.operators.joins import broadcast_if_small
 from zonetide.operators.ranking import rank_within
 from zonetide.runtime import files as storage
 from zonetide.runtime.scratch import stage
 from zonetide.sources.catalog import REGISTER_SOURCES, REGISTERS, SHAPES, SOURCES, CsvSource
-from zonetide.sources.delimited import REJECTED, CsvFiles, passes_filters
+from zonetide.sources.delimited import FILE, REJECTED, CsvFiles, passes_filters, typed_columns
 from zonetide.sources.tables import PLACE_REGISTERS
 
-# Loaded rows are stored with one partition per source, and two more that list the files.
+# Loaded rows are stored with one partition per source, and one more that lists the files.
 PARTITION = "tabla"
-LOADED_FILES = "loaded_files"
-REJECTED_FILES = "rejected_files"
+FILES = "files"
+
+_RECORD_ORIGIN = ("id_fichero", "fuente", "record_no")
 
 
 def read_landing_folder(
@@ -27,8 +29,8 @@ def read_landing_folder(
     """The landing table of a folder of CSV and GeoJSON files.
 
     A file belongs to the source that its own folder is named after, at any depth, as in
-    `2021/renta/2018.csv`. Each source's files are numbered in the order of their paths. Spark
-    passes over files of no bytes, so those aren't reported as rejected.
+    `2021/renta/2018.csv`. Each source's files are numbered in the order of their paths. Every file
+    becomes one cell and those of no bytes are passed over; `load_folder` has neither limit.
     """
     encodings = {SHAPES: "utf-8", **{source.name: source.encoding for source in sources}}
     found = (
@@ -48,52 +50,53 @@ def read_landing_folder(
     )
 
 
-def partitioned_rows(files: DataFrame, sources: Sequence[CsvSource] = SOURCES) -> DataFrame:
-    """The records that the sources keep and one row per file, each with its `PARTITION`."""
-    is_file = F.col("record_no") == 0
-    partition = (
-        F.when(F.col("binding") == REJECTED, REJECTED_FILES)
-        .when(is_file, LOADED_FILES)
-        .otherwise(F.col("fuente"))
-    )
-    kept = CsvFiles(files, sources).typed_rows().where(is_file | passes_filters(sources, "fuente"))
-    return kept.withColumn(PARTITION, partition)
+def with_partition(raw_rows: DataFrame) -> DataFrame:
+    """Add to raw rows their `PARTITION`: a record's source, or `FILES` for the row of a file."""
+    return raw_rows.withColumn(PARTITION, F.expr(f"if(record_no = 0, '{FILES}', fuente)"))
 
 
 @dataclass(frozen=True)
 class LoadedSources:
-    """Stored `partitioned_rows`. Each table reads only its own partition and columns."""
+    """Stored raw rows. Each table reads only its own partition, and casts only its own columns."""
 
     rows: DataFrame
     sources: Sequence[CsvSource] = SOURCES
 
+    @classmethod
+    def of(cls, raw_rows: DataFrame, sources: Sequence[CsvSource]) -> "LoadedSources":
+        """Store raw rows, so that their files are parsed once instead of once per source."""
+        return cls(stage(with_partition(raw_rows), PARTITION), sources)
+
     def _partitions(self, *names: str) -> DataFrame:
         return self.rows.where(f"{PARTITION} IN ({literals(names)})")
 
+    def records(self, name: str) -> DataFrame:
+        """The typed records that a source keeps, after `id_fichero`, `fuente` and `record_no`."""
+        source = {source.name: source for source in self.sources}[name]
+        records = self._partitions(name).select(*_RECORD_ORIGIN, *typed_columns(source))
+        return records.where(all_listed(source.keep)) if source.keep else records
+
     def table(self, name: str) -> DataFrame:
         """One source's records, or those of all place registers for `PLACE_REGISTERS`."""
-        if name == PLACE_REGISTERS:
-            return self._partitions(*REGISTERS).selectExpr(
-                "struct(id_fichero, record_no) AS fila",
-                f"{PARTITION} AS registro",
-                *REGISTER_SOURCES[0].types,
-            )
-        source = {source.name: source for source in self.sources}[name]
-        return self._partitions(name).select(*source.types)
+        if name != PLACE_REGISTERS:
+            return self.records(name).drop(*_RECORD_ORIGIN)
+        listings = self._partitions(*REGISTERS).select(
+            F.struct("id_fichero", "record_no").alias("fila"),
+            F.col(PARTITION).alias("registro"),
+            *typed_columns(REGISTER_SOURCES[0]),
+        )
+        registers = [source for source in self.sources if source.name in REGISTERS]
+        return listings.where(passes_filters(registers, "registro"))
+
+    def files(self) -> DataFrame:
+        """Every file, with how its columns were bound."""
+        return self._partitions(FILES).select(*FILE)
 
     def rejected_files(self) -> DataFrame:
         """The files that gave no records because their columns couldn't be found."""
-        return self._partitions(REJECTED_FILES).select("id_fichero", "fuente", "ruta")
-
-    def summary(self) -> DataFrame:
-        """Files, rejected files and records per source that has a file."""
-        return self.rows.groupBy("fuente").agg(
-            F.expr("count_if(record_no = 0) AS n_files"),
-            F.expr(f"count_if(binding = '{REJECTED}') AS n_rejected"),
-            F.expr("count_if(record_no > 0) AS n_rows"),
-        )
+        return self.files().where(F.col("binding") == REJECTED).drop("binding")
 
 
 def load_sources(files: DataFrame, sources: Sequence[CsvSource] = SOURCES) -> LoadedSources:
-    """Parse a landing table once, instead of scanning all its bytes again for each source."""
-    return LoadedSources(stage(partitioned_rows(files, sources), PARTITION), sources)
+    """Parse a landing table once, for all its sources."""
+    return LoadedSources.of(CsvFiles(files, sources).raw_rows(), sources)

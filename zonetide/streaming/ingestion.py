@@ -4,24 +4,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from zonetide.runtime.scratch import cached
+from zonetide.runtime.session import run_concurrently
+from zonetide.sinks.source_tables import SavedSources
 from zonetide.sources.catalog import SOURCES, CsvSource
-from zonetide.sources.landing import PARTITION, LoadedSources, partitioned_rows
+from zonetide.sources.delimited import CsvFiles
+from zonetide.sources.landing import FILES, LoadedSources, with_partition
 from zonetide.streaming.arrivals import Maintained
 
 
 def source_tables(
     files: DataFrame, folder: str, sources: Sequence[CsvSource] = SOURCES
-) -> Maintained[LoadedSources]:
+) -> Maintained[SavedSources]:
     """Append each arriving file's typed records to its source's table, exactly once.
 
-    Every source has a folder of its own, and rejected files are set aside in another, with their
-    paths. All are partitions of a single file sink, so a batch commits to all of them or to none,
-    and each file is parsed once.
+    Every source has a table with its own columns, and all files are listed in another, the
+    rejected ones too. A batch is parsed once and written to a part of its own in each table, so a
+    batch that is repeated after a failure replaces what it wrote before.
     """
-    rows = partitioned_rows(files, sources)
-    path = f"{folder}/sources"
-    writer = rows.writeStream.format("parquet").partitionBy(PARTITION)
-    return Maintained(
-        writer.options(path=path, checkpointLocation=f"{folder}/checkpoint"),
-        lambda: LoadedSources(files.sparkSession.read.schema(rows.schema).parquet(path), sources),
-    )
+    saved = SavedSources(files.sparkSession, f"{folder}/sources", sources)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        def write(name: str, table: DataFrame) -> None:
+            table.write.parquet(f"{saved.path(name)}/part={batch_id}", "overwrite")
+
+        with cached(with_partition(CsvFiles(batch, sources).raw_rows())) as rows:
+            loaded = LoadedSources(rows, sources)
+            names = [row.fuente for row in rows.select("fuente").distinct().collect()]
+            run_concurrently(
+                saved.spark, lambda name: write(name, loaded.records(name).drop("fuente")), names
+            )
+            write(FILES, loaded.files())
+
+    writer = files.writeStream.foreachBatch(append)
+    return Maintained(writer.option("checkpointLocation", f"{folder}/checkpoint"), lambda: saved)
