@@ -104,7 +104,7 @@ def read_csv_files(folder: str | Path) -> tuple[list[str], list[list[str]]]:
 def read_geojson_files(folder: str | Path) -> list[dict]:
     """All features of a saved map, as a standard JSON reader sees them."""
     paths = sorted(Path(folder).glob("part-*"))
-    assert paths and all(path.suffix == ".geojson" for path in paths)
+    assert paths and all(path.suffix == ".json" for path in paths)
     collections = [json.loads(path.read_text(encoding="utf-8")) for path in paths]
     assert all(collection["type"] == "FeatureCollection" for collection in collections)
     return [feature for collection in collections for feature in collection["features"]]

@@ -1,6 +1,8 @@
 """Reading delivered files, against Python's own CSV and JSON readers."""
 
+import csv
 import json
+import random
 import re
 from collections import Counter
 from dataclasses import replace
@@ -11,15 +13,23 @@ import pytest
 from tests import brute_force, expected_layers
 from tests.odd_city import LABELS
 from tests.odd_files import FEATURES, odd_files
-from tests.support import assert_matches_sql, assert_same_rows, read_csv_files, write_data_folder
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    read_csv_files,
+    write_data_folder,
+    write_table,
+)
 from zonetide import Study
 from zonetide.functions.missing import NULL_TOKENS
 from zonetide.jobs import ingestion, panel, sql, workflow
 from zonetide.sources import catalog
 from zonetide.sources.delimited import RECORDS_PER_RUN, CsvFiles
+from zonetide.sources.folder import load_folder
 from zonetide.sources.geojson import read_shapes
-from zonetide.sources.landing import read_landing_folder
-from zonetide.sources.tables import SCHEMAS, read_table
+from zonetide.sources.landing import load_sources, read_landing_folder
+from zonetide.sources.tables import SCHEMAS
+from zonetide.streaming.arrivals import read_arrivals
 
 SOURCES = {source.name: source for source in catalog.SOURCES}
 
@@ -238,23 +248,84 @@ def test_inconsistent_descriptions_are_refused(mistake):
         replace(catalog.OCCUPANCY, **mistake)
 
 
-def test_sources_must_agree_on_the_type_of_a_shared_column(spark, empty_dir):
-    other = catalog.CsvSource("other", ("Any",), "anyo string")
-    with pytest.raises(ValueError, match="anyo"):
-        CsvFiles(read_table(spark, empty_dir, "ficheros"), [catalog.INCOME, other])
+def test_a_document_cannot_pass_for_valid_by_closing_its_wrapper(spark):
+    # Made up to be corrupt.
+    endings = [", {}] junk", ', {"seal": null}] junk', ', {"seal": ""}]']
+    texts = [json.dumps({"features": FEATURES}) + ending for ending in endings]
+    files = [(number, "formas", "", "utf-8", text.encode()) for number, text in enumerate(texts)]
+    shapes = read_shapes(spark.createDataFrame(files, SCHEMAS["ficheros"]))
+    assert (shapes.features.count(), shapes.unreadable_files.count()) == (0, len(texts))
+
+
+def test_sources_may_give_a_column_of_the_same_name_different_types(spark):
+    sources = [catalog.CsvSource(kind, ("Any",), f"anyo {kind}") for kind in ("int", "string")]
+    files = [(n, source.name, "", "utf-8", b"Any\n015") for n, source in enumerate(sources)]
+    landing = spark.createDataFrame(files, SCHEMAS["ficheros"])
+    both = load_sources(landing, sources)
+    assert [both.table(source.name).first().anyo for source in sources] == [15, "015"]
+    with pytest.raises(ValueError, match="same columns"):
+        CsvFiles(landing, sources).records()
+
 
+@pytest.mark.parametrize(
+    ("n_records", "splits", "streamed"),
+    [(8 * RECORDS_PER_RUN - 1, 1, False), (8 * RECORDS_PER_RUN, 64, False), (40_000, 1, True)],
+)
+def test_a_long_file_is_shared_between_tasks_and_keeps_its_numbering(
+    spark, tmp_path, n_records, splits, streamed
+):
+    def parse(landing):
+        records = CsvFiles(landing, [catalog.CsvSource("long", ("N",), "n bigint")]).records()
+        return records.selectExpr("record_no", "n", "spark_partition_id() AS task")
 
-@pytest.mark.parametrize("n_records", [8 * RECORDS_PER_RUN - 1, 8 * RECORDS_PER_RUN])
-def test_a_long_file_is_shared_between_tasks_and_keeps_its_numbering(spark, n_records):
     numbers = range(1, n_records + 1)
     content = "\n\n".join(["N,Text", *(f'{n},"a\nb"' for n in numbers)]).encode()
-    landing = spark.createDataFrame([(1, "long", "", "utf-8", content)], SCHEMAS["ficheros"])
-    records = CsvFiles(landing, [catalog.CsvSource("long", ("N",), "n bigint")]).records()
-    rows = records.selectExpr("record_no", "n", "spark_partition_id() AS task").collect()
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    write_table(tmp_path / "inbox" / "0.parquet", "ficheros", [(1, "long", "", "utf-8", content)])
+    if streamed:
+        arrivals = read_arrivals(spark, inbox, "ficheros")
+        writer = parse(arrivals).writeStream.trigger(availableNow=True)
+        writer.start(out, checkpointLocation=f"{out}-log").awaitTermination()
+        rows = spark.read.parquet(out).collect()
+    else:
+        rows = parse(spark.read.parquet(inbox).repartition(splits)).collect()
     assert sorted(row[:2] for row in rows) == [(n, n) for n in numbers]
     assert len({row.task for row in rows}) >= min(2, spark.sparkContext.defaultParallelism)
 
 
+def test_plain_files_load_like_a_landing_table(spark, data_dir, tmp_path):
+    folder, encodings, rejected = tmp_path / "my files", {}, []
+    folder.mkdir()
+    for file in csv_files(data_dir):
+        path = f"{file['fuente']}/à+b %20{file['id_fichero']}.csv"
+        (folder / path).parent.mkdir(exist_ok=True)
+        (folder / path).write_bytes(file["contenido"])
+        encodings[path] = file["codificacion"]
+        rejected += [path] * (binding_of(file)[0] == "rejected")
+    found = load_folder(spark, str(folder), encodings=encodings)
+    for name in SOURCES:
+        assert_same_rows(found.table(name), loaded(data_dir, name))
+    assert sorted(row.ruta for row in found.rejected_files().collect()) == sorted(rejected)
+    assert found.files().count() == len(encodings)
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16le", "utf-16"])
+def test_plain_files_are_streamed_whatever_their_records_hold(spark, tmp_path, encoding):
+    draw = random.Random(0)
+    pieces = ["a", "é", "🏠", " ", '"', ",", "\n", "\r\n", "\\", "#", "\N{REPLACEMENT CHARACTER}"]
+    rows = [(n, "x" + "".join(draw.choices(pieces, k=n % 90))) for n in range(50_000)]
+    (tmp_path / "long").mkdir()
+    with open(tmp_path / "long" / "good", "w", encoding=encoding, newline="") as file:
+        csv.writer(file).writerows([("N", "Text"), *rows])
+    # Made up to be corrupt: a stray byte at the end, and no bytes at all.
+    (tmp_path / "long" / "bad").write_bytes((tmp_path / "long" / "good").read_bytes() + b"\xff")
+    (tmp_path / "long" / "empty").touch()
+    source = catalog.CsvSource("long", ("N", "Text"), "n int, text string", encoding=encoding)
+    found = load_folder(spark, str(tmp_path), [source])
+    assert sorted(map(tuple, found.table("long").collect())) == rows
+    assert_same_rows(found.rejected_files().select("ruta"), [("long/bad",), ("long/empty",)])
+
+
 def test_sources_with_different_separators_are_read_together(spark):
     comma = catalog.CsvSource("comma", ("A (x)", "B"), "a string, b int")
     semicolon = replace(comma, name="semicolon", separator=";")

@@ -14,9 +14,16 @@ from zonetide.operators.joins import attach, broadcast_if_small, stack
 from zonetide.operators.labels import categorize, categorize_or_drop, categorize_or_keep
 from zonetide.operators.periods import pair_years, period_delta, rank_by_change
 from zonetide.operators.ranking import rank_within
-from zonetide.operators.reshape import cells, count_wide, cross_tabulate, spread
+from zonetide.operators.reshape import (
+    cells,
+    columns_with_prefix,
+    count_wide,
+    cross_tabulate,
+    spread,
+)
 from zonetide.operators.screening import failing, passing
 from zonetide.operators.shares import shares_beside_city
+from zonetide.runtime.session import case_sensitive_session
 from zonetide.sources.tables import read_table
 
 
@@ -97,12 +104,17 @@ def test_spread_leaves_gaps_null_and_refuses_repeats(spark):
 
 def test_cross_tabulation_keeps_case_and_unicode_form_apart(spark):
     labels = ["é", "e\N{COMBINING ACUTE ACCENT}", "É", "key", "a.`b`"]
+    spark = case_sensitive_session(spark)
     table = spark.createDataFrame(list(enumerate(labels)), "key int, label string")
-    wide, categories = cross_tabulate(table, ["key"], "label")
-    assert categories == sorted(labels)
+    wide = cross_tabulate(table, ["key"], "label", "n_")
+    assert wide.columns == ["key", *(f"n_{label}" for label in sorted(labels))]
     assert_same_rows(
-        cells(wide, ["key"], categories, "label", "n"),
-        [(key, label, int(label == own)) for key, own in enumerate(labels) for label in labels],
+        cells(wide, ["key"], columns_with_prefix(wide, "n_"), "int"),
+        [
+            (key, f"n_{label}", 1 + sorted(labels).index(label), int(label == own))
+            for key, own in enumerate(labels)
+            for label in labels
+        ],
     )
 
 

@@ -6,7 +6,18 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import AS_IF_LARGE, settings
-from zonetide.jobs import businesses, incidents, indicators, ingestion, panel, places, trends
+from zonetide.jobs import (
+    businesses,
+    clusters,
+    incidents,
+    indicators,
+    ingestion,
+    maps,
+    panel,
+    places,
+    trends,
+)
+from zonetide.sinks.geojson import feature_collections
 
 
 @pytest.fixture
@@ -31,6 +42,11 @@ def plan_of(spark, tiny_dir, capsys, monkeypatch):
     "job",
     [
         businesses.business_counts_with_total,
+        clusters.cluster_zones,
+        clusters.elbow_curve,
+        maps.cluster_map,
+        maps.geo_panel,
+        maps.place_points_geojson,
         incidents.incident_type_evolution,
         incidents.incident_type_shares,
         panel.panel_coverage,
@@ -52,12 +68,39 @@ def test_files_are_parsed_in_one_scan_inside_the_jvm(plan_of):
     assert not re.search("Python|InArrow", plan)
 
 
-def test_only_a_landing_table_with_few_splits_is_shuffled(spark, plan_of):
-    shuffles = re.findall(r"Exchange ([^#\n]*)", plan_of(ingestion.scan_csv_encoded))
-    # One deals out the files, and one the runs of records that they are cut into.
-    assert shuffles == ["hashpartitioning(id_fichero"] * 2
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        assert "Exchange" not in plan_of(ingestion.scan_csv_encoded)
+@pytest.mark.parametrize("split_bytes", ["128m", "100"])
+def test_runs_of_records_are_dealt_out_once_however_many_splits(spark, plan_of, split_bytes):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        shuffles = re.findall(r"Exchange (.*)", plan_of(ingestion.scan_csv_encoded))
+    assert len(shuffles) == 1 and re.match(r"hashpartitioning\(id_fichero\S+ run_no", shuffles[0])
+
+
+def test_active_places_need_one_scan_and_one_shuffle(plan_of):
+    plan = plan_of(places.active_places)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
+def test_counting_places_reads_no_names_and_makes_no_later_years(plan_of):
+    plan = plan_of(places.place_counts_wide)
+    assert "nombre" not in plan and re.search(r"least\(modified#\d+, 2018\)", plan)
+
+
+def test_uncounted_incidents_are_dropped_before_any_shuffle(plan_of):
+    plan = plan_of(incidents.incidents_by_zone)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_shapes_without_a_code_skip_the_join(plan_of):
+    assert re.search(r"Union[\s\S]*[ (]isnull\(try_cast", plan_of(maps.geo_panel))
+
+
+def test_collections_are_assembled_inside_the_jvm(plan_of):
+    def collections(spark, _):
+        features = spark.range(9).selectExpr("struct(id) AS properties", "'{}' AS geometry")
+        return feature_collections(features)
+
+    plan = plan_of(collections)
+    assert plan.count("Exchange") == 1 and not re.search("Python|InArrow|SinglePartition", plan)
 
 
 def test_rents_need_one_shuffle_and_four_columns(plan_of):

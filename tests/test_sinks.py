@@ -18,6 +18,7 @@ from tests.support import (
     read_geojson_files,
     settings,
 )
+from zonetide.runtime.session import case_sensitive_session
 from zonetide.sinks.geojson import write_feature_collections
 from zonetide.sinks.layer import MANIFEST, Layer, Split, TableNotReadyError
 from zonetide.sinks.upsert import UpsertTable
@@ -148,7 +149,9 @@ def test_replacing_a_part_touches_no_other_and_can_be_retried(spark, layer, tmp_
 
 def test_headers_may_differ_only_in_case(spark, layer, tmp_path):
     headers = ["ocio", "OCIO", 'a,"b"']
-    layer.save_with_headers("wide", spark.sql("SELECT 1 x, 2 y, 3 z"), headers)
+    layer = Layer(case_sensitive_session(spark), layer.folder)
+    layer.save({"wide": layer.spark.sql("SELECT 1 x, 2 y, 3 z").toDF(*headers)})
+    assert layer.load("wide").first().asDict() == dict(zip(headers, [1, 2, 3]))
     assert read_csv_files(layer.path("wide")) == (headers, [["1", "2", "3"]])
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 

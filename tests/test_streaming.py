@@ -1,19 +1,30 @@
 """Streams give their batch results, whatever the batches and however often they restart."""
 
 from collections import Counter
+from functools import reduce
+from itertools import permutations
+from operator import add
 
 import pytest
 
 from tests.odd_city import odd_city
 from tests.odd_files import odd_files
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    write_data_folder,
+    write_table,
+)
 from zonetide.jobs import sql
-from zonetide.plans.indicators import RENT_PER_HOME, RENT_PER_M2
+from zonetide.plans.indicators import RENT_PER_HOME, RENT_PER_M2, rent_by_zone
 from zonetide.sources.landing import load_sources
-from zonetide.sources.tables import read_label_lists, read_table
-from zonetide.streaming import ingestion, tables
+from zonetide.sources.tables import SCHEMAS, read_label_lists, read_table
+from zonetide.streaming import ingestion, panel, tables
 from zonetide.streaming.arrivals import read_arrivals
 
+RENT_MEASURES = (RENT_PER_HOME, RENT_PER_M2)
+
 
 @pytest.fixture
 def label_lists(spark, odd_dir):
@@ -56,6 +67,38 @@ def test_streamed_aggregates_equal_their_batch_results(deliver_with_a_crash, odd
     assert_matches_sql(result, odd_dir, sql.statement(name))
 
 
+def test_a_mean_on_a_rounding_tie_does_not_depend_on_the_order(spark, deliver):
+    prices = [0.01, 0.02, 0.04, 0.15]
+    assert len({round(reduce(add, order) / 4 * 100) for order in permutations(prices)}) == 2
+    orders = list(enumerate(permutations(prices)))
+    batches = [
+        [(2015, 1, zone, "", kind, order[n]) for zone, order in orders for kind in RENT_MEASURES]
+        for n in range(len(prices))
+    ]
+    expected = [(2015, zone, 0.06, 0.06) for zone, _ in orders]
+    assert_same_rows(deliver(tables.rent_by_zone, "precio_alquiler", *batches), expected)
+    at_once = spark.createDataFrame(sum(batches, []), SCHEMAS["precio_alquiler"])
+    assert_same_rows(rent_by_zone(at_once.repartition(7)), expected)
+
+
+def test_the_streamed_panel_equals_the_batch_panel_after_every_run(spark, label_lists, tmp_path):
+    city, arrived = odd_city(), {name: [] for name in panel.TABLES}
+    # Backwards, so that earlier listings displace later ones; and the zone list comes late.
+    deliveries = {it: (city[it][:0:-2], city[it][-2:0:-2], city[it][:1]) for it in arrived}
+    deliveries["superficie"] = ([], city["superficie"], [])
+    for run in range(3):
+        for name, rows in deliveries.items():
+            write_table(tmp_path / "inbox" / name / f"{run}.parquet", name, rows[run])
+            arrived[name] += rows[run]
+        streams = {name: read_arrivals(spark, f"{tmp_path}/inbox/{name}", name) for name in arrived}
+        saved = panel.zone_year_panel(streams, label_lists, f"{tmp_path}/out").catch_up()
+        so_far = write_data_folder(tmp_path / f"run{run}", categorias=city["categorias"], **arrived)
+        assert_matches_sql(saved, so_far, sql.statement("zone_year_panel"))
+        # The second batch is never acknowledged, and so repeats.
+        for record in (tmp_path / "out" / "checkpoint" / "commits").glob("*1*"):
+            record.unlink()
+
+
 def test_streamed_incident_totals(deliver_with_a_crash, odd_dir, label_lists):
     def maintain(rows, folder):
         return tables.incidents_by_zone(rows, label_lists, folder)
@@ -96,8 +139,10 @@ def test_businesses_delivered_again_are_not_counted_again(
 def test_each_arriving_file_is_loaded_exactly_once(spark, deliver_with_a_crash, odd_dir):
     streamed = deliver_with_a_crash(ingestion.source_tables, "ficheros", odd_files())
     at_once = load_sources(read_table(spark, odd_dir, "ficheros"))
-    assert_same_rows(streamed.rows, at_once.rows)
-    assert_same_rows(streamed.table("renta"), at_once.table("renta"))
+    for source in at_once.sources:
+        assert_same_rows(streamed.table(source.name), at_once.table(source.name))
+    stored = spark.read.parquet(streamed.path("renta")).columns
+    assert stored == ["id_fichero", "record_no", *at_once.table("renta").columns, "part"]
     assert_same_rows(streamed.rejected_files(), at_once.rejected_files())
     summary = {name: tuple(counts) for name, *counts in streamed.summary().collect()}
     assert summary["renta"] == (3, 2, 2)

@@ -1,6 +1,7 @@
 """Whole runs: what they save, and how they restart, rerun and refresh."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.csv
@@ -8,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import expected_layers
+from tests.odd_city import odd_city
+from tests.odd_files import SQUARE
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -17,14 +20,16 @@ from tests.support import (
     read_geojson_files,
     run_sql,
     settings,
+    write_data_folder,
 )
 from zonetide import Study, cli
 from zonetide.columns import KPIS
-from zonetide.jobs import maps, panel, sql, workflow
+from zonetide.jobs import maps, panel, places, sql, workflow
 from zonetide.plans.layers import both_layers
 from zonetide.plans.panel import build_panel
+from zonetide.plans.trends import kpi_evolution
 from zonetide.sinks.layer import TableNotReadyError
-from zonetide.sources.catalog import REGISTERS
+from zonetide.sources.catalog import REGISTERS, SOURCES
 from zonetide.sources.inputs import Inputs
 from zonetide.workflow import Workspace, run_steps
 from zonetide.workflow.refresh import refresh_year
@@ -228,3 +233,82 @@ def test_maps_hold_one_feature_per_shape_and_row(spark, sample_dir, tmp_path, jo
     assert sorted(canonical(each["geometry"], each["properties"]) for each in written) == sorted(
         canonical(json.loads(row.pop("geometry") or "null"), row) for row in rows
     )
+
+
+def test_every_first_layer_table_loads_by_its_source_name_and_is_reported(spark, full_run):
+    workspace = Workspace(spark, str(full_run[0]))
+    report = workspace.reports.load("first_layer").collect()
+    for source in SOURCES:
+        table = workspace.first_layer.load(source.name)
+        rows = table.collect()
+        assert [row[1:5] for row in report if row.table_name == source.name] == [
+            (name, kind, len(rows), sum(row[name] is None for row in rows))
+            for name, kind in table.dtypes
+        ]
+
+
+def test_a_zone_with_two_names_ranks_once(spark):
+    levels = {2015: [2000] * len(KPIS), 2018: [3000] * len(KPIS)}
+    rows = [(7, name, year, *levels[year]) for name in ("Sud bis", "Sud") for year in levels]
+    table = spark.createDataFrame(rows, ["id_barrio", "nom_barrio", "anyo", *KPIS])
+    expected = [(kpi, 7, "Sud", 2000.0, 3000.0, 50.0, "+50.0%", 1) for kpi in KPIS]
+    assert_same_rows(kpi_evolution(table), expected)
+
+
+def listing(line: int, register: str, zone: int, label: str) -> tuple:
+    dates = "2015-01-01", "2015-12-31"
+    return line, register, str(line), *dates, "name", zone, "zone", label, 1.0, 1.0, 41.5, 2.25
+
+
+def test_count_columns_follow_the_categories_in_the_data(spark, tmp_path):
+    labels = [("roba_amiga", 1, "Roba"), *[("hoteles", 1, "ROBA")] * 2, ("hoteles", 5, 'a,"b"')]
+    data_dir = write_data_folder(
+        tmp_path / "data",
+        superficie=[(1, "Nord", 1.0), (2, "Sud", 1.0)],
+        incidentes=[(2015, 1, 5, "BARALLES", zone, "", 10 * zone) for zone in (1, 2)],
+        categorias=[("incidentes", "BARALLES", "contado"), ("lugares", "Roba", "roba")],
+        registros_lugares=[listing(line, *label) for line, label in enumerate(labels)],
+    )
+    names = [*KPIS, "num_ubic_ROBA", 'num_ubic_a,"b"', "num_ubic_roba"]
+    values = {1: [10.0, *[None] * 8, 2.0, 0.0, 1.0], 2: [20.0, *[None] * 11]}
+    assert_same_rows(
+        panel.panel_all_categories(spark, data_dir, output_dir=str(tmp_path / "out")),
+        [(zone, 2015, names[n], 4 + n, it) for zone in values for n, it in enumerate(values[zone])],
+    )
+    assert read_csv_files(tmp_path / "out" / "results" / "dataset")[0][4:] == [*names, "anyo_date"]
+
+
+def test_any_number_of_labels_get_their_columns(spark, tmp_path):
+    listings = [listing(line, "hoteles", 1 + line % 2, f"l{line}") for line in range(12_000)]
+    data_dir = write_data_folder(tmp_path / "data", registros_lugares=listings)
+    counts = places.place_counts_all_labels(spark, data_dir, output_dir=str(tmp_path / "out"))
+    assert Counter(row.n_places for row in counts.collect()) == {0: 12_000, 1: 12_000}
+    header, records = read_csv_files(tmp_path / "out" / "results" / "place_counts")
+    assert (len(header), len(records)) == (12_002, 2)
+
+
+def test_maps_can_carry_every_shape_property(spark, tmp_path):
+    shapes = [
+        {"BARRI": "01", "NOM": ' a "b" ', "nom": 1.5, "anyo": [1, {"x": None}], "a.b": True},
+        {"BARRI": "s/n", "DISTRICTE": "01", "nom": {"y": 2}, "a.b": None},
+    ]
+    features = [{"properties": properties, "geometry": SQUARE} for properties in shapes]
+    delivered = [(3, "formas", "", "utf-8", json.dumps({"features": features}).encode())]
+    data_dir = write_data_folder(tmp_path / "data", ficheros=delivered, **odd_city())
+    listed = maps.maps_with_shape_properties(spark, data_dir, output_dir=str(tmp_path)).collect()
+    assert {row[2:4] + row[5:] for row in listed if row.json_type != "null"} == {
+        (1, 1, "BARRI", "number", None, 1.0),
+        (1, 1, "NOM", "string", ' a "b" ', None),
+        (1, 1, "nom", "number", None, 1.5),
+        (1, 1, "anyo_x", "array", None, None),
+        (1, 1, "anyo", "array", None, None),
+        (1, 1, "a.b", "boolean", None, None),
+        (2, None, "DISTRICTE", "string", "01", None),
+        (2, None, "nom", "object", None, None),
+    }
+    written = read_geojson_files(tmp_path / "maps" / "dataset")
+    assert len(listed) == 6 * (len(written) + len(shapes))
+    assert all(feature["geometry"] == SQUARE for feature in written)
+    (matched,) = (it["properties"] for it in written if it["properties"]["anyo_y"] == 2015)
+    assert (matched["anyo_x"], matched["DISTRICTE"]) == (shapes[0]["anyo"], None)
+    assert (matched["anyo_date"], matched["id_fichero"]) == ("2015-01-01", 3)

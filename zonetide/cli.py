@@ -41,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     setting("max_year", "the study's last year", type=int)
     setting("incident_categories", "the categories of incident types to count", nargs="+")
     setting("vehicle_ages", "add the car-age shares to the panel", action="store_true")
+    setting("skipped_registers", "the place registers to leave out", nargs="*", metavar="NAME")
+    setting("categories_from_data", "count every place category found", action="store_true")
+    setting("all_shape_properties", "put all shape properties on the maps", action="store_true")
     setting("cluster_features", "the KPIs to cluster by", nargs="+", metavar="KPI")
     setting("cluster_counts", "the numbers of clusters", nargs="+", type=int, metavar="K")
     return parser
@@ -62,10 +65,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonetide").setLevel(logging.INFO)
-    spark = get_session()
-    inputs = ORIGINS[options.origin](spark, options.input) if options.input else None
+    workspace = Workspace(get_session(), options.output, study)
+    inputs = ORIGINS[options.origin](workspace.spark, options.input) if options.input else None
     try:
-        outcomes = run_steps(Workspace(spark, options.output, study), options.steps, inputs)
+        outcomes = run_steps(workspace, options.steps, inputs)
     except TableNotReadyError as error:
         raise SystemExit(f"zonetide: {error}") from error
     for step, outcome in outcomes.items():

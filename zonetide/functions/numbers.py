@@ -1,4 +1,4 @@
-"""Reading numbers from text, rounding them and describing their change."""
+"""Reading numbers from text, averaging and rounding them, and describing their change."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,18 @@ def parse_number(name: str, sql_type: str) -> Column:
              WHEN {is_decimal} THEN try_cast({as_double} AS {sql_type}) END""")
 
 
+def exact_mean(value: Column) -> Column:
+    """The mean of doubles, skipping nulls, that doesn't depend on the order of the rows.
+
+    Values are summed exactly, as decimals with 18 places, and divided once. Only those of a
+    billion or more, which could overflow that sum, are summed as doubles.
+    """
+    small = F.abs(value) < 1e9
+    exact = F.sum(F.when(small, value).cast("decimal(28, 18)")).cast("double")
+    rest = F.sum(F.when(~small, value))
+    return F.try_divide(F.coalesce(exact + rest, exact, rest), F.count(value))
+
+
 def round_half_even(value: Column, digits: int = 2) -> Column:
     """Round the way NumPy does: scale, go to the nearest integer with ties to even, scale back.
 

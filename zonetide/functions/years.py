@@ -24,10 +24,13 @@ def written_year(name: str) -> Column:
     )
 
 
-def years_between(first: Column, last: Column, min_year: int) -> Column:
-    """The years from `first`, but at least `min_year`, to `last`; null if there are none."""
+def years_between(
+    first: Column, last: Column, min_year: int, max_year: int | None = None
+) -> Column:
+    """The years from `first` to `last` that lie within the bounds; null if there are none."""
     start = F.greatest(first, F.lit(min_year))
-    return F.when(first.isNotNull() & (start <= last), F.sequence(start, last))
+    end = last if max_year is None else F.least(last, F.lit(max_year))
+    return F.when((first <= last) & (start <= end), F.sequence(start, end))
 
 
 def first_of_january(year: str) -> Column:

@@ -22,8 +22,8 @@ def incidents_by_zone(
     spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The total of the incident types that the study counts, per zone and year."""
-    sums = incidents.cleaned_sums(_reports(spark, data_dir))
-    return incidents.total_by_zone(sums, read_label_lists(spark, data_dir), study)
+    label_lists = read_label_lists(spark, data_dir)
+    return incidents.total_from_reports(_reports(spark, data_dir), label_lists, study)
 
 
 def incident_list_comparison(

@@ -1,14 +1,18 @@
 """Publishing results as GeoJSON."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetide.jobs.shared import change_points, place_rows, second_layer, workspace_with_panel
+from zonetide.operators.joins import stack
 from zonetide.plans import clusters, maps, panel
 from zonetide.sources.geojson import read_feature_collections
 from zonetide.sources.inputs import Inputs
 from zonetide.study import DEFAULT_STUDY, Study
 from zonetide.workflow import Workspace, steps
+from zonetide.workflow.workspace import PANEL
 
 
 def geo_panel(
@@ -36,6 +40,33 @@ def cluster_map(
     return steps.save_zone_map(workspace, Inputs(spark, data_dir), steps.CLUSTER_MAP, labels).table
 
 
+def maps_with_shape_properties(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = DEFAULT_STUDY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the panel and the clusters with every property that the shape files hold.
+
+    The files are read back, and each feature's shape properties are returned one to a row.
+    """
+    inputs, study = Inputs(spark, data_dir), replace(study, all_shape_properties=True)
+    workspace = workspace_with_panel(inputs, study, output_dir)
+    published = {
+        PANEL: steps.save_panel_map(workspace, inputs).table,
+        steps.CLUSTER_MAP: steps.save_clusters_and_map(workspace, inputs).table,
+    }
+    names = maps.property_names(inputs.shapes.with_all_properties)
+
+    def read_back(name: str) -> DataFrame:
+        features = read_feature_collections(spark, workspace.map_path(name))
+        listed = maps.list_properties(features, names, maps.joined_columns(published[name]))
+        return listed.select(F.lit(name).alias("map_name"), "*")
+
+    return stack(map(read_back, published))
+
+
 def place_points_geojson(
     spark: SparkSession,
     data_dir: str,

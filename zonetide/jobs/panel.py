@@ -48,6 +48,23 @@ def panel_with_vehicle_ages(
     return panel.build_panel(second_layer(Inputs(spark, data_dir), study), study)
 
 
+def panel_all_categories(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = DEFAULT_STUDY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Save both layers and a panel that counts all registers, with a column per category found.
+
+    As the columns depend on the data, the KPIs and counts are returned as one row per cell.
+    """
+    study = replace(study, skipped_registers=(), categories_from_data=True)
+    workspace = Workspace(spark, output_dir, study)
+    steps.run_steps(workspace, ["l1", "l2", "l3"], Inputs(workspace.spark, data_dir))
+    return panel.figures(workspace.load_panel())
+
+
 def panel_coverage(
     spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetide.columns import CATEGORY, COUNT_PREFIX, YEAR, ZONE
+from zonetide.columns import COUNT_PREFIX, YEAR, ZONE
 from zonetide.jobs.shared import place_rows
-from zonetide.operators.reshape import cells, cross_tabulate
+from zonetide.operators.reshape import cells, columns_with_prefix
 from zonetide.plans import places
+from zonetide.runtime.session import case_sensitive_session
 from zonetide.sources.tables import PLACE_REGISTERS, read_label_lists, read_table
 from zonetide.study import DEFAULT_STUDY, Study
 from zonetide.workflow import Workspace
@@ -64,12 +65,11 @@ def place_counts_all_labels(
 
     As the columns depend on the data, the table is returned as one row per cell.
     """
-    keys = [ZONE, YEAR]
-    wide, categories = cross_tabulate(place_rows(spark, data_dir, study), keys, CATEGORY)
-    headers = [COUNT_PREFIX + category for category in categories]
-    results = Workspace(spark, output_dir, study).results
-    results.save_with_headers("place_counts", wide, [*keys, *headers])
-    return cells(wide, keys, headers, "column_name", "n_places")
+    spark = case_sensitive_session(spark)
+    wide = places.counts_by_found_category(place_rows(spark, data_dir, study))
+    Workspace(spark, output_dir, study).results.save({"place_counts": wide})
+    counts = cells(wide, [ZONE, YEAR], columns_with_prefix(wide, COUNT_PREFIX), "bigint")
+    return counts.drop("column_no").withColumnRenamed("cell_value", "n_places")
 
 
 def place_mix_by_year(

@@ -42,7 +42,8 @@ def workspace_with_panel(inputs: Inputs, study: Study, output_dir: str | None) -
 
 def place_rows(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """The categorized places."""
-    active = places.cleaned_places(read_table(spark, data_dir, PLACE_REGISTERS), study)
+    listings = read_table(spark, data_dir, PLACE_REGISTERS)
+    active = places.cleaned_places(listings, study, study.max_year)
     return places.categorized_places(active, read_label_lists(spark, data_dir), study)
 
 

@@ -10,7 +10,7 @@ from zonetide.operators.profiling import control_totals, for_each_table
 from zonetide.plans import layers
 from zonetide.sinks.layer import Layer
 from zonetide.sources.inputs import DeliveredInputs, Inputs
-from zonetide.sources.tables import PLACE_REGISTERS, read_table
+from zonetide.sources.tables import read_table
 from zonetide.study import DEFAULT_STUDY, Study
 from zonetide.workflow import DEFAULT_STEPS, Workspace, run_steps
 from zonetide.workflow.steps import PROFILE_PREFIX, list_outputs
@@ -25,9 +25,8 @@ def build_l1_layer(
 ) -> DataFrame:
     """Save the delivered CSV sources cleaned and at yearly grain; return their control totals."""
     workspace = Workspace(spark, output_dir, study)
-    run_steps(workspace, ["l1"], DeliveredInputs(spark, data_dir))
-    saved = {name: workspace.first_layer.load(name) for name in layers.table_names(study)}
-    return for_each_table(saved | workspace.first_layer.load_parts(PLACE_REGISTERS), control_totals)
+    report = run_steps(workspace, ["l1"], DeliveredInputs(spark, data_dir))["l1"].table
+    return report.drop("data_type")
 
 
 def build_l2_layer(

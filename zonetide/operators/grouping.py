@@ -19,11 +19,10 @@ def total(value: Column | str) -> Column:
 
 
 def keep_first(table: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Per key, the row with the lowest `order`. Null keys equal each other.
+    """Per key, the row with the lowest `order`, which must not tie. Null keys equal each other.
 
     An aggregate instead of a window: a key with very many rows, such as the null id, never meets
-    in one task, and the same plan runs on a stream.
+    in one task, and the same plan runs on a stream. Columns that nothing uses aren't shuffled.
     """
-    others = [name for name in table.columns if name not in keys]
-    first = table.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
-    return first.select(*keys, "_first.*").select(*table.columns)
+    firsts = (F.min_by(name, order).alias(name) for name in table.columns if name not in keys)
+    return table.groupBy(*keys).agg(*firsts).select(*table.columns)

@@ -21,11 +21,13 @@ def pair_years(
     measures: Sequence[str],
     periods: Sequence[Period],
     combine: Literal["max", "sum"] = "max",
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """Set each measure's value in a period's base year beside that in its target year.
 
     Returns the keys, the target year, `measure`, `base` and `target`, for every period in which
-    the key has a row for both years. `combine` merges several rows of one year.
+    the key has a row for both years. `combine` merges several rows of one year. Columns named
+    in `labels` are carried along, each with the smallest value among the key's rows.
     """
     years = sorted({year for period in periods for year in period})
     aggregates = [f"bool_or({YEAR} = {year}) AS has_{year}" for year in years] + [
@@ -43,22 +45,24 @@ def pair_years(
     return (
         table.where(F.col(YEAR).isin(years))
         .groupBy(*keys)
-        .agg(*map(F.expr, aggregates))
-        .select(*keys, rows.alias("_paired", YEAR, "measure", "base", "target"))
+        .agg(*map(F.expr, aggregates), *(F.min(label).alias(label) for label in labels))
+        .select(*keys, *labels, rows.alias("_paired", YEAR, "measure", "base", "target"))
         .where("_paired")
         .drop("_paired")
     )
 
 
-def rank_by_change(pairs: DataFrame, groups: Sequence[str], ties: Sequence[str]) -> DataFrame:
+def rank_by_change(
+    pairs: DataFrame, groups: Sequence[str], ties: Sequence[str], few_groups: bool = False
+) -> DataFrame:
     """Add the percentage change from `base` to `target`, its label, and its rank in the group.
 
     The size of the change decides, so -40% comes before +30%. Rows without a percentage come
-    last, and equal ones follow the columns `ties`.
+    last, and equal ones follow the columns `ties`. For `few_groups`, see `rank_within`.
     """
     base, target, percent = F.col("base"), F.col("target"), F.col("diff_perc")
     changes = pairs.withColumn("diff_perc", percent_change(base, target))
-    ranked = rank_within(changes, groups, [percent.desc_nulls_last(), *ties])
+    ranked = rank_within(changes, groups, [percent.desc_nulls_last(), *ties], few_groups)
     return ranked.select(
         *changes.columns, change_label(base, target, percent).alias("evolucion"), "position"
     )

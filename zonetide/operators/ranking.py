@@ -10,14 +10,17 @@ from zonetide.runtime.scratch import materialize
 
 
 def rank_within(
-    table: DataFrame, groups: Sequence[str], order: Sequence[Column | str], into: str = "position"
+    table: DataFrame, groups: Sequence[str], order: Sequence[Column | str], few_groups: bool = False
 ) -> DataFrame:
-    """Number the rows of each group from 1, following `order`.
+    """Give the rows of each group their `position` from 1, following `order`.
 
     A `row_number` window would sort each group in one task, and a ranking of all zones is one
     group. Here a range sort cuts the table into even slices instead. A row's position is its
     place in its slice plus the rows that its group has in earlier slices, and only those counts,
     one per group and slice, go through a window.
+
+    `few_groups` promises that the groups don't grow with the data. The counts are then broadcast
+    unchecked, and so the rows are certain to come out still sorted.
     """
     # Slice boundaries are sampled, so they must be fixed before they are read twice.
     sliced = materialize(
@@ -30,6 +33,7 @@ def rank_within(
     )
     last_position = F.sum("_size").over(Window.partitionBy("_group").orderBy("_slice"))
     shifts = runs.select("_group", "_slice", (last_position - F.col("_last_row")).alias("_shift"))
-    return sliced.join(broadcast_if_small(shifts), ["_group", "_slice"]).select(
-        *table.columns, (F.col("_row") + F.col("_shift")).alias(into)
+    shifts = F.broadcast(shifts) if few_groups else broadcast_if_small(shifts)
+    return sliced.join(shifts, ["_group", "_slice"]).select(
+        *table.columns, (F.col("_row") + F.col("_shift")).alias("position")
     )

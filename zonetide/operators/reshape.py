@@ -49,26 +49,36 @@ def spread(
     return table.groupBy(*keys).agg(*cells)
 
 
-def cross_tabulate(
-    table: DataFrame, keys: Sequence[str], category: str
-) -> tuple[DataFrame, list[str]]:
-    """Count rows per key, with one column for every category found in the data.
-
-    Returns the wide table and its categories in sorted order. The count columns are numbered,
-    not named, because Spark takes names that differ only in case for the same column. Spark
-    refuses to make more columns than `spark.sql.pivotMaxValues` allows.
+def cross_tabulate(table: DataFrame, keys: Sequence[str], category: str, prefix: str) -> DataFrame:
+    """Count rows per key, with one column for every category found, in code-point order.
+
+    Each key gathers a map of only the categories that it has, so there is no limit to their
+    number. Categories that differ only in case need a case-sensitive session.
     """
     counts = materialize(group_by_known(table, [*keys, category]).count())
-    wide = counts.groupBy(*keys).pivot(category).sum("count")
-    categories = wide.columns[len(keys) :]
-    numbered = [f"count_{number}" for number in range(len(categories))]
-    return wide.toDF(*keys, *numbered).fillna(0), categories
+    found = sorted(value for (value,) in counts.select(category).distinct().collect())
+    own = F.map_from_entries(F.collect_list(F.struct(category, "count"))).alias("_counts")
+    columns = (f"coalesce(_counts[{literal(it)}], 0) AS {identifier(prefix + it)}" for it in found)
+    return counts.groupBy(*keys).agg(own).selectExpr(*keys, *columns)
 
 
-def cells(
-    wide: DataFrame, keys: Sequence[str], headers: Sequence[str], header: str, value: str
-) -> DataFrame:
-    """One row per key and count column of `wide`, with the columns called by their `headers`."""
-    counts = F.array(*wide.drop(*keys).columns).cast("array<bigint>")
-    names = F.expr(constant(headers, "array<string>"))
-    return wide.select(*keys, F.inline(F.arrays_zip(names, counts)).alias(header, value))
+def cells(wide: DataFrame, keys: Sequence[str], columns: Sequence[str], sql_type: str) -> DataFrame:
+    """One row per key and chosen column: `column_name`, `column_no` (from 0) and `cell_value`."""
+    places = {name: place for place, name in enumerate(wide.columns)}
+    headers = constant(
+        [{"column_name": name, "column_no": places[name]} for name in columns],
+        "array<struct<column_name: string, column_no: int>>",
+    )
+    values = f"CAST(array({', '.join(map(identifier, columns))}) AS array<{sql_type}>)"
+    zipped = wide.selectExpr(*keys, f"inline(arrays_zip({headers}, {values})) AS (it, cell_value)")
+    return zipped.select(*keys, "it.*", "cell_value")
+
+
+def columns_between(table: DataFrame, first: str, last: str) -> list[str]:
+    """The names of the columns from `first` to `last`, by position."""
+    return table.columns[table.columns.index(first) : table.columns.index(last) + 1]
+
+
+def columns_with_prefix(table: DataFrame, prefix: str) -> list[str]:
+    """The names of the columns that start with `prefix`, in their order."""
+    return [name for name in table.columns if name.startswith(prefix)]

@@ -64,6 +64,14 @@ def total_by_zone(
     return group_by_known(counted, ZONE_YEAR).agg(total(CASES).alias(CASES))
 
 
+def total_from_reports(
+    reports: DataFrame, label_lists: DataFrame, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """`total_by_zone` from raw reports. Types that aren't counted never reach a shuffle."""
+    sums = cleaned_sums(counted_reports(reports, label_lists, study))
+    return group_by_known(sums, ZONE_YEAR).agg(total(CASES).alias(CASES))
+
+
 def compare_lists(
     sums: DataFrame, label_lists: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from zonetide.columns import AGE_BANDS, YEAR, ZONE, ZONE_YEAR
 from zonetide.functions.missing import NUMBER_PLACEHOLDER, nan_as_null
-from zonetide.functions.numbers import round_half_even
+from zonetide.functions.numbers import exact_mean, round_half_even
 from zonetide.operators.cleaning import clean
 from zonetide.operators.grouping import group_by_known
 from zonetide.operators.labels import categorize, label_list
@@ -70,8 +70,8 @@ def rent_by_zone(rents: DataFrame) -> DataFrame:
     measure, price = F.col("tipo_valor"), nan_as_null("precio_mes")
     per_home, per_m2 = measure == RENT_PER_HOME, measure == RENT_PER_M2
     means = group_by_known(rents.where(per_home | per_m2), ZONE_YEAR).agg(
-        round_half_even(F.avg(F.when(per_home, price))).alias("precio_mes"),
-        round_half_even(F.avg(F.when(per_m2, price))).alias("precio_mes_m2"),
+        round_half_even(exact_mean(F.when(per_home, price))).alias("precio_mes"),
+        round_half_even(exact_mean(F.when(per_m2, price))).alias("precio_mes_m2"),
         (F.bool_or(per_home) & F.bool_or(per_m2)).alias("has_both"),
     )
     return means.where("has_both").drop("has_both")
@@ -81,7 +81,7 @@ def sale_price_by_zone(prices: DataFrame) -> DataFrame:
     """The unrounded mean sale price per built square metre."""
     per_m2 = prices.where(F.col("tipo_valor") == SALE_PRICE_PER_M2)
     return group_by_known(per_m2, ZONE_YEAR).agg(
-        F.avg(nan_as_null("euros")).alias("precio_compra_venta_m2")
+        exact_mean(nan_as_null("euros")).alias("precio_compra_venta_m2")
     )
 
 

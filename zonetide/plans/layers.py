@@ -112,6 +112,21 @@ def both_layers(
     study: Study = DEFAULT_STUDY,
     years: Iterable[int] | None = None,
 ) -> Tables:
-    """The panel's input straight from the sources, for `years` or else all the study's years."""
-    first = first_layer(only_years(sources, years or study.years), study, clean_keys=False)
-    return second_layer(first, label_lists, study)
+    """The panel's input straight from the sources, for `years` or else all the study's years.
+
+    No first layer is saved, so later years and uncounted incidents are dropped before any shuffle.
+    """
+    sources = only_years(sources, years or study.years)
+    yearly = first_layer(sources, study, clean_keys=False)
+
+    def first(name: str) -> DataFrame:
+        if name == PLACE_REGISTERS:
+            return places.cleaned_places(sources(name), study, study.max_year)
+        return yearly(name)
+
+    def second(name: str) -> DataFrame:
+        if name == "incidentes":
+            return incidents.total_from_reports(sources(name), label_lists, study)
+        return second_layer(first, label_lists, study)(name)
+
+    return second

@@ -1,11 +1,18 @@
 """Tables with a geometry column, ready to be published as maps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetide.columns import CATEGORY, NAMED_ZONE, YEAR, ZONE
+from zonetide.functions.quoting import constant, identifier
+from zonetide.operators.joins import stack
 from zonetide.sinks.geojson import point_geometry
 
+# The property in which the shape files give a zone's code.
+CODE_PROPERTY = "BARRI"
+
 
 def with_zone_code(features: DataFrame) -> DataFrame:
     """Read the features' `barri` as a whole number: `07` is 7, and `s/n` is null."""
@@ -17,7 +24,83 @@ def attach_to_shapes(features: DataFrame, table: DataFrame) -> DataFrame:
 
     A feature without rows stays on the map, with nulls. Rows without a feature drop out.
     """
-    return with_zone_code(features).join(table, F.col("barri") == F.col(ZONE), "left")
+    coded, code = with_zone_code(features), F.col("barri")
+    matched = coded.where(code.isNotNull()).join(table, code == F.col(ZONE), "left")
+    # In the join, all features without a code would meet in one task.
+    return stack([matched, coded.where(code.isNull())])
+
+
+def property_names(features: DataFrame) -> list[str]:
+    """The names of all properties that any feature has, sorted."""
+    names = features.select(F.explode(F.map_keys("properties"))).distinct().collect()
+    return sorted(name for (name,) in names)
+
+
+def written_names(
+    properties: Sequence[str], columns: Sequence[str]
+) -> tuple[list[str], list[str]]:
+    """What properties and columns are called on a map: equal names get `_x` and `_y`."""
+    taken = {*properties, *columns}
+
+    def free(name: str, suffix: str) -> str:
+        return free(name + suffix, suffix) if name in taken else name
+
+    return (
+        [free(name, "_x") if name in columns else name for name in properties],
+        [free(name, "_y") if name in properties else name for name in columns],
+    )
+
+
+def joined_columns(attached: DataFrame) -> list[str]:
+    """The columns that a map with all shape properties shows beside them."""
+    return attached.drop("barri", "properties", "geometry").columns
+
+
+def merge_properties(attached: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Put the shapes' properties `names` and the joined columns in one map of `properties`.
+
+    Each keeps its JSON value, null if absent. Only the zone's code is replaced, by its number.
+    """
+    columns = joined_columns(attached)
+    own, others = written_names(names, columns)
+    values = F.transform(
+        F.expr(constant(names, "array<string>")),
+        lambda name: F.when(name == CODE_PROPERTY, F.col("barri").cast("variant")).otherwise(
+            F.col("properties")[name]
+        ),
+    )
+    joined = F.array(*(F.col(identifier(name)).cast("variant") for name in columns))
+    keys = F.expr(constant(own + others, "array<string>"))
+    properties = F.map_from_arrays(keys, F.concat(values, joined))
+    return attached.select(properties.alias("properties"), "geometry")
+
+
+def list_properties(
+    published: DataFrame, names: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """One row per published feature and shape property, with the value's JSON type."""
+    own, others = written_names(names, columns)
+    written = dict(zip(columns, others))
+    identity = {"id_fichero": "bigint", "feature_no": "int", ZONE: "bigint", YEAR: "int"}
+    properties = F.col("properties")
+    json_type = """
+        CASE left(coalesce(to_json(value), 'null'), 1)
+            WHEN '"' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number'
+        END AS json_type"""
+    return published.select(
+        *(
+            properties[F.lit(written.get(name)).cast("string")].cast(kind).alias(name)
+            for name, kind in identity.items()
+        ),
+        F.explode(F.map_filter(properties, lambda name, _: name.isin(own))),
+    ).selectExpr(
+        *identity,
+        "key AS property",
+        json_type,
+        "CASE json_type WHEN 'string' THEN string(value) END AS text_value",
+        "CASE json_type WHEN 'number' THEN double(value) END AS number_value",
+    )
 
 
 def place_points(places: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetide.columns import KPIS, YEAR, ZONE, ZONE_NAME, ZONE_YEAR
+from zonetide.columns import COUNT_PREFIX, KPIS, YEAR, ZONE, ZONE_NAME, ZONE_YEAR
 from zonetide.functions.numbers import round_half_even
 from zonetide.functions.years import first_of_january
 from zonetide.operators.joins import attach
+from zonetide.operators.reshape import cells, columns_between, columns_with_prefix
 from zonetide.plans.layers import PLACES, VEHICLES
-from zonetide.plans.places import counts_by_category
+from zonetide.plans.places import counts_by_category, counts_by_found_category
 from zonetide.sources.tables import Tables
 from zonetide.study import DEFAULT_STUDY, Study
 
@@ -45,7 +46,8 @@ def build_panel(
     combination. Without `place_counts`, the registers aren't read at all.
     """
     incidents = layer("incidentes").where(F.col(YEAR).between(*study.period))
-    extras = [counts_by_category(layer(PLACES))] if place_counts else []
+    count = counts_by_found_category if study.categories_from_data else counts_by_category
+    extras = [count(layer(PLACES))] if place_counts else []
     rows = attach(_with_indicators(incidents, layer), extras, ZONE_YEAR)
     rows = rows.withColumn("anyo_date", first_of_january(YEAR))
     if study.vehicle_ages:
@@ -54,6 +56,12 @@ def build_panel(
     return listed_zones(layer, study).join(rows, ZONE)
 
 
+def figures(panel: DataFrame) -> DataFrame:
+    """The panel's KPIs and place counts, whichever categories it has, as one row per cell."""
+    columns = columns_between(panel, KPIS[0], KPIS[-1]) + columns_with_prefix(panel, COUNT_PREFIX)
+    return cells(panel, [ZONE, YEAR], columns, "double")
+
+
 def coverage(layer: Tables, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For every listed zone and study year: whether the panel has it, and which KPIs it lacks."""
     zone_years = listed_zones(layer, study).select(

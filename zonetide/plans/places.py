@@ -9,10 +9,10 @@ from zonetide.functions.missing import cleaned
 from zonetide.functions.predicates import inside, not_listed
 from zonetide.functions.years import first_of_january, written_year, years_between
 from zonetide.operators.cleaning import clean
-from zonetide.operators.grouping import group_by_known
+from zonetide.operators.grouping import group_by_known, keep_first
 from zonetide.operators.labels import categorize_or_keep, label_list
 from zonetide.operators.periods import pair_years, rank_by_change
-from zonetide.operators.reshape import count_wide
+from zonetide.operators.reshape import count_wide, cross_tabulate
 from zonetide.operators.screening import Rules, failing, passing
 from zonetide.operators.shares import shares_beside_city
 from zonetide.sources.catalog import REGISTER_SOURCES
@@ -28,12 +28,15 @@ PLACE_KEY = (REGISTER, "id", YEAR)
 _COORDINATES = {"geo_epgs_4326_x": "lat", "geo_epgs_4326_y": "lon"}
 
 
-def explode_years(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def explode_years(
+    listings: DataFrame, study: Study = DEFAULT_STUDY, last_year: int | None = None
+) -> DataFrame:
     """One row per listing and year from its creation to its last change, in place of both.
 
-    Years before the study are left out. A listing with no year left gets one row with a null.
+    Years before the study or after `last_year` are left out. A listing with no year left gets one
+    row with a null.
     """
-    years = years_between(F.col("created"), F.col("modified"), study.min_year)
+    years = years_between(F.col("created"), F.col("modified"), study.min_year, last_year)
     return (
         listings.withColumns({name: written_year(name) for name in ("created", "modified")})
         .withColumn(YEAR, F.explode_outer(years))
@@ -41,33 +44,32 @@ def explode_years(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFram
     )
 
 
-def listing_years(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def listing_years(
+    listings: DataFrame, study: Study = DEFAULT_STUDY, last_year: int | None = None
+) -> DataFrame:
     """`explode_years` for the listings that their register's own filter keeps."""
-    return explode_years(listings.where(passes_filters(REGISTER_SOURCES, REGISTER)), study)
+    kept = listings.where(passes_filters(REGISTER_SOURCES, REGISTER))
+    return explode_years(kept, study, last_year)
 
 
-def active_places(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def active_places(
+    listings: DataFrame, study: Study = DEFAULT_STUDY, last_year: int | None = None
+) -> DataFrame:
     """One row per `PLACE_KEY`, from the earliest listing in source order that covers the year.
 
     A place is listed once for each of its labels. Null ids equal each other, as do null years.
-    The winners are picked on the keys alone, so names and coordinates are shuffled once per
-    listing instead of once per year.
     """
-    winners = (
-        listing_years(listings, study)
-        .groupBy(*PLACE_KEY)
-        .agg(F.min(SOURCE_ORDER).alias(SOURCE_ORDER))
-    )
-    details = listings.drop("id", "created", "modified")
-    return details.join(winners.drop("id"), [SOURCE_ORDER, REGISTER])
+    return keep_first(listing_years(listings, study, last_year), PLACE_KEY, SOURCE_ORDER).drop("id")
 
 
-def cleaned_places(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def cleaned_places(
+    listings: DataFrame, study: Study = DEFAULT_STUDY, last_year: int | None = None
+) -> DataFrame:
     """`active_places`, cleaned: the input of `categorized_places` and `rejected_places`.
 
     The register is left as it is for now, so that a filter on it still reaches the scan.
     """
-    return clean(active_places(listings, study), keep=[SOURCE_ORDER, REGISTER])
+    return clean(active_places(listings, study, last_year), keep=[SOURCE_ORDER, REGISTER])
 
 
 def _candidates(places: DataFrame, label_lists: DataFrame, study: Study) -> DataFrame:
@@ -113,6 +115,11 @@ def counts_by_category(places: DataFrame, prefix: str = COUNT_PREFIX) -> DataFra
     return counts.select(ZONE, *counts.drop(ZONE).columns)
 
 
+def counts_by_found_category(places: DataFrame) -> DataFrame:
+    """`counts_by_category` with a column for every category that occurs, unmapped labels too."""
+    return cross_tabulate(places, [ZONE, YEAR], CATEGORY, COUNT_PREFIX)
+
+
 def mix_by_year(places: DataFrame) -> DataFrame:
     """Each category's share of a zone's places in a year, beside its share of the city's."""
     counts = group_by_known(places, [*ZONE_YEAR, CATEGORY]).agg(F.count("*").alias("n_places"))

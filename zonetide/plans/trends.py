@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetide.columns import CHANGE_KPIS, KPIS, NAMED_ZONE, YEAR, ZONE
+from zonetide.columns import CHANGE_KPIS, KPIS, NAMED_ZONE, YEAR, ZONE, ZONE_NAME
 from zonetide.operators.periods import Period, pair_years, period_delta, rank_by_change
 from zonetide.runtime.scratch import materialize
 from zonetide.study import DEFAULT_STUDY, Study
@@ -17,15 +17,20 @@ def _kpis_as_doubles(panel: DataFrame, *keys: str) -> DataFrame:
 
 
 def _kpi_pairs(panel: DataFrame, periods: Sequence[Period], study: Study) -> DataFrame:
-    pairs = pair_years(_kpis_as_doubles(panel, *NAMED_ZONE, YEAR), NAMED_ZONE, KPIS, periods)
+    values = _kpis_as_doubles(panel, *NAMED_ZONE, YEAR)
+    pairs = pair_years(values, [ZONE], KPIS, periods, labels=[ZONE_NAME])
     kpi = F.col("measure")
     rankable = (kpi != "num_incidentes") | (F.col("base") > study.min_base_incidents)
     return pairs.where(rankable).select(kpi.alias("kpi"), YEAR, *NAMED_ZONE, "base", "target")
 
 
 def kpi_evolution(panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """For each KPI, the zones ranked by its percentage change over the study."""
-    return rank_by_change(_kpi_pairs(panel, [study.period], study).drop(YEAR), ["kpi"], NAMED_ZONE)
+    """For each KPI, the zones ranked by its percentage change over the study, in that order.
+
+    A zone that is listed under several names ranks once, under the first in alphabetical order.
+    """
+    pairs = _kpi_pairs(panel, [study.period], study).drop(YEAR)
+    return rank_by_change(pairs, ["kpi"], [ZONE], few_groups=True)
 
 
 def kpi_yearly_change(panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -33,7 +38,7 @@ def kpi_yearly_change(panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFra
     if len(study.years) < 2:
         raise ValueError("Yearly change needs a study of at least two years")
     pairs = _kpi_pairs(panel, list(pairwise(study.years)), study)
-    return rank_by_change(pairs, ["kpi", YEAR], NAMED_ZONE)
+    return rank_by_change(pairs, ["kpi", YEAR], [ZONE])
 
 
 def kpi_against_city(panel: DataFrame) -> DataFrame:

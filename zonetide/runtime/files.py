@@ -29,6 +29,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths directly inside `folder` whose names match a glob pattern."""
+    storage, location = _locate(spark, folder)
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return [entry.getPath().toString() for entry in storage.listStatus(location, wanted)]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     storage, location = _locate(spark, path)

@@ -41,18 +41,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.toDF(*table.columns).checkpoint()
 
 
-def stage(
-    table: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None
-) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that later reads skip partitions and columns.
-
-    The result belongs to the session `reader`, by default the table's own.
-    """
+def stage(table: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that later reads skip partitions and columns."""
     spark = table.sparkSession
     folder = fresh_folder(spark, "staged")
     files.make_temporary_folder(spark, folder)
     table.write.parquet(folder, mode="append", partitionBy=partition_by)
-    return (reader or spark).read.schema(table.schema).parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
 
 
 @contextmanager

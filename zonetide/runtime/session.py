@@ -38,6 +38,11 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return sibling
 
 
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A sibling session, for columns that are named after data and may differ only in case."""
+    return sibling_session(spark, {"spark.sql.caseSensitive": "true"})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A handful of rows as a constant in the plan, so that no Python worker has to serve them."""
     constant = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

@@ -1,22 +1,19 @@
 """Writing GeoJSON."""
 
 import logging
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from zonetide.runtime import files
-from zonetide.runtime.session import run_concurrently
 from zonetide.sinks.guard import check_replaceable
 
 logger = logging.getLogger(__name__)
 
 MAX_COLLECTION_CHARS = 16 << 20
 
-_OPENING = '{"type":"FeatureCollection","features":[\n'
-_CLOSING = "\n]}"
+_FEATURE_FRAME = '{"type":"Feature","properties":,"geometry":null},'
+_EMPTY_COLLECTION = '{"type":"FeatureCollection","features":[]}'
 
 
 def point_geometry(lon: str, lat: str) -> Column:
@@ -24,15 +21,26 @@ def point_geometry(lon: str, lat: str) -> Column:
     return F.to_json(F.struct(F.lit("Point").alias("type"), F.array(lon, lat).alias("coordinates")))
 
 
-def _finish_files(spark: SparkSession, folder: str) -> None:
-    """Give the part files the extension that map tools expect, and leave none without JSON."""
-    names = files.list_names(spark, folder)
-    parts = [f"{folder}/{name}" for name in names if name.startswith("part-")]
-    # Spark's first task writes a file even if it has no rows.
-    if parts and files.size_in_bytes(spark, parts[0]) == 0:
-        files.write_text(spark, parts[0], _OPENING + _CLOSING)
-    run_concurrently(
-        spark, lambda part: files.rename(spark, part, part.removesuffix("txt") + "geojson"), parts
+def feature_collections(features: DataFrame, max_chars: int = MAX_COLLECTION_CHARS) -> DataFrame:
+    """One row per FeatureCollection, from rows of `properties` and `geometry` (JSON text).
+
+    A collection is one JSON document that readers must hold in memory, so each task's features
+    are cut by their running size. None exceeds `max_chars` unless a feature has over half of that.
+    """
+    text = F.to_json("properties", {"ignoreNullFields": "false"})
+    size = F.length(text) + F.coalesce(F.length("geometry"), F.lit(0)) + len(_FEATURE_FRAME)
+    sized = features.withColumns(
+        {"size": size, "task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    )
+    running = F.sum("size").over(Window.partitionBy("task").orderBy("place"))
+    feature = F.struct(
+        F.lit("Feature").alias("type"), "properties", F.parse_json("geometry").alias("geometry")
+    )
+    return (
+        sized.withColumn("collection", F.floor(2 * running / max_chars))
+        .groupBy("task", "collection")
+        .agg(F.collect_list(feature).alias("features"))
+        .select(F.lit("FeatureCollection").alias("type"), "features")
     )
 
 
@@ -41,42 +49,24 @@ def write_feature_collections(
 ) -> int:
     """Write one feature per row, replacing earlier output, and return how many there are.
 
-    The column `geometry` holds JSON text, and all other columns become properties. Nulls are
-    written out. A FeatureCollection is one JSON document that readers must hold in memory, so
-    each task writes its own rows as complete collections of about `max_chars` at most, one to a
-    file. Nothing is shuffled.
+    The column `geometry` holds JSON text. The properties are the map in the column `properties`
+    or, without one, all other columns. Nulls are written out. Each file is a complete collection.
     """
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def collection(features: list[str]) -> pa.RecordBatch:
-            return pa.record_batch({"value": [_OPENING + ",\n".join(features) + _CLOSING]})
-
-        features, size = [], 0
-        for batch in batches:
-            for feature in batch.column(0).to_pylist():
-                if features and size + len(feature) > max_chars:
-                    yield collection(features)
-                    features, size = [], 0
-                features.append(feature)
-                size += len(feature)
-        if features:
-            yield collection(features)
-
     spark = table.sparkSession
     check_replaceable(spark, folder)
-    feature = F.concat(
-        F.lit('{"type":"Feature","properties":'),
-        F.to_json(F.struct(*table.drop("geometry").columns), {"ignoreNullFields": "false"}),
-        F.lit(',"geometry":'),
-        F.coalesce("geometry", F.lit("null")),
-        F.lit("}"),
-    )
+    if "properties" not in table.columns:
+        table = table.withColumn("properties", F.struct("*").dropFields("geometry"))
     counts = Observation()
-    counted = table.select(feature).observe(counts, F.expr("count(*) AS n_features"))
-    collections = counted.mapInArrow(bundle, "value string")
-    writer = collections.write.options(maxRecordsPerFile=1, compression="none")
-    writer.mode("overwrite").text(folder)
-    _finish_files(spark, folder)
+    features = table.select("properties", "geometry")
+    collections = feature_collections(features, max_chars).observe(
+        counts, F.expr("coalesce(sum(size(features)), 0) AS n_features")
+    )
+    writer = collections.write.options(maxRecordsPerFile=1, ignoreNullFields=False)
+    writer.json(folder, mode="overwrite", compression="none")
+    # Spark's first task writes a file even if it has no rows.
+    for first in files.matching(spark, folder, "part-00000-*-c000.json"):
+        if files.size_in_bytes(spark, first) == 0:
+            files.write_text(spark, first, _EMPTY_COLLECTION)
     n_features = counts.get["n_features"]
     logger.info("Saved %d features to %s", n_features, folder)
     return n_features

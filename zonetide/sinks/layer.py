@@ -8,19 +8,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from zonetide.functions.quoting import identifier, literal
 from zonetide.operators.cleaning import without_nan
 from zonetide.runtime import files
-from zonetide.runtime.scratch import stage
-from zonetide.runtime.session import run_concurrently, sibling_session
+from zonetide.runtime.session import run_concurrently
 from zonetide.sinks.guard import check_replaceable
 
 logger = logging.getLogger(__name__)
 
 MANIFEST = "_tables.json"
 
+# The rows of `Saved.columns`.
+COLUMNS_SCHEMA = (
+    "table_name string, column_name string, data_type string, "
+    "n_rows bigint, n_null bigint, total double"
+)
+
 # Text may hold line breaks, so files can't be split when read; this bounds a task instead.
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -47,12 +52,14 @@ class Split:
         by: The column that says to which table a row belongs.
         values: The tables that exist even without rows. Other values get a table too.
         keep_column: Whether the files hold the column `by` as well as the folder names.
+        named: Whether each of `values` is also listed, and can be loaded, under its own name.
     """
 
     rows: DataFrame
     by: str
     values: Sequence[str | int]
     keep_column: bool = False
+    named: bool = False
 
     @property
     def folder_column(self) -> str:
@@ -62,10 +69,43 @@ class Split:
 
 @dataclass(frozen=True)
 class Saved:
-    """How many rows were written, in all and for each of a `Split`'s values."""
+    """What was written.
+
+    Attributes:
+        n_rows: The number of rows in all.
+        parts: The number for each of a `Split`'s values.
+        columns: On request, each table's columns with their types, rows, nulls and sums.
+    """
 
     n_rows: int
     parts: Mapping[str | int, int]
+    columns: Sequence[dict] = ()
+
+
+def _tally(schema: Sequence[StructField], condition: str) -> str:
+    """The number of rows that meet a condition, then each column's values and sum among them."""
+    figures = [f"count_if({condition})"]
+    for field in schema:
+        value = f"if({condition}, {identifier(field.name)}, NULL)"
+        numeric = isinstance(field.dataType, NumericType)
+        amount = f"coalesce(sum(double({value})), 0)" if numeric else "double(NULL)"
+        figures += [f"count({value})", amount]
+    return f"struct({', '.join(figures)})"
+
+
+def _describe(name: str | int, schema: Sequence[StructField], tally: Sequence) -> list[dict]:
+    n_rows, *figures = tally
+    return [
+        {
+            "table_name": name,
+            "column_name": field.name,
+            "data_type": field.dataType.simpleString(),
+            "n_rows": n_rows,
+            "n_null": n_rows - n_values,
+            "total": amount,
+        }
+        for field, n_values, amount in zip(schema, figures[::2], figures[1::2])
+    ]
 
 
 def _write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -100,27 +140,25 @@ class Layer:
             raise ValueError(f"{name!r} can't be the name of a table")
         return f"{self.folder}/{name}"
 
-    def save(self, tables: Mapping[str, DataFrame | Split]) -> dict[str, Saved]:
-        """Write the tables side by side, replacing earlier tables of the same names."""
+    def save(
+        self, tables: Mapping[str, DataFrame | Split], describe: bool = False
+    ) -> dict[str, Saved]:
+        """Write the tables side by side, replacing earlier tables of the same names.
+
+        With `describe`, figures on every column are gathered during the write.
+        """
         for name in tables:
             check_replaceable(self.spark, self.path(name))
         listed = self._read_manifest()
         others = {name: entry for name, entry in listed.items() if name not in tables}
         if others != listed:
             self._write_manifest(others)
-        saved = run_concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
+        saved = run_concurrently(
+            self.spark, lambda name: self._write(name, tables[name], describe), tables
+        )
         self._write_manifest(others | {name: self._entry(table) for name, table in tables.items()})
         return dict(zip(tables, saved))
 
-    def save_with_headers(self, name: str, table: DataFrame, headers: Sequence[str]) -> Saved:
-        """Save one table under other column names, which may differ from each other only in case.
-
-        Spark accepts such names only in a case-sensitive session, also when loading the table.
-        """
-        session = sibling_session(self.spark, {"spark.sql.caseSensitive": "true"})
-        renamed = stage(table, reader=session).toDF(*headers)
-        return Layer(session, self.folder, self.stamp).save({name: renamed})[name]
-
     def replace_part(self, name: str, value: str | int, rows: DataFrame) -> None:
         """Replace the folder of one value in a saved `Split`, leaving all others untouched.
 
@@ -147,6 +185,9 @@ class Layer:
         A filter on the column that a table was split by skips the other folders. The parts named
         in `unfinished_ok` are read as they are, even after an interrupted `replace_part`.
         """
+        for group, entry in self._read_manifest().items():
+            if name in entry.get("tables", ()):
+                return self.load_parts(group)[name]
         entry = self._finished_entry(name, ignoring=unfinished_ok)
         schema = StructType.fromJson(entry["schema"])
         by, folder_column = entry["by"], entry["folder_column"]
@@ -154,6 +195,7 @@ class Layer:
         stored = [field for field in schema if field.name != folder_column] + in_folder_names
         has_text = any(isinstance(field.dataType, StringType) for field in schema)
         reader = self.spark.read.options(**_CSV, multiLine=has_text, mode="FAILFAST")
+        reader = reader.option("maxColumns", len(stored) + 1)
         columns = [
             f"{identifier(folder_column if column == by else column)} AS {identifier(column)}"
             for column in schema.names
@@ -168,33 +210,30 @@ class Layer:
             for value in entry["values"]
         }
 
-    def _write(self, name: str, table: DataFrame | Split) -> Saved:
-        write = self._write_split if isinstance(table, Split) else self._write_whole
-        saved = write(self.path(name), table)
-        logger.info("Saved %d rows to %s", saved.n_rows, self.path(name))
-        return saved
-
-    def _write_whole(self, path: str, table: DataFrame) -> Saved:
-        counts = Observation()
-        _write_csv(without_nan(table).observe(counts, F.expr("count(*) AS n_rows")), path)
-        return Saved(counts.get["n_rows"], {})
-
-    def _write_split(self, path: str, split: Split) -> Saved:
-        rows = without_nan(split.rows).withColumn(split.folder_column, F.col(split.by))
-        per_value = ", ".join(
-            f"count_if({identifier(split.by)} = {literal(str(value))})" for value in split.values
-        )
-        counts = Observation()
-        counted = rows.observe(counts, F.expr("count(*) n_rows"), F.expr(f"array({per_value}) n"))
-        _write_csv(counted, path, split.folder_column)
-        saved = Saved(counts.get["n_rows"], dict(zip(split.values, counts.get["n"])))
-        header_only = rows.drop(split.folder_column).limit(0)
+    def _write(self, name: str, table: DataFrame | Split, describe: bool) -> Saved:
+        path, split = self.path(name), table if isinstance(table, Split) else None
+        rows, folders, parts = without_nan(split.rows if split else table), [], {name: "true"}
+        if split:
+            rows = rows.withColumn(split.folder_column, F.col(split.by))
+            folders = [split.folder_column]
+            parts = {it: f"{identifier(split.by)} = {literal(str(it))}" for it in split.values}
+        header_only = rows.drop(*folders).limit(0)
+        fields = header_only.schema.fields if describe else []
+        tallies = [_tally([], "true"), *(_tally(fields, condition) for condition in parts.values())]
+        observed = Observation()
+        named = (F.expr(f"{tally} AS tally_{number}") for number, tally in enumerate(tallies))
+        _write_csv(rows.observe(observed, *named), path, *folders)
+        (n_rows,), *found = observed.get.values()
+        found = dict(zip(parts, found))
+        counts = {value: tally[0] for value, tally in found.items()} if split else {}
         run_concurrently(
             self.spark,
             lambda value: _write_csv(header_only, f"{path}/{split.folder_column}={value}"),
-            [value for value, n_rows in saved.parts.items() if n_rows == 0],
+            [value for value, count in counts.items() if count == 0],
         )
-        return saved
+        logger.info("Saved %d rows to %s", n_rows, path)
+        columns = [row for part, tally in found.items() for row in _describe(part, fields, tally)]
+        return Saved(n_rows, counts, columns)
 
     def _entry(self, table: DataFrame | Split) -> dict:
         split = table if isinstance(table, Split) else None
@@ -204,6 +243,7 @@ class Layer:
             "by": split and split.by,
             "folder_column": split and split.folder_column,
             "values": list(split.values) if split else [],
+            "tables": list(split.values) if split and split.named else [],
             "unfinished": [],
         }
 

@@ -12,11 +12,20 @@ from zonetide.sources.catalog import SHAPES
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Properties of any name and type, each with its JSON value.
+ANY_PROPERTIES = "map<string, variant>"
+
 
 class Shapes(NamedTuple):
-    """The features of the delivered shape files, and the files that couldn't be read."""
+    """The features of the delivered shape files, and the files that couldn't be read.
+
+    Attributes:
+        features: One row per feature, with its code, name and district as text.
+        with_all_properties: The same features with their code and a map of all `properties`.
+    """
 
     features: DataFrame
+    with_all_properties: DataFrame
     unreadable_files: DataFrame
 
 
@@ -25,49 +34,56 @@ def _split_documents(documents: DataFrame, text: Column, carried: Sequence[str])
 
     A document is `readable` if it is valid JSON and has an array of features.
     """
-    # The parser ignores whatever follows a document, but not what follows an array's element.
-    wrapped = F.concat(F.lit("["), text, F.lit(", {}]"))
-    parsed = F.from_json(wrapped, "array<struct<features: array<string>>>", _STRICT_JSON)
+    # The parser ignores whatever follows a document, but not what follows an array's element. The
+    # next element holds the text's own digest, which the text can't forge.
+    wrapped = F.expr("""concat('[', text, ', {"seal": "', seal, '"}]')""")
+    schema = "array<struct<features: array<string>, seal: string>>"
+    whole = "size(parsed) = 2 AND get(parsed, 1).seal = seal"
     return (
-        documents.select(*carried, parsed.alias("parsed"))
-        .selectExpr(*carried, "CASE WHEN size(parsed) = 2 THEN parsed[0].features END features")
+        documents.select(*carried, text.alias("text"))
+        .withColumn("seal", F.md5("text"))
+        .withColumn("parsed", F.from_json(wrapped, schema, _STRICT_JSON))
+        .selectExpr(*carried, f"CASE WHEN {whole} THEN parsed[0].features END AS features")
         .selectExpr(*carried, "features IS NOT NULL AS readable", "features")
         .selectExpr(*carried, "readable", "posexplode_outer(features) AS (feature_no, feature)")
     )
 
 
 def _unpack_features(features: DataFrame, properties: str, carried: Sequence[str]) -> DataFrame:
-    schema = f"properties struct<{properties}>, geometry string"
     return (
         features.where("feature_no IS NOT NULL")
-        .withColumn("feature", F.from_json("feature", schema))
+        .withColumn("parts", F.from_json("feature", f"properties {properties}, geometry string"))
         .selectExpr(
             *carried,
-            "feature.properties.*",
-            "get_json_object(feature.geometry, '$.type') AS geometry_type",
-            "CASE WHEN startswith(feature.geometry, '{') THEN feature.geometry END AS geometry",
+            "parts.properties" if properties == ANY_PROPERTIES else "parts.properties.*",
+            "get_json_object(parts.geometry, '$.type') AS geometry_type",
+            "CASE WHEN startswith(parts.geometry, '{') THEN parts.geometry END AS geometry",
         )
     )
 
 
 def read_shapes(files: DataFrame) -> Shapes:
     """The zone shapes in a landing table: one row per feature, numbered from 1 in its file."""
-    origin = ["id_fichero", "fuente", "ruta"]
-    # All shapes may lie in a few splits of the landing table, or even in one file.
-    documents = files.where(F.col("fuente") == SHAPES).hint("rebalance", "id_fichero")
+    origin, place = ["id_fichero", "fuente", "ruta"], ["id_fichero", "feature_no + 1 AS feature_no"]
+    documents = files.where(F.col("fuente") == SHAPES)
     split = _split_documents(documents, decoded("contenido", "codificacion"), origin)
+    # All shapes may lie in a few splits of the landing table, or even in one file.
     rows = materialize(split.hint("rebalance", "id_fichero", "feature_no"))
-    features = _unpack_features(
-        rows,
-        "BARRI string, NOM string, DISTRICTE string",
-        ["id_fichero", "feature_no + 1 AS feature_no"],
-    )
+    features = _unpack_features(rows, "struct<BARRI string, NOM string, DISTRICTE string>", place)
+    code = "from_json(feature, 'properties struct<BARRI string>').properties.BARRI AS barri"
     return Shapes(
-        features.toDF(*map(str.lower, features.columns)), rows.where("NOT readable").select(*origin)
+        features.toDF(*map(str.lower, features.columns)),
+        _unpack_features(rows, ANY_PROPERTIES, [*place, code]),
+        rows.where("NOT readable").select(*origin),
     )
 
 
-def read_feature_collections(spark: SparkSession, path: str, properties: str) -> DataFrame:
-    """One row per feature of the GeoJSON files at `path`, with `properties` such as `a int`."""
-    documents = spark.read.text(path, wholetext=True)
-    return _unpack_features(_split_documents(documents, F.col("value"), []), properties, [])
+def read_feature_collections(
+    spark: SparkSession, path: str, properties: str | None = None
+) -> DataFrame:
+    """One row per feature of the GeoJSON files at `path`.
+
+    `properties` such as `a int, b string` become columns. Without them, all come as one map.
+    """
+    features = _split_documents(spark.read.text(path, wholetext=True), F.col("value"), [])
+    return _unpack_features(features, f"struct<{properties}>" if properties else ANY_PROPERTIES, [])

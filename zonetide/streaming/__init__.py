@@ -1,8 +1,8 @@
 """Keeping tables current while their sources arrive.
 
 Reports can come years late, so nothing here has a watermark: no row is ever too late, and state
-grows with the number of keys. Results don't depend on batch sizes, arrival order or restarts,
-except that a mean which falls exactly between two cents may be rounded to either.
+grows with the number of keys. Results don't depend on batch sizes, arrival order or restarts.
 
+A stream has one state store per shuffle partition, fixed when it first starts.
 For large state, set `spark.sql.streaming.stateStore.providerClass` to the RocksDB provider.
 """

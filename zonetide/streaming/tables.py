@@ -21,13 +21,15 @@ from zonetide.streaming.arrivals import Maintained
 from zonetide.study import DEFAULT_STUDY, Study
 
 
-def _table_for(updates: DataFrame, path: str, keys: Sequence[str]) -> UpsertTable:
+def table_for(updates: DataFrame, path: str, keys: Sequence[str]) -> UpsertTable:
+    """A keyed table with the columns of `updates`."""
     return UpsertTable(updates.sparkSession, path, updates.schema.toNullable().toDDL(), keys)
 
 
-def _on_update(
+def on_update(
     updates: DataFrame, folder: str, save: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
+    """A stream that hands the rows which each batch changed to `save`."""
     writer = updates.writeStream.outputMode("update").foreachBatch(save)
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
@@ -35,8 +37,8 @@ def _on_update(
 def rent_by_zone(rents: DataFrame, folder: str) -> Maintained[DataFrame]:
     """Yearly mean rents per zone. The state holds sums and counts, never means of batches."""
     means = indicators.rent_by_zone(rents)
-    table = _table_for(means, f"{folder}/rent_by_zone", ZONE_YEAR)
-    return Maintained(_on_update(means, folder, table.upsert), table.read)
+    table = table_for(means, f"{folder}/rent_by_zone", ZONE_YEAR)
+    return Maintained(on_update(means, folder, table.upsert), table.read)
 
 
 def active_places(
@@ -44,8 +46,8 @@ def active_places(
 ) -> Maintained[DataFrame]:
     """Active places per year. The first listing in source order wins, not the first to arrive."""
     first = keep_first(places.listing_years(listings, study), places.PLACE_KEY, places.SOURCE_ORDER)
-    table = _table_for(first, f"{folder}/active_places", places.PLACE_KEY)
-    return Maintained(_on_update(first, folder, table.upsert), lambda: table.read().drop("id"))
+    table = table_for(first, f"{folder}/active_places", places.PLACE_KEY)
+    return Maintained(on_update(first, folder, table.upsert), lambda: table.read().drop("id"))
 
 
 def incidents_by_zone(
@@ -67,8 +69,8 @@ def incidents_by_zone(
         .drop("has_negative")
     )
     columns = [*ZONE_YEAR, incidents.CASES]
-    doubtful = _table_for(sums, f"{folder}/types_with_negative_reports", type_key)
-    by_zone = _table_for(sums.select(*columns), f"{folder}/incidents_by_zone", ZONE_YEAR)
+    doubtful = table_for(sums, f"{folder}/types_with_negative_reports", type_key)
+    by_zone = table_for(sums.select(*columns), f"{folder}/incidents_by_zone", ZONE_YEAR)
 
     def save(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
@@ -79,7 +81,7 @@ def incidents_by_zone(
             corrected = terms.groupBy(*ZONE_YEAR).agg(F.sum(cases).alias(incidents.CASES))
             by_zone.upsert(corrected, batch_id)
 
-    return Maintained(_on_update(sums, folder, save), by_zone.read)
+    return Maintained(on_update(sums, folder, save), by_zone.read)
 
 
 def business_counts(
@@ -106,4 +108,4 @@ def business_counts(
             counts = both.groupBy(*keys).agg(F.sum("n_businesses").alias("n_businesses"))
             table.upsert(counts, batch_id)
 
-    return Maintained(_on_update(sightings, folder, save), table.read)
+    return Maintained(on_update(sightings, folder, save), table.read)

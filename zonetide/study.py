@@ -30,6 +30,10 @@ class Study:
         min_base_incidents: A zone's incidents are ranked only if their base exceeds this,
             because small counts swing by large percentages.
         vehicle_ages: Whether the optional car-age source is added to the panel.
+        categories_from_data: Whether the panel counts every place category that occurs, instead
+            of the nine usual ones.
+        all_shape_properties: Whether maps carry every property of the shape files, instead of
+            code, name and district.
         cluster_features: The KPIs whose change the zones are clustered by.
         cluster_counts: The numbers of clusters for which labels and profiles are published.
         seed: Fixes the random choices of clustering.
@@ -44,6 +48,8 @@ class Study:
     dropped_place_labels: tuple[str, ...] = ("Arxius municipals", "Altres", "Interiors d'illa")
     min_base_incidents: int = 1000
     vehicle_ages: bool = False
+    categories_from_data: bool = False
+    all_shape_properties: bool = False
     cluster_features: tuple[str, ...] = CLUSTER_FEATURES
     cluster_counts: tuple[int, ...] = (3, 4)
     seed: int = 55

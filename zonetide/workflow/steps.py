@@ -11,7 +11,7 @@ from zonetide.columns import CHANGE_KPIS, KPIS, YEAR, ZONE_NAME
 from zonetide.models import covariance
 from zonetide.plans import businesses, clusters, layers, maps, panel, places, trends
 from zonetide.runtime.session import small_table
-from zonetide.sinks.layer import Saved, Split
+from zonetide.sinks.layer import COLUMNS_SCHEMA, Saved, Split
 from zonetide.sources.catalog import REGISTERS
 from zonetide.sources.inputs import Inputs
 from zonetide.sources.tables import PLACE_REGISTERS
@@ -24,6 +24,7 @@ LABELS = "kmeans_clusters"
 CLUSTER_MAP = "kmeans_dataset"
 PROFILE_PREFIX = "dataset_clusters_"
 RANKINGS = "rankings"
+FIRST_LAYER_REPORT = "first_layer"
 
 
 class Outcome(NamedTuple):
@@ -42,13 +43,20 @@ def _row_counts(saved: Mapping[str, Saved]) -> dict[str, int]:
 
 
 def save_first_layer(workspace: Workspace, inputs: Inputs) -> Outcome:
-    """Bring every source to yearly grain, clean it, and report the files that didn't load."""
+    """Bring every source to yearly grain and clean it.
+
+    Also reports the files that didn't load, and the rows, types and nulls of every saved table.
+    """
     workspace.set_aside("rejected_files", inputs.rejected_files())
     table = layers.first_layer(inputs.source, workspace.study)
     registers = table(PLACE_REGISTERS).drop(places.SOURCE_ORDER)
-    tables = {PLACE_REGISTERS: Split(registers, places.REGISTER, REGISTERS)}
+    tables = {PLACE_REGISTERS: Split(registers, places.REGISTER, REGISTERS, named=True)}
     tables |= {name: table(name) for name in layers.table_names(workspace.study)}
-    return Outcome(_row_counts(workspace.first_layer.save(tables)))
+    saved = workspace.first_layer.save(tables, describe=True)
+    columns = [column for each in saved.values() for column in each.columns]
+    report = small_table(workspace.spark, columns, COLUMNS_SCHEMA)
+    workspace.reports.save({FIRST_LAYER_REPORT: report})
+    return Outcome(_row_counts(saved), report)
 
 
 def save_second_layer(workspace: Workspace, inputs: Inputs) -> Outcome:
@@ -67,8 +75,13 @@ def save_panel(workspace: Workspace) -> Outcome:
 def save_zone_map(workspace: Workspace, inputs: Inputs, name: str, table: DataFrame) -> Outcome:
     """Publish a table of zones on their shapes, and report the shape files that didn't load."""
     workspace.set_aside("unreadable_shapes", inputs.shapes.unreadable_files)
-    features = maps.attach_to_shapes(inputs.shapes.features, table)
-    return Outcome({name: workspace.save_map(name, features)}, features)
+    if workspace.study.all_shape_properties:
+        shapes = inputs.shapes.with_all_properties
+        features = maps.attach_to_shapes(shapes, table)
+        written = maps.merge_properties(features, maps.property_names(shapes))
+    else:
+        features = written = maps.attach_to_shapes(inputs.shapes.features, table)
+    return Outcome({name: workspace.save_map(name, written)}, features)
 
 
 def save_panel_map(workspace: Workspace, inputs: Inputs) -> Outcome:
@@ -104,7 +117,7 @@ def save_clusters_and_map(workspace: Workspace, inputs: Inputs) -> Outcome:
 def save_rankings(workspace: Workspace) -> Outcome:
     """Rank the zones of the saved panel, and save one table per KPI in ranking order."""
     rankings = trends.kpi_evolution(workspace.load_panel(), workspace.study)
-    in_order = rankings.orderBy("kpi", "position").select(
+    in_order = rankings.select(
         "kpi", F.col(ZONE_NAME).alias("Barrio"), F.col("evolucion").alias("Evolución")
     )
     saved = workspace.analysis.save({RANKINGS: Split(in_order, "kpi", KPIS)})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetide.columns import YEAR
 from zonetide.runtime.scratch import fresh_folder
+from zonetide.runtime.session import case_sensitive_session
 from zonetide.sinks.geojson import write_feature_collections
 from zonetide.sinks.layer import Layer, Split
 from zonetide.study import DEFAULT_STUDY, Study
@@ -22,16 +23,18 @@ class Workspace:
     the study's years are stamped with them, so that a step can't build on those of another study.
 
     Attributes:
+        spark: The session to read inputs with. It minds case if data decides column names.
         first_layer: The sources at yearly grain, cleaned.
         second_layer: The conformed tables.
         results: The panel and the tables derived from it.
         analysis: Rankings and model diagnostics.
-        reports: Files and rows that were set aside.
+        reports: Files and rows that were set aside, and the first layer's columns.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, study: Study = DEFAULT_STUDY
     ):
+        spark = case_sensitive_session(spark) if study.categories_from_data else spark
         self.spark = spark
         self.folder = folder or fresh_folder(spark, "output")
         self.study = study
