@@ -48,7 +48,7 @@ class Capacity:
     tokens: int = 1024
     documents: int = 128
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.001, 0.001)
+    weights: tuple[float, float, float] = (1.0, 0.25, 0.25)
     rule: Literal["norm", "dot"] = "norm"
 
     def __post_init__(self) -> None:
