@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetide.functions.quoting import constant
 from zonetide.functions.text import BYTE_ORDER_MARK
 from zonetide.operators.joins import broadcast_if_small, stack
 from zonetide.runtime import files as storage
@@ -24,6 +25,7 @@ from zonetide.sources.landing import LoadedSources
 # What a decoder puts in place of bytes that it can't read.
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
+_READINGS = "map<string, array<string>>"
 _SCHEME = "^[^/]*/+"
 _LISTING = "id_fichero long, fuente string, ruta string, file string, encoding string, sep string"
 
@@ -106,12 +108,16 @@ def load_folder(
     headers are rejected. Like all Spark readers, this skips names that start with `_` or `.`.
     """
     listed = _list_files(spark, folder, sources, encodings or {})
-    groups = {} if listed else {("utf-8", ","): []}
-    for file in listed:
-        groups.setdefault((file["encoding"], file["sep"]), []).append(file["file"])
+    by_source = {source.name: [source.encoding, source.separator] for source in sources}
+    own = ((file["file"], file["fuente"], [file["encoding"], file["sep"]]) for file in listed)
+    by_file = {file: reading for file, source, reading in own if reading != by_source[source]}
+    reading = F.coalesce(
+        F.expr(f"{constant(by_file, _READINGS)}[file]"),
+        F.expr(f"{constant(by_source, _READINGS)}[url_decode(split_part(file, '/', -2))]"),
+    )
     records = stack(
-        _read_records(spark, folder, *reading).where(F.col("file").isin(names))
-        for reading, names in groups.items()
+        _read_records(spark, folder, *each).where(reading == F.lit(list(each)))
+        for each in sorted(set(map(tuple, [*by_source.values(), *by_file.values()])))
     )
     records = stage(records.withColumn("place", F.monotonically_increasing_id()))
 
