@@ -23,12 +23,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetide.llm.frames import annotate, bounded_sample, column, text_of
-from zonetide.llm.texts import WORD_CHARACTER, folded, segments, slices
+from zonetide.llm.texts import (
+    WORD_CHARACTER,
+    character_class,
+    code_points,
+    folded,
+    segments,
+    slices,
+)
 from zonetide.runtime.scratch import stage
 from zonetide.runtime.shipping import ship_package
 
 WINDOW_WORDS = 2
 MAX_GAIN = 8
+_REMEMBERED_WINDOWS = 1 << 18
 
 COMMON_WORDS = 16_384
 TYPICAL_FRAGMENTS = 4096
@@ -155,10 +163,20 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _windows(text: str) -> list[bytes]:
-    words, between = _WORD.findall(folded(text)), _CLOSE + _OPEN
-    runs = (words[start : start + WINDOW_WORDS] for start in range(0, len(words), WINDOW_WORDS))
-    return [f"{_OPEN}{between.join(run)}{_CLOSE}{_ENDING}".encode() for run in runs]
+def _windows(texts: Sequence[str]) -> tuple[list[bytes], np.ndarray]:
+    """The windows of all texts, ready to be compressed, and the index of each one's text."""
+    points, lengths = code_points([folded(text) for text in texts])
+    kept = character_class(WORD_CHARACTER).take(points)
+    word_ends = np.flatnonzero(kept[:-1] & ~kept[1:]) + 1
+    owners = np.searchsorted(np.cumsum(lengths), word_ends, "right")
+    numbers = np.arange(1, len(owners) + 1) - np.searchsorted(owners, owners)
+    closes = (numbers % WINDOW_WORDS == 0) | (np.diff(owners, append=len(texts)) > 0)
+    # Each word is followed by a line feed if it closes its window, and else by a space.
+    points = points.copy()
+    points[word_ends], kept[word_ends] = np.where(closes, ord("\n"), ord(" ")), True
+    plain = points[kept].tobytes().decode("utf-32-le")
+    marked = plain.replace(" ", _CLOSE + _OPEN).replace("\n", f"{_CLOSE}{_ENDING}\n{_OPEN}")
+    return (_OPEN + marked).encode().split(b"\n")[:-1], owners[closes]
 
 
 def _compressed_sizes(windows: Sequence[bytes], dictionary: bytes) -> np.ndarray:
@@ -172,15 +190,16 @@ def measure_windows(
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def measure(texts: pa.Array) -> dict[str, list]:
-        counts = np.zeros((len(texts), MAX_GAIN + 1), np.int64)
+        counts, gain_of = np.zeros((len(texts), MAX_GAIN + 1), np.int64), {}
         for owners, group in segments(texts):
-            windows, sizes = [], []
-            for segment in group:
-                windows += (own := _windows(segment))
-                sizes.append(len(own))
-            gains = _compressed_sizes(windows, shared.value.ordinary)
-            gains -= _compressed_sizes(windows, shared.value.toxic)
-            np.add.at(counts, (np.repeat(owners, sizes), gains.clip(0, MAX_GAIN)), 1)
+            windows, places = _windows(group)
+            if len(gain_of) > _REMEMBERED_WINDOWS:
+                gain_of.clear()
+            new = list(set(windows).difference(gain_of))
+            saved = _compressed_sizes(new, shared.value.ordinary)
+            saved -= _compressed_sizes(new, shared.value.toxic)
+            gain_of.update(zip(new, saved.clip(0, MAX_GAIN).tolist()))
+            np.add.at(counts, (owners[places], np.fromiter(map(gain_of.get, windows), int)), 1)
         return {"windows": counts[:, ::-1].cumsum(axis=1)[:, ::-1].tolist()}
 
     return annotate(docs, text_col, measure, "windows array<long>")
