@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_carried, documents, with_clashing_columns
 from tests.support import AS_IF_LARGE, rows_of, settings
-from zonetide.llm.line_dedup import remove_boilerplate, widespread_lines
+from zonetide.llm.line_dedup import only_widespread, remove_boilerplate
 
 
 def test_only_lines_on_enough_distinct_sites_go(spark):
@@ -40,8 +40,9 @@ def test_exact_counts_settle_what_coarse_sketches_get_wrong(spark):
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", 6)).alias("estimate")
     misjudged = sightings.groupBy("line").agg(estimate).where("(estimate >= 100) != (line >= 100)")
     assert misjudged.count() > 0
-    found = widespread_lines(sightings.union(sightings), min_sites=100, sketch_bits=6)
-    assert dict(found.collect()) == {line: 2 * line for line in range(100, 400)}
+    found = only_widespread(sightings.union(sightings), min_sites=100, sketch_bits=6)
+    expected = {line: 2 * line for line in range(100, 400)}
+    assert dict(found.groupBy("line").count().collect()) == expected
 
 
 def test_very_long_texts(spark):

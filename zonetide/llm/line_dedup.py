@@ -32,38 +32,22 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
-def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """The lines that at least `min_sites` distinct sites show, given rows of `line` and `site`.
+def only_widespread(sightings: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """Of rows with a `line` and a `site`, those whose line at least `min_sites` sites show."""
+
+    def spread(rows: DataFrame, sites: Column) -> DataFrame:
+        by_line = rows.groupBy(F.col("line").alias("key"))
+        return by_line.agg(sites.alias("value"), F.count("*").alias("weight"))
 
-    Returns each such line as `key`, and the number of its sightings as `weight`.
-    """
     margin = math.ceil(min_sites * _DOUBT * 1.04 / math.sqrt(1 << sketch_bits))
-    estimates = sightings.groupBy(F.col("line").alias("key")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("value"),
-        F.count("*").alias("weight"),
-    )
+    estimates = spread(sightings, F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)))
     estimates = stage(estimates.where(F.col("value") >= max(min_sites - margin, 2)))
-    certain = F.col("value") > min_sites + margin
-    counted = (
-        look_up(sightings, F.col("line"), estimates.where(~certain), "estimate")
-        .where("estimate IS NOT NULL")
-        .groupBy(F.col("line").alias("key"))
-        .agg(F.count_distinct("site").alias("value"), F.count("*").alias("weight"))
-        .where(F.col("value") >= min_sites)
-    )
-    return estimates.where(certain).unionByName(counted).drop("value")
-
-
-def _cuts(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
-    """Per distinct text that has boilerplate, the positions of those lines."""
-    texts = pages.groupBy("key", "lines").agg(F.count("*").alias("weight"))
-    lines = texts.select("key", "weight", F.posexplode("lines").alias("position", "line"))
-    return (
-        look_up(lines, F.col("line"), boilerplate.withColumn("value", F.lit(True)), "unwanted")
-        .where("unwanted")
-        .groupBy("key", "weight")
-        .agg(F.collect_list("position").alias("value"))
-    )
+    suspects = look_up(sightings, F.col("line"), estimates, "estimate")
+    suspects = stage(suspects.where("estimate IS NOT NULL"))
+    doubtful = suspects.where(F.col("estimate") <= min_sites + margin)
+    cleared = stage(spread(doubtful, F.count_distinct("site")).where(F.col("value") < min_sites))
+    judged = look_up(suspects, F.col("line"), cleared, "too_few")
+    return judged.where("too_few IS NULL").select(*sightings.columns)
 
 
 def remove_boilerplate(
@@ -95,11 +79,17 @@ def remove_boilerplate(
             _line_hashes(text).alias("lines"),
         )
     )
-    sightings = pages.select("site", F.explode("lines").alias("line")).where("line IS NOT NULL")
-    boilerplate = stage(widespread_lines(sightings, min_sites, sketch_bits))
+    sightings = pages.selectExpr("key", "site", "posexplode(lines) AS (position, line)")
+    positions = (
+        only_widespread(sightings.where("line IS NOT NULL"), min_sites, sketch_bits)
+        .groupBy("key", "position")
+        .count()
+        .groupBy("key")
+        .agg(F.collect_list("position").alias("value"), F.max("count").alias("weight"))
+    )
 
     cuts, lines = spare_name("cuts", docs), spare_name("lines", docs)
-    marked = look_up(docs, _text_key(text), stage(_cuts(pages, boilerplate)), cuts)
+    marked = look_up(docs, _text_key(text), stage(positions), cuts)
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), cuts)
     rewritten = F.array_join(F.transform(staying, lambda position: F.get(lines, position)), "\n")
     results = {
