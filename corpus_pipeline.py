@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetide.llm.decontamination import drop_contaminated
+from zonetide.llm.frames import column
 from zonetide.llm.language_id import fit_language_model, keep_identified
 from zonetide.llm.line_dedup import remove_boilerplate
 from zonetide.llm.packing import cut_pieces, pack_pieces
@@ -31,12 +32,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that consist of nothing else."""
-    cleaned = remove_boilerplate(docs.select(F.struct("*").alias("row"), "text", "source"))
-    row, untouched = F.col("row"), F.col("n_removed") == 0
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    rewritten = row.withField("text", F.col("text")).withField("n_chars", n_chars)
+    others = F.struct("*").dropFields("text", "n_chars").alias("others")
+    cleaned = remove_boilerplate(docs.select(others, "text", "n_chars", "source"))
+    untouched = F.col("n_removed") == 0
+    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text")).alias("n_chars")
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
-    return kept.select(F.when(untouched, row).otherwise(rewritten).alias("row")).select("row.*")
+    return kept.select("others.*", "text", n_chars).select(*map(column, docs.columns))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
