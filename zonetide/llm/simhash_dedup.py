@@ -187,5 +187,7 @@ def drop_near_duplicates(
     # Spark keeps the first row per key in each task before it shuffles, so repeats don't pile up.
     others = F.struct(*(column(name) for name in docs.columns if name != text_col))
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(others)))
-    unique = docs.withColumn(key, member).withColumn(rank, F.row_number().over(repeats))
-    return unique.where(F.col(rank) == 1).join(leaders, key, "semi").drop(key, rank)
+    # With exactly the stored key's type, the join below can reuse that shuffle.
+    keyed = docs.withColumn(key, member.cast(leaders.schema[key].dataType))
+    unique = keyed.withColumn(rank, F.row_number().over(repeats))
+    return unique.where(F.col(rank) == 1).join(leaders, key).drop(key, rank)
