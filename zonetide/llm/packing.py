@@ -14,6 +14,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -123,6 +124,7 @@ def cut_pieces(
             for part in slices(batch["text"]):
                 yield cut(ids, encode(part))
                 ids = ids[len(part) :]
+                pa.default_memory_pool().release_unused()
 
     added = StructType.fromDDL("piece int, start long, length long, token_ids binary")
     return texts.mapInArrow(tokenize, StructType([texts.schema["doc_id"], *added]))
@@ -133,35 +135,39 @@ def pack_pieces(
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with `doc_id`, `piece` and `length`.
 
-    Every piece is placed once, and a sequence's pieces follow each other without gaps. A task
-    packs about `pool_size` pieces at a time. With unique ids the result doesn't depend on the
-    order or partitioning of the rows; rows with null or repeated ids are spread by their place in
-    the table. An empty table stays empty, and columns named like the results are replaced.
+    Every piece is placed once, and a sequence's pieces follow each other without gaps. Full pieces
+    are sequences already, get negative ids and are not shuffled; a task packs about `pool_size` of
+    the others at a time. With unique ids, which pieces share a sequence doesn't depend on the order
+    or partitioning of the rows; rows with null or repeated ids are spread by their place in the
+    table. An empty table stays empty, and columns named like the results are replaced.
     """
     ship_package(pieces.sparkSession)
     content = F.struct("*").alias("content")
     stored = pieces.drop("sequence_id", "offset").select("doc_id", "piece", "length", content)
-    stored = stage(stored.withColumn("row", F.monotonically_increasing_id()))
-    uses = stored.where("piece = 0").groupBy(F.col("doc_id").alias("key"))
+    stored = stored.withColumn("row", F.monotonically_increasing_id())
+    stored = stage(stored.withColumn("filled", F.col("length") == capacity.tokens), "filled")
+    alone = stored.where("filled").selectExpr("content", "-1 - row AS sequence_id", "0L AS offset")
+    short = stored.where("NOT filled")
+    uses = short.groupBy(F.col("doc_id").alias("key"))
     uses = uses.agg(F.count("*").alias("weight"), F.lit(True).alias("value"))
-    marked = look_up(stored, F.col("doc_id"), stage(uses.where("weight > 1")), "repeated")
+    marked = look_up(short, F.col("doc_id"), stage(uses.where("weight > 1")), "repeated")
     draw = F.expr("xxhash64(doc_id, piece, CASE WHEN repeated OR doc_id IS NULL THEN row END)")
-    pools = max(math.ceil(stored.count() / pool_size), 1)
+    pools = max(math.ceil(short.count() / pool_size), 1)
     ties = [(name, "ascending") for name in ("doc_id", "piece", "row")]
 
     def pack_pool(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), *ties])
-        lengths = table["length"].to_numpy().astype(np.int64)
+        order = pc.sort_indices(table, [("length", "descending"), *ties]).to_numpy()
+        lengths = table["length"].to_numpy().astype(np.int64)[order]
         if lengths[0] > capacity.tokens:
             raise ValueError(f"A piece of {lengths[0]} tokens fits in no sequence")
-        sequences, offsets = best_fit(lengths, capacity)
+        sequences, offsets = np.array(best_fit(lengths, capacity))[:, np.argsort(order)]
         sequences += table["pool"][0].as_py() << 32
         return pa.table({"content": table["content"], "sequence_id": sequences, "offset": offsets})
 
     added = StructType.fromDDL("sequence_id long, offset long")
     pooled = marked.withColumn("pool", F.pmod(draw, F.lit(pools))).groupBy("pool")
     packed = pooled.applyInArrow(pack_pool, StructType([stored.schema["content"], *added]))
-    return packed.select("content.*", *added.names)
+    return packed.unionByName(alone).select("content.*", *added.names)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
