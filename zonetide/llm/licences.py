@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonetide.llm.frames import column, text_of
 from zonetide.llm.licence_templates import TEMPLATES
-from zonetide.llm.skew import look_up
+from zonetide.llm.skew import look_up, shuffle_tasks
 from zonetide.runtime.scratch import stage
 from zonetide.runtime.session import small_table
 
@@ -84,7 +84,10 @@ def match_notices(
     if sum(len(text) for _, text in templates) <= MAX_BROADCAST_TEMPLATE_CHARS:
         vocabulary = F.broadcast(vocabulary)
 
-    passages = notices.select("key", F.posexplode("notices").alias("notice", "text"))
+    # Every grouping below includes the key, so that the terms themselves are never shuffled. The
+    # number is explicit: judged by their bytes, notices look like less work than they are.
+    spread = notices.repartition(shuffle_tasks(notices), "key")
+    passages = spread.select("key", F.posexplode("notices").alias("notice", "text"))
     terms = _term_frequencies(passages, "key", "notice").join(vocabulary, "term", "left")
     # Names and years are in no template. They weigh like a term that is in half of them.
     weight = F.col("tf") * F.coalesce("idf", F.lit(math.log(3)))

@@ -9,6 +9,11 @@ ROWS_PER_SALT = 512
 MAX_HOT_KEYS = 4096
 
 
+def shuffle_tasks(table: DataFrame) -> int:
+    """The number of partitions that the table's session shuffles into."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def look_up(rows: DataFrame, key: Column, lookup: DataFrame, into: str) -> DataFrame:
     """Add to each row, as the column `into`, the value for its key; null if there is none.
 
@@ -18,7 +23,7 @@ def look_up(rows: DataFrame, key: Column, lookup: DataFrame, into: str) -> DataF
     broadcast; no other key can have more than one in that many rows.
     """
     own_key, salt, salts = (spare_name(stem, rows) for stem in ("join_key", "salt", "salts"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows)
     lookup = lookup.select(F.col("key").alias(own_key), "value", "weight")
     hot = F.broadcast(
         lookup.where(F.col("weight") > ROWS_PER_SALT)
