@@ -52,5 +52,12 @@ def test_very_long_texts(spark):
     assert rows_of(cleaned.select("text", "n_removed")) == [("end", 50_000), ("start", 50_000)]
 
 
+def test_a_filter_on_the_result_keeps_long_texts_linear(spark):
+    own = "\n".join(f"line {number}" for number in range(100_000))
+    rows = [(1, f"menu\n{own}", None, "a"), (2, "menu", None, "b")]
+    cleaned = remove_boilerplate(documents(spark, rows), min_sites=2)
+    assert rows_of(cleaned.where("text != ''").select("text")) == [(own,)]
+
+
 def test_empty_table(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []

@@ -32,6 +32,15 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
+def _without_lines(text: Column, positions: Column) -> Column:
+    def rejoined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), positions)
+        return F.array_join(F.transform(staying, lambda position: F.get(lines, position)), "\n")
+
+    # The lambda binds the lines. As a column, they could be inlined and split again for each one.
+    return F.transform(F.array(F.split(text, "\n")), rejoined)[0]
+
+
 def only_widespread(sightings: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     """Of rows with a `line` and a `site`, those whose line at least `min_sites` sites show."""
 
@@ -88,13 +97,10 @@ def remove_boilerplate(
         .agg(F.collect_list("position").alias("value"), F.max("count").alias("weight"))
     )
 
-    cuts, lines = spare_name("cuts", docs), spare_name("lines", docs)
-    marked = look_up(docs, _text_key(text), stage(positions), cuts)
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), cuts)
-    rewritten = F.array_join(F.transform(staying, lambda position: F.get(lines, position)), "\n")
+    cuts = spare_name("cuts", docs)
     results = {
-        text_col: F.when(F.isnull(cuts), text).otherwise(rewritten),
-        "n_lines": F.when(text != "", F.array_size(lines)).otherwise(0).cast("long"),
+        text_col: F.when(F.isnull(cuts), text).otherwise(_without_lines(text, F.col(cuts))),
+        "n_lines": F.when(text != "", F.array_size(F.split(text, "\n"))).otherwise(0).cast("long"),
         "n_removed": F.coalesce(F.array_size(cuts), F.lit(0)).cast("long"),
     }
-    return marked.withColumn(lines, F.split(text, "\n")).withColumns(results).drop(cuts, lines)
+    return look_up(docs, _text_key(text), stage(positions), cuts).withColumns(results).drop(cuts)
