@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64
 
 from tests.llm.corpus import (
@@ -15,6 +16,7 @@ from tests.llm.corpus import (
 from tests.support import AS_IF_LARGE, rows_of, settings
 from zonetide.llm import bk_tree
 from zonetide.llm.simhash_dedup import (
+    deal_into_trees,
     drop_near_duplicates,
     group_near_duplicates,
     link_fingerprints,
@@ -75,6 +77,22 @@ def test_shards_lose_no_link(spark, tree_size, max_broadcast_nodes):
     assert found == brute_force_groups(values, within_two_bits)[1]
 
 
+@pytest.mark.parametrize("max_distance, most_trees", [(1, 6), (2, 12)])
+def test_a_huge_crowd_is_cut_into_small_shards_that_hold_every_link(
+    spark, max_distance, most_trees
+):
+    draws = np.random.default_rng(0).integers(2**64, size=2000, dtype=np.uint64)
+    values = np.unique(draws & np.uint64(0xAAAA_AAAA << 32))
+    signed = values.view(np.int64).tolist()
+    nodes = spark.createDataFrame([(value,) for value in signed], "node long")
+    dealt = deal_into_trees(nodes, max_distance, tree_size=8)
+    assert dealt.agg(F.max("tree")).first()[0] < most_trees
+    shards = dict(dealt.groupBy("node").agg(F.collect_set("shard")).collect())
+    linked = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= max_distance, 1))
+    assert len(linked) > 100
+    assert all(set(shards[signed[left]]) & set(shards[signed[right]]) for left, right in linked)
+
+
 def test_groups_equal_brute_force(spark):
     texts = [None, "", *(prose(seed, 30) for seed in range(20)), prose(3, 30).upper()]
     texts += [f"{prose(seed, 600)} {prose(tail, tail)}" for seed in (50, 51) for tail in range(12)]

@@ -2,8 +2,9 @@
 
 Equal fingerprints are merged first. The 64 bits are then cut into `max_distance + 2` blocks, of
 which linked fingerprints share at least two, and each pair of blocks sends a fingerprint to one
-shard. Every shard is a BK-tree of bounded size. A crowded shard becomes several trees that all
-its fingerprints visit, so no link is lost.
+shard. Every shard is a BK-tree of bounded size. A crowded shard becomes a few trees that all its
+fingerprints visit. If a few won't do, its remaining bits are cut into blocks in the same way, so
+no link is lost and the work on a huge group of near copies stays linear.
 """
 
 import math
@@ -16,10 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from zonetide.functions.quoting import constant
 from zonetide.llm import bk_tree
 from zonetide.llm.components import merge_roots, with_leaders
 from zonetide.llm.frames import annotate, column, spare_name
 from zonetide.llm.skew import look_up
+from zonetide.operators.joins import stack
 from zonetide.runtime.scratch import stage
 from zonetide.runtime.shipping import ship_package
 
@@ -62,33 +65,58 @@ def with_fingerprints(
     return annotate(docs, text_col, measure, "fingerprint long")
 
 
-def _shards(fingerprint: Column, max_distance: int, count: int) -> Column:
-    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
-    blocks = [int(block.sum().view(np.int64)) for block in np.array_split(bits, max_distance + 2)]
-    masks = [F.lit(left | right).cast("long") for left, right in combinations(blocks, 2)]
-    draws = [F.xxhash64(mask, fingerprint.bitwiseAND(mask)) for mask in masks]
-    return F.array_distinct(F.array(*(F.pmod(draw, F.lit(count)) for draw in draws)))
+def _finer_masks(mask: int, max_distance: int) -> list[int]:
+    """Wider masks, under one of which any linked fingerprints that agree under `mask` agree."""
+    bits = np.int64(1) << np.arange(64)
+    blocks = np.array_split(bits[bits & mask == 0], max_distance + 2)
+    return [mask | int(left.sum()) | int(right.sum()) for left, right in combinations(blocks, 2)]
+
+
+def deal_into_trees(nodes: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
+    """Rows of `node`, `shard` and `tree`, such that any two linked nodes have a shard in common.
+
+    A shard is cut again once visiting all its trees would cost more than the copies that a cut
+    makes. Only a count per mask in use leaves the cluster.
+    """
+    copies = math.comb(max_distance + 2, 2)
+    trees = F.coalesce("trees", F.lit(1))
+    cut_again = (trees > 2 * copies) & (64 - F.bit_count("mask") >= max_distance + 2)
+    pending, first_shard, dealt = nodes.selectExpr("node", "0L AS mask"), 0, []
+    while True:
+        in_use = dict(pending.groupBy("mask").count().collect())
+        masks = {mask: _finer_masks(mask, max_distance) for mask in in_use}
+        finer = F.expr(f"explode({constant(masks, 'map<string, array<long>>')}[string(mask)])")
+        # Shards are half full on average, so that chance alone doesn't split them.
+        count = 2 * copies * sum(in_use.values()) // tree_size + 1
+        shard = F.expr(f"{first_shard}L + pmod(xxhash64(mask, node & mask), {count}L)")
+        entries = pending.withColumn("mask", finer).withColumn("shard", shard)
+        sizes = entries.groupBy(F.col("shard").alias("key")).agg(F.count("*").alias("weight"))
+        sizes = sizes.withColumn("value", F.ceil(F.col("weight") / tree_size))
+        crowded = stage(sizes.where("value > 1"))
+        entries = look_up(entries, F.col("shard"), crowded, "trees")
+        dealt.append(entries.where(~cut_again))
+        if crowded.where(F.col("value") > 2 * copies).isEmpty():
+            tree = F.pmod(F.xxhash64("node"), trees)
+            return stack(dealt).select("node", "shard", tree.alias("tree"))
+        pending = stage(entries.where(cut_again).select("node", "mask").distinct())
+        first_shard += count
 
 
 def _unsigned(fingerprints: pa.ListScalar) -> np.ndarray:
     return fingerprints.values.to_numpy().view(np.uint64)
 
 
-def _shard_trees(entries: DataFrame, tree_size: int) -> DataFrame:
+def _build_trees(entries: DataFrame) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parents, distances = zip(*(bk_tree.build(_unsigned(row)) for row in batch["nodes"]))
             batch = batch.append_column("parents", pa.array(parents))
             yield batch.append_column("distances", pa.array(distances))
 
-    sizes = entries.groupBy(F.col("shard").alias("key")).agg(F.count("*").alias("weight"))
-    crowded = sizes.withColumn("value", F.ceil(F.col("weight") / tree_size)).where("value > 1")
-    tree = F.pmod(F.xxhash64("node"), F.coalesce("trees", F.lit(1)))
     schema = "shard long, tree long, nodes array<long>, parents array<int>, distances array<byte>"
     return (
-        look_up(entries, F.col("shard"), stage(crowded), "trees")
-        .groupBy("shard", tree.alias("tree"))
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        entries.groupBy("shard", "tree")
+        .agg(F.sort_array(F.collect_set("node")).alias("nodes"))
         .mapInArrow(build, schema)
     )
 
@@ -119,10 +147,8 @@ def link_fingerprints(
                 yield pa.record_batch({"left": values[moved], "right": values[roots[moved]]})
 
     ship_package(nodes.sparkSession)
-    tree_nodes = nodes.count() * math.comb(max_distance + 2, 2)
-    # Shards are half full on average, so that chance alone doesn't split them.
-    shards = _shards(F.col("node"), max_distance, 2 * tree_nodes // tree_size + 1)
-    trees = stage(_shard_trees(nodes.select("node", F.explode(shards).alias("shard")), tree_size))
+    trees = stage(_build_trees(deal_into_trees(nodes, max_distance, tree_size)))
+    tree_nodes = trees.agg(F.sum(F.array_size("distances"))).first()[0] or 0
     probes = trees.selectExpr("shard", "explode(sequence(0, tree)) AS tree", "nodes AS probes")
     if tree_nodes <= max_broadcast_nodes:
         trees = F.broadcast(trees)
