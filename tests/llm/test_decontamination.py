@@ -77,12 +77,13 @@ def test_edited_passages_get_their_exact_weighted_similarity(spark):
         assert leaks == [(n, pytest.approx(similarity(items[n], edited[n])), 1, 101)]
 
 
-def test_odd_rows_and_items(spark):
+@pytest.mark.parametrize("max_index_words", [10_000, 7])
+def test_odd_rows_and_items(spark, max_index_words):
     items = [(1, None), (2, "?"), (3, "Yes."), (None, ITEMS[14]), (None, ITEMS[14])]
     benchmark = with_clashing_columns(spark.createDataFrame(items, BENCHMARK))
     rows = [(1, None), (2, ""), (3, "yes"), (4, "oh yes it is so"), *[(None, ITEMS[14])] * 2]
     docs = with_clashing_columns(documents(spark, rows))
-    found = find_leaks(docs, benchmark)
+    found = find_leaks(docs, benchmark, max_index_words=max_index_words)
     expected = [(1, []), (2, []), (3, [3]), (4, []), (None, [None]), (None, [None])]
     assert rows_of(found.select("doc_id", "leaks.item_id")) == expected
     assert_carried(found, replaced=["leaks"])

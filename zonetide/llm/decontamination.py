@@ -12,11 +12,12 @@ the item tells where the item-sized passage to verify begins.
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from statistics import mode
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from zonetide.llm.frames import annotate, column, spare_name, text_of
 from zonetide.llm.skew import look_up
 from zonetide.llm.texts import shingle_hashes, word_hashes
 from zonetide.llm.window_index import HammingIndex, WindowVotes
+from zonetide.operators.joins import stack
 from zonetide.runtime.scratch import stage
 
 SHINGLE_WORDS = 5
@@ -37,6 +39,9 @@ MAX_INDEX_WORDS = 500_000
 _PAIR = 2
 _WINDOWS_AT_ONCE = 8192
 
+# Adds to a table the `leaks` that a broadcast index finds in the named column.
+Scan = Callable[[DataFrame, str, Broadcast], DataFrame]
+
 
 def _window_size(pairs: int) -> int:
     size = 1
@@ -154,19 +159,16 @@ def _weighted_items(items: DataFrame, shingle_words: int) -> tuple[DataFrame, in
     return stage(weighted), words or 0, math.log1p(count)
 
 
-def _scan(
-    docs: DataFrame, text_col: str, index: _ItemIndex, min_similarity: float, leak_type: str
-) -> DataFrame:
-    """Extend the column `leaks` by those of one index."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    earlier = spare_name("earlier", docs)
-    scanned = annotate(
-        docs.withColumnRenamed("leaks", earlier),
-        text_col,
-        lambda texts: {"leaks": shared.value.leaks(texts, min_similarity)},
-        f"leaks {leak_type}",
-    )
-    return scanned.withColumn("leaks", F.sort_array(F.concat(earlier, "leaks"))).drop(earlier)
+def _stored_leaks(texts: DataFrame, indexes: Iterable[_ItemIndex], scan: Scan) -> DataFrame:
+    """A lookup from the digest of each `text` that leaks to its leaks, by one pass per index."""
+    found = []
+    for index in indexes:
+        shared = texts.sparkSession.sparkContext.broadcast(index)
+        leaking = scan(texts, "text", shared).where(F.array_size("leaks") > 0)
+        found.append(stage(leaking.groupBy(F.md5("text").alias("key"), "leaks").count()))
+        shared.destroy()
+    leaks = F.flatten(F.collect_list("leaks")).alias("value")
+    return stage(stack(found).groupBy("key").agg(leaks, F.max("count").alias("weight")))
 
 
 def find_leaks(
@@ -191,8 +193,9 @@ def find_leaks(
     rows get equal results. An empty table stays empty, an empty benchmark leaves all rows clean,
     and columns named like the results are replaced.
 
-    The documents are not shuffled. Items are broadcast about `max_index_words` words at a time; a
-    larger benchmark takes one stored pass over the documents per portion, with the same result.
+    Items are broadcast about `max_index_words` words at a time, and the first portion needs no
+    shuffle. Each further one reads the texts again and stores only the leaks that it finds; a
+    single join then hands all of those to their rows. The documents are never copied.
     """
     if shingle_words < _PAIR:
         raise ValueError(f"shingle_words must be at least {_PAIR}")
@@ -200,13 +203,28 @@ def find_leaks(
     fields = f"item_id {items.dtypes[0][1]}, similarity double, start_word long, end_word long"
     leak_type = f"array<struct<{fields}>>"
     items, words, unseen_weight = _weighted_items(items, shingle_words)
-    docs = docs.withColumn("leaks", F.array().cast(leak_type))
-    portions = math.ceil(words / max_index_words)
-    for portion in range(portions):
-        chosen = items.where(F.pmod(F.xxhash64("item"), F.lit(portions)) == portion).toArrow()
-        index = _ItemIndex(chosen, unseen_weight, shingle_words, radius)
-        docs = _scan(stage(docs) if portion else docs, text_col, index, min_similarity, leak_type)
-    return docs.withColumn("contaminated", F.array_size("leaks") > 0)
+    portions = max(math.ceil(words / max_index_words), 1)
+
+    def index_of(portion: int) -> _ItemIndex:
+        chosen = items.where(F.pmod(F.xxhash64("item"), F.lit(portions)) == portion)
+        return _ItemIndex(chosen.toArrow(), unseen_weight, shingle_words, radius)
+
+    def scan(table: DataFrame, name: str, index: Broadcast) -> DataFrame:
+        def measure(texts: pa.Array) -> dict[str, list]:
+            return {"leaks": index.value.leaks(texts, min_similarity)}
+
+        return annotate(table, name, measure, f"leaks {leak_type}")
+
+    scanned = scan(docs, text_col, docs.sparkSession.sparkContext.broadcast(index_of(0)))
+    leaks, further = F.col("leaks"), spare_name("further", scanned)
+    if portions > 1:
+        text = text_of(text_col)
+        others = map(index_of, range(1, portions))
+        stored = _stored_leaks(docs.select(text.alias("text")), others, scan)
+        scanned = look_up(scanned, F.md5(text), stored, further)
+        leaks = F.coalesce(F.concat(leaks, further), leaks)
+    results = {"leaks": F.sort_array(leaks), "contaminated": F.array_size(leaks) > 0}
+    return scanned.withColumns(results).drop(further)
 
 
 def drop_contaminated(
