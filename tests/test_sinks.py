@@ -184,3 +184,15 @@ def test_upserts_keep_the_newest_row_through_snapshots_repeats_and_failures(spar
         assert_same_rows(table.read(), [(value, key) for key, value in expected.items()])
     assert not any("batch=1" in path for path in table.read().inputFiles())
     assert_same_rows(table.lookup(spark.sql("SELECT 'a' key"), before=1), [(0, "a")])
+
+
+def test_a_late_batch_lists_no_folders_and_needs_none_before_its_snapshot(
+    spark, tmp_path, monkeypatch
+):
+    table = UpsertTable(spark, str(tmp_path), "value int, key string", ["key"])
+    monkeypatch.delattr("zonetide.runtime.files.list_names")
+    for batch_id, key in ((0, "a"), (16, "b"), (17, "a")):
+        table.upsert(spark.sql(f"SELECT {batch_id} value, '{key}' key"), batch_id)
+    found = table.lookup(spark.sql("SELECT explode(array('a', 'b')) key"), before=18)
+    assert_same_rows(found, [(17, "a"), (16, "b")])
+    assert not any("batch=0" in path for path in found.inputFiles())

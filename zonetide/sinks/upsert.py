@@ -24,7 +24,8 @@ class UpsertTable:
     repeated after a failure just writes its folder again; and no crash can damage earlier rows.
 
     Every `snapshot_every` batches the whole table is written instead, which bounds what a reader
-    must merge. Folders before the previous snapshot are no longer needed and may be expired.
+    must merge. A batch finds those few folders by their numbers, so its cost doesn't grow with the
+    stream's age. Folders before the previous snapshot are no longer needed and may be expired.
     """
 
     spark: SparkSession
@@ -44,9 +45,11 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._versions())
+        names = files.list_names(self.spark, self.folder)
+        batch_ids = [int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}=")]
+        return self._newest(self._versions(before=max(batch_ids, default=0) + 1))
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows that match `wanted` in its key columns, as they were `before` a batch."""
         versions = self._versions(before)
         matching = versions.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
@@ -58,15 +61,12 @@ class UpsertTable:
     def _is_snapshot(self, batch_id: int) -> bool:
         return batch_id % self.snapshot_every == 0
 
-    def _versions(self, before: int | None = None) -> DataFrame:
-        """All rows of the committed batches since the latest snapshot."""
-        names = files.list_names(self.spark, self.folder)
-        batch_ids = [int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}=")]
+    def _versions(self, before: int) -> DataFrame:
+        """All rows of the committed batches `before` one, from the latest snapshot among them."""
         paths = []
-        for batch_id in sorted(batch_ids, reverse=True):
+        for batch_id in reversed(range(before)):
             path = self._path(batch_id)
-            in_time = before is None or batch_id < before
-            if in_time and files.exists(self.spark, f"{path}/{_COMMITTED}"):
+            if files.exists(self.spark, f"{path}/{_COMMITTED}"):
                 paths.append(path)
                 if self._is_snapshot(batch_id):
                     break

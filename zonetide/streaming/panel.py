@@ -77,10 +77,10 @@ def _facts(sources: Tables, label_lists: DataFrame, study: Study) -> DataFrame:
     return facts.select(*_FACT_KEY, "first.*", *merged)
 
 
-def _facts_of_zones(saved: UpsertTable, zones: DataFrame) -> DataFrame:
-    """The current facts of some zones. A place that was once in one of them may have moved on."""
-    once_there = saved.lookup(zones).select(*_FACT_KEY)
-    return saved.lookup(once_there).join(zones, ZONE, "semi")
+def _facts_of_zones(saved: UpsertTable, zones: DataFrame, batch_id: int) -> DataFrame:
+    """The facts of some zones after a batch. A place that was once in one may have moved on."""
+    once_there = saved.lookup(zones, before=batch_id + 1).select(*_FACT_KEY)
+    return saved.lookup(once_there, before=batch_id + 1).join(zones, ZONE, "semi")
 
 
 def zone_year_panel(
@@ -119,7 +119,7 @@ def zone_year_panel(
             saved_facts.upsert(changed, batch_id)
             displaced = saved_facts.lookup(changed.select(*_FACT_KEY), before=batch_id)
             zones = materialize(changed.select(ZONE).union(displaced.select(ZONE)).distinct())
-        rows = panel_of(materialize(_facts_of_zones(saved_facts, zones)))
+        rows = panel_of(materialize(_facts_of_zones(saved_facts, zones, batch_id)))
         saved_panel.upsert(rows.exceptAll(saved_panel.lookup(zones, before=batch_id)), batch_id)
 
     return Maintained(on_update(updates, folder, save), saved_panel.read)

@@ -76,7 +76,8 @@ def incidents_by_zone(
         with cached(changed):
             doubtful.upsert(changed.where(~is_total), batch_id)
             totals = changed.where(is_total)
-            unknown = doubtful.lookup(totals.select(*ZONE_YEAR)).where(cases == NUMBER_PLACEHOLDER)
+            types = doubtful.lookup(totals.select(*ZONE_YEAR), before=batch_id + 1)
+            unknown = types.where(cases == NUMBER_PLACEHOLDER)
             terms = totals.unionByName(unknown.withColumn(incidents.CASES, -cases))
             corrected = terms.groupBy(*ZONE_YEAR).agg(F.sum(cases).alias(incidents.CASES))
             by_zone.upsert(corrected, batch_id)
