@@ -6,7 +6,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetide.operators.profiling import control_totals, for_each_table
 from zonetide.plans import layers
 from zonetide.sinks.layer import Layer
 from zonetide.sources.inputs import DeliveredInputs, Inputs
@@ -38,9 +37,8 @@ def build_l2_layer(
 ) -> DataFrame:
     """Save both layers from the typed tables, and return the second layer's control totals."""
     workspace = Workspace(spark, output_dir, study)
-    names = run_steps(workspace, ["l1", "l2"], Inputs(spark, data_dir))["l2"].n_rows
-    saved = {name: workspace.second_layer.load(name) for name in names}
-    return for_each_table(saved, control_totals)
+    report = run_steps(workspace, ["l1", "l2"], Inputs(spark, data_dir))["l2"].table
+    return report.drop("data_type")
 
 
 def run_all_steps(

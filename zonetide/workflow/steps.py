@@ -42,6 +42,11 @@ def _row_counts(saved: Mapping[str, Saved]) -> dict[str, int]:
     }
 
 
+def _column_report(workspace: Workspace, saved: Mapping[str, Saved]) -> DataFrame:
+    columns = [column for table in saved.values() for column in table.columns]
+    return small_table(workspace.spark, columns, COLUMNS_SCHEMA)
+
+
 def save_first_layer(workspace: Workspace, inputs: Inputs) -> Outcome:
     """Bring every source to yearly grain and clean it.
 
@@ -53,17 +58,20 @@ def save_first_layer(workspace: Workspace, inputs: Inputs) -> Outcome:
     tables = {PLACE_REGISTERS: Split(registers, places.REGISTER, REGISTERS, named=True)}
     tables |= {name: table(name) for name in layers.table_names(workspace.study)}
     saved = workspace.first_layer.save(tables, describe=True)
-    columns = [column for each in saved.values() for column in each.columns]
-    report = small_table(workspace.spark, columns, COLUMNS_SCHEMA)
+    report = _column_report(workspace, saved)
     workspace.reports.save({FIRST_LAYER_REPORT: report})
     return Outcome(_row_counts(saved), report)
 
 
 def save_second_layer(workspace: Workspace, inputs: Inputs) -> Outcome:
-    """Conform the saved first layer. Of the inputs, only the label lists are read."""
+    """Conform the saved first layer, and total the columns as they are written.
+
+    Of the inputs, only the label lists are read.
+    """
     table = layers.second_layer(workspace.first_layer.load, inputs.label_lists, workspace.study)
     names = (layers.PLACES, *layers.table_names(workspace.study))
-    return Outcome(_row_counts(workspace.second_layer.save({name: table(name) for name in names})))
+    saved = workspace.second_layer.save({name: table(name) for name in names}, describe=True)
+    return Outcome(_row_counts(saved), _column_report(workspace, saved))
 
 
 def save_panel(workspace: Workspace) -> Outcome:
