@@ -27,7 +27,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 WHITE_SPACE = frozenset(missing.WHITE_SPACE)
 
 CACHE_BYTES = 48 << 20
-_ENTRY_OVERHEAD = 150
+
+# Encoding a chunk again costs less than most other work on it, so less is remembered.
+_ENCODER_CACHE_BYTES = 24 << 20
 _CHUNKS_PER_CALL = 128
 
 _WHITE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:], "big") for space in WHITE_SPACE]
@@ -92,8 +94,10 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class ChunkMapper:
     """Applies a function from chunks to bytes to whole texts, with a cache of bounded size."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]):
-        self._compute = compute
+    def __init__(
+        self, compute: Callable[[list[str]], Iterable[bytes]], cache_bytes: int | None = None
+    ):
+        self._compute, self._cache_bytes = compute, cache_bytes
         self._chunks = pa.array([], pa.large_string())
         self._results = pa.array([], pa.large_binary())
 
@@ -107,7 +111,7 @@ class ChunkMapper:
 
     def _remember(self, distinct: pa.Array) -> np.ndarray:
         """Each chunk's place in the cache, after computing those that it lacks."""
-        if self._chunks.nbytes + self._results.nbytes > CACHE_BYTES:
+        if self._chunks.nbytes + self._results.nbytes > (self._cache_bytes or CACHE_BYTES):
             # Frequent chunks show up early, so the oldest entries are those worth keeping.
             half = len(self._chunks) // 2
             self._chunks, self._results = self._chunks[:half], self._results[:half]
@@ -152,4 +156,4 @@ def encoder(definition: str) -> ChunkMapper:
         bounds = np.searchsorted(np.cumsum(token_bytes[ids]), starts, "right")
         return _between(ids.itemsize * bounds, pa.py_buffer(ids), pa.large_binary()).to_pylist()
 
-    return ChunkMapper(encode)
+    return ChunkMapper(encode, _ENCODER_CACHE_BYTES)

@@ -124,7 +124,6 @@ def cut_pieces(
             for part in slices(batch["text"]):
                 yield cut(ids, encode(part))
                 ids = ids[len(part) :]
-                pa.default_memory_pool().release_unused()
 
     added = StructType.fromDDL("piece int, start long, length long, token_ids binary")
     return texts.mapInArrow(tokenize, StructType([texts.schema["doc_id"], *added]))

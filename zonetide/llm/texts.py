@@ -1,5 +1,6 @@
 """Batches of texts as NumPy arrays, in portions that keep a task's memory bounded."""
 
+import ctypes
 import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,13 @@ MAX_SEGMENTS = 1 << 10
 WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole texts of at most `SLICE_BYTES`. A longer text is a run of its own."""
     offsets = np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy())]
@@ -24,6 +32,7 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
     while start < len(texts):
         end = max(start + 1, np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right") - 1)
         yield texts[start:end]
+        _release_memory()
         start = end
 
 
