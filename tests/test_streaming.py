@@ -18,6 +18,7 @@ from tests.support import (
 )
 from zonetide.jobs import sql
 from zonetide.plans.indicators import RENT_PER_HOME, RENT_PER_M2, rent_by_zone
+from zonetide.sinks.upsert import SumTable
 from zonetide.sources.landing import load_sources
 from zonetide.sources.tables import SCHEMAS, read_label_lists, read_table
 from zonetide.streaming import ingestion, panel, tables
@@ -99,6 +100,37 @@ def test_the_streamed_panel_equals_the_batch_panel_after_every_run(spark, label_
             record.unlink()
 
 
+def test_the_streamed_panel_moves_places_without_state_in_memory(spark, label_lists, tmp_path):
+    def listing(order, zone):
+        year = "2015-01-01"
+        return (order, "hoteles", None, year, year, "", zone, "", "Unlisted", 0.0, 0.0, 41.5, 2.2)
+
+    def hotels_after(run, **rows):
+        inbox = tmp_path / "inbox"
+        for name in panel.TABLES:
+            write_table(inbox / name / f"{run}.parquet", name, rows.get(name, []))
+        streams = {name: read_arrivals(spark, str(inbox / name), name) for name in panel.TABLES}
+        saved = panel.zone_year_panel(streams, label_lists, f"{tmp_path}/out").catch_up()
+        assert not list((tmp_path / "out" / "checkpoint").glob("state/*"))
+        return dict(saved.select("id_barrio", "num_ubic_hoteles").collect())
+
+    early = {
+        "superficie": [(zone, "Nord", 1.0) for zone in (1, 2)],
+        "incidentes": [(2015, 1, 5, "BARALLES", zone, "Nord", 3) for zone in (1, 2)],
+    }
+    assert hotels_after(0, registros_lugares=[listing(9, 1)], **early) == {1: 0, 2: None}
+    assert hotels_after(1, registros_lugares=[listing(8, 2)]) == {1: None, 2: 0}
+
+
+def test_sums_count_each_batch_once_across_snapshots_and_repeats(spark, tmp_path):
+    table = SumTable(spark, str(tmp_path), "key int, n bigint", ["key"], snapshot_every=2)
+    batches = [[(1, 1), (2, 5)], [(1, 10)], [(1, 100)], [(2, -5)]]
+    for batch_id in (0, 1, 2, 2, 3, 3):
+        table.upsert(spark.createDataFrame(batches[batch_id], table.schema), batch_id)
+        assert_same_rows(table.written_by(batch_id), batches[batch_id])
+    assert_same_rows(table.read(), [(1, 111), (2, 0)])
+
+
 def test_streamed_incident_totals(deliver_with_a_crash, odd_dir, label_lists):
     def maintain(rows, folder):
         return tables.incidents_by_zone(rows, label_lists, folder)

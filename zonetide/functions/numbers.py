@@ -9,6 +9,9 @@ INTEGER_PATTERN = r"^ *[+-]?[0-9]++ *\z"
 DECIMAL_PATTERN = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _NO_EXPONENT_PATTERN = r"^ *[+-]?[0-9]++\.?[0-9]*+ *\z"
 
+# Names for the columns of `mean_parts`.
+MEAN_PARTS = ("exact_sum", "rest_sum", "n_values")
+
 
 def parse_number(name: str, sql_type: str) -> Column:
     """A text column as `int`, `bigint` or `double`; null where it is no number of that type.
@@ -36,10 +39,20 @@ def exact_mean(value: Column) -> Column:
     Values are summed exactly, as decimals with 18 places, and divided once. Only those of a
     billion or more, which could overflow that sum, are summed as doubles.
     """
+    return mean_of_parts(*mean_parts(value))
+
+
+def mean_parts(value: Column) -> tuple[Column, Column, Column]:
+    """The two sums and the count behind `exact_mean`. Those of several groups can be added up."""
     small = F.abs(value) < 1e9
-    exact = F.sum(F.when(small, value).cast("decimal(28, 18)")).cast("double")
-    rest = F.sum(F.when(~small, value))
-    return F.try_divide(F.coalesce(exact + rest, exact, rest), F.count(value))
+    exact = F.sum(F.when(small, value).cast("decimal(28, 18)"))
+    return exact, F.sum(F.when(~small, value)), F.count(value)
+
+
+def mean_of_parts(exact: Column, rest: Column, count: Column) -> Column:
+    """The mean that `mean_parts` stand for."""
+    exact = exact.cast("double")
+    return F.try_divide(F.coalesce(exact + rest, exact, rest), count)
 
 
 def round_half_even(value: Column, digits: int = 2) -> Column:

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 Rules = Mapping[str, Column]
 
 
+def passes(rules: Rules) -> Column:
+    """Whether a row satisfies every rule."""
+    return reduce(and_, rules.values())
+
+
 def passing(table: DataFrame, rules: Rules) -> DataFrame:
     """The rows that satisfy every rule."""
-    return table.where(reduce(and_, rules.values()))
+    return table.where(passes(rules))
 
 
 def failing(table: DataFrame, rules: Rules) -> DataFrame:

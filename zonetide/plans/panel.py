@@ -1,5 +1,7 @@
 """The panel: one row per zone and year, with all indicators side by side."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,16 @@ def build_panel(
     another table lacks for such a row is null. A key that a table repeats gives a row for each
     combination. Without `place_counts`, the registers aren't read at all.
     """
-    incidents = layer("incidentes").where(F.col(YEAR).between(*study.period))
     count = counts_by_found_category if study.categories_from_data else counts_by_category
-    extras = [count(layer(PLACES))] if place_counts else []
-    rows = attach(_with_indicators(incidents, layer), extras, ZONE_YEAR)
+    return join_panel(layer, [count(layer(PLACES))] if place_counts else [], study)
+
+
+def join_panel(
+    layer: Tables, counts: Iterable[DataFrame], study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """`build_panel`, with places that are already counted per zone-year."""
+    incidents = layer("incidentes").where(F.col(YEAR).between(*study.period))
+    rows = attach(_with_indicators(incidents, layer), counts, ZONE_YEAR)
     rows = rows.withColumn("anyo_date", first_of_january(YEAR))
     if study.vehicle_ages:
         rows = attach(rows, [layer(VEHICLES)], ZONE_YEAR)

@@ -13,7 +13,7 @@ from zonetide.operators.grouping import group_by_known, keep_first
 from zonetide.operators.labels import categorize_or_keep, label_list
 from zonetide.operators.periods import pair_years, rank_by_change
 from zonetide.operators.reshape import count_wide, cross_tabulate
-from zonetide.operators.screening import Rules, failing, passing
+from zonetide.operators.screening import Rules, failing, passes, passing
 from zonetide.operators.shares import shares_beside_city
 from zonetide.sources.catalog import REGISTER_SOURCES
 from zonetide.sources.delimited import passes_filters
@@ -102,6 +102,14 @@ def categorized_places(
     return kept.withColumn("anyo_date", first_of_january(YEAR))
 
 
+def with_counted_category(
+    places: DataFrame, label_lists: DataFrame, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The counted registers' places, without a category if `categorized_places` drops them."""
+    category = F.when(passes(_rules(study)), F.col(CATEGORY))
+    return _candidates(places, label_lists, study).withColumn(CATEGORY, category)
+
+
 def rejected_places(
     places: DataFrame, label_lists: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

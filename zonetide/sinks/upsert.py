@@ -1,4 +1,4 @@
-"""A keyed Parquet table that a stream keeps current."""
+"""Keyed Parquet tables that a stream keeps current."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -36,28 +36,42 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Save one batch's rows, at most one per key. Batches are numbered from 0."""
-        if batch_id > 0 and self._is_snapshot(batch_id):
-            newest = changes.withColumn(_BATCH, F.lit(batch_id))
-            changes = self._newest(self._versions(before=batch_id).unionByName(newest))
-        path = self._path(batch_id)
-        changes.write.parquet(path, mode="overwrite")
+        path, changes_path = self._path(batch_id), self._changes_path(batch_id)
+        changes.write.parquet(changes_path, mode="overwrite")
+        if path != changes_path:
+            newest = self.written_by(batch_id).withColumn(_BATCH, F.lit(batch_id))
+            snapshot = self._merged(self._versions(before=batch_id).unionByName(newest))
+            snapshot.write.parquet(path, mode="overwrite")
         files.write_text(self.spark, f"{path}/{_COMMITTED}", "")
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that one batch handed to `upsert`."""
+        return self.spark.read.schema(self.schema).parquet(self._changes_path(batch_id))
+
     def read(self) -> DataFrame:
         """The current rows."""
         names = files.list_names(self.spark, self.folder)
         batch_ids = [int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}=")]
-        return self._newest(self._versions(before=max(batch_ids, default=0) + 1))
+        return self._merged(self._versions(before=max(batch_ids, default=0) + 1))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows that match `wanted` in its key columns, as they were `before` a batch."""
+        return self.matching(broadcast_if_small(wanted), before)
+
+    def matching(self, wanted: DataFrame, before: int) -> DataFrame:
+        """`lookup`, for a caller that has already decided whether to broadcast `wanted`."""
         versions = self._versions(before)
-        matching = versions.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
-        return self._newest(matching.select(*versions.columns))
+        found = versions.join(wanted, wanted.columns, "left_semi")
+        return self._merged(found.select(*versions.columns))
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/{_BATCH}={batch_id}"
 
+    def _changes_path(self, batch_id: int) -> str:
+        if batch_id > 0 and self._is_snapshot(batch_id):
+            return f"{self.folder}/_changes/{batch_id}"
+        return self._path(batch_id)
+
     def _is_snapshot(self, batch_id: int) -> bool:
         return batch_id % self.snapshot_every == 0
 
@@ -75,5 +89,14 @@ class UpsertTable:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _merged(self, versions: DataFrame) -> DataFrame:
         return keep_first(versions, self.keys, -F.col(_BATCH)).drop(_BATCH)
+
+
+class SumTable(UpsertTable):
+    """An `UpsertTable` in which a batch's values are added to those that their keys have."""
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        rows = versions.drop(_BATCH)
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*sums).select(*rows.columns)

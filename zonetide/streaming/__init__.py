@@ -3,6 +3,7 @@
 Reports can come years late, so nothing here has a watermark: no row is ever too late, and state
 grows with the number of keys. Results don't depend on batch sizes, arrival order or restarts.
 
-A stream has one state store per shuffle partition, fixed when it first starts.
+The stream of a single table has one state store per shuffle partition, fixed when it first starts.
 For large state, set `spark.sql.streaming.stateStore.providerClass` to the RocksDB provider.
+The panel's stream needs neither: all that it remembers lies in Parquet tables beside the panel.
 """

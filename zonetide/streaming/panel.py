@@ -1,28 +1,37 @@
 """The panel, kept current while all of its sources arrive as streams.
 
-One streaming aggregate boils every source down to *facts*: a sum per incident type, a mean per
-price or income, the first listing per place and year. A fact stands for all rows so far, and is
-not cleaned. Each batch saves the facts that changed and applies the rules of the batch panel to
-the facts of the zones that it touched.
+Each batch boils its rows down to *facts*: a sum per incident type, the sum and count behind each
+mean, and by how much the counts of places changed. Facts are not cleaned, and those of several
+batches add up to those of all their rows. They are saved in one narrow table per source, so the
+executors hold nothing between batches. The rules of the batch panel are then applied to the facts
+of the zone-years that the batch touched.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetide.columns import YEAR, ZONE, ZONE_YEAR
+from zonetide.columns import (
+    CATEGORY,
+    COUNT_PREFIX,
+    PLACE_CATEGORIES,
+    YEAR,
+    ZONE,
+    ZONE_NAME,
+    ZONE_YEAR,
+)
 from zonetide.functions.missing import nan_as_null
-from zonetide.functions.numbers import exact_mean
+from zonetide.functions.numbers import MEAN_PARTS, mean_of_parts, mean_parts
 from zonetide.operators.cleaning import clean
-from zonetide.operators.grouping import total
-from zonetide.operators.joins import stack
+from zonetide.operators.grouping import group_by_known, keep_first, total
+from zonetide.operators.joins import broadcast_if_small, stack
 from zonetide.plans import incidents, indicators, layers, places
-from zonetide.plans.panel import build_panel
-from zonetide.runtime.scratch import cached, materialize
-from zonetide.runtime.session import small_table
-from zonetide.sinks.upsert import UpsertTable
+from zonetide.plans.panel import join_panel
+from zonetide.runtime.scratch import cached
+from zonetide.runtime.session import run_concurrently, small_table
+from zonetide.sinks.upsert import SumTable, UpsertTable
 from zonetide.sources.inputs import typed_source
 from zonetide.sources.tables import PLACE_REGISTERS, Tables
 from zonetide.streaming.arrivals import Maintained
@@ -40,47 +49,121 @@ TABLES = (
     PLACE_REGISTERS,
 )
 
-_FACT_KEY = ("source", "fact")
-
-# For each source but the registers: the columns that identify a fact, and the one to average.
-_FACTS = {
-    "superficie": ((ZONE,), None),
-    "inmigracion": (ZONE_YEAR, None),
-    "natalidad": (ZONE_YEAR, None),
-    "ocupacion_media_piso": (ZONE_YEAR, None),
-    "incidentes": (incidents.TYPE_KEY, None),
-    "precio_alquiler": ((*ZONE_YEAR, "tipo_valor"), "precio_mes"),
-    "precio_compra_venta": ((*ZONE_YEAR, "tipo_valor"), "euros"),
-    "renta": (ZONE_YEAR, indicators.INCOME),
+# The columns that identify a fact: where it is one of the source's rows, and where it is a sum.
+_ROW_KEYS = {
+    "superficie": (ZONE,),
+    "inmigracion": ZONE_YEAR,
+    "natalidad": ZONE_YEAR,
+    "ocupacion_media_piso": ZONE_YEAR,
+}
+_SUM_KEYS = {
+    PLACE_REGISTERS: ZONE_YEAR,
+    "incidentes": incidents.TYPE_KEY,
+    "precio_alquiler": (*ZONE_YEAR, "tipo_valor"),
+    "precio_compra_venta": (*ZONE_YEAR, "tipo_valor"),
+    "renta": ZONE_YEAR,
+}
+_AVERAGED = {
+    "precio_alquiler": "precio_mes",
+    "precio_compra_venta": "euros",
+    "renta": indicators.INCOME,
 }
+_MEASURES = (indicators.RENT_PER_HOME, indicators.RENT_PER_M2, indicators.SALE_PRICE_PER_M2)
+
+# Where a place's first listing counts in a year, and where the one that it displaced did.
+_PLACE_YEAR = ["place", YEAR]
+_FIRST_LISTINGS = (
+    f"place string, {YEAR} int, {places.SOURCE_ORDER} bigint, {ZONE} bigint, category_no bigint, "
+    "old_zone bigint, old_category_no bigint"
+)
 
 
-def _facts(sources: Tables, label_lists: DataFrame, study: Study) -> DataFrame:
-    def tagged(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return rows.withColumns({"source": F.lit(name), "fact": F.to_json(F.struct(*key))})
+def _listings(registers: DataFrame, label_lists: DataFrame, study: Study) -> DataFrame:
+    """Each listing's study years, with the zone and category in which it would count, if any.
 
+    `category_no` counts `PLACE_CATEGORIES` from 1, and is 0 for any other category.
+    """
+    named = registers.withColumn("place", F.to_json(F.array("id", places.REGISTER)))
+    years = places.listing_years(named, study, study.max_year).dropna(subset=YEAR)
+    cleaned = clean(years, keep=[*_PLACE_YEAR, places.SOURCE_ORDER, places.REGISTER])
+    number = F.array_position(F.lit(list(PLACE_CATEGORIES)), F.col(CATEGORY))
+    return places.with_counted_category(cleaned, label_lists, study).select(
+        *_PLACE_YEAR, places.SOURCE_ORDER, ZONE, number.alias("category_no")
+    )
+
+
+def _needed_rows(sources: Tables, label_lists: DataFrame, study: Study) -> dict[str, DataFrame]:
+    """The rows and columns of each source that bear on the panel."""
     in_study = layers.only_years(sources, study.years)
-    listings = places.listing_years(sources(PLACE_REGISTERS), study, study.max_year)
-    parts = [tagged(PLACE_REGISTERS, listings.dropna(subset=YEAR), places.PLACE_KEY)]
-    for name, (key, _) in _FACTS.items():
-        rows = in_study(name)
-        if name == "incidentes":
-            rows = incidents.counted_reports(rows, label_lists, study)
-        parts.append(tagged(name, rows, key).withColumn(places.SOURCE_ORDER, F.lit(0)))
-    rows = stack(parts)
-    merged = {name: exact_mean(nan_as_null(name)) for _, name in _FACTS.values() if name}
-    merged[incidents.CASES] = total(incidents.CASES)
-    first = F.min_by(F.struct(*rows.drop(*_FACT_KEY, *merged).columns), places.SOURCE_ORDER)
-    facts = rows.groupBy(*_FACT_KEY).agg(
-        first.alias("first"), *(value.alias(name) for name, value in merged.items())
+    reports = incidents.counted_reports(in_study("incidentes"), label_lists, study)
+    needed = {
+        PLACE_REGISTERS: _listings(sources(PLACE_REGISTERS), label_lists, study),
+        "incidentes": reports.select(*incidents.TYPE_KEY, incidents.CASES),
+    }
+    for name, value in _AVERAGED.items():
+        rows = in_study(name).select(*_SUM_KEYS[name], value)
+        has_measures = "tipo_valor" in rows.columns
+        needed[name] = rows.where(F.col("tipo_valor").isin(*_MEASURES)) if has_measures else rows
+    for name in _ROW_KEYS:
+        needed[name] = in_study(name) if name == "superficie" else in_study(name).drop(ZONE_NAME)
+    return needed
+
+
+def _new_first_listings(listings: DataFrame, saved: UpsertTable, batch_id: int) -> DataFrame:
+    """Save and return the listings of a batch that precede all others of their place and year."""
+    order = places.SOURCE_ORDER
+    with cached(keep_first(listings, _PLACE_YEAR, order)) as arrived:
+        old = saved.lookup(arrived.select(*_PLACE_YEAR), before=batch_id).selectExpr(
+            *_PLACE_YEAR, f"{order} old_order", f"{ZONE} old_zone", "category_no old_category_no"
+        )
+        both = arrived.join(old, _PLACE_YEAR, "left")
+        firsts = both.where(f"old_order IS NULL OR {order} < old_order")
+        saved.upsert(firsts.drop("old_order"), batch_id)
+    return saved.written_by(batch_id)
+
+
+def _count_changes(firsts: DataFrame) -> DataFrame:
+    """Per zone-year, the places that new first listings add, less those that they displace."""
+    moves = firsts.selectExpr(
+        YEAR,
+        f"stack(2, {ZONE}, category_no, 1, old_zone, old_category_no, -1) "
+        f"AS ({ZONE}, category_no, change)",
     )
-    return facts.select(*_FACT_KEY, "first.*", *merged)
+    counts = (
+        total(F.when(F.col("category_no") == number, F.col("change"))).alias(COUNT_PREFIX + name)
+        for number, name in enumerate(PLACE_CATEGORIES, 1)
+    )
+    return moves.dropna().groupBy(*ZONE_YEAR).agg(total("change").alias("n_places"), *counts)
+
 
+def _facts(name: str, rows: DataFrame) -> DataFrame:
+    """The facts of some rows of a source; for the registers, of their new first listings."""
+    if name == PLACE_REGISTERS:
+        return _count_changes(rows)
+    if name == "incidentes":
+        return incidents.sum_by_type(rows)
+    if name in _AVERAGED:
+        parts = mean_parts(nan_as_null(_AVERAGED[name]))
+        named = (part.alias(column) for part, column in zip(parts, MEAN_PARTS))
+        return group_by_known(rows, _SUM_KEYS[name]).agg(*named)
+    return rows.dropDuplicates(list(_ROW_KEYS[name]))
 
-def _facts_of_zones(saved: UpsertTable, zones: DataFrame, batch_id: int) -> DataFrame:
-    """The facts of some zones after a batch. A place that was once in one may have moved on."""
-    once_there = saved.lookup(zones, before=batch_id + 1).select(*_FACT_KEY)
-    return saved.lookup(once_there, before=batch_id + 1).join(zones, ZONE, "semi")
+
+def _panel(facts: Tables, label_lists: DataFrame, study: Study) -> DataFrame:
+    def source(name: str) -> DataFrame:
+        if name in _AVERAGED:
+            return facts(name).withColumn(_AVERAGED[name], mean_of_parts(*map(F.col, MEAN_PARTS)))
+        return facts(name)
+
+    yearly = layers.first_layer(source, study, clean_keys=False)
+    counts = facts(PLACE_REGISTERS).where("n_places > 0").drop("n_places")
+    return join_panel(layers.second_layer(yearly, label_lists, study), [counts], study)
+
+
+def _zone_years(facts: DataFrame, study: Study) -> DataFrame:
+    """The panel rows that facts bear on. One without a year bears on all the years of its zone."""
+    year = F.col(YEAR) if YEAR in facts.columns else F.explode(F.lit(list(study.years)))
+    return facts.withColumn(YEAR, year).select(*ZONE_YEAR)
 
 
 def zone_year_panel(
@@ -95,31 +178,38 @@ def zone_year_panel(
     """
     if study.vehicle_ages or study.categories_from_data:
         raise ValueError("A streamed panel has only the usual columns")
-    sources = partial(typed_source, streams.get)
-
-    def panel_of(facts: DataFrame) -> DataFrame:
-        def own(name: str) -> DataFrame:
-            return facts.where(F.col("source") == name)
-
-        yearly = layers.first_layer(lambda name: own(name).select(*sources(name).columns), study)
-
-        def first(name: str) -> DataFrame:
-            is_places = name == PLACE_REGISTERS
-            return clean(own(name), keep=[places.REGISTER]) if is_places else yearly(name)
-
-        return build_panel(layers.second_layer(first, label_lists, study), study)
-
-    updates = _facts(sources, label_lists, study)
-    saved_facts = table_for(updates, f"{folder}/facts", _FACT_KEY)
-    no_facts = small_table(updates.sparkSession, [], saved_facts.schema)
-    saved_panel = table_for(panel_of(no_facts), f"{folder}/panel", ZONE_YEAR)
-
-    def save(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            saved_facts.upsert(changed, batch_id)
-            displaced = saved_facts.lookup(changed.select(*_FACT_KEY), before=batch_id)
-            zones = materialize(changed.select(ZONE).union(displaced.select(ZONE)).distinct())
-        rows = panel_of(materialize(_facts_of_zones(saved_facts, zones, batch_id)))
-        saved_panel.upsert(rows.exceptAll(saved_panel.lookup(zones, before=batch_id)), batch_id)
-
-    return Maintained(on_update(updates, folder, save), saved_panel.read)
+    needed = _needed_rows(partial(typed_source, streams.get), label_lists, study)
+    arrivals = stack(rows.withColumn("source", F.lit(name)) for name, rows in needed.items())
+    spark = arrivals.sparkSession
+
+    first_listings = UpsertTable(spark, f"{folder}/first_listings", _FIRST_LISTINGS, _PLACE_YEAR)
+    schemas = {name: rows.schema.toNullable().toDDL() for name, rows in needed.items()}
+    schemas[PLACE_REGISTERS] = _FIRST_LISTINGS
+    no_facts = {name: _facts(name, small_table(spark, [], it)) for name, it in schemas.items()}
+    saved_facts = {
+        name: table_for(no_facts[name], f"{folder}/facts/{name}", key, kind)
+        for kind, keys in ((SumTable, _SUM_KEYS), (UpsertTable, _ROW_KEYS))
+        for name, key in keys.items()
+    }
+    saved_panel = table_for(_panel(no_facts.get, label_lists, study), f"{folder}/panel", ZONE_YEAR)
+
+    def save_facts(batch: DataFrame, batch_id: int, name: str) -> DataFrame:
+        rows = batch.where(F.col("source") == name).select(*needed[name].columns)
+        if name == PLACE_REGISTERS:
+            rows = _new_first_listings(rows, first_listings, batch_id)
+        saved_facts[name].upsert(_facts(name, rows), batch_id)
+        return saved_facts[name].written_by(batch_id)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            changes = run_concurrently(spark, partial(save_facts, batch, batch_id), saved_facts)
+        with cached(stack(_zone_years(facts, study) for facts in changes).distinct()) as touched:
+            touched = broadcast_if_small(touched)
+            facts = {
+                name: it.matching(touched if YEAR in it.keys else touched.drop(YEAR), batch_id + 1)
+                for name, it in saved_facts.items()
+            }
+            rows = _panel(facts.get, label_lists, study)
+            saved_panel.upsert(rows.exceptAll(saved_panel.matching(touched, batch_id)), batch_id)
+
+    return Maintained(on_update(arrivals, folder, save), saved_panel.read)

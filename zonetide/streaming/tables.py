@@ -21,9 +21,11 @@ from zonetide.streaming.arrivals import Maintained
 from zonetide.study import DEFAULT_STUDY, Study
 
 
-def table_for(updates: DataFrame, path: str, keys: Sequence[str]) -> UpsertTable:
+def table_for(
+    updates: DataFrame, path: str, keys: Sequence[str], kind: type[UpsertTable] = UpsertTable
+) -> UpsertTable:
     """A keyed table with the columns of `updates`."""
-    return UpsertTable(updates.sparkSession, path, updates.schema.toNullable().toDDL(), keys)
+    return kind(updates.sparkSession, path, updates.schema.toNullable().toDDL(), keys)
 
 
 def on_update(
