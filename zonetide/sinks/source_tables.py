@@ -54,12 +54,13 @@ class SavedSources:
         return rejected.select("id_fichero", "fuente", "ruta")
 
     def row_counts(self, into: str = "n_rows") -> DataFrame:
-        """The number of saved records of each file that has any."""
+        """The number of saved records of each file that has any, and the `parts` they lie in."""
         origins = stack(
-            self.records(source.name).select("id_fichero", F.lit(source.name).alias("fuente"))
-            for source in self.sources
+            self.records(it.name).select("id_fichero", F.lit(it.name).alias("fuente"), "part")
+            for it in self.sources
         )
-        return origins.groupBy("id_fichero", "fuente").agg(F.count("*").alias(into))
+        by_file = origins.groupBy(*origins.columns).count().groupBy("id_fichero", "fuente")
+        return by_file.agg(F.sum("count").alias(into), F.collect_list("part").alias("parts"))
 
     def summary(self) -> DataFrame:
         """Files, rejected files and saved records per source that has a file."""

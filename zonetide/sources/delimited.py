@@ -109,10 +109,17 @@ def typed_columns(source: CsvSource) -> list[Column]:
 
 
 class CsvFiles:
-    """The files of some sources in a landing table, at each stage from bytes to typed records."""
+    """The files of some sources in a landing table, at each stage from bytes to typed records.
 
-    def __init__(self, landing: DataFrame, sources: Sequence[CsvSource] = SOURCES):
+    Records are dealt out to `n_tasks` tasks. Give that number for a table that comes out of a
+    shuffle, or Spark runs the shuffle once more just to count its partitions.
+    """
+
+    def __init__(
+        self, landing: DataFrame, sources: Sequence[CsvSource] = SOURCES, n_tasks: int | None = None
+    ):
         self.sources = sources
+        self._n_tasks = n_tasks
         self._files = landing.where(F.col("fuente").isin([source.name for source in sources]))
 
     def split(self) -> DataFrame:
@@ -141,7 +148,7 @@ class CsvFiles:
         cut = f"transform({starts}, start -> slice(records, start + 1, {RECORDS_PER_RUN}))"
         return (
             files.selectExpr(*carried, f"posexplode_outer({cut}) AS (run_no, run)")
-            .repartition(task_count(self._files), "id_fichero", "run_no")
+            .repartition(self._n_tasks or task_count(self._files), "id_fichero", "run_no")
             .selectExpr(*carried, "run_no", "posexplode_outer(run) AS (place, record)")
             .select(
                 *carried,

@@ -97,6 +97,8 @@ class LoadedSources:
         return self.files().where(F.col("binding") == REJECTED).drop("binding")
 
 
-def load_sources(files: DataFrame, sources: Sequence[CsvSource] = SOURCES) -> LoadedSources:
-    """Parse a landing table once, for all its sources."""
-    return LoadedSources.of(CsvFiles(files, sources).raw_rows(), sources)
+def load_sources(
+    files: DataFrame, sources: Sequence[CsvSource] = SOURCES, n_tasks: int | None = None
+) -> LoadedSources:
+    """Parse a landing table once, for all its sources. For `n_tasks`, see `CsvFiles`."""
+    return LoadedSources.of(CsvFiles(files, sources, n_tasks).raw_rows(), sources)

@@ -1,9 +1,11 @@
 """Bringing saved sources up to date after the publisher adds, corrects or withdraws files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from zonetide.functions.quoting import constant
 from zonetide.operators.joins import broadcast_if_small
+from zonetide.operators.partitioning import task_count
 from zonetide.runtime.scratch import stage
 from zonetide.runtime.session import run_concurrently
 from zonetide.sinks.guard import check_replaceable
@@ -12,10 +14,13 @@ from zonetide.sources.landing import FILES, load_sources
 
 # Files with neighbouring ids share a part of their table, so that an update rewrites few parts.
 FILES_PER_PART = 1000
+
+# Every part costs a folder and a file, so their number follows a source's bytes, not its ids.
+DELIVERED_BYTES_PER_PART = 32 << 20
+MIN_PARTS = 4
 MAX_PARTS = 1024
 
 _KEY = ["id_fichero", "fuente"]
-_PART = f"int(pmod(id_fichero DIV {FILES_PER_PART}, {MAX_PARTS}))"
 
 
 def _compare(saved: SavedSources, landing: DataFrame) -> DataFrame:
@@ -24,7 +29,7 @@ def _compare(saved: SavedSources, landing: DataFrame) -> DataFrame:
     A file is `intact` if it is unchanged and all the records noted for it are really there.
     """
     digest = "concat(codificacion, ':', sha2(contenido, 256)) AS digest"
-    today = landing.selectExpr(*_KEY, "ruta", digest)
+    today = landing.selectExpr(*_KEY, "ruta", digest, "octet_length(contenido) AS n_bytes")
     before = saved.files().selectExpr(*_KEY, "binding", "digest AS old_digest", "n_rows AS noted")
     status = """
         CASE WHEN digest IS NULL THEN 'withdrawn' WHEN old_digest IS NULL THEN 'added'
@@ -38,13 +43,24 @@ def _compare(saved: SavedSources, landing: DataFrame) -> DataFrame:
     )
 
 
+def _new_part(files: DataFrame) -> Column:
+    """The part for a file's newly loaded records. Records that are kept stay in theirs."""
+    counts = {
+        name: min(max((size or 0) // DELIVERED_BYTES_PER_PART, MIN_PARTS), MAX_PARTS)
+        for name, size in files.groupBy("fuente").sum("n_bytes").collect()
+    }
+    n_parts = f"{constant(counts, 'map<string, int>')}[fuente]"
+    return F.expr(f"int(pmod(id_fichero DIV {FILES_PER_PART}, {n_parts}))")
+
+
 def _replace_parts(saved: SavedSources, name: str, parts: list[int], rows: DataFrame) -> None:
-    path = saved.path(name)
+    path, written = saved.path(name), Observation()
     check_replaceable(saved.spark, path)
-    # Computed in full first, since the rows come from the parts that they replace.
-    rows = stage(rows)
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "part")
-    for emptied in set(parts) - {row.part for row in rows.select("part").distinct().collect()}:
+    # Unless a part's rows are gathered, every task writes a file to every part.
+    gathered = rows.hint("rebalance", "part").observe(written, F.collect_set("part").alias("parts"))
+    # A dynamic overwrite replaces the parts only after it has read and written all rows.
+    gathered.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "part")
+    for emptied in set(parts) - set(written.get["parts"]):
         rows.drop("part").limit(0).write.parquet(f"{path}/part={emptied}", "overwrite")
 
 
@@ -57,21 +73,26 @@ def sync_sources(saved: SavedSources, landing: DataFrame) -> DataFrame:
     """
     landing = landing.where(F.col("fuente").isin([source.name for source in saved.sources]))
     files = stage(_compare(saved, landing))
-    stale = files.where("NOT intact").select(*_KEY)
-    touched = dict(stale.groupBy("fuente").agg(F.collect_set(F.expr(_PART))).collect())
-    stale = broadcast_if_small(stale)
-    loaded = load_sources(landing.join(stale, _KEY, "semi"), saved.sources)
+    stale, new_part = files.where("NOT intact"), _new_part(files)
+    parts = F.explode(F.array_append(F.coalesce("parts", F.array()), new_part))
+    touched = dict(
+        stale.withColumn("part", parts).groupBy("fuente").agg(F.collect_set("part")).collect()
+    )
+    # Where the keys are too many to broadcast, a hash join at least sorts no contents.
+    wanted = broadcast_if_small(stale.select(*_KEY).hint("shuffle_hash"))
+    loaded = load_sources(landing.join(wanted, _KEY, "semi"), saved.sources, task_count(landing))
 
     def update(name: str) -> None:
+        own = broadcast_if_small(stale.where(F.col("fuente") == name).select("id_fichero"))
         kept = saved.records(name).where(F.col("part").isin(touched[name]))
-        kept = kept.withColumn("fuente", F.lit(name)).join(stale, _KEY, "anti")
-        new = loaded.records(name).withColumn("part", F.expr(_PART))
+        kept = kept.join(own, "id_fichero", "anti").withColumn("fuente", F.lit(name))
+        new = loaded.records(name).withColumn("part", new_part)
         _replace_parts(saved, name, touched[name], new.unionByName(kept).drop("fuente"))
 
     run_concurrently(saved.spark, update, touched)
     files = stage(
         files.join(loaded.files().selectExpr(*_KEY, "binding AS new_binding"), _KEY, "left")
-        .join(saved.row_counts("rows_after"), _KEY, "left")
+        .join(saved.row_counts("rows_after").drop("parts"), _KEY, "left")
         .fillna(0, "rows_after")
     )
     if touched:
