@@ -1,6 +1,7 @@
 """Reading delivered files, against Python's own CSV and JSON readers."""
 
 import csv
+import gzip
 import json
 import random
 import re
@@ -326,6 +327,33 @@ def test_plain_files_are_streamed_whatever_their_records_hold(spark, tmp_path, e
     assert_same_rows(found.rejected_files().select("ruta"), [("long/bad",), ("long/empty",)])
 
 
+def test_many_small_plain_files_share_few_tasks(spark, tmp_path):
+    n_files = 100 * spark.sparkContext.defaultParallelism
+    (tmp_path / "tiny").mkdir()
+    for number in range(n_files):
+        (tmp_path / "tiny" / f"{number:06}.csv").write_text(f"N\n{number}\n")
+    found = load_folder(spark, str(tmp_path), [catalog.CsvSource("tiny", ("N",), "n int")])
+    numbered = found.records("tiny").select("id_fichero", "n")
+    assert_same_rows(numbered, [(number, number) for number in range(n_files)])
+    assert len(found.rows.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("whole_bytes", [0, 200])
+def test_streamed_and_whole_files_load_alike(spark, odd_dir, tmp_path, monkeypatch, whole_bytes):
+    monkeypatch.setattr("zonetide.sources.folder.MAX_WHOLE_FILE_BYTES", whole_bytes)
+    test_plain_files_load_like_a_landing_table(spark, odd_dir, tmp_path)
+
+
+def test_packed_files_and_further_encodings_load_under_any_name(spark, tmp_path):
+    (tmp_path / "odd").mkdir()
+    (tmp_path / "odd" / "a[1] {2}*.csv.gz").write_bytes(gzip.compress(b"N\n1\n"))
+    (tmp_path / "odd" / "b%20+?.csv").write_bytes(b"N\n2\n")
+    (tmp_path / "odd" / "b%20+c.csv").write_bytes(b"N\n3\n")
+    source = catalog.CsvSource("odd", ("N",), "n int")
+    found = load_folder(spark, str(tmp_path), [source], {"odd/b%20+?.csv": "us-ascii"})
+    assert_same_rows(found.table("odd"), [(1,), (2,), (3,)])
+
+
 def test_sources_with_different_separators_are_read_together(spark):
     comma = catalog.CsvSource("comma", ("A (x)", "B"), "a string, b int")
     semicolon = replace(comma, name="semicolon", separator=";")

@@ -13,6 +13,9 @@ from zonetide.functions.quoting import identifier, literal
 
 BYTE_ORDER_MARK = "\N{BOM}"
 
+# The encodings that `decoded` knows.
+DECODED_ENCODINGS = ("utf-8", "utf-16", "utf-16le", "utf-16be", "iso-8859-1")
+
 # Well-formed UTF-16, seen byte by byte: ordinary code units and complete surrogate pairs.
 _UTF16_PATTERNS = {
     "UTF-16LE": r"(?s)^(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z",
