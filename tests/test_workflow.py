@@ -1,5 +1,6 @@
 """Whole runs: what they save, and how they restart, rerun and refresh."""
 
+import gzip
 import json
 from collections import Counter
 from pathlib import Path
@@ -25,12 +26,14 @@ from tests.support import (
 from zonetide import Study, cli
 from zonetide.columns import KPIS
 from zonetide.jobs import maps, panel, places, sql, workflow
-from zonetide.plans.layers import both_layers
+from zonetide.plans.layers import both_layers, first_layer
 from zonetide.plans.panel import build_panel
+from zonetide.plans.places import cleaned_places
 from zonetide.plans.trends import kpi_evolution
 from zonetide.sinks.layer import TableNotReadyError
 from zonetide.sources.catalog import REGISTERS, SOURCES
 from zonetide.sources.inputs import Inputs
+from zonetide.sources.tables import PLACE_REGISTERS, SCHEMAS
 from zonetide.workflow import Workspace, run_steps
 from zonetide.workflow.refresh import refresh_year
 
@@ -184,6 +187,30 @@ def test_a_rerun_with_other_years_leaves_nothing_stale(spark, odd_dir, tmp_path)
     assert len(saved_rows(tmp_path, "l3", "dataset")) == rows.count()
 
 
+def test_a_rerun_replaces_plain_layers_by_gzipped_csv(spark, odd_dir, tmp_path):
+    (tmp_path / "l1" / "renta").mkdir(parents=True)
+    (tmp_path / "l1" / "renta" / "part-00000.csv").write_text("anyo\n2015\n")
+    workflow.rerun_with_new_window(spark, odd_dir, output_dir=str(tmp_path))
+    assert {path.suffix for path in tmp_path.glob("l[12]/**/part-*")} == {".gz"}
+    packed = next((tmp_path / "l2" / "renta").glob("part-*.csv.gz")).read_bytes()
+    assert gzip.decompress(packed).startswith(b"anyo,id_barrio,renta\n")
+
+
+def test_the_first_layer_copies_listings_to_their_years_after_the_shuffle(spark, capsys):
+    def listing(n):
+        first, last = f"{2010 + n * 7 % 19}-01-01", f"{2012 + n * 5 % 23}-01-01"
+        place = (REGISTERS[n % 2], str(n % 9) if n % 9 else None)
+        return (n * 37 % 101, *place, first, last, f" {n}", n, "Nord", "x", 0.0, -1.0, None, 2.0)
+
+    listings = spark.createDataFrame(map(listing, range(100)), SCHEMAS[PLACE_REGISTERS])
+    rows = first_layer(lambda _: listings)(PLACE_REGISTERS)
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+    assert rows.dtypes == cleaned_places(listings).dtypes
+    assert_same_rows(rows, cleaned_places(listings))
+
+
 def test_car_ages_can_be_switched_on_for_a_run(spark, odd_dir, tmp_path):
     workspace = Workspace(spark, str(tmp_path), Study(vehicle_ages=True))
     rows = run_steps(workspace, ["l1", "l2", "l3"], Inputs(spark, odd_dir))["l3"].table

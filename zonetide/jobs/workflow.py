@@ -66,13 +66,18 @@ def rerun_with_new_window(
     new_years: tuple[int, int] = (2016, 2020),
     study: Study = DEFAULT_STUDY,
     output_dir: str | None = None,
+    compress_layers: bool = True,
 ) -> DataFrame:
-    """Save layers and panel, then again for other years in the same folder; return that panel."""
+    """Save layers and panel, then again for other years in the same folder; return that panel.
+
+    The layers are many times the panel's size and are written twice, so their files are gzipped.
+    """
     inputs, up_to_panel = Inputs(spark, data_dir), ["l1", "l2", "l3"]
-    first = Workspace(spark, output_dir, study)
+    first = Workspace(spark, output_dir, study, compress_layers)
     run_steps(first, up_to_panel, inputs)
     min_year, max_year = new_years
-    second = Workspace(spark, first.folder, replace(study, min_year=min_year, max_year=max_year))
+    new_study = replace(study, min_year=min_year, max_year=max_year)
+    second = Workspace(spark, first.folder, new_study, compress_layers)
     return run_steps(second, up_to_panel, inputs)["l3"].table
 
 

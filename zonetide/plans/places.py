@@ -9,7 +9,7 @@ from zonetide.functions.missing import cleaned
 from zonetide.functions.predicates import inside, not_listed
 from zonetide.functions.years import first_of_january, written_year, years_between
 from zonetide.operators.cleaning import clean
-from zonetide.operators.grouping import group_by_known, keep_first
+from zonetide.operators.grouping import group_by_known, keep_first, keep_first_per_year
 from zonetide.operators.labels import categorize_or_keep, label_list
 from zonetide.operators.periods import pair_years, rank_by_change
 from zonetide.operators.reshape import count_wide, cross_tabulate
@@ -28,6 +28,16 @@ PLACE_KEY = (REGISTER, "id", YEAR)
 _COORDINATES = {"geo_epgs_4326_x": "lat", "geo_epgs_4326_y": "lon"}
 
 
+def _with_years(listings: DataFrame, study: Study, last_year: int | None = None) -> DataFrame:
+    """The listings with an array of their years in place of their two timestamps."""
+    years = years_between(F.col("created"), F.col("modified"), study.min_year, last_year)
+    return (
+        listings.withColumns({name: written_year(name) for name in ("created", "modified")})
+        .withColumn(YEAR, years)
+        .drop("created", "modified")
+    )
+
+
 def explode_years(
     listings: DataFrame, study: Study = DEFAULT_STUDY, last_year: int | None = None
 ) -> DataFrame:
@@ -36,12 +46,7 @@ def explode_years(
     Years before the study or after `last_year` are left out. A listing with no year left gets one
     row with a null.
     """
-    years = years_between(F.col("created"), F.col("modified"), study.min_year, last_year)
-    return (
-        listings.withColumns({name: written_year(name) for name in ("created", "modified")})
-        .withColumn(YEAR, F.explode_outer(years))
-        .drop("created", "modified")
-    )
+    return _with_years(listings, study, last_year).withColumn(YEAR, F.explode_outer(YEAR))
 
 
 def listing_years(
@@ -72,6 +77,13 @@ def cleaned_places(
     return clean(active_places(listings, study, last_year), keep=[SOURCE_ORDER, REGISTER])
 
 
+def whole_cleaned_places(listings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The rows of `cleaned_places`, with a smaller shuffle where all years and columns are used."""
+    kept = _with_years(listings.where(passes_filters(REGISTER_SOURCES, REGISTER)), study)
+    active = keep_first_per_year(kept, ["id", REGISTER], SOURCE_ORDER, YEAR, study.min_year)
+    return clean(active.drop("id"), keep=[SOURCE_ORDER, REGISTER])
+
+
 def _candidates(places: DataFrame, label_lists: DataFrame, study: Study) -> DataFrame:
     counted = (
         places.where(not_listed(REGISTER, study.skipped_registers))

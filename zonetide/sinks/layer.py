@@ -5,6 +5,7 @@ import logging
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ _CSV = {
     "charToEscapeQuoteEscaping": '"',
 }
 _KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class TableNotReadyError(RuntimeError):
@@ -108,19 +110,20 @@ def _describe(name: str | int, schema: Sequence[StructField], tally: Sequence) -
     ]
 
 
-def _write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
+def _write_csv(rows: DataFrame, path: str, *partition_by: str, compress: bool) -> None:
     # An empty field that is alone on its line needs quotes, or readers skip it as a blank line.
     lone_field = len(rows.columns) - len(partition_by) == 1
     writer = rows.write.options(**_CSV, **_KEEP_TEXT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     # Whatever the session says: a dynamic overwrite would keep folders that get no new rows.
-    writer = writer.option("partitionOverwriteMode", "static")
+    writer = writer.options(partitionOverwriteMode="static", **(_GZIP if compress else {}))
     writer.partitionBy(*partition_by).csv(path, mode="overwrite", quoteAll=lone_field)
 
 
 class Layer:
     """Named tables in standard CSV: UTF-8, a header, and quotes doubled inside quoted fields.
 
-    Every value survives saving and loading, except that empty text and NaN become null.
+    Every value survives saving and loading, except that empty text and NaN become null. With
+    `compress`, the files are written as `.csv.gz`; a layer loads either kind.
 
     A manifest lists the finished tables with their schemas. A table leaves it before it is
     rewritten and returns only when all tables of that save are complete, so a stopped run can't
@@ -129,10 +132,13 @@ class Layer:
     another stamp is refused. A layer takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stamp: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, stamp: str | None = None, compress: bool = False
+    ):
         self.spark = spark
         self.folder = folder
         self.stamp = stamp
+        self._write_csv = partial(_write_csv, compress=compress)
 
     def path(self, name: str) -> str:
         """The folder of one table."""
@@ -176,7 +182,7 @@ class Layer:
         check_replaceable(self.spark, folder)
         listed = self._read_manifest()
         self._write_manifest(listed | {name: entry | {"unfinished": [value]}})
-        _write_csv(without_nan(rows), folder)
+        self._write_csv(without_nan(rows), folder)
         self._write_manifest(listed | {name: entry | {"unfinished": []}})
 
     def load(self, name: str, unfinished_ok: Collection[str | int] = ()) -> DataFrame:
@@ -222,13 +228,13 @@ class Layer:
         tallies = [_tally([], "true"), *(_tally(fields, condition) for condition in parts.values())]
         observed = Observation()
         named = (F.expr(f"{tally} AS tally_{number}") for number, tally in enumerate(tallies))
-        _write_csv(rows.observe(observed, *named), path, *folders)
+        self._write_csv(rows.observe(observed, *named), path, *folders)
         (n_rows,), *found = observed.get.values()
         found = dict(zip(parts, found))
         counts = {value: tally[0] for value, tally in found.items()} if split else {}
         run_concurrently(
             self.spark,
-            lambda value: _write_csv(header_only, f"{path}/{split.folder_column}={value}"),
+            lambda value: self._write_csv(header_only, f"{path}/{split.folder_column}={value}"),
             [value for value, count in counts.items() if count == 0],
         )
         logger.info("Saved %d rows to %s", n_rows, path)

@@ -21,6 +21,7 @@ class Workspace:
 
     Without a `folder`, a new one is made under the cluster's shared folder. Tables that depend on
     the study's years are stamped with them, so that a step can't build on those of another study.
+    With `compress_layers`, the CSV files of the two layers are gzipped; all others stay plain.
 
     Attributes:
         spark: The session to read inputs with. It minds case if data decides column names.
@@ -32,15 +33,19 @@ class Workspace:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, study: Study = DEFAULT_STUDY
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        study: Study = DEFAULT_STUDY,
+        compress_layers: bool = False,
     ):
         spark = case_sensitive_session(spark) if study.categories_from_data else spark
         self.spark = spark
         self.folder = folder or fresh_folder(spark, "output")
         self.study = study
         stamp = f"the years {study.min_year}-{study.max_year}"
-        self.first_layer = Layer(spark, f"{self.folder}/l1", stamp)
-        self.second_layer = Layer(spark, f"{self.folder}/l2", stamp)
+        self.first_layer = Layer(spark, f"{self.folder}/l1", stamp, compress_layers)
+        self.second_layer = Layer(spark, f"{self.folder}/l2", stamp, compress_layers)
         self.results = Layer(spark, f"{self.folder}/results", stamp)
         self.analysis = Layer(spark, f"{self.folder}/analysis", stamp)
         self.reports = Layer(spark, f"{self.folder}/reports")
