@@ -6,6 +6,7 @@ from itertools import permutations
 from operator import add
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.odd_city import odd_city
 from tests.odd_files import odd_files
@@ -122,6 +123,37 @@ def test_the_streamed_panel_moves_places_without_state_in_memory(spark, label_li
     assert hotels_after(1, registros_lugares=[listing(8, 2)]) == {1: None, 2: 0}
 
 
+def test_the_streamed_panel_reads_saved_facts_once_per_batch(
+    spark, label_lists, tmp_path, monkeypatch
+):
+    reads, read_parquet = Counter(), DataFrameReader.parquet
+
+    def counted(reader, *paths):
+        reads.update(paths)
+        return read_parquet(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counted)
+    city, arrived = odd_city(), {name: [] for name in panel.TABLES}
+    city["superficie"] += [(None, "Nord", 1.0)] * 2
+    city["tasas"] += [("natalidad", 2015, None, None, 1.0)] * 2
+    keyed = ("superficie", "tasas", "ocupacion_media_piso")
+    for run in range(2):
+        for name in arrived:
+            rows = city[name][run::2]
+            # A copy of a keyed row changes nothing.
+            delivered = rows * 2 if name in keyed else rows
+            write_table(tmp_path / "inbox" / name / f"{run}.parquet", name, delivered)
+            arrived[name] += rows
+        reads.clear()
+        streams = {name: read_arrivals(spark, f"{tmp_path}/inbox/{name}", name) for name in arrived}
+        saved = panel.zone_year_panel(streams, label_lists, f"{tmp_path}/out").catch_up()
+        so_far = write_data_folder(tmp_path / f"run{run}", categorias=city["categorias"], **arrived)
+        assert saved.count() > 0
+        assert_matches_sql(saved, so_far, sql.statement("zone_year_panel"))
+        for name in ("incidentes", "precio_alquiler", "renta", "natalidad", "superficie"):
+            assert reads[f"{tmp_path}/out/facts/{name}/batch={run}"] == 1
+
+
 def test_sums_count_each_batch_once_across_snapshots_and_repeats(spark, tmp_path):
     table = SumTable(spark, str(tmp_path), "key int, n bigint", ["key"], snapshot_every=2)
     batches = [[(1, 1), (2, 5)], [(1, 10)], [(1, 100)], [(2, -5)]]

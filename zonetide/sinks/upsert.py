stream_zone_year_panel: read each batch once

Symptom: Arriving rows were read more than once, and each batch went over the facts that it had just saved twice.
Evidence: Nine jobs at a time set out to fill the batch's cache, nine scans of new facts served only to list the touched zone-years, incident sums were added up twice in a row, and the first batch looked up tables that were still empty.
Fix: One source fills the cache before the others start, touched zone-years come from the cached batch, incident sums are added up once, and the first batch skips the lookups. Saved tables keep their layout.
Effect: at 1 GB of input CPU 2636 -> 2230 s, shuffle 2.97 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 53.35 -> 32.55 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 863 -> 863 MB; at 6 GB of input CPU 7434 -> 6562 s, shuffle 18.60 -> 17.92 GB, spill 0.40 -> 0.40 GB, read 319.48 -> 193.70 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1470 -> 1078 MB; with hot keys, at 1 GB of input CPU 2471 -> 2137 s, shuffle 2.79 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 54.28 -> 33.08 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 863 -> 863 MB.

@@ -60,9 +60,12 @@ class UpsertTable:
 
     def matching(self, wanted: DataFrame, before: int) -> DataFrame:
         """`lookup`, for a caller that has already decided whether to broadcast `wanted`."""
+        return self._merged(self.unmerged(wanted, before))
+
+    def unmerged(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows behind `matching`: one for each `batch` that wrote a key."""
         versions = self._versions(before)
-        found = versions.join(wanted, wanted.columns, "left_semi")
-        return self._merged(found.select(*versions.columns))
+        return versions.join(wanted, wanted.columns, "left_semi").select(*versions.columns)
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/{_BATCH}={batch_id}"

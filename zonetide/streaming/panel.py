@@ -112,7 +112,12 @@ def _needed_rows(sources: Tables, label_lists: DataFrame, study: Study) -> dict[
 def _new_first_listings(listings: DataFrame, saved: UpsertTable, batch_id: int) -> DataFrame:
     """Save and return the listings of a batch that precede all others of their place and year."""
     order = places.SOURCE_ORDER
-    with cached(keep_first(listings, _PLACE_YEAR, order)) as arrived:
+    arrived = keep_first(listings, _PLACE_YEAR, order)
+    if batch_id == 0:
+        none = F.lit(None).cast("bigint")
+        saved.upsert(arrived.withColumns({"old_zone": none, "old_category_no": none}), batch_id)
+        return saved.written_by(batch_id)
+    with cached(arrived):
         old = saved.lookup(arrived.select(*_PLACE_YEAR), before=batch_id).selectExpr(
             *_PLACE_YEAR, f"{order} old_order", f"{ZONE} old_zone", "category_no old_category_no"
         )
@@ -160,10 +165,10 @@ def _panel(facts: Tables, label_lists: DataFrame, study: Study) -> DataFrame:
     return join_panel(layers.second_layer(yearly, label_lists, study), [counts], study)
 
 
-def _zone_years(facts: DataFrame, study: Study) -> DataFrame:
-    """The panel rows that facts bear on. One without a year bears on all the years of its zone."""
-    year = F.col(YEAR) if YEAR in facts.columns else F.explode(F.lit(list(study.years)))
-    return facts.withColumn(YEAR, year).select(*ZONE_YEAR)
+def _zone_years(rows: DataFrame, study: Study) -> DataFrame:
+    """The panel rows that `rows` bear on. One without a year bears on all the years of its zone."""
+    years = F.when(F.col(YEAR).isNull(), F.lit(list(study.years))).otherwise(F.array(YEAR))
+    return rows.withColumn(YEAR, F.explode(years)).select(*ZONE_YEAR)
 
 
 def zone_year_panel(
@@ -193,23 +198,41 @@ def zone_year_panel(
     }
     saved_panel = table_for(_panel(no_facts.get, label_lists, study), f"{folder}/panel", ZONE_YEAR)
 
-    def save_facts(batch: DataFrame, batch_id: int, name: str) -> DataFrame:
+    def save_facts(batch: DataFrame, batch_id: int, name: str) -> None:
         rows = batch.where(F.col("source") == name).select(*needed[name].columns)
         if name == PLACE_REGISTERS:
             rows = _new_first_listings(rows, first_listings, batch_id)
         saved_facts[name].upsert(_facts(name, rows), batch_id)
-        return saved_facts[name].written_by(batch_id)
 
-    def save(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            changes = run_concurrently(spark, partial(save_facts, batch, batch_id), saved_facts)
-        with cached(stack(_zone_years(facts, study) for facts in changes).distinct()) as touched:
+    def facts_so_far(touched: DataFrame, batch_id: int, name: str) -> DataFrame:
+        table = saved_facts[name]
+        if name == "incidentes":
+            # The first layer sums these by type, which adds up the batches as well.
+            return table.unmerged(touched, batch_id + 1)
+        return table.matching(touched if YEAR in table.keys else touched.drop(YEAR), batch_id + 1)
+
+    def update_panel(batch: DataFrame, batch_id: int) -> None:
+        # A listing can take a place out of a zone that no row of the batch names.
+        moves = saved_facts[PLACE_REGISTERS].written_by(batch_id)
+        changes = (moves, batch.where(F.col("source") != PLACE_REGISTERS))
+        with cached(stack(_zone_years(rows, study) for rows in changes).distinct()) as touched:
             touched = broadcast_if_small(touched)
-            facts = {
-                name: it.matching(touched if YEAR in it.keys else touched.drop(YEAR), batch_id + 1)
-                for name, it in saved_facts.items()
-            }
-            rows = _panel(facts.get, label_lists, study)
+            # From here on only saved facts are read, and the joins can use the memory.
+            batch.unpersist()
+            rows = _panel(partial(facts_so_far, touched, batch_id), label_lists, study)
             saved_panel.upsert(rows.exceptAll(saved_panel.matching(touched, batch_id)), batch_id)
 
+    def save(batch: DataFrame, batch_id: int) -> None:
+        others = [name for name in saved_facts if name != PLACE_REGISTERS]
+        with cached(batch):
+            # One source goes ahead to fill the cache, or each would start its own job for that.
+            save_facts(batch, batch_id, PLACE_REGISTERS)
+            run_concurrently(spark, partial(save_facts, batch, batch_id), others)
+            if batch_id > 0:
+                update_panel(batch, batch_id)
+        if batch_id == 0:
+            # Its facts are all there are, so nothing has to be looked up, merged or compared.
+            rows = _panel(lambda name: saved_facts[name].written_by(0), label_lists, study)
+            saved_panel.upsert(rows, batch_id)
+
     return Maintained(on_update(arrivals, folder, save), saved_panel.read)
