@@ -132,6 +132,20 @@ def test_ranking_across_slices_equals_a_window(spark):
     assert max(row["count"] for row in sizes) < len(rows) / 4
 
 
+def test_a_ranking_read_without_its_positions_is_scanned_once(spark, capsys):
+    in_order = [(None, None), (None, 2), ("a", None), ("a", 1), ("a", 1), ("a", 3), ("b", 0)]
+    table = spark.createDataFrame(in_order[::-1], "grp string, value int")
+    with settings(spark, AS_IF_LARGE):
+        ranked = rank_within(table, ["grp"], ["value"], few_groups=True)
+        assert [row.position for row in ranked.collect()] == [1, 2, 1, 2, 3, 4, 1]
+        rows = ranked.drop("position")
+        rows.explain()
+        assert rows.collect() == in_order
+        assert rank_within(table.limit(0), ["grp"], ["value"], few_groups=True).collect() == []
+    plan = capsys.readouterr().out
+    assert plan.count("Scan") == 1 and "Exchange" not in plan
+
+
 @pytest.fixture
 def yearly(spark):
     rows = [(1, 2015, 10.0), (1, 2016, None), (1, 2018, 14.0), (2, 2015, 10.0), (3, 2016, 1.0)]

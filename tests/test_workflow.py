@@ -22,11 +22,12 @@ from tests.support import (
     run_sql,
     settings,
     write_data_folder,
+    write_table,
 )
 from zonetide import Study, cli
 from zonetide.columns import KPIS
 from zonetide.jobs import maps, panel, places, sql, workflow
-from zonetide.plans.layers import both_layers, first_layer
+from zonetide.plans.layers import CENSUS, both_layers, first_layer
 from zonetide.plans.panel import build_panel
 from zonetide.plans.places import cleaned_places
 from zonetide.plans.trends import kpi_evolution
@@ -187,6 +188,32 @@ def test_a_rerun_with_other_years_leaves_nothing_stale(spark, odd_dir, tmp_path)
     assert len(saved_rows(tmp_path, "l3", "dataset")) == rows.count()
 
 
+def test_a_rerun_rewrites_every_table_but_aggregates_the_sources_once(
+    spark, odd_dir, saved_layers, tmp_path, monkeypatch
+):
+    data, output = tmp_path / "data", tmp_path / "output"
+    aggregated = (CENSUS, "incidentes", "precio_alquiler", "precio_compra_venta", "renta")
+    written = []
+
+    def run_and_empty_the_sources(*arguments):
+        outcomes = run_steps(*arguments)
+        written.append(set(output.rglob("part-*")))
+        for name in aggregated:
+            write_table(data / f"{name}.parquet", name, [])
+        return outcomes
+
+    monkeypatch.setattr(workflow, "run_steps", run_and_empty_the_sources)
+    data_dir = write_data_folder(data, **odd_city())
+    rows = workflow.rerun_with_new_window(spark, data_dir, output_dir=str(output))
+    assert_matches_sql(rows, odd_dir, sql.statement("zone_year_panel", years=(2016, 2020)))
+    assert written[0].isdisjoint(written[1])
+    rerun = Workspace(spark, str(output), Study(min_year=2016, max_year=2020))
+    single_run, _ = saved_layers
+    for name in aggregated:
+        assert_same_rows(rerun.first_layer.load(name), single_run.first_layer.load(name))
+        assert_same_rows(rerun.second_layer.load(name), single_run.second_layer.load(name))
+
+
 def test_a_rerun_replaces_plain_layers_by_gzipped_csv(spark, odd_dir, tmp_path):
     (tmp_path / "l1" / "renta").mkdir(parents=True)
     (tmp_path / "l1" / "renta" / "part-00000.csv").write_text("anyo\n2015\n")

@@ -12,6 +12,7 @@ from zonetide.sources.inputs import DeliveredInputs, Inputs
 from zonetide.sources.tables import read_table
 from zonetide.study import DEFAULT_STUDY, Study
 from zonetide.workflow import DEFAULT_STEPS, Workspace, run_steps
+from zonetide.workflow.kept import KeptTables
 from zonetide.workflow.steps import PROFILE_PREFIX, list_outputs
 
 
@@ -71,14 +72,15 @@ def rerun_with_new_window(
     """Save layers and panel, then again for other years in the same folder; return that panel.
 
     The layers are many times the panel's size and are written twice, so their files are gzipped.
+    The sums and means that don't depend on the years are computed once, for both runs.
     """
-    inputs, up_to_panel = Inputs(spark, data_dir), ["l1", "l2", "l3"]
+    inputs, kept, up_to_panel = Inputs(spark, data_dir), KeptTables(), ["l1", "l2", "l3"]
     first = Workspace(spark, output_dir, study, compress_layers)
-    run_steps(first, up_to_panel, inputs)
+    run_steps(first, up_to_panel, inputs, kept)
     min_year, max_year = new_years
     new_study = replace(study, min_year=min_year, max_year=max_year)
     second = Workspace(spark, first.folder, new_study, compress_layers)
-    return run_steps(second, up_to_panel, inputs)["l3"].table
+    return run_steps(second, up_to_panel, inputs, kept)["l3"].table
 
 
 def csv_layer_round_trip(

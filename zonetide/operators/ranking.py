@@ -34,6 +34,7 @@ def rank_within(
     last_position = F.sum("_size").over(Window.partitionBy("_group").orderBy("_slice"))
     shifts = runs.select("_group", "_slice", (last_position - F.col("_last_row")).alias("_shift"))
     shifts = F.broadcast(shifts) if few_groups else broadcast_if_small(shifts)
-    return sliced.join(shifts, ["_group", "_slice"]).select(
+    # Every row has a shift. A left join lets Spark skip the counts for a reader without `position`.
+    return sliced.join(shifts, ["_group", "_slice"], "left").select(
         *table.columns, (F.col("_row") + F.col("_shift")).alias("position")
     )

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from zonetide.sinks.layer import COLUMNS_SCHEMA, Saved, Split
 from zonetide.sources.catalog import REGISTERS
 from zonetide.sources.inputs import Inputs
 from zonetide.sources.tables import PLACE_REGISTERS
+from zonetide.workflow.kept import KeptTables
 from zonetide.workflow.workspace import PANEL, Workspace
 
 logger = logging.getLogger(__name__)
@@ -26,6 +28,16 @@ PROFILE_PREFIX = "dataset_clusters_"
 RANKINGS = "rankings"
 FIRST_LAYER_REPORT = "first_layer"
 
+# The tables that take a shuffle to compute, and are the same whatever the study's years.
+_KEPT_OF_FIRST_LAYER = (
+    layers.CENSUS,
+    "incidentes",
+    "precio_alquiler",
+    "precio_compra_venta",
+    "renta",
+)
+_KEPT_OF_SECOND_LAYER = ("incidentes",)
+
 
 class Outcome(NamedTuple):
     """The number of rows in each output that a step saved, and its main table if it has one."""
@@ -47,7 +59,9 @@ def _column_report(workspace: Workspace, saved: Mapping[str, Saved]) -> DataFram
     return small_table(workspace.spark, columns, COLUMNS_SCHEMA)
 
 
-def save_first_layer(workspace: Workspace, inputs: Inputs) -> Outcome:
+def save_first_layer(
+    workspace: Workspace, inputs: Inputs, kept: KeptTables | None = None
+) -> Outcome:
     """Bring every source to yearly grain and clean it.
 
     Also reports the files that didn't load, and the rows, types and nulls of every saved table.
@@ -57,20 +71,29 @@ def save_first_layer(workspace: Workspace, inputs: Inputs) -> Outcome:
     registers = table(PLACE_REGISTERS).drop(places.SOURCE_ORDER)
     tables = {PLACE_REGISTERS: Split(registers, places.REGISTER, REGISTERS, named=True)}
     tables |= {name: table(name) for name in layers.table_names(workspace.study)}
+    if kept:
+        same = {name: tables[name] for name in _KEPT_OF_FIRST_LAYER}
+        tables |= kept.computed_once(workspace.first_layer, same)
     saved = workspace.first_layer.save(tables, describe=True)
     report = _column_report(workspace, saved)
     workspace.reports.save({FIRST_LAYER_REPORT: report})
     return Outcome(_row_counts(saved), report)
 
 
-def save_second_layer(workspace: Workspace, inputs: Inputs) -> Outcome:
+def save_second_layer(
+    workspace: Workspace, inputs: Inputs, kept: KeptTables | None = None
+) -> Outcome:
     """Conform the saved first layer, and total the columns as they are written.
 
     Of the inputs, only the label lists are read.
     """
     table = layers.second_layer(workspace.first_layer.load, inputs.label_lists, workspace.study)
     names = (layers.PLACES, *layers.table_names(workspace.study))
-    saved = workspace.second_layer.save({name: table(name) for name in names}, describe=True)
+    tables = {name: table(name) for name in names}
+    if kept:
+        same = {name: tables[name] for name in _KEPT_OF_SECOND_LAYER}
+        tables |= kept.computed_once(workspace.second_layer, same)
+    saved = workspace.second_layer.save(tables, describe=True)
     return Outcome(_row_counts(saved), _column_report(workspace, saved))
 
 
@@ -144,16 +167,17 @@ def save_diagnostics(workspace: Workspace) -> Outcome:
 
 
 class Step(NamedTuple):
-    """A step's function, and whether that takes the inputs as well as the workspace."""
+    """A step's function, and whether it takes the inputs and kept tables after the workspace."""
 
     run: Callable[..., Outcome]
     needs_inputs: bool = False
+    keeps_tables: bool = False
 
 
 # In the order in which they run.
 STEPS = {
-    "l1": Step(save_first_layer, needs_inputs=True),
-    "l2": Step(save_second_layer, needs_inputs=True),
+    "l1": Step(save_first_layer, needs_inputs=True, keeps_tables=True),
+    "l2": Step(save_second_layer, needs_inputs=True, keeps_tables=True),
     "l3": Step(save_panel),
     "geo": Step(save_panel_map, needs_inputs=True),
     "analysis": Step(save_radar),
@@ -175,17 +199,22 @@ def choose_steps(names: Collection[str], has_inputs: bool) -> dict[str, Step]:
 
 
 def run_steps(
-    workspace: Workspace, steps: Collection[str] = DEFAULT_STEPS, inputs: Inputs | None = None
+    workspace: Workspace,
+    steps: Collection[str] = DEFAULT_STEPS,
+    inputs: Inputs | None = None,
+    kept: KeptTables | None = None,
 ) -> dict[str, Outcome]:
     """Run the named steps in their fixed order, however they are listed.
 
     Each replaces its earlier outputs. One whose saved input is missing, unfinished or from other
-    years raises `TableNotReadyError`.
+    years raises `TableNotReadyError`. Runs that differ only in their years can share `kept`: each
+    still writes every table, but the sums and means that the years don't change are computed once.
     """
     outcomes = {}
     for name, step in choose_steps(steps, has_inputs=inputs is not None).items():
         logger.info("Running step %s", name)
-        outcomes[name] = step.run(workspace, inputs) if step.needs_inputs else step.run(workspace)
+        run = partial(step.run, kept=kept) if step.keeps_tables else step.run
+        outcomes[name] = run(workspace, inputs) if step.needs_inputs else run(workspace)
     return outcomes
 
 
