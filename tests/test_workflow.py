@@ -36,6 +36,7 @@ from zonetide.sources.catalog import REGISTERS, SOURCES
 from zonetide.sources.inputs import Inputs
 from zonetide.sources.tables import PLACE_REGISTERS, SCHEMAS
 from zonetide.workflow import Workspace, run_steps
+from zonetide.workflow.kept import KeptTables
 from zonetide.workflow.refresh import refresh_year
 
 
@@ -214,6 +215,31 @@ def test_a_rerun_rewrites_every_table_but_aggregates_the_sources_once(
         assert_same_rows(rerun.second_layer.load(name), single_run.second_layer.load(name))
 
 
+def test_the_second_layer_parses_no_table_that_is_kept(spark, tmp_path):
+    aggregated = (CENSUS, "incidentes", "precio_alquiler", "precio_compra_venta", "renta")
+    city = odd_city()
+    for name in aggregated:
+        city[name] = [*city[name], (None,) * len(city[name][0])] * 2
+    inputs, kept = Inputs(spark, write_data_folder(tmp_path / "data", **city)), KeptTables()
+    workspace = Workspace(spark, str(tmp_path / "output"))
+    run_steps(workspace, ["l1"], inputs, kept)
+    run_steps(workspace, ["l2"], inputs)
+    from_files = {name: workspace.second_layer.load(name).collect() for name in aggregated}
+
+    for name in aggregated:
+        for path in Path(workspace.first_layer.path(name)).glob("part-*"):
+            # Damage made up for the test: reading this file would fail.
+            path.write_text("not\nparsable\n")
+    run_steps(workspace, ["l2"], inputs, kept)
+    for name, expected in from_files.items():
+        assert expected
+        assert_same_rows(workspace.second_layer.load(name), expected)
+
+    other_years = Workspace(spark, workspace.folder, Study(min_year=2016, max_year=2020))
+    with pytest.raises(TableNotReadyError, match="was saved for"):
+        kept.load(other_years.first_layer, "renta")
+
+
 def test_a_rerun_replaces_plain_layers_by_gzipped_csv(spark, odd_dir, tmp_path):
     (tmp_path / "l1" / "renta").mkdir(parents=True)
     (tmp_path / "l1" / "renta" / "part-00000.csv").write_text("anyo\n2015\n")

rerun_with_new_window: don't parse kept tables from CSV

Symptom: Both runs unzipped and parsed first-layer files whose rows were already kept in the shared folder.
Evidence: At sf0.1, 38 CSV scans and 2,189,250 rows read; nine of the scans (527,942 rows) were of kept tables, and their jobs took 4.7 CPU seconds.
Fix: The second layer takes those tables from the kept rows, once the saved table is known to be finished. Every table is still written in both runs, and nothing more is kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1774 -> 1975 s, shuffle 4.30 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.28 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7980 -> 8222 s, shuffle 27.47 -> 18.07 GB, spill 0.00 -> 0.00 GB, read 23.39 -> 13.75 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2088 -> 1958 s, shuffle 4.05 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.28 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -25,3 +25,11 @@ class KeptTables:
         results = run_concurrently(layer.spark, materialize, [tables[name] for name in new])
         self._by_path.update(zip(map(layer.path, new), results))
         return {name: self._by_path[layer.path(name)] for name in tables}
+
+    def load(self, layer: Layer, name: str) -> DataFrame:
+        """A saved table. If its rows are kept, its files aren't parsed, but must be finished.
+
+        For cleaned tables only: they hold no empty text or NaN, which saving turns into null.
+        """
+        saved = layer.load(name)
+        return self._by_path.get(layer.path(name), saved)

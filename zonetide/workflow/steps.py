@@ -85,9 +85,10 @@ def save_second_layer(
 ) -> Outcome:
     """Conform the saved first layer, and total the columns as they are written.
 
-    Of the inputs, only the label lists are read.
+    Of the inputs, only the label lists are read. Tables in `kept` aren't parsed from their files.
     """
-    table = layers.second_layer(workspace.first_layer.load, inputs.label_lists, workspace.study)
+    first = partial(kept.load, workspace.first_layer) if kept else workspace.first_layer.load
+    table = layers.second_layer(first, inputs.label_lists, workspace.study)
     names = (layers.PLACES, *layers.table_names(workspace.study))
     tables = {name: table(name) for name in names}
     if kept:
